@@ -1,0 +1,45 @@
+"""Expressions that name conditions, and other small column helpers."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
+    """The name of the first condition that holds."""
+    return F.coalesce(*_labels(conditions), F.lit(otherwise))
+
+
+def all_labels(conditions: Mapping[str, Column]) -> Column:
+    """The names of all conditions that hold, as an array in the order given."""
+    return F.array_compact(F.array(*_labels(conditions)))
+
+
+def joined_labels(conditions: Mapping[str, Column]) -> Column:
+    """The names of all conditions that hold, joined with commas; null if none does."""
+    return F.nullif(F.concat_ws(",", *_labels(conditions)), F.lit(""))
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its key."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def sums(*names: str) -> list[Column]:
+    """The sum of each column, under the column's own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
+def nulls_last(*names: str) -> list[Column]:
+    """Ascending sort keys with missing values at the end."""
+    return [F.asc_nulls_last(quoted(name)) for name in names]
+
+
+def quoted(name: str) -> str:
+    """A column name made safe to refer to, whatever dots or backticks a file's header put in it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _labels(conditions: Mapping[str, Column]) -> list[Column]:
+    return [F.when(condition, name) for name, condition in conditions.items()]
