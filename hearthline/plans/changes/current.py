@@ -1,6 +1,7 @@
 """The current state of each enrollment, and the stored table that keeps it."""
 
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,8 @@ CHANGE_ORDER = ("changed_at", "change_id")
 DEFAULT_LOADS = 3
 
 _STATE_COLUMNS = ("enrollment_id", "change_id", "changed_at", "change_kind", *ENROLLMENT_FIELDS)
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_EPOCH = datetime(1970, 1, 1)
+_MICROSECOND = timedelta(microseconds=1)
 
 
 def is_delete() -> Column:
@@ -44,11 +46,13 @@ def pending_loads(changes: DataFrame, after: int | None, count: int) -> Iterator
     """
     if count < 1:
         raise InputError(f"the number of loads must be positive, not {count}")
-    arrival = f"timestampdiff(MICROSECOND, {_EPOCH}, {{}}(received_at))"
-    first, last = changes.selectExpr(arrival.format("min"), arrival.format("max")).first()
-    if last is None or (after is not None and last <= after):
+    earliest, latest = changes.agg(F.min("received_at"), F.max("received_at")).toArrow().to_pylist()[0].values()
+    if latest is None:
         return
-    start = first - 1 if after is None else after
+    first, last = ((instant - _EPOCH) // _MICROSECOND for instant in (earliest, latest))
+    if after is not None and last <= after:
+        return
+    start = first if after is None else after
     ends = sorted({last - (last - start) * step // count for step in range(count)})
     for low, high in zip([start, *ends], ends):
         yield Load(high, changes.where(F.col("received_at").between(_instant(low), _instant(high))))
@@ -114,4 +118,4 @@ def enrollment_upsert(
 
 
 def _instant(microseconds: int) -> Column:
-    return F.expr(f"timestampadd(MICROSECOND, {microseconds}, {_EPOCH})")
+    return F.expr(f"TIMESTAMP_NTZ '{_EPOCH + microseconds * _MICROSECOND}'")

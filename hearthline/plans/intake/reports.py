@@ -51,7 +51,7 @@ def csv_pool_report_export(
     store.load(tables.files)
     extract = store.accepted_records([store.last_load()]).select(*ENROLLMENT_FIELDS)
     report = Report.prepare(extract, tables.programs, tables.reasons, POOL.after_dropping(), output)
-    return export_report(report, when)
+    return export_report(report, when).withColumnsRenamed({"case_number": "client_id", "start_date": "identified_date"})
 
 
 def report_from_csv(

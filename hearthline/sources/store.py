@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hearthline.errors import InputError
 from hearthline.operators.ranking import greatest_per_key
@@ -191,6 +191,6 @@ def _read_folders(spark: SparkSession, root: str, chosen: list[str], schema: Str
         return spark.range(0).select(*columns, F.col("id").alias(_VERSION)).limit(0)
     reader = spark.read.option("basePath", root)
     if schema is not None:
-        reader = reader.schema(schema)
+        reader = reader.schema(StructType([*schema, StructField(_VERSION, StringType())]))
     number = F.expr(f"CAST(substring_index({_VERSION}, '_', 1) AS BIGINT)")
     return reader.parquet(*chosen).withColumn(_VERSION, number)

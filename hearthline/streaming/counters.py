@@ -71,7 +71,7 @@ def stream_daily_change_counts(
             "change_id",
             "to_date(changed_at) AS change_date",
             "change_kind",
-            "timestampdiff(SECOND, changed_at, received_at) AS max_delay_seconds",
+            "CAST(received_at - changed_at AS BIGINT) AS max_delay_seconds",
         )
     )
 
