@@ -6,7 +6,7 @@ None of them fails on bad input: a value that cannot be read comes back null.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # What desks write in a field that they mean to leave blank.
 NULL_WORDS = ("", "NA", "N/A", "NULL")

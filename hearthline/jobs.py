@@ -17,13 +17,19 @@ from hearthline.plans.clients.active_lists import (
     stale_open_enrollments,
 )
 from hearthline.plans.clients.case_files import client_first_identification, client_history_lookup, youth_aging_out
-from hearthline.plans.clients.chronic import chronic_overlay, chronic_source_agreement, chronic_status_at_entry
+from hearthline.plans.clients.chronic import (
+    chronic_enrollments,
+    chronic_overlay,
+    chronic_source_agreement,
+    chronic_status_at_entry,
+)
 from hearthline.plans.estimates.audit_sample import case_audit_sample
 from hearthline.plans.estimates.distinct_clients import approx_clients_served, approx_program_overlap
 from hearthline.plans.estimates.distributions import approx_shared_case_numbers, approx_stay_quantiles
 from hearthline.plans.flows.census import daily_program_census
 from hearthline.plans.flows.enrollment_flows import (
     flow_reconciliation,
+    housing_backlog_by_month,
     metrics_by_month,
     rolling_flow_trends,
     subpopulation_flows_by_month,
@@ -37,10 +43,11 @@ from hearthline.plans.identity.linkage import probabilistic_client_linkage
 from hearthline.plans.identity.near_names import similar_client_pairs
 from hearthline.plans.identity.networks import duplicate_client_clusters, household_networks
 from hearthline.plans.intake.headers import csv_header_audit
+from hearthline.plans.intake.importing import collect_csv_files, import_csv_export
 from hearthline.plans.intake.loading import csv_extract_ingest, csv_extract_rejects
 from hearthline.plans.intake.reports import chronic_overlay_from_csv, csv_pool_report_export, report_from_csv
 from hearthline.plans.intake.side_files import csv_chronic_clients
-from hearthline.plans.journeys.episodes import homeless_episodes, overlapping_enrollments
+from hearthline.plans.journeys.episodes import chronic_review_candidates, homeless_episodes, overlapping_enrollments
 from hearthline.plans.journeys.returns import inflow_by_prior_exit, returns_after_housing
 from hearthline.plans.journeys.transfers import transfer_chains
 from hearthline.plans.journeys.transitions import eventual_housing_probability, program_transitions
@@ -50,6 +57,7 @@ from hearthline.plans.quality.consistency import client_attribute_conflicts, dup
 from hearthline.plans.quality.household_rules import household_rule_comparison, youth_household_sizes
 from hearthline.plans.quality.lookups import exit_lookup_impact, unmapped_reasons
 from hearthline.plans.quality.profiling import column_completeness, value_frequencies
+from hearthline.plans.quality.roster_gaps import roster_metric_gaps
 from hearthline.plans.quality.validation import enrollment_validation
 from hearthline.plans.reports.backfill import roster_backfill
 from hearthline.plans.reports.history import returns_by_household_type
@@ -76,14 +84,17 @@ __all__ = [
     "approx_shared_case_numbers",
     "approx_stay_quantiles",
     "case_audit_sample",
+    "chronic_enrollments",
     "chronic_overlay",
     "chronic_overlay_from_csv",
+    "chronic_review_candidates",
     "chronic_source_agreement",
     "chronic_status_at_entry",
     "client_attribute_conflicts",
     "client_first_identification",
     "client_history_lookup",
     "client_history_refresh",
+    "collect_csv_files",
     "column_completeness",
     "combined_active_list",
     "composition_monthly_metrics",
@@ -111,8 +122,10 @@ __all__ = [
     "homeless_episodes",
     "household_networks",
     "household_rule_comparison",
+    "housing_backlog_by_month",
     "housing_equity_breakdown",
     "housing_exit_model",
+    "import_csv_export",
     "inflow_by_prior_exit",
     "inflow_forecast",
     "length_of_stay_model",
@@ -134,6 +147,7 @@ __all__ = [
     "returns_by_household_type",
     "rolling_flow_trends",
     "roster_backfill",
+    "roster_metric_gaps",
     "roster_month_changes",
     "score_band_outcomes",
     "service_use_clusters",

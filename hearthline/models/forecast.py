@@ -2,18 +2,21 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.defaults import FOLLOWED_PERIOD
 from hearthline.functions.enrollment import starts_in
-from hearthline.functions.months import Period
+from hearthline.functions.months import Month, Period
 from hearthline.models.regression import Regression
 from hearthline.operators.timeline import MONTH, monthly_series
 from hearthline.plans.common import in_programs_of, programs_of, with_known_stay
 from hearthline.sources.folders import materialize
 from hearthline.sources.tables import Tables
 
+# Each month ahead adds this share of the growth of the month before, as trends seldom go on compounding.
+TREND_DAMPING = 0.8
+
 
 def forecast_entries(shelter: DataFrame, programs: DataFrame, past: Period, months: int) -> DataFrame:
     """The actual and the forecast entries of each program in the `months` after `past`, learned from `past`.
@@ -29,11 +32,8 @@ def forecast_entries(shelter: DataFrame, programs: DataFrame, past: Period, mont
         .agg(F.count_distinct("case_number", "start_date").alias("actual_entries"))
     )
     series = materialize(monthly_series(entries, whole, groups=programs_of(programs, "shelter")), "entries")
-    angle = F.month(MONTH) * (2 * math.pi / 12)
-    time = {"trend": F.months_between(MONTH, F.lit(past.last.first_day)), "sine": F.sin(angle), "cosine": F.cos(angle)}
-    model = Regression(
-        "poisson", F.col("actual_entries"), {"program": F.col("program_name")}, time if len(past.months) > 12 else {}
-    )
+    time = _trend_and_season(past.last) if len(past.months) > 12 else {}
+    model = Regression("poisson", F.col("actual_entries"), {"program": F.col("program_name")}, time)
     known = F.col(MONTH) <= past.last_day
     forecast = model.predict(series.where(known), series.where(~known), "forecast_entries")
     return forecast.select("program_name", MONTH, "actual_entries", "forecast_entries")
@@ -43,3 +43,10 @@ def inflow_forecast(spark: SparkSession, data_dir: str, past: Period = FOLLOWED_
     """Forecast the entries of each shelter program from its past, with trend and season."""
     tables = Tables(spark, data_dir)
     return forecast_entries(tables.shelter, tables.programs, past, months)
+
+
+def _trend_and_season(last_known: Month) -> dict[str, Column]:
+    ahead = F.months_between(MONTH, F.lit(last_known.first_day))
+    damped = TREND_DAMPING * (1 - TREND_DAMPING**ahead) / (1 - TREND_DAMPING)
+    angle = F.month(MONTH) * (2 * math.pi / 12)
+    return {"trend": F.when(ahead > 0, damped).otherwise(ahead), "sine": F.sin(angle), "cosine": F.cos(angle)}

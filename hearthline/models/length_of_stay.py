@@ -44,7 +44,8 @@ def predict_lengths(shelter: DataFrame, period: Period) -> DataFrame:
             "age": banded(F.col("age"), 18, 25, 50),
         },
     )
-    scored = model.predict(stays.where(F.col("end_date") < period.first_day), stays.where(starts_in(period)), "log_days")
+    training = stays.where(F.col("end_date") < period.first_day)
+    scored = model.predict(training, stays.where(starts_in(period)), "log_days")
     return scored.selectExpr(*STAY_COLUMNS, "actual_days", "greatest(expm1(log_days), 0) AS predicted_days")
 
 

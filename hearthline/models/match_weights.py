@@ -8,13 +8,13 @@ amount of data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import isqrt
 
 import numpy as np
 
-_PERSON, _HOUSEMATES, _STRANGERS = range(3)
+# The kinds are indexed in the order person, housemates, strangers.
+_STRANGERS = 2
 _FIRST_GUESS_FOR_PERSON = 0.9
 # The first guesses count as this many observed pairs, which steadies the fit on small extracts.
 _PRIOR_PAIRS = 10
@@ -22,6 +22,15 @@ _STEPS = 300
 _TINY = 1e-15
 
 
+def telling_patterns(fields: int) -> list[int]:
+    """The sets of three or more fields, each as a number whose bit i stands for field i.
+
+    Pairs that agree on less are nearly all strangers, and so many that the slightest dependence between
+    two fields would drown out the rare kinds.
+    """
+    return [pattern for pattern in range(2**fields) if pattern.bit_count() >= 3]
+
+
 @dataclass(frozen=True)
 class MatchModel:
     """For each kind of pair, how many there are and how often they agree on each field."""
@@ -31,28 +40,39 @@ class MatchModel:
     agreement: np.ndarray
 
     @classmethod
-    def fit(cls, agreeing_at_least: Sequence[int], housemate_guess: Sequence[float]) -> MatchModel:
-        """Fit by expectation-maximization to the pairs that agree on at least each pattern's fields.
-
-        Bit i of a pattern's index stands for field i.
+    def fit(
+        cls,
+        clients: int,
+        agreeing_per_field: Sequence[float],
+        agreeing_at_least: Mapping[int, int],
+        housemate_guess: Sequence[float | None],
+    ) -> MatchModel:
+        """Fit by expectation-maximization.
+
+        The evidence is the number of pairs that agree on each field, and on at least the fields of each of
+        the `telling_patterns`. For the other patterns the two rare kinds are taken to be as expected.
+
+        On a field whose `housemate_guess` is None, housemates agree only as often as strangers. There must
+        be one such field, or nothing anchors the difference between a household and a person.
         """
         fields = len(housemate_guess)
-        total = agreeing_at_least[0]
         bits = _bits(fields)
+        total = clients * (clients - 1) / 2
+        agreeing = np.array(agreeing_per_field, dtype=float)
         counts = _exact_counts(agreeing_at_least, fields)
-        guess = np.array([[_FIRST_GUESS_FOR_PERSON] * fields, housemate_guess, counts @ bits / max(total, 1)])
-        clients = (1 + isqrt(1 + 8 * total)) // 2
+        telling = np.isin(np.arange(2**fields), telling_patterns(fields))
+        chance = agreeing / max(total, 1)
+        guess = np.array([[_FIRST_GUESS_FOR_PERSON] * fields, housemate_guess, chance], dtype=float)
+        by_chance = np.isnan(guess)
+        guess = np.where(by_chance, chance, guess)
         model = cls(clients, np.array([clients / 20, clients / 2, total]), guess.clip(_TINY, 1 - _TINY))
-        # Pairs that agree on little are nearly all strangers, and so many that the slightest dependence
-        # between fields would drown out the two rare kinds. Those kinds learn only from the other patterns.
-        telling = bits.sum(axis=1) >= 3
         for _ in range(_STEPS):
             expected = model.pairs[:, None] * model._likelihoods()
-            assigned = np.where(telling, counts * expected / expected.sum(axis=0).clip(_TINY), expected)
-            assigned[_STRANGERS] = (counts - assigned[:_STRANGERS].sum(axis=0)).clip(0)
-            pairs = assigned.sum(axis=1)
-            agreement = (assigned @ bits + _PRIOR_PAIRS * guess) / (pairs[:, None] + _PRIOR_PAIRS)
-            model = cls(clients, pairs, agreement.clip(_TINY, 1 - _TINY))
+            related = np.where(telling, counts * expected / expected.sum(axis=0).clip(_TINY), expected)[:_STRANGERS]
+            pairs = np.append(related.sum(axis=1), total - related.sum()).clip(0)
+            agreements = np.vstack([related @ bits, agreeing - related.sum(axis=0) @ bits]).clip(0)
+            rates = (agreements + _PRIOR_PAIRS * guess) / (pairs[:, None] + _PRIOR_PAIRS)
+            model = cls(clients, pairs, np.where(by_chance, rates[_STRANGERS], rates).clip(_TINY, 1 - _TINY))
         return model
 
     def pattern_weights(self) -> list[list[float]]:
@@ -91,9 +111,9 @@ def _bits(fields: int) -> np.ndarray:
     return (np.arange(2**fields)[:, None] >> np.arange(fields)) & 1
 
 
-def _exact_counts(at_least: Sequence[int], fields: int) -> np.ndarray:
+def _exact_counts(at_least: Mapping[int, int], fields: int) -> np.ndarray:
     """Inclusion and exclusion, in whole numbers because the counts differ by many orders of magnitude."""
-    counts = list(at_least)
+    counts = [int(at_least.get(pattern, 0)) for pattern in range(2**fields)]
     for field in range(fields):
         for pattern in range(len(counts)):
             if not pattern >> field & 1:

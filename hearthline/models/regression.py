@@ -43,9 +43,10 @@ class Regression:
         examples = cells.agg(F.sum("weight")).first()[0]
         if not examples:
             return rows.withColumn(name, F.lit(_UNINFORMED_PREDICTION[self.family]))
+        _, *numbers = inputs
         stages = [
             CountVectorizer(inputCol="_categories", outputCol="_indicators", vocabSize=MAX_CATEGORY_VALUES),
-            VectorAssembler(inputCols=["_indicators", *(f"_{number}" for number in self.numbers)], outputCol="features"),
+            VectorAssembler(inputCols=["_indicators", *numbers], outputCol="features"),
             # The penalty weighs as much as one example, so it holds back only values that are rarely seen.
             GeneralizedLinearRegression(family=self.family, weightCol="weight", regParam=1 / examples, tol=1e-4),
         ]

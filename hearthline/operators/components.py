@@ -9,16 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.operators.skew import salted_join
+from hearthline.operators import skew
 from hearthline.sources.folders import materialize
 
-# Up to this many edges of two numbers each, per-node tables are broadcast. Beyond it, joins are salted.
-BROADCAST_EDGES = 500_000
 
-
-def linked_members(
-    memberships: DataFrame, member: str, group: Sequence[str], broadcast_edges: int = BROADCAST_EDGES
-) -> DataFrame:
+def linked_members(memberships: DataFrame, member: str, group: Sequence[str]) -> DataFrame:
     """Connect the members that share a group, through chains of any length.
 
     `memberships` holds distinct rows of a member and a group, without nulls. The result gives `member`
@@ -31,33 +26,32 @@ def linked_members(
         .where("members > 1")
         .drop("members")
     )
-    spokes = salted_join(memberships, hubs, group, "inner").selectExpr(f"{member} AS high", "low")
+    spokes = skew.salted_join(memberships, hubs, group, "inner").selectExpr(f"{member} AS high", "low")
     edges = spokes.where("high > low")
     while True:
         edges = materialize(edges.distinct(), "edges")
         size, unsettled = _progress(edges)
         if not unsettled:
             return edges.selectExpr(f"high AS {member}", "low AS component")
-        small = size <= broadcast_edges
-        edges = _large_star(edges, small)
-        edges = _small_star(edges if small else materialize(edges.distinct(), "edges"), small)
+        edges = _large_star(edges, size)
+        if size > skew.MAX_BROADCAST_ROWS:
+            edges = materialize(edges.distinct(), "edges")
+        edges = _small_star(edges, size)
 
 
-def _large_star(edges: DataFrame, small: bool) -> DataFrame:
+def _large_star(edges: DataFrame, size: int) -> DataFrame:
     """Move the lower end of each edge on to that node's least neighbor."""
-    return _with_least_neighbor(edges, "low", small).selectExpr("high", "coalesce(least, low) AS low")
+    return _with_least_neighbor(edges, "low", size).selectExpr("high", "coalesce(least, low) AS low")
 
 
-def _small_star(edges: DataFrame, small: bool) -> DataFrame:
+def _small_star(edges: DataFrame, size: int) -> DataFrame:
     """Hand each node's other lower neighbors over to its least one."""
-    return _with_least_neighbor(edges, "high", small).selectExpr(
-        "if(low = least, high, low) AS high", "least AS low"
-    )
+    return _with_least_neighbor(edges, "high", size).selectExpr("if(low = least, high, low) AS high", "least AS low")
 
 
-def _with_least_neighbor(edges: DataFrame, end: str, small: bool) -> DataFrame:
+def _with_least_neighbor(edges: DataFrame, end: str, size: int) -> DataFrame:
     least = edges.groupBy("high").agg(F.min("low")).toDF(end, "least")
-    return edges.join(F.broadcast(least), end, "left") if small else salted_join(edges, least, [end])
+    return skew.sized_join(edges, least, [end], "left", size)
 
 
 def _progress(edges: DataFrame) -> tuple[int, int]:

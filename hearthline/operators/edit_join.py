@@ -19,7 +19,7 @@ MAX_EDITS = 2
 
 # Segments per text, by the least number of texts in its block. More segments mean more signatures per
 # text, but each covers more of it, which keeps chance matches rare in a crowded block.
-SEGMENTS_BY_BLOCK_SIZE = {2: 3, 200: 5, 20_000: 8}
+SEGMENTS_BY_BLOCK_SIZE = {2: 3, 500: 4, 20_000: 5, 2_000_000: 7}
 
 _SIGNATURE = """
     xxhash64(

@@ -60,16 +60,11 @@ class BlockedOrder:
                 "_closes_block": F.lead(self.block).over(within_block).isNull(),
             }
         )
-        across_blocks = Window.partitionBy(self.key).orderBy(*nulls_last(*self.order))
-        edges = (
-            marked.where("_opens_block OR _closes_block")
-            # Explicit, so that it stays when the window is pruned. Spark 4.1 can wrongly skip the shuffle
-            # after a union whose two sides are partitioned alike.
-            .repartition(self.key)
-            .withColumn(name, shift(value).over(across_blocks))
-            .where(at_edge)
-        )
-        return marked.where(f"NOT {at_edge}").unionByName(edges).drop("_opens_block", "_closes_block")
+        # The first and last rows of a key's blocks come together. The inner rows stay with their block.
+        inner_block = F.when(~F.expr("_opens_block OR _closes_block"), F.col(self.block))
+        across_blocks = Window.partitionBy(self.key, inner_block).orderBy(*nulls_last(*self.order))
+        neighbor = F.when(F.col(at_edge), shift(value).over(across_blocks)).otherwise(F.col(name))
+        return marked.withColumn(name, neighbor).drop("_opens_block", "_closes_block")
 
 
 def with_range_blocks(rows: DataFrame, ordering: BlockedOrder) -> DataFrame:

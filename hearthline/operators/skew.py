@@ -5,21 +5,52 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 1024
-_SALT = "_salt"
+MAX_BROADCAST_ROWS = 1_000_000
+
+# The bound on the broadcast list of hot keys. A key that misses the list has at most about one in this many rows.
+MAX_HOT_KEYS = 10_000
+MAX_SALTS = 8_192
+ROWS_PER_SALT = 256
+
+# Key sizes are estimated from one row in this many.
+_PROBE_EVERY = 32
 
 
 def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join distinct `rows` to a table with one row per key, spreading each key over up to `SALTS` tasks.
+    """The same as `rows.join(per_key, keys, how)`, with the distinct `rows` of a hot key spread over many tasks.
 
-    A key's row in `per_key` is copied only to the salts that its own rows use, so an ordinary key costs a
-    few copies and nobody has to find the hot ones first. The salt is a hash of the row, so a task that is
-    run again sends each row to the same place. `how` is inner, left, left_semi or left_anti.
+    A hot key's rows get a salt, and its facts are copied once per salt; other keys join as they are. The
+    salt is a hash of the row, so a task that is run again sends each row to the same place. `how` is inner,
+    left, left_semi or left_anti.
 
-    Adaptive execution is no substitute here: it does not split a join whose other side is an aggregate
-    on the join key.
+    Adaptive execution is no substitute: it does not split a join whose other side is an aggregate on the key.
     """
-    salted = rows.withColumn(_SALT, F.expr(f"CAST(pmod(xxhash64(*), {SALTS}) AS SMALLINT)"))
-    salts_in_use = salted.groupBy(*keys).agg(F.collect_set(_SALT).alias(_SALT))
-    copies = salts_in_use.join(per_key, list(keys)).withColumn(_SALT, F.explode(_SALT))
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+    keys = list(keys)
+    hot = F.broadcast(_hot_keys(rows, keys))
+    # A missing key matches nothing, but its rows would still all hash to one task.
+    keyless = " OR ".join(f"{key} IS NULL" for key in keys)
+    salts = f"if({keyless}, {MAX_SALTS}, _salts)"
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.expr(f"nvl(pmod(xxhash64(*), {salts}), 0)"))
+    copies = per_key.join(hot, keys, "left").withColumn("_salt", F.expr("explode(sequence(0L, nvl(_salts, 1) - 1))"))
+    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def sized_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str, size: int) -> DataFrame:
+    """Join to a table of a few numbers per key and at most `size` rows: by broadcast if small, else salted."""
+    if size <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(per_key), list(keys), how)
+    return salted_join(rows, per_key, keys, how)
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The largest keys and their numbers of salts. The estimate decides only where rows go, never the result."""
+    salts = F.expr(f"least(count(*) * {_PROBE_EVERY} DIV {ROWS_PER_SALT}, {MAX_SALTS}) AS _salts")
+    return (
+        rows.withColumn("_probe", F.expr(f"pmod(xxhash64(*), {_PROBE_EVERY}) = 0"))
+        .where("_probe")
+        .groupBy(*keys)
+        .agg(salts)
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"), *keys)
+        .limit(MAX_HOT_KEYS)
+    )

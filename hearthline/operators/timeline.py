@@ -27,17 +27,15 @@ class Event(NamedTuple):
 def tally(rows: DataFrame, by: Sequence[str], point: str, events: Sequence[Event]) -> DataFrame:
     """Sum the rows' events per group and point in time. An event whose time is null did not happen."""
     counters = list(dict.fromkeys(name for event in events for name in event.amounts))
-    zero = F.lit(0).cast("bigint")
-
-    def amount(event: Event, name: str) -> Column:
-        return F.coalesce(F.lit(event.amounts[name]).cast("bigint"), zero) if name in event.amounts else zero
-
-    entries = [
-        F.struct(event.at.alias(point), *(amount(event, name).alias(name) for name in counters))
-        for event in events
-    ]
-    happened = rows.select(*by, F.inline(F.array(*entries))).where(F.isnotnull(point))
-    return happened.groupBy(*by, point).agg(*sums(*counters))
+    inputs, entries = {}, []
+    for number, event in enumerate(events):
+        inputs[f"_at{number}"] = event.at
+        inputs.update({f"_{name}{number}": F.lit(amount) for name, amount in event.amounts.items()})
+        amounts = {name: f"nvl(bigint(_{name}{number}), 0)" for name in event.amounts}
+        fields = ", ".join(f"{amounts.get(name, '0L')} AS {name}" for name in counters)
+        entries.append(f"struct(_at{number} AS {point}, {fields})")
+    unfolded = rows.withColumns(inputs).selectExpr(*by, f"inline(array({', '.join(entries)}))")
+    return unfolded.where(F.isnotnull(point)).groupBy(*by, point).agg(*sums(*counters))
 
 
 def day_in(period: Period, day: Column | str) -> Column:

@@ -40,7 +40,6 @@ class ClientTable:
     def _apply(self, load: int) -> None:
         """A touched client who has no enrollments left is written without a summary, which deletes them."""
         touched = having(self._enrollments.effect_of(load), "case_number").select("case_number").distinct()
-        # Once stored, the clients are broadcast if they are few, and a skewed join with them is split if not.
         with materialized(touched, "touched-clients") as clients:
             summaries = client_summaries(self._enrollments.current_of_clients(clients, load), self._reasons)
             self._table.upsert(clients.join(summaries, "case_number", "left"), load)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hearthline.errors import InputError
 from hearthline.functions.enrollment import ENROLLMENT_FIELDS
 from hearthline.operators.ranking import greatest_per_key
+from hearthline.operators.skew import sized_join
 from hearthline.sources.folders import fresh_folder
 from hearthline.sources.store import KeyedTable
 from hearthline.sources.tables import Tables
@@ -91,9 +92,9 @@ class EnrollmentTable:
         return self._table.read(ids, as_of).where(~is_delete()).drop("change_kind", "replaced")
 
     def current_of_clients(self, clients: DataFrame, as_of: int) -> DataFrame:
-        """The enrollments that belong to one of `clients` after load `as_of`."""
-        ever_theirs = self._table.unmerged(as_of).join(clients, "case_number", "left_semi")
-        return self.current(ever_theirs, as_of).join(clients, "case_number", "left_semi")
+        """All enrollments of `clients` after load `as_of`, and perhaps some that were moved to someone else."""
+        ever_theirs = sized_join(self._table.unmerged(as_of), clients, ["case_number"], "left_semi", clients.count())
+        return self.current(ever_theirs, as_of)
 
     def effect_of(self, load: int) -> DataFrame:
         """The fields that a load put into the table, with `sign` 1, and those it took out, with `sign` -1."""

@@ -20,8 +20,10 @@ def versions(changes: DataFrame) -> DataFrame:
     states = changes.select("enrollment_id", *CHANGE_ORDER, fields_after_change().alias("fields")).distinct()
     compared = _EDITS.with_previous(with_range_blocks(states, _EDITS), "fields_before", F.col("fields"))
     turns = materialize(compared.where("fields IS DISTINCT FROM fields_before").drop("fields_before"), "turns")
-    opened = _EDITS.with_next(turns, "valid_to", F.col("changed_at")).where("fields IS NOT NULL")
-    return _EDITS.with_running_sum(opened, "version_number", F.lit(1)).selectExpr(
+    opens = F.isnotnull("fields")
+    numbered = _EDITS.with_running_sum(turns, "version_number", opens.cast("int"))
+    bounded = _EDITS.with_next(numbered, "valid_to", F.col("changed_at"))
+    return bounded.where(opens).selectExpr(
         "enrollment_id",
         "version_number",
         "change_id",

@@ -65,6 +65,12 @@ def chronic_overlay(spark: SparkSession, data_dir: str, output: str | None = Non
     return deliver_overlay(overlay, output or fresh_folder(spark, "overlay"))
 
 
+def chronic_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List only the assessed enrollments of the clients whom a review found chronic."""
+    tables = Tables(spark, data_dir)
+    return having(overlay_chronic_status(tables.assessments, tables.reviews), "chronic_status").drop("chronic_status")
+
+
 def with_review_in_force(stays: DataFrame, reviews: DataFrame) -> DataFrame:
     """Add the client's last clear review on or before each start, and whether any review ever said chronic.
 

@@ -20,12 +20,17 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataF
     counts just those candidates, so the many rare values are never shuffled.
     """
     as_text = rows.select(*(F.col(column).cast("string") for column in columns))
-    candidates = as_text.stat.freqItems(list(columns), share / 2)
-    suspects = dict(zip(columns, candidates.first()))
+    candidates = (
+        as_text.stat.freqItems(list(columns), share / 2)
+        .toDF(*columns)
+        .unpivot([], list(columns), "column_name", "frequent")
+        .selectExpr("column_name", "explode(frequent) AS value", "true AS is_candidate")
+    )
     counted = (
-        as_text.withColumns({column: F.when(F.col(column).isin(suspects[column]), F.col(column)) for column in columns})
-        .unpivot([], list(columns), "column_name", "key_value")
-        .groupBy("column_name", "key_value")
+        as_text.unpivot([], list(columns), "column_name", "value")
+        # There are at most 2 / share candidates per column.
+        .join(F.broadcast(candidates), ["column_name", "value"], "left")
+        .groupBy("column_name", F.expr("if(is_candidate, value, NULL) AS key_value"))
         .agg(F.count("*").alias("approx_rows"))
         .withColumn("all_rows", F.sum("approx_rows").over(Window.partitionBy("column_name")))
     )
@@ -40,11 +45,12 @@ def approx_shared_case_numbers(spark: SparkSession, data_dir: str, share: float
 def stay_quantiles(stays: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per program, the exact number of closed stays and estimated percentiles of their length in days."""
     lengths = F.percentile_approx(days_enrolled(), [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    percentiles = [f"lengths[{position}] AS p{percent}_days" for position, percent in enumerate(percents)]
     return (
         stays.where(closing_date().isNotNull())
         .groupBy("program_name")
         .agg(F.count("*").alias("stays"), lengths.alias("lengths"))
-        .selectExpr("program_name", "stays", *(f"lengths[{at}] AS p{percent}_days" for at, percent in enumerate(percents)))
+        .selectExpr("program_name", "stays", *percentiles)
     )
 
 

@@ -71,6 +71,34 @@ def subpopulation_flows_by_month(
     return segment_series(load_enrollments(Tables(spark, data_dir), profile), period, profile)
 
 
+def backlog_series(enrollments: DataFrame, period: Period, profile: Profile, months: int) -> DataFrame:
+    """Per subpopulation and month, the stock against the mean inflow and placements of the last `months`.
+
+    `months_to_clear` is how long housing the stock would take at that rate if nobody else came; it is null
+    where nobody was housed.
+    """
+    series = segment_series(enrollments, Period(period.first.plus(1 - months), period.last), profile)
+    recent = Window.partitionBy("segment").orderBy(MONTH).rowsBetween(1 - months, Window.currentRow)
+    return (
+        series.select(
+            MONTH,
+            "segment",
+            "actively_homeless",
+            F.avg("newly_identified").over(recent).alias("mean_inflow"),
+            F.avg("housing_placements").over(recent).alias("mean_placements"),
+        )
+        .withColumn("months_to_clear", F.try_divide("actively_homeless", "mean_placements"))
+        .where(F.col(MONTH) >= period.first_day)
+    )
+
+
+def housing_backlog_by_month(
+    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, profile: Profile = POOL, months: int = 6
+) -> DataFrame:
+    """Show how many months of placements each subpopulation's active list amounts to."""
+    return backlog_series(load_enrollments(Tables(spark, data_dir), profile), period, profile, months)
+
+
 def reconcile(enrollments: DataFrame, period: Period) -> DataFrame:
     """Per month: opening stock, plus starts, minus the four kinds of exit, equals closing stock.
 

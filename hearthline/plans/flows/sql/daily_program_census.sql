@@ -9,7 +9,8 @@ WITH stays AS (
     FROM program_types
     WHERE shelter_type IS NOT NULL
 ), daily AS (
-    SELECT *, start_date <= census_date AND (end_date IS NULL OR end_date < start_date OR end_date > census_date) AS active
+    SELECT *,
+        start_date <= census_date AND (end_date IS NULL OR end_date < start_date OR end_date > census_date) AS active
     FROM grid LEFT JOIN stays USING (program_name)
 )
 SELECT program_name, census_date,

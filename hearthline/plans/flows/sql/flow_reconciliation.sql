@@ -4,7 +4,8 @@ WITH enrollments AS (
         CASE WHEN chronic_program AND veteran_status IS DISTINCT FROM 'Yes' THEN 'Yes' END AS chronic_status,
         pool_outcome AS exit_outcome
     FROM (
-        SELECT DISTINCT case_number, veteran_status, program_name, start_date, end_date, dismissal_reason FROM pool_extract
+        SELECT DISTINCT case_number, veteran_status, program_name, start_date, end_date, dismissal_reason
+        FROM pool_extract
     ) AS cleaned
     JOIN program_types USING (program_name)
     LEFT JOIN exit_reasons USING (dismissal_reason)

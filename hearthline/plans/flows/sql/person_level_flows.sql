@@ -9,7 +9,9 @@ WITH months AS (
     WHERE case_number IS NOT NULL AND start_date IS NOT NULL
 ), clients AS (
     SELECT report_month, case_number,
-        bool_or(start_date <= month_end AND (end_date IS NULL OR end_date < start_date OR end_date > month_end)) AS is_active,
+        bool_or(
+            start_date <= month_end AND (end_date IS NULL OR end_date < start_date OR end_date > month_end)
+        ) AS is_active,
         bool_or(
             start_date < report_month AND (end_date IS NULL OR end_date < start_date OR end_date >= report_month)
         ) AS was_active,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.labels import named
 from hearthline.functions.names import given_name, known_birth_date, surname
-from hearthline.models.match_weights import MatchModel
+from hearthline.models.match_weights import MatchModel, telling_patterns
 from hearthline.operators.components import linked_members
 from hearthline.operators.skew import salted_join
 from hearthline.plans.common import having
@@ -23,10 +23,11 @@ from hearthline.sources.store import publish
 from hearthline.sources.tables import Tables
 
 # The compared fields, with a first guess of how often two members of one household agree on each.
-FIELDS = {"surname": 0.8, "given_name": 0.01, "dob": 0.01, "household": 0.9, "demographics": 0.4}
+# None means no more often than strangers.
+FIELDS = {"surname": 0.8, "given_name": None, "dob": 0.01, "household": 0.9, "demographics": 0.4}
 
-# A pattern is a set of fields, written as a number whose bit i stands for the i-th field.
-_PATTERNS = range(2 ** len(FIELDS))
+# Two hashes, because among billions of keys 64 bits would link strangers by collision.
+_KEY = ("key_high", "key_low")
 
 
 def client_profiles(shelter: DataFrame, pool: DataFrame, assessments: DataFrame) -> DataFrame:
@@ -73,17 +74,19 @@ def comparable_values(profiles: DataFrame) -> DataFrame:
 
 
 def learn_model(values: DataFrame) -> MatchModel:
-    """Fit the model to the number of client pairs that agree on at least the fields of each pattern."""
-    totals = (
-        _pattern_keys(values, list(_PATTERNS))
-        .groupBy("pattern", "key")
+    """Fit the model to the numbers of client pairs that agree on each field and on each pattern of fields."""
+    clients, *agreeing = values.selectExpr(
+        "count(*)", *(f"nvl(sum(({field}_bearers - 1) / 2), 0)" for field in FIELDS)
+    ).first()
+    pairs_by_pattern = (
+        _pattern_keys(values, telling_patterns(len(FIELDS)))
+        .groupBy("pattern", "key_high")
         .agg(F.count("*").cast("decimal(18, 0)").alias("clients"))
         .groupBy("pattern")
-        .agg(F.expr("sum(clients * (clients - 1))"))
+        .agg(F.expr("sum(clients * (clients - 1)) / 2"))
         .collect()
     )
-    ordered_pairs = dict(totals)
-    return MatchModel.fit([int(ordered_pairs.get(pattern, 0)) // 2 for pattern in _PATTERNS], list(FIELDS.values()))
+    return MatchModel.fit(clients, agreeing, dict(pairs_by_pattern), list(FIELDS.values()))
 
 
 def link_clients(values: DataFrame, model: MatchModel, threshold: float) -> DataFrame:
@@ -97,17 +100,17 @@ def link_clients(values: DataFrame, model: MatchModel, threshold: float) -> Data
         frequency = (F.col(f"{field}_bearers") - 1) / max(model.clients - 1, 1)
         strangers = strangers * F.when(_includes(bit), frequency).otherwise(1)
     probability = F.try_divide(same_person, same_person + housemates + strangers).alias("match_probability")
-    keys = _pattern_keys(values, model.patterns_reaching(threshold)).select("case_number", "key", probability)
+    keys = _pattern_keys(values, model.patterns_reaching(threshold)).select("case_number", *_KEY, probability)
     keys = keys.where(F.col("match_probability") >= threshold)
-    common = keys.groupBy("key").count().where("count > 1").select("key")
-    matches = materialize(salted_join(keys, common, ["key"], "left_semi"), "matches")
+    common = keys.groupBy(*_KEY).count().where("count > 1").select(*_KEY)
+    matches = materialize(salted_join(keys, common, _KEY, "left_semi"), "matches")
 
     clients = (
         matches.unionByName(values.select("case_number"), allowMissingColumns=True)
         .groupBy("case_number")
         .agg(F.round(F.max("match_probability"), 6).alias("match_probability"))
     )
-    links = linked_members(matches.select("case_number", "key"), "case_number", ["key"])
+    links = linked_members(matches.select("case_number", *_KEY), "case_number", _KEY)
     return with_group_totals(clients, links, "person_id", F.count("*").alias("case_numbers")).select(
         "case_number", "person_id", "case_numbers", "match_probability"
     )
@@ -135,12 +138,11 @@ def _includes(bit: int) -> Column:
 
 
 def _pattern_keys(values: DataFrame, patterns: list[int]) -> DataFrame:
-    """Each client once for every pattern whose fields they have, with a `key` made of those values."""
+    """Each client once for every pattern whose fields they have, with a key made of those values."""
     present = " + ".join(f"if({field} IS NULL, 0, {1 << bit})" for bit, field in enumerate(FIELDS))
     chosen = [F.when(_includes(bit), F.col(field)) for bit, field in enumerate(FIELDS)]
     return (
         values.withColumn("pattern", F.explode(F.lit(patterns).cast("array<int>")))
         .where(f"pattern & ({present}) = pattern")
-        # Two hashes, because among billions of keys 64 bits would link strangers by collision.
-        .withColumn("key", F.struct(F.xxhash64("pattern", *chosen), F.xxhash64(*chosen, "pattern")))
+        .withColumns({"key_high": F.xxhash64("pattern", *chosen), "key_low": F.xxhash64(*chosen, "pattern")})
     )

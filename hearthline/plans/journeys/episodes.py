@@ -5,12 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthline.defaults import EXTRACT_DAY
+from hearthline.defaults import EXTRACT_DAY, REPORT_DAY
 from hearthline.functions.enrollment import STAY_COLUMNS, closing_date, day_number, last_day_observed
+from hearthline.functions.labels import first_label
 from hearthline.operators.timeline import Event, tally
+from hearthline.plans.clients.chronic import chronic_clients
 from hearthline.plans.common import distinct_stays
 from hearthline.sources.tables import Tables
 
+LONG_TERM_DAYS = 365
+RECURRING_EPISODES = 4
+LOOK_BACK_MONTHS = 36
+
 
 def episodes(stays: DataFrame, horizon: date) -> DataFrame:
     """Each client's unbroken runs of days covered by some stay, up to `horizon`.
@@ -46,6 +52,40 @@ def homeless_episodes(spark: SparkSession, data_dir: str, horizon: date = EXTRAC
     return episodes(stays_in_any_service(Tables(spark, data_dir)), horizon)
 
 
+def long_term_clients(stays: DataFrame, reviews: DataFrame, day: date) -> DataFrame:
+    """The clients homeless on `day` for a year: without a break, or over four episodes within three years.
+
+    That is the test of duration for chronic homelessness. `reviewed_chronic` says whether any review has
+    confirmed the status.
+    """
+    look_back = F.date_add(F.add_months(F.lit(day), -LOOK_BACK_MONTHS), 1)
+    tests = {
+        "continuous": F.col("current_days") >= LONG_TERM_DAYS,
+        "recurring": (F.col("recent_episodes") >= RECURRING_EPISODES) & (F.col("recent_days") >= LONG_TERM_DAYS),
+    }
+    return (
+        episodes(stays, day)
+        .where(F.col("last_day") >= look_back)
+        .groupBy("case_number")
+        .agg(
+            F.max(F.when(F.col("last_day") == day, F.col("days_homeless"))).alias("current_days"),
+            F.count("*").alias("recent_episodes"),
+            F.sum(F.datediff("last_day", F.greatest("first_day", look_back)) + 1).alias("recent_days"),
+        )
+        .withColumn("basis", first_label(tests))
+        .where("current_days IS NOT NULL AND basis IS NOT NULL")
+        .join(chronic_clients(reviews), "case_number", "left")
+        .withColumn("reviewed_chronic", F.isnotnull("chronic_status"))
+        .drop("chronic_status")
+    )
+
+
+def chronic_review_candidates(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
+    """Find people homeless for long enough to count as chronic, and show whom no review has flagged yet."""
+    tables = Tables(spark, data_dir)
+    return long_term_clients(stays_in_any_service(tables), tables.reviews, day)
+
+
 def overlaps(stays: DataFrame) -> DataFrame:
     """The stays that share an active day with others of their client, and how many those are.
 

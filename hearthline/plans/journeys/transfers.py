@@ -77,9 +77,8 @@ def _handovers(stays: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("end_date", "start_date")).alias("dates"))
     )
     slot = F.row_number().over(Window.partitionBy("case_number").orderBy("day", "choice")) - 1
-    return first_per_key(best_per_program, ["case_number", "day"], [F.desc("dates"), "program_name"], 2, "choice").select(
-        "case_number", "day", "choice", "program_name", "dates.start_date", slot.alias("slot")
-    )
+    choices = first_per_key(best_per_program, ["case_number", "day"], [F.desc("dates"), "program_name"], 2, "choice")
+    return choices.select("case_number", "day", "choice", "program_name", "dates.start_date", slot.alias("slot"))
 
 
 def _with_predecessor(stays: DataFrame, handovers: DataFrame, *columns: str) -> DataFrame:

@@ -25,8 +25,10 @@ from hearthline.plans.reports.enrollments import load_enrollments
 from hearthline.plans.reports.profiles import POOL, Profile
 from hearthline.sources.tables import Tables
 
+PERCENTS = (25, 50, 75, 90)
 
-def housing_percentiles(enrollments: DataFrame, period: Period, percents: Sequence[int] = (25, 50, 75, 90)) -> DataFrame:
+
+def housing_percentiles(enrollments: DataFrame, period: Period, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Per month and household type, the placements' mean days and percentiles, without interpolation."""
     group = Window.partitionBy(MONTH, "household_type")
 

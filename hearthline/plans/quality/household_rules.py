@@ -36,16 +36,13 @@ def youth_household_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_household_rules(shelter: DataFrame, programs: DataFrame) -> DataFrame:
     """Enrollments and clients for each pair of a type by program and a type by composition."""
-    program_type = F.coalesce("household_type", F.lit("Unmapped")).alias("program_type")
-    members = (
-        with_type_by_program(_distinct_rows(shelter), programs, SHELTER)
-        .groupBy("family_name", "case_number", program_type)
-        .agg(F.count("*").alias("enrollments"), F.max("age").alias("age"))
+    by_program = with_type_by_program(_distinct_rows(shelter), programs, SHELTER).withColumn(
+        "program_type", F.coalesce("household_type", F.lit("Unmapped"))
     )
     return (
-        with_type_by_composition(members, COMPOSITION)
+        with_type_by_composition(by_program, COMPOSITION, members=having(shelter, "case_number"))
         .groupBy("program_type", F.col("household_type").alias("composition_type"))
-        .agg(F.sum("enrollments").alias("enrollments"), F.count_distinct("case_number").alias("clients"))
+        .agg(F.count("*").alias("enrollments"), F.count_distinct("case_number").alias("clients"))
     )
 
 

@@ -43,7 +43,7 @@ def roster_backfill(
     the months that are still missing. Returns the period's rows as stored.
     """
     report = Report.load(Tables(spark, data_dir), POOL, output, strict)
-    enriched = enriched_enrollments(report.enrollments, POOL)
+    enriched = enriched_enrollments(report.enrollments(), POOL)
     schema = rosters_of(enriched, [period.first]).schema
     table = PartitionedTable(spark, f"{report.output}/rosters", MONTH, schema)
 

@@ -34,12 +34,13 @@ def history_dates() -> list[Column]:
     ]
 
 
-def with_history(rows: DataFrame, enrollments: DataFrame, profile: Profile) -> DataFrame:
-    """Add the history columns to `rows`, which are some or all of the classified `enrollments`."""
+def with_history(enrollments: DataFrame, profile: Profile, wanted: Column | None = None) -> DataFrame:
+    """The classified `enrollments`, or only the `wanted` ones, with the history that all of them make up."""
+    wanted = F.lit(True) if wanted is None else wanted
     client = Window.partitionBy("case_number")
     history = (
         enrollments.groupBy(*CLIENT_AND_TYPE)
-        .agg(F.count("*").alias("client_type_enrollments"), *history_dates())
+        .agg(F.count("*").alias("client_type_enrollments"), *history_dates(), F.bool_or(wanted).alias("wanted"))
         .withColumns(
             {
                 "client_enrollments": F.sum("client_type_enrollments").over(client),
@@ -48,8 +49,10 @@ def with_history(rows: DataFrame, enrollments: DataFrame, profile: Profile) -> D
                 "last_inactive_date": F.max("last_inactive_date").over(client),
             }
         )
+        .where("wanted")
+        .drop("wanted")
     )
-    joined = salted_join(rows, history, CLIENT_AND_TYPE)
+    joined = salted_join(enrollments.where(wanted), history, CLIENT_AND_TYPE)
     return joined.withColumn("return_date", _return_date("first_identified_date"))
 
 

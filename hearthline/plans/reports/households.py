@@ -41,9 +41,12 @@ def type_by_composition(profile: Profile) -> Column:
     return F.when(F.col("oldest_age") > OLDEST_YOUTH_AGE, adult_type).otherwise(YOUTH)
 
 
-def with_type_by_composition(rows: DataFrame, profile: Profile) -> DataFrame:
-    """Add `household_size`, `oldest_age` and the `household_type` that follows from them to distinct rows."""
-    per_family = having(households(rows), "family_name").drop("enrollments")
+def with_type_by_composition(rows: DataFrame, profile: Profile, members: DataFrame) -> DataFrame:
+    """Add `household_size`, `oldest_age` and the `household_type` that follows from them to distinct rows.
+
+    The households are made up of `members`. Repeats do not affect them, so those can be the raw rows.
+    """
+    per_family = households(having(members, "family_name")).drop("enrollments")
     return (
         salted_join(rows, per_family, ["family_name"])
         .withColumn("household_size", F.coalesce("household_size", F.lit(0)))

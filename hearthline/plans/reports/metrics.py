@@ -44,6 +44,9 @@ def monthly_metrics(enrollments: DataFrame, month: Month, profile: Profile) -> D
 
     Returns are a part of the inflow. An exit without a mapped reason is in no outcome count. The mean
     days to housing keep negative durations, and are null in a month without placements.
+
+    `enrollments` may hold repeats. Only the month's own rows are merged, since all that matters about the
+    others is whether a client has any, and their earliest start.
     """
     active, exited, started = active_on(month.last_day), ends_in(month), starts_in(month)
     placed = exited & outcome_is(HOUSED)
@@ -63,6 +66,8 @@ def monthly_metrics(enrollments: DataFrame, month: Month, profile: Profile) -> D
     if profile.counts_families:
         figures["active_children"] = F.count_if(active & is_child())
         figures["active_families"] = F.count_distinct(F.when(active & groups["families"], F.col("family_name")))
+    counted = enrollments.where(active | exited).distinct()
+    history = enrollments.where(started).distinct().unionByName(enrollments.where(~started.eqNullSafe(True)))
     # The rows of returns have no start or end, so they enter no other figure.
-    returns = returns_by_day(enrollments, month, profile)
-    return enrollments.unionByName(returns, allowMissingColumns=True).agg(*named(figures))
+    returns = returns_by_day(history, month, profile)
+    return counted.unionByName(returns, allowMissingColumns=True).agg(*named(figures))

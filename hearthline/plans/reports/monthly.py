@@ -26,9 +26,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Report:
-    """A screened and classified extract, from which any month can be reported into `output`."""
+    """An extract with its code tables and rules, from which any month can be reported into `output`."""
 
-    enrollments: DataFrame
+    extract: DataFrame
+    programs: DataFrame | None
+    reasons: DataFrame
     profile: Profile
     output: str
 
@@ -42,12 +44,12 @@ class Report:
         output: str | None = None,
         strict: bool = False,
     ) -> Report:
-        """Write the extract's rejected rows to `<output>/quarantine`, and classify the others."""
+        """Begin a report by writing the extract's rejected rows to `<output>/quarantine`."""
         output = output or fresh_folder(extract.sparkSession, f"{profile}-report")
         quarantined = publish(rejected_enrollments(extract, programs, profile), f"{output}/quarantine")
         if strict:
             refuse_rejects(quarantined)
-        return cls(classified_enrollments(extract, programs, reasons, profile), profile, output)
+        return cls(extract, programs, reasons, profile, output)
 
     @classmethod
     def load(cls, tables: Tables, profile: Profile, output: str | None = None, strict: bool = False) -> Report:
@@ -55,12 +57,15 @@ class Report:
         programs = tables.programs if profile.uses_programs else None
         return cls.prepare(tables.read(profile.table), programs, tables.reasons, profile, output, strict)
 
+    def enrollments(self, allow_repeats: bool = False) -> DataFrame:
+        return classified_enrollments(self.extract, self.programs, self.reasons, self.profile, allow_repeats)
+
     def metrics(self, month: Month) -> DataFrame:
-        return monthly_metrics(self.enrollments, month, self.profile)
+        return monthly_metrics(self.enrollments(allow_repeats=True), month, self.profile)
 
     def roster(self, month: Month, write: bool = True) -> DataFrame:
         """The month's roster. With `write` it is stored under `<output>/<month>`, as a table and as CSV."""
-        roster = monthly_roster(self.enrollments, month, self.profile)
+        roster = monthly_roster(self.enrollments(), month, self.profile)
         if write:
             roster = publish(roster, f"{self.output}/{month}/roster")
             folder = write_roster_csv(roster, f"{self.output}/{month}/roster_csv", self.profile)
@@ -73,7 +78,7 @@ def pool_classified_enrollments(
 ) -> DataFrame:
     """Store every valid pool enrollment, classified and with its client's history, as `enrollments`."""
     report = Report.load(Tables(spark, data_dir), POOL, output, strict)
-    return publish(enriched_enrollments(report.enrollments, POOL), f"{report.output}/enrollments")
+    return publish(enriched_enrollments(report.enrollments(), POOL), f"{report.output}/enrollments")
 
 
 def pool_monthly_roster(

@@ -1,6 +1,6 @@
 """The roster: who was active at the end of a month, or left during it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.enrollment import ENROLLMENT_FIELDS, active_on, ends_in
@@ -64,27 +64,35 @@ _DERIVED_COLUMNS = (
 )
 
 
+def cohorts(month: Month) -> dict[str, Column]:
+    """Who is on the month's roster. An enrollment that ends in the month but before its start is in both."""
+    return {ACTIVE: active_on(month.last_day), EXITED: ends_in(month)}
+
+
+def listed_enrollments(enrollments: DataFrame, month: Month, profile: Profile) -> DataFrame:
+    """The classified enrollments that are in either cohort, each once and with its client's history."""
+    active, exited = cohorts(month).values()
+    return with_history(enrollments, profile, wanted=active | exited)
+
+
+def earliest_per_client(listed: DataFrame, month: Month) -> DataFrame:
+    """Each client's earliest listed row and its `cohort`. Someone who left and came back shows as an exit."""
+    rows = listed.withColumn("cohort", first_label(cohorts(month)))
+    order = [column for column in _input_columns(rows, _CLIENT_ROW_ORDER) if column != "case_number"]
+    return first_per_key(rows, ["case_number"], nulls_last(*order), 1, "_position").drop("_position")
+
+
 def monthly_roster(enrollments: DataFrame, month: Month, profile: Profile) -> DataFrame:
-    """The month's active and exited enrollments, each with its `cohort` and its client's history.
-
-    An enrollment that ends in the month but before its own start is in both cohorts and appears twice.
-    A profile with one row per client keeps the earliest, so someone who left and came back within the
-    month shows as an exit.
-    """
-    cohorts = {ACTIVE: active_on(month.last_day), EXITED: ends_in(month)}
-    listed = enrollments.where(cohorts[ACTIVE] | cohorts[EXITED])
+    """The month's roster: each listed enrollment once per `cohort`, or each client once if the profile says so."""
+    listed = listed_enrollments(enrollments, month, profile)
     if profile.one_row_per_client:
-        leading = ("case_number", "cohort", *_CLIENT_ROW_ORDER)
-        listed = _one_row_per_client(listed.withColumn("cohort", first_label(cohorts)))
-    else:
-        leading = ("cohort", *ENROLLMENT_FIELDS)
-        listed = listed.withColumn("cohort", F.explode(all_labels(cohorts)))
-    return _arranged(with_history(listed, enrollments, profile), leading)
+        return _arranged(earliest_per_client(listed, month), ("case_number", "cohort", *_CLIENT_ROW_ORDER))
+    return _arranged(listed.withColumn("cohort", F.explode(all_labels(cohorts(month)))), ("cohort", *ENROLLMENT_FIELDS))
 
 
 def enriched_enrollments(enrollments: DataFrame, profile: Profile) -> DataFrame:
     """Every classified enrollment with its client's history: the table that any month's roster is cut from."""
-    return _arranged(with_history(enrollments, enrollments, profile), ENROLLMENT_FIELDS)
+    return _arranged(with_history(enrollments, profile), ENROLLMENT_FIELDS)
 
 
 def write_roster_csv(roster: DataFrame, path: str, profile: Profile) -> str:
@@ -94,11 +102,6 @@ def write_roster_csv(roster: DataFrame, path: str, profile: Profile) -> str:
     return publish_csv(roster, path, ROSTER_HEADERS)
 
 
-def _one_row_per_client(listed: DataFrame) -> DataFrame:
-    order = [column for column in _input_columns(listed, _CLIENT_ROW_ORDER) if column != "case_number"]
-    return first_per_key(listed, ["case_number"], nulls_last(*order), 1, "_position").drop("_position")
-
-
 def _arranged(rows: DataFrame, leading: tuple[str, ...]) -> DataFrame:
     """Put the extract's columns before the derived ones. `chronic_status` replaces the raw code."""
     columns = [column for column in _input_columns(rows, leading) if column != "chronic_code"]

@@ -74,6 +74,17 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_inbox(spark: SparkSession, folder: str, layout: str) -> DataFrame:
+    """The CSV files in a folder as rows of the table of received files. A file's id follows from its path and text."""
+    return spark.read.load(folder, "binaryFile", pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True).select(
+        F.xxhash64("path", "content").alias("file_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.lit(layout).alias("layout"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+    )
+
+
 def publish_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> str:
     """Replace the CSV report at `path`, and return the folder with its files.
 
@@ -89,5 +100,6 @@ def read_published_csv(
     """Read back what `publish_csv` wrote, with the names and types of `schema`."""
     headers = headers or {}
     in_file = StructType([StructField(headers.get(field.name, field.name), field.dataType) for field in schema])
-    reader = spark.read.schema(in_file).options(**_READING, lineSep="\n", mode="FAILFAST")
+    # A bare empty field is null whatever the null word. An unusable word keeps quoted empty text from being null too.
+    reader = spark.read.schema(in_file).options(**_READING, lineSep="\n", nullValue="\0", mode="FAILFAST")
     return reader.csv(folder).toDF(*schema.names)

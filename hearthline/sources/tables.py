@@ -20,13 +20,16 @@ class Tables:
         self._spark = spark
         self._folder = folder
 
+    def path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
         """The table's declared columns and types. Fails if a column is missing, naming it."""
-        return _conform(self._spark.read.parquet(f"{self._folder}/{name}.parquet"), name)
+        return _conform(self._spark.read.parquet(self.path(name)), name)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table as a stream, which picks up the files that are added to it."""
-        stored_schema = self._spark.read.parquet(f"{self._folder}/{name}.parquet").schema
+        stored_schema = self._spark.read.parquet(self.path(name)).schema
         reader = self._spark.readStream.schema(stored_schema).option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a folder or a pattern. The pattern also matches a table that is one file.
         return _conform(reader.parquet(f"{self._folder}/{{{name}.parquet}}"), name)

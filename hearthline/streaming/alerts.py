@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.enrollment import HOUSED, RETURN_WINDOW_DAYS, is_coded_chronic, is_open, outcome_is
+from hearthline.operators.skew import sized_join
 from hearthline.plans.changes.current import is_delete
 from hearthline.plans.common import having, with_known_stay, with_outcome
 from hearthline.sources.folders import fresh_folder, materialized
@@ -28,7 +29,8 @@ def stream_chronic_alerts(
     tables = Tables(spark, data_dir)
     output = output or fresh_folder(spark, "chronic-alerts")
     alerts = chronic_alerts(
-        tables.stream("assessment_extract", pace.files_per_batch), tables.stream("chronic_extract", pace.files_per_batch)
+        tables.stream("assessment_extract", pace.files_per_batch),
+        tables.stream("chronic_extract", pace.files_per_batch),
     )
     run_stream(spark, alerts.writeStream.format("parquet").option("path", f"{output}/alerts"), output, pace)
     return spark.read.schema(alerts.schema).parquet(f"{output}/alerts")
@@ -91,7 +93,7 @@ def stream_return_alerts(
             alerts.write(return_alerts(events.read()), batch)
             return
         with materialized(events.read([batch]).select("case_number").distinct(), "touched-clients") as clients:
-            found = return_alerts(events.read().join(clients, "case_number", "left_semi"))
+            found = return_alerts(sized_join(events.read(), clients, ["case_number"], "left_semi", clients.count()))
             alerts.write(found.join(alerts.read(), "change_id", "left_anti"), batch)
 
     feed = tables.stream("enrollment_changes", pace.files_per_batch)

@@ -18,7 +18,8 @@ def client_statuses(rows: DataFrame) -> DataFrame:
     `rows` need an `exit_outcome`, and may be a stream. Only least and greatest values are kept, so a
     client's state has a fixed size and repeated rows change nothing.
     """
-    statuses = {"active": F.col("any_open"), "housed": F.col("last_exit.housed"), "inactive": F.col("last_exit.inactive")}
+    last_exit = F.col("last_exit")
+    statuses = {"active": F.col("any_open"), "housed": last_exit["housed"], "inactive": last_exit["inactive"]}
     return (
         having(rows, "case_number", "start_date")
         .groupBy("case_number")
@@ -28,7 +29,7 @@ def client_statuses(rows: DataFrame) -> DataFrame:
             F.max(ranked_exit()).alias("last_exit"),
             F.bool_or(is_open()).alias("any_open"),
         )
-        .withColumns({"last_exit_date": F.col("last_exit.day"), "status": first_label(statuses, "other")})
+        .withColumns({"last_exit_date": last_exit["day"], "status": first_label(statuses, "other")})
         .drop("last_exit", "any_open")
     )
 

@@ -77,7 +77,8 @@ def stream_daily_change_counts(
 
     def count(new_changes: DataFrame, batch: int) -> None:
         late = F.col("max_delay_seconds") > LATE_AFTER_SECONDS
-        totals.add(new_changes.drop("change_id").withColumns({"changes": F.lit(1), "late_changes": late.cast("int")}), batch)
+        amounts = new_changes.withColumns({"changes": F.lit(1), "late_changes": late.cast("int")})
+        totals.add(amounts.drop("change_id"), batch)
 
     run_stream(spark, for_each_update(first_arrivals(changes), count, totals.table), output, pace)
     return totals.current()

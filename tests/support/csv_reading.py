@@ -52,7 +52,8 @@ def split_records(files: Iterable[File]) -> tuple[list[tuple], list[tuple]]:
             rejected.append((file_id, number, *faults[0]))
             continue
         client, start, end, age = (value for _, value in values.values())
-        fields = (client, record["Veteran Status (HUD)"], record["Program Name"], start, end, record["Dismissal Reason"])
+        veteran, program = record["Veteran Status (HUD)"], record["Program Name"]
+        fields = (client, veteran, program, start, end, record["Dismissal Reason"])
         accepted.append((file_id, layout, *fields, shelter.get("Relationship"), age, shelter.get("CH")))
     return accepted, rejected
 
@@ -63,7 +64,7 @@ def chronic_case_numbers(files: Iterable[File]) -> set[int]:
 
 
 def _lines(text: str | None) -> list[list[str]]:
-    return [line for line in csv.reader(io.StringIO((text or "").removeprefix("﻿"), newline="")) if line]
+    return [line for line in csv.reader(io.StringIO((text or "").removeprefix("\ufeff"), newline="")) if line]
 
 
 def _records(files: Iterable[File], layouts: tuple[str, ...]) -> Iterator[tuple]:

@@ -173,7 +173,7 @@ class MessyTables:
             layout = self._pick(*LAYOUTS)
             content = {"layout": layout.name, "csv_text": self._csv_text(layout.headers)}
             if files and self._random.random() < 0.3:
-                blank = {"csv_text": self._pick(None, "", "﻿\r\n\n")}
+                blank = {"csv_text": self._pick(None, "", "\ufeff\r\n\n")}
                 content.update(self._pick(self._pick(*files), self._pick(*files), blank, {"layout": "Pool"}))
             files.append({**content, "file_id": file_id, "file_name": "desk.csv", "received_at": datetime(2023, 7, 1)})
         return files
@@ -183,7 +183,7 @@ class MessyTables:
         columns = self._random.sample(columns, len(columns) - self._pick(0, 0, 0, 0, 0, 2))
         ending = self._pick("\n", "\r\n")
         text = io.StringIO()
-        text.write(self._pick("", "﻿", "﻿" + ending))
+        text.write(self._pick("", "\ufeff", "\ufeff" + ending))
         writer = csv.writer(text, lineterminator=ending, quoting=self._pick(csv.QUOTE_MINIMAL, csv.QUOTE_ALL))
         writer.writerow(header for _, header in columns)
         for _ in range(self._pick(0, 30, 60)):

@@ -100,6 +100,6 @@ def test_linkage_lists_every_client_once(spark, request, tables):
 
 def test_name_parts_ignore_case_marks_nicknames_and_aliases(spark):
     # Made-up spellings of one name.
-    spellings = ["Ørn-Vale, Zoé", " ORN VALE,  Zoé ", 'Ornvale, Zoe "Zed"', "Ornvale Zoe\nalso known as Z, V"]
+    spellings = ["Ørn-Vale, Zoé", " ORN VALE,  Zoe\u0301 ", 'Ornvale, Zoe "Zed"', "Ornvale Zoe\nalso known as Z, V"]
     names = spark.range(1).select(F.explode(F.lit(spellings)).alias("name"))
     assert set(names.select(surname(F.col("name")), given_name(F.col("name"))).collect()) == {("ornvale", "zoe")}

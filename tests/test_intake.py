@@ -48,7 +48,7 @@ def test_pool_export_is_the_roster_of_the_accepted_records(spark, data_dir, tmp_
     codes = {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in CODE_TABLES}
     expected = run_sql(sql_statements()["pool_monthly_roster"], write_tables(tmp_path, pool_extract=pool, **codes))
     roster = jobs.csv_pool_report_export(spark, data_dir)
-    assert roster.columns[:6] == ["cohort", "client_id", "veteran_status", "program_name", "identified_date", "end_date"]
+    assert roster.columns[:5] == ["cohort", "client_id", "veteran_status", "program_name", "identified_date"]
     assert_same_rows(roster, expected.fetchall())
 
 
@@ -69,6 +69,17 @@ def test_a_file_id_is_loaded_only_once(spark, messy_tables, tmp_path):
     assert_same_rows(store.refused_files().select("file_id", "layout", "status", "missing_headers"), refused)
 
 
+def test_files_on_disk_are_collected_once(spark, tmp_path):
+    inbox, data_dir = tmp_path / "inbox", str(tmp_path / "tables")
+    inbox.mkdir()
+    (inbox / "may.csv").write_text("\ufeffCase Number,CH/Not CH\n1,CH\n", encoding="utf-8")
+    assert [file.status for file in jobs.collect_csv_files(spark, data_dir, str(inbox), "chronic").collect()] == ["ok"]
+    (inbox / "june.CSV").write_text("Case Number,Code\n2,CH\n")
+    (added,) = jobs.collect_csv_files(spark, data_dir, str(inbox), "chronic").collect()
+    assert added.missing_headers == "CH/Not CH"
+    assert rows_of(jobs.csv_chronic_clients(spark, data_dir)) == [(1, "Yes")]
+
+
 def test_broken_quoting_and_huge_fields_stop_nothing(spark):
     # Deliberately corrupted files: an unclosed quote, stray quotes, and a field of half a million quotes.
     bodies = ['1,CH,"never closed\n', "2,CH,5'11\"\n3,CH,\"a\"b\n", '4,CH,"' + '""x\n' * 250_000 + '"\n5,CH\n']
@@ -96,7 +107,8 @@ def test_typed_values(spark, sql_type, readable, unreadable):
 
 
 def test_awkward_text_survives_a_csv_report(spark, tmp_path):
-    texts = [None, "", " a ", "a,b", '"', '""', 'say "x", y', "a\nb", "a\r\nb", "a\rb", "\n", "\\", '\\"', "#", "NA", "é"]
+    texts = [None, "", " a ", "a,b", '"', '""', 'say "x", y']
+    texts += ["a\nb", "a\r\nb", "a\rb", "\n", "\\", '\\"', "#", "NA", "é"]
     rows = [{"dismissal_reason": text, "provider": text and text[::-1]} for text in texts]
     table = frame(spark, "pending_reasons", rows).withColumn("day", F.expr("DATE '0001-01-01'"))
     assert_same_rows(read_published_csv(spark, publish_csv(table, str(tmp_path)), table.schema), table)

@@ -97,7 +97,8 @@ def test_predicted_lengths_beat_the_median(spark, realistic_dir):
 def test_the_forecast_is_close(spark, realistic_dir):
     months = jobs.inflow_forecast(spark, realistic_dir).toPandas()
     entries = months.actual_entries.sum()
-    assert (months.actual_entries - months.forecast_entries).abs().sum() <= (0.13 if entries >= 30_000 else 0.3) * entries
+    error = (months.actual_entries - months.forecast_entries).abs().sum()
+    assert error <= (0.13 if entries >= 30_000 else 0.3) * entries
 
 
 def test_clusters_are_tight_and_numbered_by_days(spark, realistic_dir):

@@ -99,7 +99,7 @@ def csv_rows(spark, path: Path) -> list[dict]:
 
 
 def test_pool_report_from_csv(spark, codes_dir, csv_file, tmp_path):
-    metrics = jobs.report_from_csv(spark, codes_dir, csv_file("﻿" + POOL_CSV), POOL, 2023, 6, str(tmp_path))
+    metrics = jobs.report_from_csv(spark, codes_dir, csv_file("\ufeff" + POOL_CSV), POOL, 2023, 6, str(tmp_path))
     assert metrics.first().asDict() == {
         "actively_homeless": 6,
         "newly_identified": 4,
@@ -127,6 +127,14 @@ def test_pool_report_from_csv(spark, codes_dir, csv_file, tmp_path):
     assert csv_rows(spark, tmp_path / "2023-06/metrics_csv")[0]["actively_homeless"] == "6"
 
 
+def test_an_imported_export_serves_the_other_jobs(spark, csv_file, tmp_path):
+    data_dir, export = write_tables(tmp_path), csv_file(POOL_CSV)
+    assert jobs.import_csv_export(spark, data_dir, export, "pool_extract").isEmpty()
+    assert jobs.flow_reconciliation(spark, data_dir, Period(JUNE, JUNE)).first().closing_active == 6
+    with pytest.raises(InputError, match="already exists"):
+        jobs.import_csv_export(spark, data_dir, export, "pool_extract")
+
+
 def test_strict_pool_rules(classify):
     enrollments = classify(POOL_CSV, STRICT_POOL)
     metrics = monthly_metrics(enrollments, JUNE, STRICT_POOL).first()

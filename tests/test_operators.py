@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hearthline.operators import edit_join
+from hearthline.operators import edit_join, skew
 from hearthline.operators.components import linked_members
 from hearthline.operators.ordered import BlockedOrder, with_range_blocks
 from hearthline.operators.ranking import first_per_key
@@ -18,7 +18,11 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plans import plan_of
 from tests.support.spelling import edit_distance
 
-NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+NO_SHORTCUTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "8",
+}
 
 
 @pytest.fixture
@@ -33,11 +37,13 @@ def test_a_salted_join_equals_the_plain_join(spark, skewed, how):
     assert_same_rows(salted_join(skewed, per_key, ["key"], how), skewed.join(per_key, "key", how))
 
 
-def test_a_salted_join_spreads_a_hot_key_evenly(skewed, configure):
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_salted_join_spreads_a_hot_key_evenly(spark, configure, hot_key):
     configure(NO_SHORTCUTS)
-    joined = salted_join(skewed, skewed.groupBy("key").count(), ["key"])
-    per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("count")).collect()
-    assert len(per_task) == 8 and max(rows for _, rows in per_task) < 1.25 * 6_000 / 8
+    rows = spark.range(200_000).selectExpr("id", f"if(id % 2 = 0, {hot_key}, id DIV 4) AS key")
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id())
+    per_task = joined.groupBy("task").agg(F.count("*").alias("rows"), F.max("count")).collect()
+    assert len(per_task) == 8 and max(task.rows for task in per_task) < 1.25 * 200_000 / 8
 
 
 def test_the_first_rows_of_a_key_are_picked_before_the_shuffle(skewed):
@@ -74,7 +80,8 @@ def test_components_follow_long_chains_and_large_groups(spark, broadcast_edges):
         memberships += [(member, pair[0]) for pair in itertools.pairwise(chain) for member in pair]
     rows = spark.createDataFrame(pa.table(list(zip(*memberships)), names=["member", "club"]))
     expected = [(member, min(member // 100 * 100, 200)) for member in range(2_000) if member not in (0, 100, 200)]
-    assert rows_of(linked_members(rows, "member", ["club"], broadcast_edges)) == expected
+    with mock.patch.object(skew, "MAX_BROADCAST_ROWS", broadcast_edges):
+        assert rows_of(linked_members(rows, "member", ["club"])) == expected
 
 
 @pytest.mark.parametrize("segments", edit_join.SEGMENTS_BY_BLOCK_SIZE.values())

@@ -1,5 +1,7 @@
 """Every job that has a SQL statement gives that statement's result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hearthline import jobs
@@ -13,8 +15,11 @@ def test_every_statement_belongs_to_a_job():
     assert set(STATEMENTS) <= set(jobs.__all__)
 
 
-@pytest.mark.parametrize("tables", ["messy_dir", "sample_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(getattr(jobs, name)(spark, data_dir), STATEMENTS[name], data_dir)
+def test_job_matches_its_statement(spark, name, messy_dir, sample_dir, empty_dir):
+    def check(data_dir: str) -> None:
+        assert_matches_sql(getattr(jobs, name)(spark, data_dir), STATEMENTS[name], data_dir)
+
+    # Side by side, because queries this small spend their time being planned.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [messy_dir, sample_dir, empty_dir]))
