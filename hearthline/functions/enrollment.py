@@ -69,6 +69,14 @@ def ends_in(span: Month | Period) -> Column:
     return F.col("end_date").between(span.first_day, span.last_day)
 
 
+def on_roster(month: Month) -> Column:
+    """Active at the end of the month, or an exit in it."""
+    exited = ends_in(month)
+    # Implied by the exact test, but simple enough for the scan to skip data with.
+    may_be_listed = (F.col("start_date") <= month.last_day) | exited
+    return may_be_listed & (active_on(month.last_day) | exited).eqNullSafe(True)
+
+
 def is_inflow() -> Column:
     """Still active at the end of the month it started in, which makes it that month's inflow."""
     return active_on(F.last_day("start_date"))

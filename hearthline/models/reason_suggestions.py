@@ -28,8 +28,9 @@ def suggest_outcomes(extract: DataFrame, reasons: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("extract_rows"))
         .join(reasons, "dismissal_reason", "left_anti")
     )
+    squeezed_reason = squeezed(F.col("dismissal_reason"))
     examples = reasons.where(F.col("shelter_outcome").isin(*OUTCOMES)).select("dismissal_reason", "shelter_outcome")
-    example_rows = collect_code_rows(examples, "mapped reasons")
+    example_rows = collect_code_rows(examples.withColumn("squeezed", squeezed_reason), "mapped reasons")
     if not example_rows:
         return unknown.withColumns({"suggested_outcome": F.lit(INACTIVE), "confidence": F.lit(0.0)})
 
@@ -37,7 +38,8 @@ def suggest_outcomes(extract: DataFrame, reasons: DataFrame) -> DataFrame:
     by_wording = F.lit(classifier.stages[0].labels)[F.col("prediction").cast("int")]
     return (
         classifier.transform(unknown)
-        .withColumn("respelling", _closest_spelling(F.col("dismissal_reason"), example_rows))
+        .withColumn("squeezed", squeezed_reason)
+        .withColumn("respelling", _closest_spelling(example_rows))
         .select(
             "dismissal_reason",
             "extract_rows",
@@ -66,22 +68,24 @@ def _fit_classifier(examples: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(examples)
 
 
-def _closest_spelling(reason: Column, examples: list[Row]) -> Column:
+def _closest_spelling(examples: list[Row]) -> Column:
     """The example that differs only in case and spaces, or else by the fewest typos; null if none is close."""
 
-    def typos(one: Column, other: Column) -> Column:
-        return F.coalesce(F.nullif(F.levenshtein(one, other, MAX_TYPOS), F.lit(-1)), F.lit(MAX_TYPOS + 1))
+    def typos(example: Column, form: str) -> Column:
+        return F.coalesce(F.nullif(F.levenshtein(form, example[form], MAX_TYPOS), F.lit(-1)), F.lit(MAX_TYPOS + 1))
 
-    def compared(text: Column, outcome: Column) -> Column:
-        loosely = typos(squeezed(reason), squeezed(text))
+    def is_close(example: Column) -> Column:
+        return F.least(typos(example, "dismissal_reason"), typos(example, "squeezed")) <= MAX_TYPOS
+
+    def closeness(example: Column) -> Column:
+        loosely, length = typos(example, "squeezed"), F.length(example["squeezed"]) + 1
         return F.struct(
             (loosely > 0).alias("differs"),
-            typos(reason, text).alias("as_typed"),
+            typos(example, "dismissal_reason").alias("as_typed"),
             loosely.alias("loosely"),
-            outcome.alias("outcome"),
-            ((F.length(text) + 1) / (F.length(text) + 1 + loosely)).alias("confidence"),
+            example["shelter_outcome"].alias("outcome"),
+            (length / (length + loosely)).alias("confidence"),
         )
 
-    texts, outcomes = (F.lit(list(column)) for column in zip(*examples))
-    candidates = F.zip_with(texts, outcomes, compared)
-    return F.array_min(F.filter(candidates, lambda match: F.least(match.as_typed, match.loosely) <= MAX_TYPOS))
+    known = F.arrays_zip(*(F.lit([example[name] for example in examples]).alias(name) for name in examples[0].asDict()))
+    return F.array_min(F.transform(F.filter(known, is_close), closeness))

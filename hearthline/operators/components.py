@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from hearthline.operators import skew
 from hearthline.sources.folders import materialize
 
+# Once the least neighbors are broadcast, following them further is nearly free and saves whole passes.
+_HOPS_PER_BROADCAST = 4
+
 
 def linked_members(memberships: DataFrame, member: str, group: Sequence[str]) -> DataFrame:
     """Connect the members that share a group, through chains of any length.
@@ -33,25 +36,29 @@ def linked_members(memberships: DataFrame, member: str, group: Sequence[str]) ->
         size, unsettled = _progress(edges)
         if not unsettled:
             return edges.selectExpr(f"high AS {member}", "low AS component")
-        edges = _large_star(edges, size)
-        if size > skew.MAX_BROADCAST_ROWS:
-            edges = materialize(edges.distinct(), "edges")
+        if size <= skew.MAX_BROADCAST_ROWS:
+            edges = _large_star(edges, size, _HOPS_PER_BROADCAST)
+        else:
+            edges = materialize(_large_star(edges, size, 1).distinct(), "edges")
         edges = _small_star(edges, size)
 
 
-def _large_star(edges: DataFrame, size: int) -> DataFrame:
-    """Move the lower end of each edge on to that node's least neighbor."""
-    return _with_least_neighbor(edges, "low", size).selectExpr("high", "coalesce(least, low) AS low")
+def _large_star(edges: DataFrame, size: int, hops: int) -> DataFrame:
+    """Move the lower end of each edge on to that node's least neighbor, `hops` times."""
+    least = _least_neighbors(edges, "low")
+    for _ in range(hops):
+        edges = skew.sized_join(edges, least, ["low"], "left", size).selectExpr("high", "coalesce(least, low) AS low")
+    return edges
 
 
 def _small_star(edges: DataFrame, size: int) -> DataFrame:
     """Hand each node's other lower neighbors over to its least one."""
-    return _with_least_neighbor(edges, "high", size).selectExpr("if(low = least, high, low) AS high", "least AS low")
+    with_least = skew.sized_join(edges, _least_neighbors(edges, "high"), ["high"], "left", size)
+    return with_least.selectExpr("if(low = least, high, low) AS high", "least AS low")
 
 
-def _with_least_neighbor(edges: DataFrame, end: str, size: int) -> DataFrame:
-    least = edges.groupBy("high").agg(F.min("low")).toDF(end, "least")
-    return skew.sized_join(edges, least, [end], "left", size)
+def _least_neighbors(edges: DataFrame, node: str) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low")).toDF(node, "least")
 
 
 def _progress(edges: DataFrame) -> tuple[int, int]:

@@ -5,6 +5,9 @@ two edits touch at most two of them, so all the others reappear unchanged in the
 the first touched segment line up at the start, those after the second at the end, and those between are
 off by at most one place. Each choice of two segments thus gives a signature, and only texts that share a
 signature are compared.
+
+Texts that differ in just one stretch, such as a placeholder name with a serial number, would all share one
+signature. Such a crowd is not compared. It is split by the same method, applied to the two cut segments.
 """
 
 from itertools import combinations
@@ -12,23 +15,37 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.operators.skew import salted_join
+from hearthline.operators.skew import MAX_HOT_KEYS, salted_join
 from hearthline.sources.folders import materialize
 
 MAX_EDITS = 2
 
 # Segments per text, by the least number of texts in its block. More segments mean more signatures per
-# text, but each covers more of it, which keeps chance matches rare in a crowded block.
+# text, but each covers more of it, which keeps chance matches rare in a large block.
 SEGMENTS_BY_BLOCK_SIZE = {2: 3, 500: 4, 20_000: 5, 2_000_000: 7}
 
+# A signature is split once about this many texts share it. Crowds are spotted in one of so many texts.
+CROWD_SIZE = 2_048
+_PROBE_EVERY = 32
+
+_UNSHIFTED = "growth = 0 AND shift = 0"
 _SIGNATURE = """
     xxhash64(
-        block, short_length, first_cut, second_cut,
-        left(text, head_end),
-        substring(text, middle_start + shift + 1, middle_end - middle_start),
-        right(text, short_length - tail_start)
+        scope, short_length, first_cut, second_cut,
+        left(piece, head_end),
+        substring(piece, middle_start + shift + 1, middle_end - middle_start),
+        right(piece, short_length - tail_start)
     ) AS signature
 """
+_CUT_OUT = """
+    concat(
+        substring(piece, head_end + 1, middle_start + shift - head_end),
+        substring(piece, middle_end + shift + 1, tail_start + growth - middle_end - shift)
+    ) AS cut_out
+"""
+_CAN_SPLIT = f"""
+    middle_start - head_end + tail_start - middle_end BETWEEN {MAX_EDITS + 1} AND short_length - 1 AS can_split
+"""
 
 
 def near_texts(rows: DataFrame, block: str, text: str) -> DataFrame:
@@ -38,15 +55,10 @@ def near_texts(rows: DataFrame, block: str, text: str) -> DataFrame:
     or replaces one code point.
     """
     texts = rows.selectExpr(f"{block} AS block", f"{text} AS text").dropna().distinct()
-    texts = materialize(salted_join(texts, _segment_counts(texts), ["block"], "inner"), "texts")
-    signatures = _signatures(texts)
-    shorter = signatures.where("growth = 0 AND shift = 0").selectExpr("signature", "block", "text AS text_a")
-    longer = signatures.selectExpr("signature", "block", "text AS text_b", "growth")
+    pieces = salted_join(texts, _segment_counts(texts), ["block"], "inner")
     return (
-        # The optimizer's size estimate ignores how signatures multiply the rows, so rule out a broadcast.
-        longer.join(shorter.hint("merge"), ["signature", "block"])
-        .where("growth > 0 OR text_a < text_b")
-        .select("block", "text_a", "text_b", F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance"))
+        _candidates(pieces.selectExpr("*", "xxhash64(block) AS scope", "text AS piece"))
+        .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
         .where("distance > 0")
         .distinct()
         .withColumnRenamed("block", block)
@@ -59,8 +71,42 @@ def _segment_counts(texts: DataFrame) -> DataFrame:
     return texts.groupBy("block").agg(F.coalesce(*reversed(choices)).alias("segments")).dropna()
 
 
-def _signatures(texts: DataFrame) -> DataFrame:
-    """Every signature under which a text could meet one that is up to two code points shorter."""
+def _candidates(pieces: DataFrame) -> DataFrame:
+    """Pairs of texts, among them all whose `piece`s have the same `scope` and are two edits apart at most."""
+    pieces = materialize(pieces, "pieces")
+    signatures = _signatures(pieces)
+    crowded = materialize(_crowded_signatures(pieces), "crowded")
+    if crowded.isEmpty():
+        return _pairs(signatures)
+    finer = signatures.join(F.broadcast(crowded), "signature", "left_semi").selectExpr(
+        "block", "text", "segments", "signature AS scope", "cut_out AS piece"
+    )
+    return _pairs(signatures.join(F.broadcast(crowded), "signature", "left_anti")).unionByName(_candidates(finer))
+
+
+def _crowded_signatures(pieces: DataFrame) -> DataFrame:
+    """The largest crowds that can be split. Any that are missed are simply compared."""
+    return (
+        _signatures(pieces.where(f"pmod(xxhash64(text), {_PROBE_EVERY}) = 0"))
+        .where(f"{_UNSHIFTED} AND can_split")
+        .groupBy("signature")
+        .count()
+        .where(F.col("count") * _PROBE_EVERY >= CROWD_SIZE)
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS)
+    )
+
+
+def _pairs(signatures: DataFrame) -> DataFrame:
+    shorter = signatures.where(_UNSHIFTED).selectExpr("signature", "block", "text AS text_a")
+    longer = signatures.selectExpr("signature", "block", "text AS text_b", "growth")
+    # The optimizer's size estimate ignores how signatures multiply the rows, so rule out a broadcast.
+    met = longer.join(shorter.hint("merge"), ["signature", "block"])
+    return met.where("growth > 0 OR text_a < text_b").select("block", "text_a", "text_b")
+
+
+def _signatures(pieces: DataFrame) -> DataFrame:
+    """Every signature under which a piece could meet one that is up to two code points shorter."""
     by_segments = " ".join(
         f"WHEN {segments} THEN array({', '.join(f'struct{cut}' for cut in _cuts(segments))})"
         for segments in SEGMENTS_BY_BLOCK_SIZE.values()
@@ -72,11 +118,11 @@ def _signatures(texts: DataFrame) -> DataFrame:
         "tail_start": "second_cut + 1",
     }
     return (
-        texts.selectExpr("*", f"inline(CASE segments {by_segments} END) AS (first_cut, second_cut, growth, shift)")
-        .selectExpr("*", "length(text) - growth AS short_length")
+        pieces.selectExpr("*", f"inline(CASE segments {by_segments} END) AS (first_cut, second_cut, growth, shift)")
+        .selectExpr("*", "length(piece) - growth AS short_length")
         .where("short_length >= 0")
         .selectExpr("*", *(f"int(({at}) * short_length DIV segments) AS {name}" for name, at in borders.items()))
-        .selectExpr("block", "text", "growth", "shift", _SIGNATURE)
+        .selectExpr("block", "text", "segments", "growth", "shift", _SIGNATURE, _CUT_OUT, _CAN_SPLIT)
     )
 
 

@@ -94,11 +94,15 @@ def with_review_in_force(stays: DataFrame, reviews: DataFrame) -> DataFrame:
             "case_number",
             F.col("day").alias("start_date"),
             F.last(review, ignorenulls=True).over(client.orderBy("day")).alias("review"),
-            F.coalesce(F.bool_or("chronic").over(client), F.lit(False)).alias("ever_chronic"),
+            F.bool_or("chronic").over(client).alias("ever_chronic"),
         )
+        .where("review IS NOT NULL OR ever_chronic")
     )
-    return stays.join(timeline, ["case_number", "start_date"]).selectExpr(
-        *STAY_COLUMNS, "review.day AS reviewed_on", "review.chronic AS chronic_at_entry", "ever_chronic"
+    return stays.join(timeline, ["case_number", "start_date"], "left").selectExpr(
+        *STAY_COLUMNS,
+        "review.day AS reviewed_on",
+        "review.chronic AS chronic_at_entry",
+        "ever_chronic IS TRUE AS ever_chronic",
     )
 
 

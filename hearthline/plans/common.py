@@ -1,7 +1,6 @@
 """Steps that many jobs begin with: reducing an extract to stays, and looking up its codes.
 
-The code tables are joined without a hint. Spark checks their size and broadcasts them, and would fall
-back to a shuffled join if one ever outgrew the limit.
+No join here forces a broadcast. `Tables` marks the code tables for one after checking their size.
 """
 
 from typing import Literal

@@ -92,17 +92,21 @@ def overlaps(stays: DataFrame) -> DataFrame:
     They are counted, not listed: the stays that began before this one closed, less those that had closed
     by the day it began, less itself.
     """
-    spans = stays.withColumns({"opens": day_number("start_date"), "closes": day_number(closing_date())}).where(
-        "opens < closes"
-    )
+    bounds = {"opens": day_number("start_date"), "closes": day_number(closing_date())}
+    spans = stays.withColumns(bounds).where("opens < closes")
     client, program = ["case_number"], ["case_number", "program_name"]
     events = [Event(F.col("opens"), {"opened": 1}), Event(F.col("closes"), {"closed": 1})]
-    counts = {}
+    counts = {"running": F.sum(F.col("opened") - F.col("closed")).over(Window.partitionBy(*client).orderBy("day"))}
     for scope, keys in (("any", client), ("same", program)):
         by_day = Window.partitionBy(*keys).orderBy("day")
         counts[f"{scope}_opened"] = F.sum("opened").over(by_day.rangeBetween(Window.unboundedPreceding, -1))
         counts[f"{scope}_closed"] = F.sum("closed").over(by_day)
-    timeline = tally(spans, program, "day", events).withColumns(counts)
+    timeline = (
+        tally(spans, program, "day", events)
+        .withColumns(counts)
+        .withColumn("most_at_once", F.max("running").over(Window.partitionBy(*client)))
+        .where("most_at_once > 1")
+    )
     at_open = timeline.where("opened > 0").selectExpr(*program, "day AS opens", "any_closed", "same_closed")
     at_close = timeline.where("closed > 0").selectExpr(*program, "day AS closes", "any_opened", "same_opened")
     return (

@@ -4,11 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.defaults import REPORT_MONTH, REPORT_YEAR
-from hearthline.functions.enrollment import HOUSED, INACTIVE, INELIGIBLE, active_on, ends_in, outcome_is, starts_in
+from hearthline.functions.enrollment import (
+    HOUSED,
+    INACTIVE,
+    INELIGIBLE,
+    active_on,
+    ends_in,
+    on_roster,
+    outcome_is,
+    starts_in,
+)
 from hearthline.functions.months import Month
 from hearthline.plans.reports.enrollments import load_enrollments
+from hearthline.plans.reports.history import with_history
 from hearthline.plans.reports.profiles import SHELTER, Profile
-from hearthline.plans.reports.roster import earliest_per_client, listed_enrollments
+from hearthline.plans.reports.roster import earliest_per_client
 from hearthline.sources.folders import materialize
 from hearthline.sources.tables import Tables
 
@@ -33,7 +43,7 @@ def metric_gaps(enrollments: DataFrame, month: Month, profile: Profile) -> DataF
         totals = rows.agg(*(F.count_if(condition).alias(name) for name, condition in metrics.items()))
         return totals.unpivot([], list(metrics), "metric", column)
 
-    listed = materialize(listed_enrollments(enrollments, month, profile), "listed")
+    listed = materialize(with_history(enrollments, profile, wanted=on_roster(month)), "listed")
     return (
         counted(listed, "from_enrollments")
         .join(counted(earliest_per_client(listed, month), "from_roster"), "metric")

@@ -15,6 +15,7 @@ from hearthline.functions.enrollment import (
     ends_in,
     is_child,
     is_veteran,
+    on_roster,
     outcome_is,
     starts_in,
 )
@@ -66,7 +67,7 @@ def monthly_metrics(enrollments: DataFrame, month: Month, profile: Profile) -> D
     if profile.counts_families:
         figures["active_children"] = F.count_if(active & is_child())
         figures["active_families"] = F.count_distinct(F.when(active & groups["families"], F.col("family_name")))
-    counted = enrollments.where(active | exited).distinct()
+    counted = enrollments.where(on_roster(month)).distinct()
     history = enrollments.where(started).distinct().unionByName(enrollments.where(~started.eqNullSafe(True)))
     # The rows of returns have no start or end, so they enter no other figure.
     returns = returns_by_day(history, month, profile)

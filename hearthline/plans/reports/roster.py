@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.enrollment import ENROLLMENT_FIELDS, active_on, ends_in
+from hearthline.functions.enrollment import ENROLLMENT_FIELDS, active_on, ends_in, on_roster
 from hearthline.functions.labels import all_labels, first_label, nulls_last, quoted
 from hearthline.functions.months import Month
 from hearthline.operators.ranking import first_per_key
@@ -69,12 +69,6 @@ def cohorts(month: Month) -> dict[str, Column]:
     return {ACTIVE: active_on(month.last_day), EXITED: ends_in(month)}
 
 
-def listed_enrollments(enrollments: DataFrame, month: Month, profile: Profile) -> DataFrame:
-    """The classified enrollments that are in either cohort, each once and with its client's history."""
-    active, exited = cohorts(month).values()
-    return with_history(enrollments, profile, wanted=active | exited)
-
-
 def earliest_per_client(listed: DataFrame, month: Month) -> DataFrame:
     """Each client's earliest listed row and its `cohort`. Someone who left and came back shows as an exit."""
     rows = listed.withColumn("cohort", first_label(cohorts(month)))
@@ -84,7 +78,7 @@ def earliest_per_client(listed: DataFrame, month: Month) -> DataFrame:
 
 def monthly_roster(enrollments: DataFrame, month: Month, profile: Profile) -> DataFrame:
     """The month's roster: each listed enrollment once per `cohort`, or each client once if the profile says so."""
-    listed = listed_enrollments(enrollments, month, profile)
+    listed = with_history(enrollments, profile, wanted=on_roster(month))
     if profile.one_row_per_client:
         return _arranged(earliest_per_client(listed, month), ("case_number", "cohort", *_CLIENT_ROW_ORDER))
     return _arranged(listed.withColumn("cohort", F.explode(all_labels(cohorts(month)))), ("cohort", *ENROLLMENT_FIELDS))

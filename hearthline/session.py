@@ -19,3 +19,8 @@ SETTINGS = {
 def build_session(name: str = "hearthline", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Jobs give the same results on any other session."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

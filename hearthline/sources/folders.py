@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.errors import InputError
+from hearthline.session import on_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not on_one_machine(spark):
         raise InputError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hearthline-"))
     return context.getCheckpointDir()
@@ -58,6 +59,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def size_of(spark: SparkSession, pattern: str) -> int:
+    """The bytes in and under the paths that match a glob pattern."""
+    file_system, path = _resolve(spark, pattern)
+    matches = file_system.globStatus(path) or ()
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, and the folders above it."""
     file_system, path = _resolve(spark, location)

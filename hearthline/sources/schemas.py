@@ -8,13 +8,8 @@ from hearthline.errors import MissingColumnsError
 
 _CLIENT = {"case_number": "bigint", "client_name": "string"}
 _DEMOGRAPHICS = {"gender": "string", "race": "string", "ethnicity": "string"}
-_ENROLLMENT = {
-    "veteran_status": "string",
-    "program_name": "string",
-    "start_date": "date",
-    "end_date": "date",
-    "dismissal_reason": "string",
-}
+_STAY = {"program_name": "string", "start_date": "date", "end_date": "date", "dismissal_reason": "string"}
+_ENROLLMENT = {"veteran_status": "string", **_STAY}
 
 SCHEMAS = {
     "shelter_extract": {
@@ -26,8 +21,9 @@ SCHEMAS = {
         "race_ethnicity": "string",
         "dob": "date",
         "age": "int",
+        "veteran_status": "string",
         "chronic_code": "string",
-        **_ENROLLMENT,
+        **_STAY,
     },
     "pool_extract": {
         **_CLIENT,

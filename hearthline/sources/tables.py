@@ -8,6 +8,8 @@ from hearthline.sources import folders
 from hearthline.sources.csv_files import read_text_columns
 from hearthline.sources.schemas import SCHEMAS, require_columns
 
+MAX_BROADCAST_BYTES = 2**20
+
 
 class Tables:
     """Reads `<folder>/<name>.parquet`, which may be a file or a folder, checked against its schema.
@@ -71,13 +73,18 @@ class Tables:
         return self._code_table("pending_reasons")
 
     def _code_table(self, name: str) -> DataFrame:
-        csv_path = f"{self._folder}/{name}.csv"
-        if folders.matching(self._spark, csv_path):
-            return _conform(read_text_columns(self._spark, csv_path), name)
-        return self.read(name)
+        """A code table, marked for broadcast if its files are as small as they should be."""
+        path = f"{self._folder}/{name}.csv"
+        if folders.matching(self._spark, path):
+            codes = _conform(read_text_columns(self._spark, path), name)
+        else:
+            path, codes = self.path(name), self.read(name)
+        return codes.hint("broadcast") if folders.size_of(self._spark, path) <= MAX_BROADCAST_BYTES else codes
 
 
 def _conform(rows: DataFrame, name: str) -> DataFrame:
     schema = SCHEMAS[name]
+    if rows.dtypes == list(schema.items()):
+        return rows
     require_columns(rows, schema, name)
     return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in schema.items()))

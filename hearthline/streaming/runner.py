@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from hearthline.session import on_one_machine
 from hearthline.sources.store import VersionedTable
 
 _REPEAT_SALTS = 256
@@ -42,7 +43,11 @@ CATCH_UP = Pace()
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> None:
     """Run a stream from its checkpoint under `output`, until it has caught up or is stopped."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with _defaults(spark, _STATE_SETTINGS):
+    settings = dict(_STATE_SETTINGS)
+    if on_one_machine(spark):
+        # Every partition has state stores of its own, and adaptive execution cannot merge them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
         query = writer.trigger(**trigger).option("checkpointLocation", f"{output}/checkpoint").start()
     try:
         query.awaitTermination()

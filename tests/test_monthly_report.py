@@ -15,6 +15,7 @@ from hearthline.plans.reports.enrollments import classified_enrollments, load_en
 from hearthline.plans.reports.metrics import monthly_metrics
 from hearthline.plans.reports.profiles import COMPOSITION, POOL, PROFILES, SHELTER, STRICT_POOL
 from hearthline.plans.reports.roster import enriched_enrollments, monthly_roster
+from hearthline.sources.code_tables import program_table, reason_table
 from hearthline.sources.csv_files import read_export
 from hearthline.sources.store import VersionedTable, read_published
 from hearthline.sources.tables import Tables
@@ -191,6 +192,15 @@ def test_counters_of_a_youth_who_becomes_an_adult(spark, codes_dir):
     assert rows_of(counters) == [(23, 3, 2), (24, 3, 2), (25, 3, 1)]
 
 
+def test_code_tables_can_come_from_dictionaries(spark):
+    programs = program_table(spark, pool_types={"List": "Youth"}, chronic_programs=["List"])
+    reasons = reason_table(spark, {"Lease": "Housed"}, shelter_additions={"Motel": "Housed"})
+    assert rows_of(reasons) == [("Lease", "Housed", "Housed"), ("Motel", None, "Housed")]
+    extract = frame(spark, "pool_extract", [{"case_number": 1, "program_name": "List", "dismissal_reason": "Lease"}])
+    row = classified_enrollments(extract, programs, reasons, POOL).first()
+    assert (row.household_type, row.chronic_status, row.exit_outcome) == ("Youth", "Yes", "Housed")
+
+
 def test_chronic_overlay_from_csv(spark, csv_file, tmp_path):
     header, *records = SHELTER_CSV.splitlines()
     further = (

@@ -84,8 +84,11 @@ def test_components_follow_long_chains_and_large_groups(spark, broadcast_edges):
         assert rows_of(linked_members(rows, "member", ["club"])) == expected
 
 
+@pytest.mark.parametrize("crowd_size", [edit_join.CROWD_SIZE, 1], ids=["whole", "split"])
 @pytest.mark.parametrize("segments", edit_join.SEGMENTS_BY_BLOCK_SIZE.values())
-def test_the_edit_join_finds_exactly_the_close_pairs(spark, segments):
+def test_the_edit_join_finds_exactly_the_close_pairs(spark, monkeypatch, segments, crowd_size):
+    monkeypatch.setattr(edit_join, "SEGMENTS_BY_BLOCK_SIZE", {2: segments})
+    monkeypatch.setattr(edit_join, "CROWD_SIZE", crowd_size)
     draw = random.Random(segments)
     letters = "abé😀"
     texts = set()
@@ -101,5 +104,13 @@ def test_the_edit_join_finds_exactly_the_close_pairs(spark, segments):
     expected = [(1, one, other, edits) for one, other in pairs if (edits := edit_distance(one, other)) <= 2]
 
     table = pa.table({"shelf": [1] * len(texts) + [2], "title": [*texts, "ab"]})
-    with mock.patch.dict(edit_join.SEGMENTS_BY_BLOCK_SIZE, {2: segments}, clear=True):
-        assert_same_rows(edit_join.near_texts(spark.createDataFrame(table), "shelf", "title"), expected)
+    assert_same_rows(edit_join.near_texts(spark.createDataFrame(table), "shelf", "title"), expected)
+
+
+def test_the_edit_join_splits_texts_that_differ_in_one_stretch(spark):
+    # Comparing all pairs of these made-up placeholder names would take 800 million comparisons.
+    name = "concat('walk-in, unnamed, night desk ', left(md5(string(id)), 14)) AS name"
+    serials = spark.range(40_000).selectExpr("id", name)
+    typos = serials.where("id < 50").selectExpr("id", "overlay(name, 'x', 33) AS name")
+    pairs = edit_join.near_texts(serials.union(typos).withColumn("desk", F.lit(1)), "desk", "name")
+    assert [pair.distance for pair in pairs.collect()] == [1] * 50
