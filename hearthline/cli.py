@@ -12,6 +12,8 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args, get_type_hints
 
+from pyspark.errors import AnalysisException
+
 from hearthline import jobs
 from hearthline.errors import InputError
 from hearthline.functions.months import Period
@@ -51,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"hearthline {name}")
     try:
         result = getattr(jobs, name)(spark, **arguments)
-    except InputError as error:
+    except (InputError, AnalysisException) as error:
         print(f"{name}: {error}", file=sys.stderr)
         return 2
     if save is None:

@@ -80,7 +80,7 @@ class EnrollmentTable:
     def merge(self, load: Load) -> None:
         """Store the load's changes that are newer than what the table holds. Other rows are not rewritten."""
         incoming = greatest_per_key(load.changes.select(*_STATE_COLUMNS), ["enrollment_id"], CHANGE_ORDER)
-        stored = self._table.read(keys=load.changes.select("enrollment_id").distinct()).select(
+        stored = self._table.read(keys=load.changes).select(
             "enrollment_id", F.struct(*CHANGE_ORDER).alias("stored_order"), fields_after_change().alias("replaced")
         )
         newer = F.isnull("stored_order") | (F.struct(*CHANGE_ORDER) > F.col("stored_order"))

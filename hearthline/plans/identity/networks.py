@@ -7,19 +7,21 @@ from hearthline.functions.names import known_birth_date, squeezed
 from hearthline.operators.components import linked_members
 from hearthline.operators.skew import salted_join
 from hearthline.plans.common import having
+from hearthline.sources.folders import materialize
 from hearthline.sources.tables import Tables
 
 
 def identities(shelter: DataFrame) -> DataFrame:
     """The distinct pairs of a `name`, lower-cased and without spaces, and a real `dob` that each client has."""
-    name = F.nullif(squeezed(F.col("client_name")), F.lit(""))
-    described = shelter.select("case_number", name.alias("name"), known_birth_date().alias("dob"))
-    return having(described, "case_number", "name", "dob").distinct()
+    named = shelter.where(F.trim("client_name") != "")
+    described = named.withColumns({"name": squeezed(F.col("client_name")), "dob": known_birth_date()})
+    return having(described, "case_number", "dob").select("case_number", "name", "dob").distinct()
 
 
 def with_group_totals(clients: DataFrame, links: DataFrame, group: str, *totals: Column) -> DataFrame:
     """Add to one row per client the least case number of their group in `links`, and the group's `totals`."""
     members = clients.join(links, "case_number", "left").withColumn(group, F.coalesce("component", "case_number"))
+    members = materialize(members.drop("component"), "members")
     return salted_join(members, members.groupBy(group).agg(*totals), [group])
 
 

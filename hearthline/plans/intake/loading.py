@@ -4,15 +4,17 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthline.plans.intake.headers import OK, files_of, with_header_check
 from hearthline.plans.intake.layouts import ENROLLMENT_LAYOUTS, Layout
-from hearthline.plans.intake.records import enrollment_records
+from hearthline.plans.intake.records import enrollment_records, record_types
 from hearthline.sources.folders import fresh_folder
 from hearthline.sources.store import VersionedTable, publish
 from hearthline.sources.tables import Tables
 
 _RECEIPT_COLUMNS = ("file_id", "file_name", "layout", "digest", "status", "missing_headers")
+_REJECT_COLUMNS = ("file_id", "record_number", "reason", "bad_value")
 
 
 class IntakeStore:
@@ -22,7 +24,10 @@ class IntakeStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, layouts: Sequence[Layout] = ENROLLMENT_LAYOUTS) -> None:
-        self._loads = VersionedTable(spark, path)
+        types = dict.fromkeys((*_RECEIPT_COLUMNS, *_REJECT_COLUMNS, "part"), "string")
+        types.update(record_types(layouts), file_id="bigint", record_number="bigint")
+        schema = StructType.fromDDL(", ".join(f"{column} {kind}" for column, kind in types.items()))
+        self._loads = VersionedTable(spark, path, schema)
         self._layouts = layouts
 
     def last_load(self) -> int | None:
@@ -55,8 +60,7 @@ class IntakeStore:
         return self.receipts(loads).where(F.col("status") != OK)
 
     def accepted_records(self, loads: Iterable[int] | None = None) -> DataFrame:
-        bookkeeping = ("record_number", "reason", "bad_value", "file_name", "digest", "status", "missing_headers")
-        return self._part("accepted", loads).drop(*bookkeeping)
+        return self._part("accepted", loads).select("file_id", "layout", *record_types(self._layouts))
 
     def rejected_records(self, loads: Iterable[int] | None = None) -> DataFrame:
         return rejects_among(self._part("rejected", loads))
@@ -72,7 +76,7 @@ class IntakeStore:
 
 def rejects_among(records: DataFrame) -> DataFrame:
     """The place and the cause of each rejected record."""
-    return records.where("reason IS NOT NULL").select("file_id", "record_number", "reason", "bad_value")
+    return records.where("reason IS NOT NULL").select(*_REJECT_COLUMNS)
 
 
 def csv_extract_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ apply. Files whose header fails the check yield no records.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.csv_values import fields_of, records_of, text_value, typed_value
@@ -18,15 +18,20 @@ from hearthline.sources.schemas import SCHEMAS
 RECORD_KEY = ("file_id", "layout", "record_number")
 
 
+def record_types(layouts: Sequence[Layout]) -> dict[str, str]:
+    """The columns that any of the layouts reads, with their types."""
+    return {column: SCHEMAS["shelter_extract"][column] for layout in layouts for column in layout.read}
+
+
 def text_records(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """One row per record with the layouts' columns as text, and whether it has `surplus` fields.
 
     Records are numbered from 1 after the header. They are dealt out to all tasks before their fields are
     split, so that one very large file does not hold up the rest.
     """
-    columns = _columns_read(layouts)
+    columns = record_types(layouts)
 
-    def position(column: str):
+    def position(column: str) -> Column:
         header = by_layout(layouts, lambda layout: layout.headers[column] if column in layout.read else None)
         return (F.array_position("header", header) - 1).cast("int").alias(column)
 
@@ -54,7 +59,7 @@ def enrollment_records(files: DataFrame, layouts: Sequence[Layout] = ENROLLMENT_
     `bad_value` is the text that could not be read, if that was the fault. An end before the start is not
     a fault.
     """
-    types = {column: SCHEMAS["shelter_extract"][column] for column in _columns_read(layouts)}
+    types = record_types(layouts)
     converted = [column for column, sql_type in types.items() if sql_type != "string"]
     typed = text_records(files, layouts).select(
         *RECORD_KEY,
@@ -68,10 +73,6 @@ def enrollment_records(files: DataFrame, layouts: Sequence[Layout] = ENROLLMENT_
         **{f"bad_{column}": F.expr(f"text.{column} IS NOT NULL AND {column} IS NULL") for column in converted},
     }
     bad_value = F.coalesce(*(F.expr(f"if(reason = 'bad_{column}', text.{column}, NULL)") for column in converted))
-    return typed.withColumn("reason", first_label(faults)).select(
+    return typed.withColumn("reason", evaluated_once(first_label(faults))).select(
         *RECORD_KEY, *types, "reason", bad_value.alias("bad_value")
     )
-
-
-def _columns_read(layouts: Sequence[Layout]) -> list[str]:
-    return list(dict.fromkeys(column for layout in layouts for column in layout.read))

@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from hearthline.errors import InputError
 from hearthline.operators.ranking import greatest_per_key
+from hearthline.operators.skew import MAX_BROADCAST_ROWS
 from hearthline.sources import folders
 
 _VERSION = "version"
@@ -104,8 +105,8 @@ class KeyedTable:
     def read(self, keys: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
         """The table after version `as_of`, or only its rows for `keys`, which are picked before merging."""
         rows = self.unmerged(as_of)
-        if keys is not None:
-            rows = rows.join(keys.select(self._key), self._key, "left_semi")
+        if keys is not None and self.updates.versions():
+            rows = self._rows_for(rows, keys.select(self._key))
         return greatest_per_key(rows, [self._key], [_VERSION]).drop(_VERSION)
 
     def unmerged(self, as_of: int | None = None) -> DataFrame:
@@ -116,6 +117,12 @@ class KeyedTable:
         rows = self._snapshots.read_numbered([snapshot])
         return rows.unionByName(self.updates.read_numbered(updates)) if updates else rows
 
+    def _rows_for(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """The scan skips data outside the range of the keys, and nothing is shuffled if they are few."""
+        count, least, greatest = keys.agg(F.count("*"), F.min(self._key), F.max(self._key)).first()
+        wanted = F.broadcast(keys) if count <= MAX_BROADCAST_ROWS else keys.distinct()
+        return rows.where(F.col(self._key).between(least, greatest)).join(wanted, self._key, "left_semi")
+
     def _parts(self, as_of: int | None) -> tuple[int | None, list[int]]:
         """The last snapshot up to `as_of`, and the updates since."""
 

@@ -54,10 +54,10 @@ def test_pool_export_is_the_roster_of_the_accepted_records(spark, data_dir, tmp_
 
 def test_a_file_id_is_loaded_only_once(spark, messy_tables, tmp_path):
     files = messy_tables["extract_files"]
-    data_dir, output = write_tables(tmp_path / "in", extract_files=files[:15]), str(tmp_path / "out")
-    jobs.csv_extract_ingest(spark, data_dir, output)
-    add_file(data_dir, "extract_files", files[15:])
-    jobs.csv_extract_ingest(spark, data_dir, output)
+    data_dir, output = write_tables(tmp_path / "in"), str(tmp_path / "out")
+    for delivery in ([], files[:15], files[15:]):
+        add_file(data_dir, "extract_files", delivery)
+        jobs.csv_extract_ingest(spark, data_dir, output)
 
     received = csv_reading.received_files(data_dir)
     accepted, rejected = csv_reading.split_records(received)
