@@ -70,7 +70,7 @@ def ends_in(span: Month | Period) -> Column:
 
 
 def on_roster(month: Month) -> Column:
-    """Active at the end of the month, or an exit in it."""
+    """Active at the end of the month, or an exit in it. Never null, so it can be negated."""
     exited = ends_in(month)
     # Implied by the exact test, but simple enough for the scan to skip data with.
     may_be_listed = (F.col("start_date") <= month.last_day) | exited

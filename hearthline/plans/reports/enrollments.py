@@ -19,19 +19,31 @@ def without_identifiers(extract: DataFrame, profile: Profile) -> DataFrame:
     return extract.drop(*profile.dropped)
 
 
-def valid_enrollments(
-    extract: DataFrame, programs: DataFrame | None, profile: Profile, allow_repeats: bool = False
-) -> DataFrame:
+def valid_enrollments(extract: DataFrame, programs: DataFrame | None, profile: Profile) -> DataFrame:
     """The enrollments that can be reported, each once and with its `household_type`.
 
     Repeats are merged after the identifying columns are dropped and before anything is recoded. Copies
     that differ only in the spelling of a name are thus one enrollment, and two reasons with the same
-    outcome are two. A caller that merges the few rows it counts can save the shuffle with `allow_repeats`.
+    outcome are two.
     """
     rows = having(without_identifiers(extract, profile), "case_number")
     if profile.household_rule is HouseholdRule.COMPOSITION:
         return with_type_by_composition(rows.distinct(), profile, members=rows)
-    return having(with_type_by_program(rows if allow_repeats else rows.distinct(), programs, profile), "household_type")
+    return having(with_type_by_program(rows.distinct(), programs, profile), "household_type")
+
+
+def early_starts(extract: DataFrame, programs: DataFrame | None, profile: Profile, among: Column) -> DataFrame:
+    """For each client and household type `among` the valid rows, at least the earliest start.
+
+    This reads few columns and does not merge repeats, so it costs far less than `valid_enrollments`.
+    """
+    rows = having(extract, "case_number")
+    if profile.household_rule is HouseholdRule.COMPOSITION:
+        firsts = rows.where(among).groupBy("case_number", "family_name").agg(F.min("start_date").alias("start_date"))
+        typed = with_type_by_composition(firsts, profile, members=rows)
+    else:
+        typed = having(with_type_by_program(rows.where(among), programs, profile), "household_type")
+    return typed.select("case_number", "household_type", "start_date")
 
 
 def reject_checks(profile: Profile) -> dict[str, Column]:
@@ -59,11 +71,10 @@ def refuse_rejects(rejected: DataFrame, reason: str = "reject_reason") -> None:
 
 
 def classified_enrollments(
-    extract: DataFrame, programs: DataFrame | None, reasons: DataFrame, profile: Profile, allow_repeats: bool = False
+    extract: DataFrame, programs: DataFrame | None, reasons: DataFrame, profile: Profile
 ) -> DataFrame:
     """The valid enrollments with `chronic_status`, `exit_outcome`, `move_in_date` and `inactive_date`."""
-    valid = valid_enrollments(extract, programs, profile, allow_repeats)
-    rows = with_chronic_status(valid, programs, profile.chronic_rule)
+    rows = with_chronic_status(valid_enrollments(extract, programs, profile), programs, profile.chronic_rule)
     return with_outcome_dates(with_outcome(rows, reasons, profile.source))
 
 

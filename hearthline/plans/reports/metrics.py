@@ -40,14 +40,16 @@ def segments(profile: Profile) -> dict[str, Column]:
     }
 
 
-def monthly_metrics(enrollments: DataFrame, month: Month, profile: Profile) -> DataFrame:
+def monthly_metrics(
+    enrollments: DataFrame, month: Month, profile: Profile, unlisted: DataFrame | None = None
+) -> DataFrame:
     """One row of stock, inflow, returns, exits by outcome, and ineligible exits by subpopulation.
 
     Returns are a part of the inflow. An exit without a mapped reason is in no outcome count. The mean
     days to housing keep negative durations, and are null in a month without placements.
 
-    `enrollments` may hold repeats. Only the month's own rows are merged, since all that matters about the
-    others is whether a client has any, and their earliest start.
+    All that matters about the enrollments off the month's roster is each client's household types and
+    earliest starts. A caller who can get those more cheaply passes them as `unlisted`.
     """
     active, exited, started = active_on(month.last_day), ends_in(month), starts_in(month)
     placed = exited & outcome_is(HOUSED)
@@ -67,8 +69,9 @@ def monthly_metrics(enrollments: DataFrame, month: Month, profile: Profile) -> D
     if profile.counts_families:
         figures["active_children"] = F.count_if(active & is_child())
         figures["active_families"] = F.count_distinct(F.when(active & groups["families"], F.col("family_name")))
-    counted = enrollments.where(on_roster(month)).distinct()
-    history = enrollments.where(started).distinct().unionByName(enrollments.where(~started.eqNullSafe(True)))
+    listed = enrollments.where(on_roster(month))
+    if unlisted is None:
+        unlisted = enrollments.where(~on_roster(month))
+    returns = returns_by_day(listed.unionByName(unlisted, allowMissingColumns=True), month, profile)
     # The rows of returns have no start or end, so they enter no other figure.
-    returns = returns_by_day(history, month, profile)
-    return counted.unionByName(returns, allowMissingColumns=True).agg(*named(figures))
+    return listed.unionByName(returns, allowMissingColumns=True).agg(*named(figures))

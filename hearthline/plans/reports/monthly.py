@@ -12,8 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.defaults import REPORT_MONTH, REPORT_YEAR
+from hearthline.functions.enrollment import on_roster
 from hearthline.functions.months import Month
-from hearthline.plans.reports.enrollments import classified_enrollments, refuse_rejects, rejected_enrollments
+from hearthline.plans.reports.enrollments import (
+    classified_enrollments,
+    early_starts,
+    refuse_rejects,
+    rejected_enrollments,
+)
 from hearthline.plans.reports.metrics import monthly_metrics
 from hearthline.plans.reports.profiles import COMPOSITION, POOL, SHELTER, STRICT_POOL, Profile
 from hearthline.plans.reports.roster import enriched_enrollments, monthly_roster, write_roster_csv
@@ -57,11 +63,12 @@ class Report:
         programs = tables.programs if profile.uses_programs else None
         return cls.prepare(tables.read(profile.table), programs, tables.reasons, profile, output, strict)
 
-    def enrollments(self, allow_repeats: bool = False) -> DataFrame:
-        return classified_enrollments(self.extract, self.programs, self.reasons, self.profile, allow_repeats)
+    def enrollments(self) -> DataFrame:
+        return classified_enrollments(self.extract, self.programs, self.reasons, self.profile)
 
     def metrics(self, month: Month) -> DataFrame:
-        return monthly_metrics(self.enrollments(allow_repeats=True), month, self.profile)
+        unlisted = early_starts(self.extract, self.programs, self.profile, among=~on_roster(month))
+        return monthly_metrics(self.enrollments(), month, self.profile, unlisted)
 
     def roster(self, month: Month, write: bool = True) -> DataFrame:
         """The month's roster. With `write` it is stored under `<output>/<month>`, as a table and as CSV."""

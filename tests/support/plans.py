@@ -2,11 +2,14 @@
 
 import contextlib
 import io
+import threading
 
 from pyspark.sql import DataFrame
 
+_STDOUT_LOCK = threading.Lock()
+
 
 def plan_of(rows: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
+    with _STDOUT_LOCK, contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()

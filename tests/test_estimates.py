@@ -10,17 +10,14 @@ from pyspark.sql import DataFrame
 from hearthline import jobs
 from hearthline.plans.estimates.audit_sample import sample_clients
 from tests.support.compare import rows_of, run_sql
-
-
-@pytest.fixture(params=["messy_dir", "large_dir", "empty_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+from tests.support.folders import on_tables
 
 
 def by_key(rows) -> dict:
     return {tuple(row[:2]): row[2] for row in rows}
 
 
+@on_tables("messy_dir", "large_dir", "empty_dir")
 def test_clients_served(spark, data_dir):
     exact = """
         SELECT program_name, CAST(date_trunc('month', start_date) AS DATE) AS month, count(DISTINCT case_number)
@@ -33,6 +30,7 @@ def test_clients_served(spark, data_dir):
     assert estimates == pytest.approx(truth, rel=0.05, abs=2)
 
 
+@on_tables("messy_dir", "large_dir", "empty_dir")
 def test_program_overlap(spark, data_dir):
     def clients(source: str) -> list[tuple]:
         listing = f"""
@@ -49,6 +47,7 @@ def test_program_overlap(spark, data_dir):
             assert abs(estimates[one, other] - len(ours & theirs)) <= max(2, 0.03 * len(ours | theirs))
 
 
+@on_tables("messy_dir", "large_dir", "empty_dir")
 def test_shared_case_numbers(spark, data_dir):
     exact = " UNION ALL ".join(
         f"""
@@ -60,6 +59,7 @@ def test_shared_case_numbers(spark, data_dir):
     assert rows_of(jobs.approx_shared_case_numbers(spark, data_dir)) == rows_of(run_sql(exact, data_dir).fetchall())
 
 
+@on_tables("messy_dir", "large_dir", "empty_dir")
 def test_stay_quantiles(spark, data_dir):
     exact = """
         SELECT program_name, list_sort(list(end_date - start_date))
@@ -76,6 +76,7 @@ def test_stay_quantiles(spark, data_dir):
             assert bisect.bisect_right(lengths[program], days) / stays >= share - 0.005
 
 
+@on_tables("messy_dir", "large_dir", "empty_dir")
 def test_the_audit_sample_draws_twenty_eligible_clients(spark, data_dir):
     listing = """
         SELECT program_name, list(DISTINCT case_number) FROM shelter_extract JOIN program_types USING (program_name)

@@ -5,13 +5,13 @@ import random
 from collections import defaultdict
 from datetime import date, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from hearthline import jobs
 from hearthline.functions.names import given_name, surname
 from hearthline.sources.store import read_published
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.folders import on_all_tables
 from tests.support.spelling import edit_distance
 from tests.support.tables import write_tables
 
@@ -54,9 +54,8 @@ def population(households: int) -> tuple[list[dict], list[dict]]:
     return shelter, pool
 
 
-@pytest.mark.parametrize("tables", ["messy_dir", "sample_dir", "empty_dir"])
-def test_similar_pairs_are_those_of_comparing_everyone(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@on_all_tables
+def test_similar_pairs_are_those_of_comparing_everyone(spark, data_dir):
     known = "SELECT dob, case_number, client_name FROM shelter_extract WHERE dob <> '1900-01-01'"
     by_birth_date = defaultdict(set)
     for dob, client, name in run_sql(known, data_dir).fetchall():
@@ -87,9 +86,8 @@ def test_linkage_finds_second_records_without_merging_relatives(spark, tmp_path)
     assert weights["given_name"].agreement_weight > weights["demographics"].agreement_weight > 0
 
 
-@pytest.mark.parametrize("tables", ["messy_dir", "empty_dir"])
-def test_linkage_lists_every_client_once(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@on_all_tables
+def test_linkage_lists_every_client_once(spark, data_dir):
     clients = " UNION ".join(
         f"SELECT case_number FROM {name}_extract WHERE case_number IS NOT NULL"
         for name in ("shelter", "pool", "assessment")

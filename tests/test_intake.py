@@ -16,24 +16,23 @@ from hearthline.sources.store import read_published
 from hearthline.statements import sql_statements
 from tests.support import csv_reading
 from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.folders import on_all_tables
 from tests.support.tables import CODE_TABLES, add_file, frame, write_tables
 
 
-@pytest.fixture(params=["messy_dir", "sample_dir", "empty_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
+@on_all_tables
 def test_header_audit(spark, data_dir):
     assert_same_rows(jobs.csv_header_audit(spark, data_dir), csv_reading.audit(csv_reading.received_files(data_dir)))
 
 
+@on_all_tables
 def test_accepted_and_rejected_records(spark, data_dir):
     accepted, rejected = csv_reading.split_records(csv_reading.received_files(data_dir))
     assert_same_rows(jobs.csv_extract_ingest(spark, data_dir), accepted)
     assert_same_rows(jobs.csv_extract_rejects(spark, data_dir), rejected)
 
 
+@on_all_tables
 def test_chronic_clients(spark, data_dir, tmp_path):
     files = csv_reading.received_files(data_dir)
     expected = [(client, "Yes") for client in csv_reading.chronic_case_numbers(files)]
@@ -42,6 +41,7 @@ def test_chronic_clients(spark, data_dir, tmp_path):
     assert_same_rows(read_published(spark, f"{tmp_path}/refused_files").drop("file_name"), refused)
 
 
+@on_all_tables
 def test_pool_export_is_the_roster_of_the_accepted_records(spark, data_dir, tmp_path):
     accepted, _ = csv_reading.split_records(csv_reading.received_files(data_dir))
     pool = [dict(zip(ENROLLMENT_FIELDS, row[2:])) for row in accepted if row[1] == "pool"]

@@ -9,6 +9,7 @@ from hearthline import jobs
 from hearthline.plans.common import distinct_stays
 from hearthline.plans.journeys.transfers import with_chain_origin
 from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.folders import on_all_tables
 from tests.support.plans import plan_of
 from tests.support.tables import WALK_IN, frame, write_tables
 
@@ -40,9 +41,8 @@ def test_a_transfer_chain_is_followed_to_its_beginning(spark, length):
     ]
 
 
-@pytest.mark.parametrize("tables", ["messy_dir", "sample_dir", "empty_dir"])
-def test_housing_probabilities_are_the_limit_of_repeated_averaging(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@on_all_tables
+def test_housing_probabilities_are_the_limit_of_repeated_averaging(spark, data_dir):
     targets = defaultdict(list)
     for program, target in run_sql(STEPS, data_dir).fetchall():
         targets[program].append(target)

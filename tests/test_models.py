@@ -9,6 +9,7 @@ import pytest
 from hearthline import jobs
 from hearthline.models.reason_suggestions import OUTCOMES
 from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.folders import on_all_tables, on_tables
 from tests.support.spelling import edit_distance
 from tests.support.tables import write_tables
 
@@ -52,57 +53,56 @@ SCORED_ROWS = {
 }
 
 
-@pytest.fixture(params=["sample_dir", "large_dir"])
-def realistic_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
     positives, negatives = labels.sum(), (~labels).sum()
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-@pytest.mark.parametrize("tables", ["messy_dir", "empty_dir"])
 @pytest.mark.parametrize("name", SCORED_ROWS)
-def test_every_row_gets_a_prediction_in_range(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+@on_all_tables
+def test_every_row_gets_a_prediction_in_range(spark, name, data_dir):
     rows = rows_of(getattr(jobs, name)(spark, data_dir))
     assert_same_rows([row[:-1] for row in rows], run_sql(SCORED_ROWS[name], data_dir).fetchall())
     most = {"housing_exit_model": 1, "return_risk_model": 1, "service_use_clusters": 2}.get(name, 10**6)
     assert all(0 <= row[-1] <= most for row in rows)
 
 
-def test_housing_exits_are_told_apart(spark, realistic_dir):
-    scored = jobs.housing_exit_model(spark, realistic_dir).toPandas()
+@on_tables("sample_dir", "large_dir")
+def test_housing_exits_are_told_apart(spark, data_dir):
+    scored = jobs.housing_exit_model(spark, data_dir).toPandas()
     assert area_under_curve(scored.housed, scored.housing_probability) >= 0.60
 
 
-def test_returns_are_told_apart(spark, realistic_dir):
-    scored = jobs.return_risk_model(spark, realistic_dir).toPandas()
+@on_tables("sample_dir", "large_dir")
+def test_returns_are_told_apart(spark, data_dir):
+    scored = jobs.return_risk_model(spark, data_dir).toPandas()
     assert area_under_curve(scored.returned, scored.return_probability) >= 0.66
 
 
-def test_predicted_lengths_beat_the_median(spark, realistic_dir):
+@on_tables("sample_dir", "large_dir")
+def test_predicted_lengths_beat_the_median(spark, data_dir):
     past = f"""
         SELECT median(end_date - start_date)
         FROM (SELECT DISTINCT case_number, program_name, start_date, end_date FROM shelter_extract)
         WHERE {KNOWN_STAY} AND end_date >= start_date AND end_date < '2023-01-01'
     """
-    ((median,),) = run_sql(past, realistic_dir).fetchall()
-    scored = jobs.length_of_stay_model(spark, realistic_dir).toPandas()
+    ((median,),) = run_sql(past, data_dir).fetchall()
+    scored = jobs.length_of_stay_model(spark, data_dir).toPandas()
     actual = np.log1p(scored.actual_days)
     assert (actual - np.log1p(scored.predicted_days)).abs().mean() <= 0.9 * (actual - np.log1p(median)).abs().mean()
 
 
-def test_the_forecast_is_close(spark, realistic_dir):
-    months = jobs.inflow_forecast(spark, realistic_dir).toPandas()
+@on_tables("sample_dir", "large_dir")
+def test_the_forecast_is_close(spark, data_dir):
+    months = jobs.inflow_forecast(spark, data_dir).toPandas()
     entries = months.actual_entries.sum()
     error = (months.actual_entries - months.forecast_entries).abs().sum()
     assert error <= (0.13 if entries >= 30_000 else 0.3) * entries
 
 
-def test_clusters_are_tight_and_numbered_by_days(spark, realistic_dir):
-    clients = jobs.service_use_clusters(spark, realistic_dir).toPandas()
+@on_tables("sample_dir", "large_dir")
+def test_clusters_are_tight_and_numbered_by_days(spark, data_dir):
+    clients = jobs.service_use_clusters(spark, data_dir).toPandas()
     logs = np.log1p(clients[["stays", "total_days"]])
     points = (logs - logs.mean()) / logs.std()
     centers = points.groupby(clients.cluster_id).mean()

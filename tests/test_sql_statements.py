@@ -1,14 +1,13 @@
 """Every job that has a SQL statement gives that statement's result."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrame
 
 from hearthline import jobs
 from hearthline.statements import sql_statements
 from tests.support.compare import assert_matches_sql
+from tests.support.folders import on_all_tables
 from tests.support.plans import plan_of
 
 STATEMENTS = sql_statements()
@@ -19,13 +18,8 @@ def test_every_statement_belongs_to_a_job():
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, name, messy_dir, sample_dir, empty_dir):
-    def check(data_dir: str) -> DataFrame:
-        result = getattr(jobs, name)(spark, data_dir)
-        assert_matches_sql(result, STATEMENTS[name], data_dir)
-        return result
-
-    # Side by side, because queries this small spend their time being planned.
-    with ThreadPoolExecutor() as pool:
-        result, *_ = pool.map(check, [sample_dir, messy_dir, empty_dir])
+@on_all_tables
+def test_job_matches_its_statement(spark, name, data_dir):
+    result = getattr(jobs, name)(spark, data_dir)
+    assert_matches_sql(result, STATEMENTS[name], data_dir)
     assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoopJoin", plan_of(result))
