@@ -37,6 +37,7 @@ from hearthline.plans.flows.enrollment_flows import (
 from hearthline.plans.flows.people_flows import (
     entry_cohort_retention,
     families_and_children_by_month,
+    household_level_flows,
     person_level_flows,
 )
 from hearthline.plans.identity.linkage import probabilistic_client_linkage
@@ -57,7 +58,7 @@ from hearthline.plans.quality.consistency import client_attribute_conflicts, dup
 from hearthline.plans.quality.household_rules import household_rule_comparison, youth_household_sizes
 from hearthline.plans.quality.lookups import exit_lookup_impact, unmapped_reasons
 from hearthline.plans.quality.profiling import column_completeness, value_frequencies
-from hearthline.plans.quality.roster_gaps import roster_metric_gaps
+from hearthline.plans.quality.roster_gaps import roster_hindsight_audit, roster_metric_gaps
 from hearthline.plans.quality.validation import enrollment_validation
 from hearthline.plans.reports.backfill import roster_backfill
 from hearthline.plans.reports.history import returns_by_household_type
@@ -120,6 +121,7 @@ __all__ = [
     "families_and_children_by_month",
     "flow_reconciliation",
     "homeless_episodes",
+    "household_level_flows",
     "household_networks",
     "household_rule_comparison",
     "housing_backlog_by_month",
@@ -147,6 +149,7 @@ __all__ = [
     "returns_by_household_type",
     "rolling_flow_trends",
     "roster_backfill",
+    "roster_hindsight_audit",
     "roster_metric_gaps",
     "roster_month_changes",
     "score_band_outcomes",

@@ -46,6 +46,17 @@ def person_level_flows(spark: SparkSession, data_dir: str, period: Period = REPO
     return client_flows(with_outcome(tables.pool, tables.reasons, "pool"), period)
 
 
+def household_level_flows(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
+    """Count the households entering and leaving the shelters each month, as housing is allotted per household.
+
+    A household is a family id, and is active while any member is. Rows without a family id are left out.
+    """
+    tables = Tables(spark, data_dir)
+    by_household = tables.shelter.withColumn("case_number", F.col("family_id"))
+    flows = client_flows(with_outcome(by_household, tables.reasons, "shelter"), period)
+    return flows.toDF(*(column.replace("_clients", "_households") for column in flows.columns))
+
+
 def cohort_retention(rows: DataFrame, period: Period) -> DataFrame:
     """For the clients first identified in each month: how many are active, and ever housed, in each later one."""
     first_placement = F.min(F.when(F.col("placements") > 0, F.col(MONTH))).over(Window.partitionBy("case_number"))

@@ -1,6 +1,6 @@
-"""What a roster with one row per client keeps from the aggregator."""
+"""Where a roster can mislead: by listing each client once, and by knowing the future."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.defaults import REPORT_MONTH, REPORT_YEAR
@@ -14,10 +14,11 @@ from hearthline.functions.enrollment import (
     outcome_is,
     starts_in,
 )
+from hearthline.functions.labels import named
 from hearthline.functions.months import Month
 from hearthline.plans.reports.enrollments import load_enrollments
 from hearthline.plans.reports.history import with_history
-from hearthline.plans.reports.profiles import SHELTER, Profile
+from hearthline.plans.reports.profiles import POOL, SHELTER, Profile
 from hearthline.plans.reports.roster import earliest_per_client
 from hearthline.sources.folders import materialize
 from hearthline.sources.tables import Tables
@@ -57,3 +58,38 @@ def roster_metric_gaps(
     """Explain why figures counted from the one-row-per-client roster fall short of the monthly metrics."""
     when = Month(year, month)
     return metric_gaps(load_enrollments(Tables(spark, data_dir), profile), when, profile)
+
+
+def hindsight_in_history(enrollments: DataFrame, month: Month) -> DataFrame:
+    """The clients on the month's roster whose history there rests on what happened after the month.
+
+    Each figure is given as on the roster, and as it stood at month end.
+    """
+
+    def by_month_end(column: str) -> Column:
+        return F.max(F.when(F.col(column) <= month.last_day, F.col(column)))
+
+    later = F.least("start_date", "end_date") > month.last_day
+    figures = {
+        "enrollments": (F.count("*"), F.count("*") - F.count_if(later)),
+        "last_move_in_date": (F.max("move_in_date"), by_month_end("move_in_date")),
+        "last_inactive_date": (F.max("inactive_date"), by_month_end("inactive_date")),
+    }
+    columns = {"listed": F.bool_or(on_roster(month))}
+    for name, (on_the_roster, at_month_end) in figures.items():
+        columns.update({name: on_the_roster, f"{name}_then": at_month_end})
+    return (
+        enrollments.groupBy("case_number")
+        .agg(*named(columns))
+        .where("listed")
+        .where(" OR ".join(f"{name} IS DISTINCT FROM {name}_then" for name in figures))
+        .drop("listed")
+    )
+
+
+def roster_hindsight_audit(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, month: int = REPORT_MONTH, profile: Profile = POOL
+) -> DataFrame:
+    """Explain why a roster that is rebuilt later shows other histories than the one sent at the time."""
+    when = Month(year, month)
+    return hindsight_in_history(load_enrollments(Tables(spark, data_dir), profile), when)

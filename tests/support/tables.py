@@ -68,10 +68,12 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
 
 
 def add_file(folder: Path | str, name: str, rows: Iterable[Mapping]) -> None:
-    """Add one file of rows to a table."""
+    """Add one file of rows to a table. It is hidden until complete, since a stream may be watching."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{uuid.uuid4().hex}.parquet")
+    unfinished = table / "_unfinished"
+    pq.write_table(arrow_table(name, rows), unfinished)
+    unfinished.rename(table / f"part-{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:

@@ -1,6 +1,8 @@
 """The streams give their batch results whatever the arrival order, and survive a stop."""
 
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -83,6 +85,31 @@ def test_csv_intake_counts_a_re_sent_file_once(spark, messy_tables, tmp_path):
     assert (store.accepted_records().count(), store.rejected_records().count()) == (len(accepted), len(rejected))
 
 
+def test_a_running_stream_takes_in_files_as_they_appear(spark, messy_tables, tmp_path):
+    data_dir, output = write_tables(tmp_path / "in"), str(tmp_path / "out")
+    counts = VersionedTable(spark, f"{output}/change_counts")
+    changes = messy_tables["enrollment_changes"]
+    add_file(data_dir, "enrollment_changes", changes[:100])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(jobs.stream_daily_change_counts, spark, data_dir, output, Pace(every="1 second"))
+
+        def await_batch(batch: int) -> None:
+            deadline = time.monotonic() + 120
+            while batch not in counts.versions():
+                assert not running.done() and time.monotonic() < deadline
+                time.sleep(0.2)
+
+        try:
+            await_batch(0)
+            add_file(data_dir, "enrollment_changes", changes[100:])
+            await_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_matches_sql(running.result(), sql_statements()["stream_daily_change_counts"], data_dir)
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, empty_dir):
     before = spark.conf.getAll
     assert jobs.stream_csv_intake(spark, empty_dir).isEmpty()
