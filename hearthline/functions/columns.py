@@ -1,4 +1,4 @@
-"""Expressions that name conditions, and other small column helpers."""
+"""General helpers for building columns."""
 
 from collections.abc import Mapping
 
@@ -41,5 +41,10 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def evaluated_once(value: Column) -> Column:
+    """`value` as a generated column. The optimizer would copy a plain one into every filter that uses it."""
+    return F.explode(F.array(value))
+
+
 def _labels(conditions: Mapping[str, Column]) -> list[Column]:
     return [F.when(condition, name) for name, condition in conditions.items()]

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hearthline.functions.labels import nulls_last
+from hearthline.functions.columns import nulls_last
 from hearthline.sources.folders import materialize
 
 

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.functions.labels import sums
+from hearthline.functions.columns import sums
 from hearthline.functions.months import Period
 
 MONTH = "report_month"

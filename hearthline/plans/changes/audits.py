@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.defaults import REPORT_PERIOD
+from hearthline.functions.columns import first_label, joined_labels
 from hearthline.functions.enrollment import ENROLLMENT_FIELDS, HOUSED, closing_date, outcome_is
-from hearthline.functions.labels import first_label, joined_labels
 from hearthline.functions.months import Period
 from hearthline.operators.timeline import MONTH, Event, month_in, monthly_series, tally
 from hearthline.plans.changes.current import CHANGE_ORDER, fields_after_change, is_delete

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.defaults import REPORT_DAY, REPORT_MONTH, REPORT_YEAR
+from hearthline.functions.columns import first_label
 from hearthline.functions.enrollment import ENROLLMENT_FIELDS, active_on, is_veteran
-from hearthline.functions.labels import first_label
 from hearthline.functions.months import Month
 from hearthline.operators.ranking import first_per_key
 from hearthline.plans.clients.chronic import chronic_clients

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.defaults import REPORT_PERIOD
+from hearthline.functions.columns import sums
 from hearthline.functions.enrollment import closing_date
-from hearthline.functions.labels import sums
 from hearthline.functions.months import Period
 from hearthline.operators.timeline import Event, day_in, presence_change, tally
 from hearthline.plans.common import distinct_stays, in_programs_of, programs_of

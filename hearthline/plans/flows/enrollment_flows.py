@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.defaults import REPORT_PERIOD
+from hearthline.functions.columns import all_labels, first_label, named, sums
 from hearthline.functions.enrollment import (
     HOUSED,
     INACTIVE,
@@ -13,7 +14,6 @@ from hearthline.functions.enrollment import (
     is_inflow,
     outcome_is,
 )
-from hearthline.functions.labels import all_labels, first_label, named, sums
 from hearthline.functions.months import Period
 from hearthline.operators.timeline import MONTH, Event, month_in, monthly_series, tally
 from hearthline.plans.common import having, label_table

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.functions.labels import named
+from hearthline.functions.columns import named
 from hearthline.functions.names import given_name, known_birth_date, surname
 from hearthline.models.match_weights import MatchModel, telling_patterns
 from hearthline.operators.components import linked_members

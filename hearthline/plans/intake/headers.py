@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.functions.columns import evaluated_once, first_label
 from hearthline.functions.csv_values import fields_of, first_record_of, records_of
-from hearthline.functions.labels import first_label
 from hearthline.plans.intake.layouts import LAYOUTS, Layout
 from hearthline.sources.tables import Tables
 
@@ -40,11 +40,6 @@ def with_header_check(files: DataFrame) -> DataFrame:
     )
 
 
-def evaluated_once(value: Column) -> Column:
-    """`value` as a generated column. The optimizer would copy a plain one into every filter that uses it."""
-    return F.explode(F.array(value))
-
-
 def refused_files(files: DataFrame) -> DataFrame:
     """The files that cannot be loaded, with their status and the headers that they lack."""
     checked = with_header_check(files).where(F.col("status") != OK)

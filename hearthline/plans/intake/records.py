@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.functions.columns import evaluated_once, first_label, named
 from hearthline.functions.csv_values import fields_of, records_of, text_value, typed_value
-from hearthline.functions.labels import first_label, named
-from hearthline.plans.intake.headers import OK, by_layout, evaluated_once, files_of, with_header_check
+from hearthline.plans.intake.headers import OK, by_layout, files_of, with_header_check
 from hearthline.plans.intake.layouts import ENROLLMENT_LAYOUTS, Layout
 from hearthline.sources.schemas import SCHEMAS
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.defaults import EXTRACT_DAY, REPORT_DAY
+from hearthline.functions.columns import first_label
 from hearthline.functions.enrollment import STAY_COLUMNS, closing_date, day_number, last_day_observed
-from hearthline.functions.labels import first_label
 from hearthline.operators.timeline import Event, tally
 from hearthline.plans.clients.chronic import chronic_clients
 from hearthline.plans.common import distinct_stays

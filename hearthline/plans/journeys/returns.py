@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.defaults import FOLLOWED_PERIOD
+from hearthline.functions.columns import first_label
 from hearthline.functions.enrollment import HOUSED, ends_in, is_open, outcome_is, ranked_exit
-from hearthline.functions.labels import first_label
 from hearthline.functions.months import Period
 from hearthline.plans.common import having, with_outcome
 from hearthline.sources.tables import Tables

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.defaults import REPORT_PERIOD, REPORT_YEAR
+from hearthline.functions.columns import first_label, sums
 from hearthline.functions.enrollment import (
     HOUSED,
     STAY_COLUMNS,
@@ -15,7 +16,6 @@ from hearthline.functions.enrollment import (
     outcome_is,
     valid_score,
 )
-from hearthline.functions.labels import first_label, sums
 from hearthline.functions.months import Period
 from hearthline.plans.common import distinct_stays, having, in_programs_of, one_row, with_outcome
 from hearthline.sources.tables import Tables

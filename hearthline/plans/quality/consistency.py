@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.functions.columns import joined_labels
 from hearthline.functions.enrollment import ENROLLMENT_FIELDS
-from hearthline.functions.labels import joined_labels
 from hearthline.plans.common import having
 from hearthline.sources.tables import Tables
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.defaults import REPORT_PERIOD
+from hearthline.functions.columns import first_label, named
 from hearthline.functions.enrollment import HOUSED, INACTIVE, INELIGIBLE, STAY_COLUMNS, ends_in, outcome_is
-from hearthline.functions.labels import first_label, named
 from hearthline.functions.months import Period
 from hearthline.operators.timeline import MONTH, monthly_series
 from hearthline.plans.common import Source, having, label_table, with_outcome

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.defaults import REPORT_MONTH, REPORT_YEAR
+from hearthline.functions.columns import named
 from hearthline.functions.enrollment import (
     HOUSED,
     INACTIVE,
@@ -14,7 +15,6 @@ from hearthline.functions.enrollment import (
     outcome_is,
     starts_in,
 )
-from hearthline.functions.labels import named
 from hearthline.functions.months import Month
 from hearthline.plans.reports.enrollments import load_enrollments
 from hearthline.plans.reports.history import with_history

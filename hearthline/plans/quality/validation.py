@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.functions.columns import first_label, joined_labels
 from hearthline.functions.enrollment import STAY_COLUMNS
-from hearthline.functions.labels import first_label, joined_labels
 from hearthline.plans.common import having, with_outcome
 from hearthline.plans.reports.enrollments import refuse_rejects, reject_checks, without_identifiers
 from hearthline.plans.reports.households import with_type_by_program

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.errors import RejectedRowsError
+from hearthline.functions.columns import first_label
 from hearthline.functions.enrollment import HOUSED, INACTIVE, NO, YES, is_coded_chronic, outcome_is
-from hearthline.functions.labels import first_label
 from hearthline.plans.common import having, with_outcome
 from hearthline.plans.reports.households import with_type_by_composition, with_type_by_program
 from hearthline.plans.reports.profiles import ChronicRule, HouseholdRule, Profile

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.functions.columns import named
 from hearthline.functions.enrollment import (
     HOUSED,
     INACTIVE,
@@ -19,7 +20,6 @@ from hearthline.functions.enrollment import (
     outcome_is,
     starts_in,
 )
-from hearthline.functions.labels import named
 from hearthline.functions.months import Month
 from hearthline.plans.reports.history import returns_by_day
 from hearthline.plans.reports.profiles import Profile

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.defaults import REPORT_DAY
+from hearthline.functions.columns import first_label
 from hearthline.functions.enrollment import ADULT_AGE, OLDEST_YOUTH_AGE, active_on
-from hearthline.functions.labels import first_label
 from hearthline.operators.skew import salted_join
 from hearthline.plans.common import having
 from hearthline.plans.reports.enrollments import without_identifiers

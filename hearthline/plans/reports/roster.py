@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.functions.columns import all_labels, first_label, nulls_last, quoted
 from hearthline.functions.enrollment import ENROLLMENT_FIELDS, active_on, ends_in, on_roster
-from hearthline.functions.labels import all_labels, first_label, nulls_last, quoted
 from hearthline.functions.months import Month
 from hearthline.operators.ranking import first_per_key
 from hearthline.plans.reports.history import HISTORY_COLUMNS, with_history

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from hearthline.functions.columns import first_label, quoted
 from hearthline.functions.csv_values import BYTE_ORDER_MARK, typed_value, without_null_words
-from hearthline.functions.labels import first_label, quoted
 from hearthline.sources.schemas import EXPORT_HEADERS, REVIEW_HEADERS, SCHEMAS, require_columns
 from hearthline.sources.store import VersionedTable
 

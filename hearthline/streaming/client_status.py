@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.functions.columns import first_label
 from hearthline.functions.enrollment import is_open, ranked_exit
-from hearthline.functions.labels import first_label
 from hearthline.plans.common import having, with_outcome
 from hearthline.sources.folders import fresh_folder
 from hearthline.sources.store import KeyedTable

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.functions.columns import sums
 from hearthline.functions.enrollment import HOUSED, INACTIVE, INELIGIBLE, is_open, is_veteran, outcome_is
-from hearthline.functions.labels import sums
 from hearthline.operators.timeline import MONTH, Event, tally
 from hearthline.plans.changes.current import EnrollmentTable, Load
 from hearthline.plans.common import having, with_outcome

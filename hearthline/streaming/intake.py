@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.functions.labels import sums
+from hearthline.functions.columns import sums
 from hearthline.plans.intake.loading import IntakeStore
 from hearthline.sources.folders import fresh_folder
 from hearthline.sources.store import VersionedTable

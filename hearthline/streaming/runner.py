@@ -1,5 +1,6 @@
 """Running a stream, and the pieces that make a replayed batch harmless."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from hearthline.session import on_one_machine
 from hearthline.sources.store import VersionedTable
 
 _REPEAT_SALTS = 256
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_START_LOCK = threading.Lock()
 
 # State that never expires must not live on the executors' heaps. A session's own choice takes precedence.
 _STATE_SETTINGS = {
@@ -43,11 +46,7 @@ CATCH_UP = Pace()
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> None:
     """Run a stream from its checkpoint under `output`, until it has caught up or is stopped."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    settings = dict(_STATE_SETTINGS)
-    if on_one_machine(spark):
-        # Every partition has state stores of its own, and adaptive execution cannot merge them.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _defaults(spark, settings):
+    with _starting_settings(spark):
         query = writer.trigger(**trigger).option("checkpointLocation", f"{output}/checkpoint").start()
     try:
         query.awaitTermination()
@@ -119,13 +118,24 @@ class RunningTotals:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for a while. A query copies them as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
+def _starting_settings(spark: SparkSession) -> Iterator[None]:
+    """Hold the settings for a stream's state while the query starts and copies them, then put them back."""
+    with _START_LOCK:
+        settings = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
+        if on_one_machine(spark):
+            # Every partition has state stores of its own, which adaptive execution cannot merge.
+            settings[_PARTITIONS] = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            _configure(spark, settings)
+            yield
+        finally:
+            _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | int | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
             spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
