@@ -15,9 +15,13 @@ def test_a_roster_never_reads_names_or_demographics(spark, messy_dir, job):
 
 
 def test_the_metrics_merge_only_the_rows_that_the_scan_finds_for_the_month(spark, messy_dir):
-    pushed = " ".join(re.findall("PushedFilters: .*", plan_of(jobs.pool_monthly_metrics(spark, messy_dir))))
-    assert "GreaterThanOrEqual(start_date,2023-06-01)" in pushed
-    assert "GreaterThanOrEqual(end_date,2023-06-01)" in pushed
+    scans = re.findall("PushedFilters: (.*)\nReadSchema: (.*)", plan_of(jobs.pool_monthly_metrics(spark, messy_dir)))
+    of_whole_enrollments = [pushed for pushed, columns in scans if "veteran_status" in columns]
+    june = (
+        "Or(LessThanOrEqual(start_date,2023-06-30),"
+        "And(GreaterThanOrEqual(end_date,2023-06-01),LessThanOrEqual(end_date,2023-06-30)))"
+    )
+    assert of_whole_enrollments and all(june in pushed for pushed in of_whole_enrollments)
 
 
 def test_code_tables_are_broadcast_even_where_nothing_else_is(spark, messy_dir, configure):
