@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.operators import skew
-from hearthline.sources.folders import materialize
+from hearthline.sources.folders import Scratch, materialize
 
 # Once the least neighbors are broadcast, following them further is nearly free and saves whole passes.
 _HOPS_PER_BROADCAST = 4
@@ -30,17 +30,22 @@ def linked_members(memberships: DataFrame, member: str, group: Sequence[str]) ->
         .drop("members")
     )
     spokes = skew.salted_join(memberships, hubs, group, "inner").selectExpr(f"{member} AS high", "low")
-    edges = spokes.where("high > low")
-    while True:
-        edges = materialize(edges.distinct(), "edges")
-        size, unsettled = _progress(edges)
-        if not unsettled:
-            return edges.selectExpr(f"high AS {member}", "low AS component")
-        if size <= skew.MAX_BROADCAST_ROWS:
-            edges = _large_star(edges, size, _HOPS_PER_BROADCAST)
-        else:
-            edges = materialize(_large_star(edges, size, 1).distinct(), "edges")
-        edges = _small_star(edges, size)
+    return connected_components(spokes.where("high > low"), member)
+
+
+def connected_components(edges: DataFrame, member: str) -> DataFrame:
+    """Like `linked_members`, for links that are given as pairs of a `high` and a `low` member."""
+    with Scratch(edges.sparkSession, "edges") as scratch:
+        while True:
+            edges = scratch.table(edges.distinct(), "edges")
+            size, unsettled = _progress(edges)
+            if not unsettled:
+                return materialize(edges.selectExpr(f"high AS {member}", "low AS component"), "components")
+            if size <= skew.MAX_BROADCAST_ROWS:
+                edges = _large_star(edges, size, _HOPS_PER_BROADCAST)
+            else:
+                edges = scratch.table(_large_star(edges, size, 1).distinct(), "edges")
+            edges = _small_star(edges, size)
 
 
 def _large_star(edges: DataFrame, size: int, hops: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Folders on whatever file system the cluster shares."""
 
+import itertools
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -41,16 +42,35 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(rows, fresh_folder(rows.sparkSession, purpose))
 
 
+class Scratch:
+    """A new folder for the intermediate results of a `with` block, which is removed after the block."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._root = fresh_folder(spark, purpose)
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        file_system, path = _resolve(self._spark, self._root)
+        file_system.delete(path, True)
+
+    def folder(self, purpose: str) -> str:
+        """A path that nothing has used yet."""
+        return f"{self._root}/{purpose}-{next(self._numbers)}"
+
+    def table(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Like `materialize`, for rows that nothing reads after the block."""
+        return _write_and_read(rows, self.folder(purpose))
+
+
 @contextmanager
 def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """Like `materialize`, for steps that run again and again: the new folder is removed after the block."""
-    folder = fresh_folder(rows.sparkSession, purpose)
-    stored = _write_and_read(rows, folder)
-    try:
-        yield stored
-    finally:
-        file_system, path = _resolve(rows.sparkSession, folder)
-        file_system.delete(path, True)
+    """A `Scratch` with one table."""
+    with Scratch(rows.sparkSession, purpose) as scratch:
+        yield scratch.table(rows, purpose)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -72,8 +92,16 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file or folder a name that is not in use yet."""
+    file_system, path = _resolve(spark, location)
+    _, new_path = _resolve(spark, new_location)
+    if file_system.exists(new_path) or not file_system.rename(path, new_path):
+        raise OSError(f"cannot rename {location} to {new_location}")
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("errorifexists").parquet(folder)
+    rows.write.mode("errorifexists").parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

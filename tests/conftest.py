@@ -49,13 +49,13 @@ def configure(spark) -> Iterator:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables of about 15,000 shelter rows."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Ten times the sample, for the tests of accuracy."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -71,3 +71,9 @@ def messy_dir(tmp_path_factory, messy_tables) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory, messy_tables) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(messy_tables, []))
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
