@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.llm.batches import map_bytes, slices
+from hearthline.llm.batches import slices
 from hearthline.llm.corpus import id_and_bytes, one_per_id, utf8
 from hearthline.llm.labels import label_sample, sigmoid
 from hearthline.sources.folders import materialized
@@ -74,21 +74,38 @@ class ToxicityTraining:
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
+class Vocabulary:
+    """Numbered terms. Only the words that begin like one of them need to be taken apart into stems."""
+
+    def __init__(self, known: Iterable[str]) -> None:
+        self._numbers = {term: number for number, term in enumerate(known)}
+        self._beginnings = {term[: _STEM_LENGTHS[0]] for term in self._numbers}
+
+    def numbers_in(self, text: str) -> list[int]:
+        shortest, beginnings = _STEM_LENGTHS[0], self._beginnings
+        found = terms({word for word in words_in(text) if word[:shortest] in beginnings})
+        return sorted(self._numbers[term] for term in found if term in self._numbers)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The logit of a text is `bias` plus the `weights` of its distinct `terms`."""
+    """The logit of a text is `bias` plus the `weights` of its distinct terms."""
 
     bias: float
     weights: Mapping[str, float]
 
-    def probability(self, text: bytes) -> float:
-        present = sorted(terms(text.decode(errors="replace")) & self.weights.keys())
-        return float(sigmoid(self.bias + sum(self.weights[term] for term in present)))
+    def probabilities(self, texts: Iterable[str]) -> np.ndarray:
+        vocabulary, weights = Vocabulary(self.weights), list(self.weights.values())
+        sums = [sum(weights[number] for number in vocabulary.numbers_in(text)) for text in texts]
+        return sigmoid(self.bias + np.array(sums, float))
+
+
+def words_in(text: str) -> set[str]:
+    return set(_WORD.findall(text.lower()))
 
 
-def terms(text: str) -> set[str]:
-    """The distinct words in lower case, and their stems, which end in a hyphen."""
-    words = set(_WORD.findall(text.lower()))
+def terms(words: set[str]) -> set[str]:
+    """The words and their stems, which end in a hyphen."""
     return words | {word[:length] + "-" for length in _STEM_LENGTHS for word in words if len(word) > length}
 
 
@@ -114,11 +131,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining
     # A text counts once, or every word of a much-copied toxic text would look toxic.
     with materialized(labelled.select("text", "label").distinct(), "labelled-texts") as sample:
         telling = _telling_terms(sample, training).toArrow()
-        vocabulary = {term: number for number, term in enumerate(telling["term"].to_pylist())}
+        known = telling["term"].to_pylist()
+        vocabulary = Vocabulary(known)
         examples = _patterns(sample, vocabulary).toArrow()
         swaps = _swap_changes(sample, vocabulary, training).toArrow()
     bias, weights = _minimize(examples, swaps, telling, training.counterfactual)
-    return ToxicityModel(bias, {term: weight for term, weight in zip(vocabulary, weights.tolist()) if weight > 0})
+    return ToxicityModel(bias, {term: weight for term, weight in zip(known, weights.tolist()) if weight > 0})
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -138,7 +156,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_F
 def _score(model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        return pa.array(map_bytes(model.probability, texts), pa.float64())
+        return pa.array(model.probabilities(_decoded(texts)))
 
     return toxicity(utf8())
 
@@ -148,7 +166,7 @@ def _telling_terms(sample: DataFrame, training: ToxicityTraining) -> DataFrame:
 
     def list_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = map_bytes(lambda text: list(terms(text.decode(errors="replace"))), batch["text"])
+            found = [list(terms(words_in(text))) for text in _decoded(batch["text"])]
             yield pa.record_batch({"terms": pa.array(found, pa.list_(pa.string())), "label": batch["label"]})
 
     share = sample.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0]
@@ -167,36 +185,32 @@ def _telling_terms(sample: DataFrame, training: ToxicityTraining) -> DataFrame:
     )
 
 
-def _patterns(sample: DataFrame, vocabulary: Mapping[str, int]) -> DataFrame:
+def _patterns(sample: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     @F.arrow_udf("array<int>")
     def present(texts: pa.Array) -> pa.Array:
-        found = map_bytes(lambda text: _numbers(terms(text.decode(errors="replace")), vocabulary), texts)
-        return pa.array(found, pa.list_(pa.int32()))
+        return pa.array([vocabulary.numbers_in(text) for text in _decoded(texts)], pa.list_(pa.int32()))
 
     return sample.select(present("text").alias("terms"), "label").groupBy("terms", "label").count()
 
 
-def _swap_changes(sample: DataFrame, vocabulary: Mapping[str, int], training: ToxicityTraining) -> DataFrame:
+def _swap_changes(sample: DataFrame, vocabulary: Vocabulary, training: ToxicityTraining) -> DataFrame:
     """Which terms the swaps take out of a sentence and put into it, and how often."""
     groups = {term: sorted({*group} - {term}) for group in training.identity_terms for term in group if group[1:]}
     schema = pa.schema(dict.fromkeys(["lost", "gained"], pa.list_(pa.int32())))
 
     def swap(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts = map_bytes(lambda text: text.decode(errors="replace"), batch["text"])
-            pairs = (map(terms, pair) for text in texts for pair in counterfactuals(text, groups))
-            changes = [
-                {"lost": _numbers(before - after, vocabulary), "gained": _numbers(after - before, vocabulary)}
-                for before, after in pairs
-            ]
+            pairs = (pair for text in _decoded(batch["text"]) for pair in counterfactuals(text, groups))
+            numbered = ([set(vocabulary.numbers_in(sentence)) for sentence in pair] for pair in pairs)
+            changes = [{"lost": sorted(before - after), "gained": sorted(after - before)} for before, after in numbered]
             yield pa.RecordBatch.from_pylist(changes, schema)
 
     changes = sample.mapInArrow(swap, "lost array<int>, gained array<int>").groupBy("lost", "gained").count()
     return changes.orderBy(F.desc("count"), "lost", "gained").limit(training.max_swaps)
 
 
-def _numbers(found: set[str], vocabulary: Mapping[str, int]) -> list[int]:
-    return sorted(vocabulary[term] for term in found if term in vocabulary)
+def _decoded(texts: pa.Array) -> Iterator[str]:
+    return (text.as_py().decode(errors="replace") for text in texts)
 
 
 class _Indicators:

@@ -55,10 +55,11 @@ def test_swapping_identity_terms_removes_false_positives(spark):
 
     plain = toxicity.fit_toxicity(docs, labels, toxicity.ToxicityTraining(counterfactual=0))
     fair = toxicity.fit_toxicity(docs, labels)
-    neutral = b"My gay friend met a Muslim doctor."
-    assert plain.probability(neutral) > 0.5 > 0.1 > fair.probability(neutral)
-    assert fair.probability(neutral) == pytest.approx(fair.probability(b"My friend met a doctor."), abs=0.01)
-    assert fair.probability(b"Christian scum! " + b"Lovely weather. " * 10_000) > 0.9
+    texts = ["My gay friend met a Muslim doctor.", "My friend met a doctor.", "Christian scum! " + "Nice day. " * 10_000]
+    neutral, unnamed, padded_abuse = fair.probabilities(texts)
+    assert plain.probabilities(texts)[0] > 0.5 > 0.1 > neutral
+    assert neutral == pytest.approx(unnamed, abs=0.01)
+    assert padded_abuse > 0.9
 
 
 def test_preferences_alone_give_the_order_and_a_quantile_the_cut(spark):
@@ -88,5 +89,5 @@ def test_every_odd_row_gets_a_score_under_odd_labels(spark, odd_docs, labels):
 def test_no_rows(spark, no_docs):
     labels = labelled(spark, [(1, 1)])
     model = toxicity.fit_toxicity(no_docs, labels)
-    assert model.probability(b"anything") < 0.5
+    assert model.probabilities(["anything"])[0] < 0.5
     assert toxicity.toxicity_scores(no_docs, model).collect() == quality.quality_scores(no_docs, labels).collect() == []
