@@ -22,6 +22,7 @@ from hearthline.llm.batches import list_array, odd_multipliers, slices, whole_gr
 from hearthline.llm.corpus import id_and_bytes, one_per_id, with_ids
 from hearthline.llm.words import shingle_sets, similar
 from hearthline.operators.components import connected_components
+from hearthline.operators.skew import MAX_BROADCAST_ROWS
 from hearthline.sources.folders import Scratch, materialize
 
 _SHINGLES_PER_STEP = 2**9
@@ -73,7 +74,13 @@ def _groups(texts: DataFrame, rule: NearCopies) -> DataFrame:
             ),
             "equal-sets",
         )
-        suspects = scratch.table(_suspects(sketches, classes, rule).join(texts, "doc_id"), "suspects")
+        ids = scratch.table(_suspect_ids(sketches, classes, rule), "suspect-ids")
+        count = ids.count()
+        sketched, fetched = (
+            rows.join(F.broadcast(ids) if count <= MAX_BROADCAST_ROWS else ids, "doc_id", "left_semi")
+            for rows in (sketches, texts)
+        )
+        suspects = scratch.table(_signatures(sketched, rule.bits).join(fetched, "doc_id"), "suspects")
         components = _components(suspects, rule, scratch).withColumnRenamed("doc_id", "first_id")
     return (
         classes.join(components, "first_id", "left")
@@ -106,14 +113,19 @@ def _sketches(texts: DataFrame, rule: NearCopies) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, minima array<long>")
 
 
-def _suspects(sketches: DataFrame, classes: DataFrame, rule: NearCopies) -> DataFrame:
-    """The signatures of the distinct sets that share enough min-hashes with others to be near one."""
-    sets = sketches.join(classes.where("doc_id = first_id AND n_shingles > 0"), "doc_id", "left_semi")
+def _suspect_ids(sketches: DataFrame, classes: DataFrame, rule: NearCopies) -> DataFrame:
+    """The distinct sets that share enough min-hashes with others to be near one."""
+    firsts = classes.where("doc_id = first_id AND n_shingles > 0").select("doc_id")
+    sets = sketches.join(firsts, "doc_id", "left_semi")
     holders = sets.select("doc_id", F.explode("minima").alias("minimum")).groupBy("minimum")
     own = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")).where("holders = 1")
     loners = own.groupBy("doc_id").count().where(F.col("count") > rule.index.max_distance)
-    signature = f"transform(minima, m -> smallint((m & {2**rule.bits - 1}) - {2 ** (rule.bits - 1)})) AS signature"
-    return sets.join(loners, "doc_id", "left_anti").selectExpr("doc_id", "n_shingles AS weight", signature)
+    return firsts.join(loners, "doc_id", "left_anti")
+
+
+def _signatures(sketches: DataFrame, bits: int) -> DataFrame:
+    symbols = f"transform(minima, m -> smallint((m & {2**bits - 1}) - {2 ** (bits - 1)}))"
+    return sketches.selectExpr("doc_id", "n_shingles AS weight", f"{symbols} AS signature")
 
 
 def _components(suspects: DataFrame, rule: NearCopies, scratch: Scratch) -> DataFrame:
