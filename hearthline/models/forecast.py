@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.defaults import FOLLOWED_PERIOD
+from hearthline.errors import InputError
 from hearthline.functions.enrollment import starts_in
 from hearthline.functions.months import Month, Period
 from hearthline.models.regression import Regression
@@ -22,9 +23,13 @@ def forecast_entries(shelter: DataFrame, programs: DataFrame, past: Period, mont
     """The actual and the forecast entries of each program in the `months` after `past`, learned from `past`.
 
     Entries are Poisson counts with a level per program. The trend and the yearly wave are common to all,
-    since one program's few months cannot tell them from noise. They need more than a year of history to
-    be told apart; with less, only the levels are learned.
+    since one program's few months cannot tell them from noise. Such a model is exactly a model of the monthly
+    totals times each program's share of the past entries, so it takes any number of programs.
+
+    Fails unless `past` is longer than a year, as trend and season cannot be told apart in less.
     """
+    if len(past.months) <= 12:
+        raise InputError(f"a forecast needs more than 12 months of history, not {past}")
     whole = Period(past.first, past.last.plus(months))
     entries = (
         in_programs_of(with_known_stay(shelter).where(starts_in(whole)), programs, "shelter")
@@ -32,11 +37,15 @@ def forecast_entries(shelter: DataFrame, programs: DataFrame, past: Period, mont
         .agg(F.count_distinct("case_number", "start_date").alias("actual_entries"))
     )
     series = materialize(monthly_series(entries, whole, groups=programs_of(programs, "shelter")), "entries")
-    time = _trend_and_season(past.last) if len(past.months) > 12 else {}
-    model = Regression("poisson", F.col("actual_entries"), {"program": F.col("program_name")}, time)
     known = F.col(MONTH) <= past.last_day
-    forecast = model.predict(series.where(known), series.where(~known), "forecast_entries")
-    return forecast.select("program_name", MONTH, "actual_entries", "forecast_entries")
+    totals = series.groupBy(MONTH).agg(F.sum("actual_entries").alias("entries"))
+    model = Regression("poisson", F.col("entries"), {}, _trend_and_season(past.last))
+    expected = model.predict(totals.where(known), totals.where(~known).select(MONTH), "total")
+    levels = series.where(known).groupBy("program_name").agg(F.sum("actual_entries").alias("level"))
+    share = F.col("level") / (levels.agg(F.sum("level")).first()[0] or 1)
+    forecast = (F.col("total") * share).alias("forecast_entries")
+    ahead = series.join(expected, MONTH).join(levels, "program_name")
+    return ahead.select("program_name", MONTH, "actual_entries", forecast)
 
 
 def inflow_forecast(spark: SparkSession, data_dir: str, past: Period = FOLLOWED_PERIOD, months: int = 6) -> DataFrame:

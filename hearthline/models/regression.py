@@ -4,17 +4,17 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.sources.folders import materialize
-
-# The most frequent category values get a coefficient. Rarer and unseen ones are scored as average.
-MAX_CATEGORY_VALUES = 1_000
+from hearthline.sources.folders import materialized
 
+_WHOLE_VOCABULARY = 2**31 - 1
 _UNINFORMED_PREDICTION = {"binomial": 0.5, "gaussian": 0.0, "poisson": 0.0}
 
 
@@ -24,6 +24,8 @@ class Regression:
 
     Examples with equal inputs are merged into one weighted row before fitting. That gives the same
     coefficients, and the solver's passes read a table that grows with the variety of inputs, not the rows.
+    Every category value gets a coefficient, and an unseen one adds nothing. Spark's solver for the Poisson
+    family refuses more than 4,096 coefficients; the others have no such bound.
     """
 
     family: Literal["binomial", "gaussian", "poisson"]
@@ -34,30 +36,41 @@ class Regression:
     def predict(self, training: DataFrame, rows: DataFrame, name: str) -> DataFrame:
         """Learn from `training`, and add the expected label to `rows` as `name`."""
         inputs = self._inputs()
-        cells = materialize(
-            training.withColumns(inputs)
-            .groupBy(*inputs)
-            .agg(F.avg(self.label.cast("double")).alias("label"), F.count("*").alias("weight")),
-            "training",
-        )
-        examples = cells.agg(F.sum("weight")).first()[0]
-        if not examples:
-            return rows.withColumn(name, F.lit(_UNINFORMED_PREDICTION[self.family]))
-        _, *numbers = inputs
-        stages = [
-            CountVectorizer(inputCol="_categories", outputCol="_indicators", vocabSize=MAX_CATEGORY_VALUES),
-            VectorAssembler(inputCols=["_indicators", *numbers], outputCol="features"),
+        labelled = training.withColumns({**inputs, "_label": self.label.cast("double")})
+        # A classifier takes whole labels, so its two outcomes stay apart.
+        keys = [*inputs, "_label"] if self.family == "binomial" else [*inputs]
+        merged = labelled.groupBy(*keys).agg(F.avg("_label").alias("label"), F.count("*").alias("weight"))
+        with materialized(merged, "training") as cells:
+            examples = cells.agg(F.sum("weight")).first()[0]
+            if not examples:
+                return rows.withColumn(name, F.lit(_UNINFORMED_PREDICTION[self.family]))
             # The penalty weighs as much as one example, so it holds back only values that are rarely seen.
-            GeneralizedLinearRegression(family=self.family, weightCol="weight", regParam=1 / examples, tol=1e-4),
-        ]
-        scored = Pipeline(stages=stages).fit(cells).transform(rows.withColumns(inputs))
+            model = Pipeline(stages=[*self._encoders(), self._solver(1 / examples)]).fit(cells)
+        expected = vector_to_array(F.col("probability"))[1] if self.family == "binomial" else F.col("prediction")
         # Sums of floats depend on the order of their terms. Rounding makes reruns agree.
-        return scored.select(*rows.columns, F.round("prediction", 6).alias(name))
+        return model.transform(rows.withColumns(inputs)).select(*rows.columns, F.round(expected, 6).alias(name))
 
     def _inputs(self) -> dict[str, Column]:
         tokens = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in self.categories.items()]
         numbers = {f"_{name}": value.cast("double") for name, value in self.numbers.items()}
-        return {"_categories": F.array(*tokens), **numbers}
+        return {"_categories": F.array(*tokens), **numbers} if tokens else numbers
+
+    def _encoders(self) -> list:
+        numbers = [f"_{name}" for name in self.numbers]
+        if not self.categories:
+            return [VectorAssembler(inputCols=numbers, outputCol="features")]
+        return [
+            CountVectorizer(inputCol="_categories", outputCol="_indicators", vocabSize=_WHOLE_VOCABULARY),
+            VectorAssembler(inputCols=["_indicators", *numbers], outputCol="features"),
+        ]
+
+    def _solver(self, penalty: float) -> Estimator:
+        shared = {"weightCol": "weight", "regParam": penalty}
+        if self.family == "binomial":
+            return LogisticRegression(family="binomial", standardization=False, tol=1e-4, **shared)
+        if self.family == "gaussian":
+            return LinearRegression(solver="l-bfgs", standardization=False, tol=1e-4, **shared)
+        return GeneralizedLinearRegression(family=self.family, tol=1e-4, **shared)
 
 
 def banded(value: Column, *edges: int) -> Column:

@@ -13,7 +13,8 @@ from hearthline.functions.enrollment import STAY_COLUMNS
 
 Source = Literal["pool", "shelter"]
 
-MAX_CODE_ROWS = 5_000
+MAX_CODE_ROWS_SETTING = "spark.hearthline.maxCodeRows"
+DEFAULT_MAX_CODE_ROWS = 5_000
 
 
 def distinct_stays(extract: DataFrame, *also: str) -> DataFrame:
@@ -52,9 +53,10 @@ def in_programs_of(rows: DataFrame, programs: DataFrame, source: Source) -> Data
 
 def collect_code_rows(codes: DataFrame, what: str) -> list[Row]:
     """The rows of a code table, sorted. Fails rather than fetch a table that is too large to be one."""
-    rows = codes.limit(MAX_CODE_ROWS + 1).collect()
-    if len(rows) > MAX_CODE_ROWS:
-        raise InputError(f"expected at most {MAX_CODE_ROWS} {what}")
+    most = int(codes.sparkSession.conf.get(MAX_CODE_ROWS_SETTING, str(DEFAULT_MAX_CODE_ROWS)))
+    rows = codes.limit(most + 1).collect()
+    if len(rows) > most:
+        raise InputError(f"expected at most {most} {what}; raise {MAX_CODE_ROWS_SETTING} if there are more")
     return sorted(rows)
 
 

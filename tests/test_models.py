@@ -5,9 +5,13 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from hearthline import jobs
+from hearthline.errors import InputError
+from hearthline.functions.months import Period
 from hearthline.models.reason_suggestions import OUTCOMES
+from hearthline.models.regression import Regression
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.folders import on_all_tables, on_tables
 from tests.support.spelling import edit_distance
@@ -148,3 +152,28 @@ def test_later_rows_do_not_change_a_prediction(spark, messy_dir, messy_tables, t
     before, after = job(spark, messy_dir), job(spark, write_tables(tmp_path, shelter_extract=rows + later))
     outcome = before.columns[-2]
     assert_same_rows(before.drop(outcome), after.drop(outcome))
+
+
+def test_a_scored_stay_is_judged_without_its_end_and_reason(spark, messy_dir, messy_tables, tmp_path):
+    def altered(row: dict) -> dict:
+        start, end = row["start_date"], row["end_date"]
+        if start and end and end >= max(start, date(2023, 7, 1)):
+            return {**row, "end_date": end + timedelta(400), "dismissal_reason": "Signed a lease"}
+        return row
+
+    data_dir = write_tables(tmp_path, assessment_extract=map(altered, messy_tables["assessment_extract"]))
+    before, after = (jobs.housing_exit_model(spark, folder) for folder in (messy_dir, data_dir))
+    assert_same_rows(before.drop("end_date", "housed"), after.drop("end_date", "housed"))
+
+
+@pytest.mark.parametrize("family", ["gaussian", "binomial"])
+def test_large_programs_keep_their_own_means_among_thousands_of_small_ones(spark, family):
+    rows = spark.range(20_000).selectExpr("if(id < 14000, id % 2, id) AS program", "id DIV 2 % 10 AS tenth")
+    model = Regression(family, F.expr("tenth < if(program = 0, 9, if(program = 1, 3, 6))"), {"name": F.col("program")})
+    predicted = dict(model.predict(rows, spark.range(2).toDF("program"), "mean").collect())
+    assert predicted == pytest.approx({0: 0.9, 1: 0.3}, abs=0.01)
+
+
+def test_a_history_too_short_for_a_season_is_refused(spark, messy_dir):
+    with pytest.raises(InputError, match="more than 12 months"):
+        jobs.inflow_forecast(spark, messy_dir, Period.of_year(2022))
