@@ -10,7 +10,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
-from typing import get_args, get_type_hints
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.errors import AnalysisException
 
@@ -20,7 +20,7 @@ from hearthline.functions.months import Period
 from hearthline.plans.reports.profiles import Profile, profile_named
 from hearthline.session import build_session
 from hearthline.sources.csv_files import publish_csv
-from hearthline.sources.store import VersionedTable
+from hearthline.sources.store import ReplacedTable
 from hearthline.streaming.runner import Pace
 
 _PARSERS = {date: date.fromisoformat, Period: Period.parse, Profile: profile_named}
@@ -61,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     elif file_format == "csv":
         print(publish_csv(result, save))
     else:
-        print(VersionedTable(spark, save).save(result.write.format("parquet")))
+        print(ReplacedTable(spark, save).save(result.write.format("parquet")))
     return 0
 
 
@@ -79,6 +79,8 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
             command.add_argument(name, type=_reader(kind))
         else:
             how = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _reader(kind)}
+            if get_origin(hints[name]) is Sequence:
+                how["nargs"] = "*"
             command.add_argument(option, default=parameter.default, help="default: %(default)s", **how)
 
 

@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.plans.changes.current import DEFAULT_LOADS, EnrollmentTable, pending_loads
+from hearthline.operators.ranking import greatest_per_key
+from hearthline.plans.changes.current import EnrollmentTable
 from hearthline.plans.common import having, with_outcome
 from hearthline.plans.reports.enrollments import with_outcome_dates
 from hearthline.plans.reports.history import history_dates
-from hearthline.sources.folders import fresh_folder, materialized
+from hearthline.sources.folders import fresh_folder
+from hearthline.sources.loads import DEFAULT_LOADS, pending_loads
 from hearthline.sources.store import KeyedTable
 from hearthline.sources.tables import Tables
 
+_HOLDING = ("case_number", "enrollment_id")
+_SUMMED_FIELDS = ("start_date", "end_date", "dismissal_reason")
+
 
 def client_summaries(enrollments: DataFrame, reasons: DataFrame) -> DataFrame:
     """Per client: the number of enrollments, the first identification, and the last move-in and inactivity."""
@@ -19,31 +24,36 @@ def client_summaries(enrollments: DataFrame, reasons: DataFrame) -> DataFrame:
 
 
 class ClientTable:
-    """The `client_summaries` of an enrollment table, recomputed only for the clients that a load touched."""
+    """The `client_summaries` of an enrollment table, recomputed only for the clients that a load touched.
+
+    What the summaries need of each enrollment is kept once more, by client, so that finding a client's
+    enrollments does not take a scan of all of them.
+    """
 
     def __init__(self, path: str, enrollments: EnrollmentTable, reasons: DataFrame) -> None:
-        schema = client_summaries(enrollments.current(), reasons).schema
-        self._table = KeyedTable(reasons.sparkSession, path, "case_number", schema)
+        spark, current = reasons.sparkSession, enrollments.current()
+        held = current.select(*_HOLDING, F.lit(1).alias("sign"), *_SUMMED_FIELDS)
+        self._holdings = KeyedTable(spark, f"{path}/_enrollments", _HOLDING, held.schema)
+        self._table = KeyedTable(spark, path, ["case_number"], client_summaries(current, reasons).schema)
         self._enrollments = enrollments
         self._reasons = reasons
 
     def catch_up(self) -> None:
-        """Apply, in order, every load that the enrollment table has and this one lacks."""
-        applied = self._table.updates.versions()
-        for load in self._enrollments.loads():
-            if load not in applied:
-                self._apply(load)
+        """Apply the enrollment table's last load, unless that is done. This must happen after every load.
+
+        A touched client who has no enrollments left is written without a summary, which deletes them.
+        """
+        load = self._enrollments.last_load()
+        if load == self._table.last_version():
+            return
+        effect = having(self._enrollments.effect_of(load), "case_number").select(*_HOLDING, "sign", *_SUMMED_FIELDS)
+        self._holdings.upsert(greatest_per_key(effect, _HOLDING, ["sign"]), load)
+        summaries = client_summaries(self._holdings.read(keys=effect).where("sign = 1"), self._reasons)
+        self._table.upsert(effect.select("case_number").distinct().join(summaries, "case_number", "left"), load)
 
     def current(self) -> DataFrame:
         return having(self._table.read(), "enrollments")
 
-    def _apply(self, load: int) -> None:
-        """A touched client who has no enrollments left is written without a summary, which deletes them."""
-        touched = having(self._enrollments.effect_of(load), "case_number").select("case_number").distinct()
-        with materialized(touched, "touched-clients") as clients:
-            summaries = client_summaries(self._enrollments.current_of_clients(clients, load), self._reasons)
-            self._table.upsert(clients.join(summaries, "case_number", "left"), load)
-
 
 def client_history_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, loads: int = DEFAULT_LOADS
@@ -58,7 +68,7 @@ def client_history_refresh(
     enrollments = EnrollmentTable(f"{output}/enrollments", tables.changes)
     clients = ClientTable(f"{output}/clients", enrollments, tables.reasons)
     clients.catch_up()
-    for load in pending_loads(tables.changes, enrollments.last_load(), loads):
+    for load in pending_loads(tables, "enrollment_changes", output, enrollments.last_load(), loads):
         enrollments.merge(load)
         clients.catch_up()
     return clients.current()

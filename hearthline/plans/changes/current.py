@@ -1,26 +1,18 @@
 """The current state of each enrollment, and the stored table that keeps it."""
 
-from collections.abc import Iterator
-from datetime import datetime, timedelta
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.errors import InputError
 from hearthline.functions.enrollment import ENROLLMENT_FIELDS
 from hearthline.operators.ranking import greatest_per_key
-from hearthline.operators.skew import sized_join
 from hearthline.sources.folders import fresh_folder
+from hearthline.sources.loads import DEFAULT_LOADS, Load, pending_loads
 from hearthline.sources.store import KeyedTable
 from hearthline.sources.tables import Tables
 
 CHANGE_ORDER = ("changed_at", "change_id")
-DEFAULT_LOADS = 3
 
 _STATE_COLUMNS = ("enrollment_id", "change_id", "changed_at", "change_kind", *ENROLLMENT_FIELDS)
-_EPOCH = datetime(1970, 1, 1)
-_MICROSECOND = timedelta(microseconds=1)
 
 
 def is_delete() -> Column:
@@ -32,33 +24,6 @@ def fields_after_change() -> Column:
     return F.when(~is_delete(), F.struct(*ENROLLMENT_FIELDS))
 
 
-class Load(NamedTuple):
-    """A stretch of the feed. Its number is the microsecond of arrival at which it ends."""
-
-    number: int
-    changes: DataFrame
-
-
-def pending_loads(changes: DataFrame, after: int | None, count: int) -> Iterator[Load]:
-    """Split what has arrived since load `after` into up to `count` loads that span equal times.
-
-    A load includes the instant at which the one before ended. Merging a change twice is harmless, and
-    this way a change with that very time is not lost if it was stored just after the load ran.
-    """
-    if count < 1:
-        raise InputError(f"the number of loads must be positive, not {count}")
-    earliest, latest = changes.agg(F.min("received_at"), F.max("received_at")).toArrow().to_pylist()[0].values()
-    if latest is None:
-        return
-    first, last = ((instant - _EPOCH) // _MICROSECOND for instant in (earliest, latest))
-    if after is not None and last <= after:
-        return
-    start = first if after is None else after
-    ends = sorted({last - (last - start) * step // count for step in range(count)})
-    for low, high in zip([start, *ends], ends):
-        yield Load(high, changes.where(F.col("received_at").between(_instant(low), _instant(high))))
-
-
 class EnrollmentTable:
     """The newest change of every enrollment, kept up to date load by load.
 
@@ -68,39 +33,31 @@ class EnrollmentTable:
 
     def __init__(self, path: str, feed: DataFrame) -> None:
         stored = feed.select(*_STATE_COLUMNS, fields_after_change().alias("replaced"))
-        self._table = KeyedTable(feed.sparkSession, path, "enrollment_id", stored.schema)
-
-    def loads(self) -> list[int]:
-        """The numbers of the loads that were merged completely, oldest first."""
-        return list(self._table.updates.versions())
+        self._table = KeyedTable(feed.sparkSession, path, ["enrollment_id"], stored.schema)
 
     def last_load(self) -> int | None:
-        return self._table.updates.last_version()
+        """The number of the last load that was merged completely."""
+        return self._table.last_version()
 
     def merge(self, load: Load) -> None:
         """Store the load's changes that are newer than what the table holds. Other rows are not rewritten."""
-        incoming = greatest_per_key(load.changes.select(*_STATE_COLUMNS), ["enrollment_id"], CHANGE_ORDER)
-        stored = self._table.read(keys=load.changes).select(
+        incoming = greatest_per_key(load.rows.select(*_STATE_COLUMNS), ["enrollment_id"], CHANGE_ORDER)
+        stored = self._table.read(keys=load.rows).select(
             "enrollment_id", F.struct(*CHANGE_ORDER).alias("stored_order"), fields_after_change().alias("replaced")
         )
         newer = F.isnull("stored_order") | (F.struct(*CHANGE_ORDER) > F.col("stored_order"))
         winners = incoming.join(stored, "enrollment_id", "left").where(newer).drop("stored_order")
         self._table.upsert(winners, load.number)
 
-    def current(self, ids: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
-        """The enrollments that exist after load `as_of`, or only those among `ids`."""
-        return self._table.read(ids, as_of).where(~is_delete()).drop("change_kind", "replaced")
-
-    def current_of_clients(self, clients: DataFrame, as_of: int) -> DataFrame:
-        """All enrollments of `clients` after load `as_of`, and perhaps some that were moved to someone else."""
-        ever_theirs = sized_join(self._table.unmerged(as_of), clients, ["case_number"], "left_semi", clients.count())
-        return self.current(ever_theirs, as_of)
+    def current(self) -> DataFrame:
+        """The enrollments that exist."""
+        return self._table.read().where(~is_delete()).drop("change_kind", "replaced")
 
     def effect_of(self, load: int) -> DataFrame:
         """The fields that a load put into the table, with `sign` 1, and those it took out, with `sign` -1."""
         sides = F.stack(F.lit(2), F.lit(1), fields_after_change(), F.lit(-1), F.col("replaced"))
-        both = self._table.updates.read([load]).select(sides.alias("sign", "fields"))
-        return both.where("fields IS NOT NULL").select("sign", "fields.*")
+        both = self._table.written_by(load).select("enrollment_id", sides.alias("sign", "fields"))
+        return both.where("fields IS NOT NULL").select("enrollment_id", "sign", "fields.*")
 
 
 def enrollment_upsert(
@@ -109,14 +66,11 @@ def enrollment_upsert(
     """Merge the feed into the stored table of enrollments, and return the ones that exist.
 
     An enrollment is what its change with the greatest time, then id, says. A run on the same `output`
-    goes on after the last complete load.
+    goes on after the last complete load, and then takes every file of the feed that is new or has changed.
     """
-    feed = Tables(spark, data_dir).changes
-    table = EnrollmentTable(f"{output or fresh_folder(spark, 'upsert')}/enrollments", feed)
-    for load in pending_loads(feed, table.last_load(), loads):
+    tables = Tables(spark, data_dir)
+    output = output or fresh_folder(spark, "upsert")
+    table = EnrollmentTable(f"{output}/enrollments", tables.changes)
+    for load in pending_loads(tables, "enrollment_changes", output, table.last_load(), loads):
         table.merge(load)
     return table.current()
-
-
-def _instant(microseconds: int) -> Column:
-    return F.expr(f"TIMESTAMP_NTZ '{_EPOCH + microseconds * _MICROSECOND}'")

@@ -7,11 +7,9 @@ from hearthline.plans.intake.headers import audit_headers
 from hearthline.plans.intake.layouts import LAYOUTS
 from hearthline.sources.csv_files import read_export, read_inbox
 from hearthline.sources.folders import matching, materialize
-from hearthline.sources.schemas import SCHEMAS
+from hearthline.sources.schemas import EXTRACTS, SCHEMAS
 from hearthline.sources.tables import Tables
 
-EXTRACTS = ("pool_extract", "shelter_extract", "assessment_extract")
-
 
 def import_csv_export(spark: SparkSession, data_dir: str, extract: str, table: str) -> DataFrame:
     """Turn a CSV export into one of the enrollment tables, so that every job can read it.

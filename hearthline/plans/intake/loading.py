@@ -36,7 +36,7 @@ class IntakeStore:
     def load(self, files: DataFrame, number: int | None = None) -> None:
         """Take in those `files` that have one of the store's layouts. Repeating a `number` changes nothing."""
         files = files_of(files, self._layouts)
-        receipts = with_header_check(_with_digest(files)).select(*_RECEIPT_COLUMNS, F.lit("receipts").alias("part"))
+        receipts = with_header_check(with_digest(files)).select(*_RECEIPT_COLUMNS, F.lit("receipts").alias("part"))
         records = enrollment_records(files, self._layouts).withColumn(
             "part", F.expr("if(reason IS NULL, 'accepted', 'rejected')")
         )
@@ -44,12 +44,9 @@ class IntakeStore:
 
     def with_new_ids(self, files: DataFrame) -> DataFrame:
         """The files whose id has no receipt yet."""
-        return self._without_receipt(files, "file_id")
-
-    def with_new_content(self, files: DataFrame) -> DataFrame:
-        """The first copy of each layout and text that has no receipt yet. Only digests are compared."""
-        first_copies = _with_digest(files).groupBy("digest").agg(F.min("file_id").alias("file_id"))
-        return files.join(self._without_receipt(first_copies, "digest"), "file_id", "left_semi")
+        if self.last_load() is None:
+            return files
+        return files.join(self.receipts().select("file_id"), "file_id", "left_anti")
 
     def receipts(self, loads: Iterable[int] | None = None) -> DataFrame:
         """Every file that was seen, with its status."""
@@ -68,11 +65,6 @@ class IntakeStore:
     def _part(self, name: str, loads: Iterable[int] | None) -> DataFrame:
         return self._loads.read(loads).where(F.col("part") == name).drop("part")
 
-    def _without_receipt(self, rows: DataFrame, key: str) -> DataFrame:
-        if self.last_load() is None:
-            return rows
-        return rows.join(self.receipts().select(key), key, "left_anti")
-
 
 def rejects_among(records: DataFrame) -> DataFrame:
     """The place and the cause of each rejected record."""
@@ -96,5 +88,6 @@ def csv_extract_rejects(spark: SparkSession, data_dir: str, output: str | None =
     return publish(rejects, f"{output or fresh_folder(spark, 'rejects')}/rejected_records")
 
 
-def _with_digest(files: DataFrame) -> DataFrame:
+def with_digest(files: DataFrame) -> DataFrame:
+    """Add a `digest` that is equal for files with the same layout and text."""
     return files.withColumn("digest", F.expr("concat_ws(':', layout, sha2(csv_text, 256))"))

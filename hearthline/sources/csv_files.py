@@ -3,14 +3,14 @@
 from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from hearthline.functions.columns import first_label, quoted
-from hearthline.functions.csv_values import BYTE_ORDER_MARK, typed_value, without_null_words
-from hearthline.sources.schemas import EXPORT_HEADERS, REVIEW_HEADERS, SCHEMAS, require_columns
-from hearthline.sources.store import VersionedTable
+from hearthline.functions.csv_values import BYTE_ORDER_MARK, fields_of, first_record_of, typed_value, without_null_words
+from hearthline.sources.schemas import EXPORT_HEADERS, EXPORT_TYPES, REVIEW_HEADERS, SCHEMAS, require_columns
+from hearthline.sources.store import ReplacedTable
 
 # Quotes are doubled, and spaces around a value belong to it.
 _DIALECT = {
@@ -22,6 +22,9 @@ _DIALECT = {
 # Fields may hold line breaks, and each file's header is checked rather than skipped.
 _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False}
 
+# The text of a record that has more or fewer fields than the header.
+_MISFIT = "_misfit_record"
+
 
 class Export(NamedTuple):
     """A CSV export: its typed rows, and as text with a `reject_reason` those that could not be typed."""
@@ -37,16 +40,23 @@ def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_export(
-    spark: SparkSession, path: str, table: str, required: Collection[str], dropped: Collection[str] = ()
+    spark: SparkSession, path: str, table: str | None, required: Collection[str], dropped: Collection[str] = ()
 ) -> Export:
-    """Read an export of `table` by its headers, and give the known columns their names and types.
+    """Read an export of `table`, or of any, by its headers, and give the known columns their names and types.
 
     Fails if a `required` column is absent, naming its header. Unknown columns pass through as text. The
     `dropped` columns are left out unread, so they can neither leak nor get a row rejected.
+
+    Missing trailing fields are null. A record with surplus fields is rejected without any of its values: an
+    unquoted comma shifts them, so that a name may stand in any column.
     """
-    raw = read_text_columns(spark, path)
-    require_columns(raw, [EXPORT_HEADERS[column] for column in required], path)
-    types = SCHEMAS[table]
+    header = read_text_columns(spark, path)
+    require_columns(header, [EXPORT_HEADERS.get(column, column) for column in required], path)
+    fields = StructType([*header.schema]).add(_MISFIT, "string")
+    raw = spark.read.schema(fields).options(**_READING, columnNameOfCorruptRecord=_MISFIT).csv(path)
+    too_long = F.array_size(fields_of(first_record_of(F.col(_MISFIT)))) > len(header.columns)
+    raw = raw.withColumn(_MISFIT, F.when(too_long | F.isnotnull(quoted(header.columns[-1])), F.col(_MISFIT)))
+    types = SCHEMAS[table] if table else {column: EXPORT_TYPES[column] for column in EXPORT_HEADERS}
     kept = raw.withColumnsRenamed({EXPORT_HEADERS[column]: column for column in types}).drop(*dropped)
     text = kept.select(*(without_null_words(F.col(quoted(column))).alias(column) for column in kept.columns))
     typed = {
@@ -54,10 +64,15 @@ def read_export(
         for column in text.columns
         if types.get(column, "string") != "string"
     }
-    fault = first_label({f"bad_{column}": F.isnotnull(column) & value.isNull() for column, value in typed.items()})
+    surplus = F.isnotnull(_MISFIT)
+    faults = {f"bad_{column}": F.isnotnull(column) & value.isNull() for column, value in typed.items()}
+    fault = first_label({"surplus_fields": surplus, **faults})
+    shown = (F.when(~surplus, F.col(quoted(column))).alias(column) for column in text.drop(_MISFIT).columns)
     return Export(
-        rows=text.where(fault.isNull()).withColumns(typed),
-        unreadable=text.withColumn("reject_reason", fault).where("reject_reason IS NOT NULL"),
+        rows=text.where(fault.isNull()).withColumns(typed).drop(_MISFIT),
+        unreadable=text.where(fault.isNotNull()).select(
+            *shown, F.input_file_name().alias("reject_file"), fault.alias("reject_reason")
+        ),
     )
 
 
@@ -86,12 +101,13 @@ def read_inbox(spark: SparkSession, folder: str, layout: str) -> DataFrame:
 
 
 def publish_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> str:
-    """Replace the CSV report at `path`, and return the folder with its files.
+    """Replace the CSV report at `path`, and return the folder with its files; see `csv_writer`."""
+    return ReplacedTable(rows.sparkSession, path).save(csv_writer(rows, headers))
 
-    `headers` renames columns for the files. Sorted rows stay sorted across files taken in name order.
-    """
-    writer = rows.withColumnsRenamed(dict(headers or {})).write.format("csv")
-    return VersionedTable(rows.sparkSession, path).save(writer.options(**_DIALECT, lineSep="\n"))
+
+def csv_writer(rows: DataFrame, headers: Mapping[str, str] | None = None) -> DataFrameWriter:
+    """`headers` renames columns for the files. Sorted rows stay sorted across files taken in name order."""
+    return rows.withColumnsRenamed(dict(headers or {})).write.format("csv").options(**_DIALECT, lineSep="\n")
 
 
 def read_published_csv(

@@ -4,7 +4,8 @@ import itertools
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -92,6 +93,36 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """The content of a small file, or None if there is none."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Set the content of a small file in one step, so that a reader gets either the old or the new."""
+    file_system, path = _resolve(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(file_system.makeQualified(draft), file_system.makeQualified(path), options)
+
+
+def file_stamps(rows: DataFrame) -> dict[str, str]:
+    """The size and time of each file that `rows` are read from, by which a later run can tell what has changed."""
+    spark = rows.sparkSession
+    resolved = (_resolve(spark, unquote(uri)) for uri in rows.inputFiles())
+    statuses = (file_system.getFileStatus(path) for file_system, path in resolved)
+    return {status.getPath().toString(): f"{status.getLen()}@{status.getModificationTime()}" for status in statuses}
+
+
 def rename(spark: SparkSession, location: str, new_location: str) -> None:
     """Give a file or folder a name that is not in use yet."""
     file_system, path = _resolve(spark, location)

@@ -74,6 +74,11 @@ SCHEMAS = {
     "pending_reasons": {"dismissal_reason": "string", "provider": "string"},
 }
 
+EXTRACTS = ("pool_extract", "shelter_extract", "assessment_extract")
+
+# The type of every column that an export can have.
+EXPORT_TYPES = {column: kind for table in (*EXTRACTS, "chronic_extract") for column, kind in SCHEMAS[table].items()}
+
 # The headers that the case system gives these columns when it exports them.
 EXPORT_HEADERS = {
     "case_number": "Case Number",
@@ -99,6 +104,7 @@ EXPORT_HEADERS = {
     "dismissal_reason": "Dismissal Reason",
 }
 REVIEW_HEADERS = {"case_number": "Case Number", "chronic_code": "CH/Not CH"}
+OPTIONAL_REVIEW_HEADERS = {"reviewed_on": "Reviewed On", "review_note": "Review Note"}
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:

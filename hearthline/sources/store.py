@@ -2,32 +2,40 @@
 
 Every write goes to a new folder `version=<number>_<attempt>`, which counts once its `_SUCCESS` marker is
 there. Readers therefore never see half a write, and a failed rerun leaves the last result in place.
-Nothing is overwritten or deleted: how long old versions are kept is up to the storage's retention rules.
-A table has one writer at a time.
+
+Versions that replace one another lie under `_versions`, which Spark and Hive skip, so that no reader adds them up
+by accident. The small file `_CURRENT` beside it names what is current. No data is overwritten or deleted: how
+long old versions are kept is up to the storage's retention rules. A table has one writer at a time.
 """
 
+import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hearthline.errors import InputError
 from hearthline.operators.ranking import greatest_per_key
-from hearthline.operators.skew import MAX_BROADCAST_ROWS
+from hearthline.operators.skew import sized_join
 from hearthline.sources import folders
 
+MANIFEST = "_CURRENT"
+
+# A keyed table is cut into runs of this many consecutive keys, which are dealt to a bounded number of parts.
+KEYS_PER_PART = 2**22
+MAX_PARTS = 4_096
+MERGE_EVERY = 16
+
 _VERSION = "version"
+_PART = "key_part"
+_HIDDEN = "_versions"
 _MARKER = "_SUCCESS"
-_WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class VersionedTable:
-    """A table whose versions either replace one another (`latest`) or add up (`read`).
-
-    `schema` is needed only to read the table while it holds no rows.
-    """
+    """A table whose versions add up. `schema` is needed only to read the table while it holds no rows."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
         self._spark = spark
@@ -36,107 +44,145 @@ class VersionedTable:
 
     def versions(self) -> dict[int, str]:
         """The folder of each complete version, oldest first."""
-        return dict(_complete_versions(self._spark, self._path))
+        return dict(self._complete("*"))
 
     def last_version(self) -> int | None:
         return max(self.versions(), default=None)
 
-    def write(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> None:
-        """Store `rows` as Parquet; see `save`."""
+    def folder_of(self, version: int) -> str | None:
+        """The folder of one version if it is complete. This does not look into the others."""
+        return dict(self._complete(f"{version:06d}_*")).get(version)
+
+    def write(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> str:
+        """Store `rows` as Parquet; see `fill`."""
         self._schema = rows.schema
-        self.save(rows.write.format("parquet").partitionBy(*partition_by), version)
+        return self.save(rows.write.format("parquet").partitionBy(*partition_by), version)
 
     def save(self, writer: DataFrameWriter, version: int | None = None) -> str:
-        """Store `version`, by default the next one, and return its folder.
+        """Store what `writer` writes; see `fill`."""
+        return self.fill(writer.save, version)
+
+    def fill(self, write_into: Callable[[str], None], version: int | None = None) -> str:
+        """Have a new folder filled as `version`, by default the next one, and return the folder.
 
         A version that is already complete is left as it is, which makes a replayed batch harmless.
         """
-        versions = self.versions()
         if version is None:
-            version = max(versions, default=0) + 1
-        if version in versions:
-            return versions[version]
-        folder = f"{self._path}/{_VERSION}={_new_label(version)}"
-        writer.option(_WRITE_MARKER, "true").save(folder)
+            version = (self.last_version() or 0) + 1
+        elif complete := self.folder_of(version):
+            return complete
+        folder = f"{self._path}/{_VERSION}={version:06d}_{uuid.uuid4().hex[:8]}"
+        write_into(folder)
+        folders.create_marker(self._spark, f"{folder}/{_MARKER}")
         return folder
 
     def read(self, versions: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given versions, by default of all."""
-        return self.read_numbered(versions).drop(_VERSION)
-
-    def read_numbered(self, versions: Iterable[int] | None = None) -> DataFrame:
-        """Like `read`, with each row's version number in a column `version`."""
-        complete = self.versions()
-        chosen = [complete[version] for version in (complete if versions is None else versions)]
-        return _read_folders(self._spark, self._path, chosen, self._schema)
+        chosen = self.versions().values() if versions is None else map(self.folder_of, versions)
+        return _read_folders(self._spark, self._path, list(chosen), self._schema).drop(_VERSION)
 
     def latest(self) -> DataFrame:
         """The rows of the newest complete version."""
-        return self.read(list(self.versions())[-1:])
+        newest = list(self.versions().values())[-1:]
+        if not newest:
+            return self.read([])
+        reader = self._spark.read if self._schema is None else self._spark.read.schema(self._schema)
+        return reader.parquet(*newest)
+
+    def _complete(self, label: str) -> list[tuple[int, str]]:
+        markers = folders.matching(self._spark, f"{self._path}/{_VERSION}={label}/{_MARKER}")
+        complete = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
+        return sorted((_number_of(folder), folder) for folder in complete)
+
+
+class ReplacedTable(VersionedTable):
+    """A table of which each version replaces the last. `_CURRENT` holds the relative path of the newest."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
+        super().__init__(spark, f"{path}/{_HIDDEN}", schema)
+        self._manifest = f"{path}/{MANIFEST}"
+
+    def fill(self, write_into: Callable[[str], None], version: int | None = None) -> str:
+        folder = super().fill(write_into, version)
+        folders.write_text(self._spark, self._manifest, f"{_HIDDEN}/{_name_of(folder)}")
+        return folder
 
 
 class KeyedTable:
-    """A table with one row per key, updated by writing only the rows that change.
+    """A table with one row per `keys`, updated by writing only the rows that change.
 
-    A key's row is the one written last. After every `snapshot_every` updates the whole table is written
-    out, so that a reader never merges more than that many.
+    A key's row is the one written last. The rows are partitioned by ranges of the first key, a whole number that is
+    never null. A lookup reads only the parts of its keys, and a part is rewritten once it lies in `MERGE_EVERY`
+    folders, so the work for an update follows the parts that it touches and not the table or its age.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: str,
-        schema: StructType | None = None,
-        snapshot_every: int = 16,
-    ) -> None:
-        self.updates = VersionedTable(spark, f"{path}/updates", schema)
-        self._snapshots = VersionedTable(spark, f"{path}/snapshots", schema)
-        self._key = key
-        self._snapshot_every = snapshot_every
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> None:
+        self.updates = VersionedTable(spark, f"{path}/_updates", schema)
+        self._merged = VersionedTable(spark, f"{path}/_merged", schema)
+        self._spark = spark
+        self._path = path
+        self._keys = list(keys)
+        self._schema = schema
+
+    def last_version(self) -> int | None:
+        return self._manifest()["version"]
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace `rows`, one per key. Versions must rise, and repeating one changes nothing."""
-        self.updates.write(rows, version)
-        _, unmerged = self._parts(version)
-        if len(unmerged) >= self._snapshot_every:
-            self._snapshots.write(self.read(as_of=version), version)
-
-    def read(self, keys: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
-        """The table after version `as_of`, or only its rows for `keys`, which are picked before merging."""
-        rows = self.unmerged(as_of)
-        if keys is not None and self.updates.versions():
-            rows = self._rows_for(rows, keys.select(self._key))
-        return greatest_per_key(rows, [self._key], [_VERSION]).drop(_VERSION)
-
-    def unmerged(self, as_of: int | None = None) -> DataFrame:
-        """The current rows along with some that they replaced. Searching these needs no shuffle."""
-        snapshot, updates = self._parts(as_of)
-        if snapshot is None:
-            return self.updates.read_numbered(updates)
-        rows = self._snapshots.read_numbered([snapshot])
-        return rows.unionByName(self.updates.read_numbered(updates)) if updates else rows
-
-    def _rows_for(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """The scan skips data outside the range of the keys, and nothing is shuffled if they are few."""
-        count, least, greatest = keys.agg(F.count("*"), F.min(self._key), F.max(self._key)).first()
-        wanted = F.broadcast(keys) if count <= MAX_BROADCAST_ROWS else keys.distinct()
-        return rows.where(F.col(self._key).between(least, greatest)).join(wanted, self._key, "left_semi")
-
-    def _parts(self, as_of: int | None) -> tuple[int | None, list[int]]:
-        """The last snapshot up to `as_of`, and the updates since."""
-
-        def known(table: VersionedTable) -> list[int]:
-            return [version for version in table.versions() if as_of is None or version <= as_of]
-
-        snapshot = max(known(self._snapshots), default=None)
-        return snapshot, [update for update in known(self.updates) if snapshot is None or update > snapshot]
+        manifest = self._manifest()
+        if manifest["version"] is not None and version <= manifest["version"]:
+            return
+        parts = manifest["parts"]
+        written = self.updates.write(self._by_part(rows), version, [_PART])
+        for part in _values_in(self._spark, written, _PART):
+            parts.setdefault(part, []).append(f"_updates/{_name_of(written)}")
+        scattered = {part: holders for part, holders in parts.items() if len(holders) >= MERGE_EVERY}
+        if scattered:
+            merged = self._merged.write(self._by_part(self._newest(self._scan(scattered))), version, [_PART])
+            parts.update({part: [f"_merged/{_name_of(merged)}"] for part in scattered})
+        write_note(self._spark, f"{self._path}/{MANIFEST}", {"version": version, "parts": parts})
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table, or only its rows whose first key is among `keys`, which are picked before merging."""
+        parts = self._manifest()["parts"]
+        if keys is None or not parts:
+            return self._newest(self._scan(parts))
+        key = self._keys[0]
+        wanted = keys.select(key).distinct()
+        sizes = dict(keys.groupBy(self._part().cast("string")).count().collect())
+        touched = self._scan({part: parts[part] for part in sizes if part in parts})
+        return self._newest(sized_join(touched, wanted, [key], "left_semi", sum(sizes.values())))
+
+    def written_by(self, version: int) -> DataFrame:
+        """The rows of one update."""
+        return self.updates.read([version]).drop(_PART)
+
+    def _manifest(self) -> dict:
+        return read_note(self._spark, f"{self._path}/{MANIFEST}") or {"version": None, "parts": {}}
+
+    def _part(self) -> Column:
+        return F.expr(f"pmod({self._keys[0]} DIV {KEYS_PER_PART}, {MAX_PARTS})")
+
+    def _by_part(self, rows: DataFrame) -> DataFrame:
+        """Few files per part. Unlike a repartition, the hint lets Spark split a part that is too large for a task."""
+        return rows.withColumn(_PART, self._part()).hint("rebalance", _PART)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, self._keys, [_VERSION]).drop(_VERSION)
+
+    def _scan(self, parts: dict[str, list[str]]) -> DataFrame:
+        paths = [f"{self._path}/{holder}/{_PART}={part}" for part, holders in parts.items() for holder in holders]
+        updates, merged = (
+            _read_folders(self._spark, root, [path for path in paths if path.startswith(root)], self._schema)
+            for root in (f"{self._path}/_updates", f"{self._path}/_merged")
+        )
+        return updates.drop(_PART).unionByName(merged.drop(_PART))
 
 
 class PartitionedTable:
     """A table with one folder per value of `column`, in which each value is replaced on its own.
 
-    Values are given as they appear in folder names, such as `2023-06-01`.
+    Values are given as they appear in folder names, such as `2023-06-01`. `_CURRENT` maps each to its folder.
     """
 
     def __init__(self, spark: SparkSession, path: str, column: str, schema: StructType | None = None) -> None:
@@ -146,48 +192,55 @@ class PartitionedTable:
         self._schema = schema
 
     def partitions(self) -> dict[str, str]:
-        """The newest complete folder of each value."""
-        return {folder.split("/")[-2].partition("=")[2]: folder for _, folder in self._versions()}
+        """The current folder of each value, relative to the table."""
+        return read_note(self._spark, f"{self._path}/{MANIFEST}")
 
     def replace(self, rows: DataFrame, values: Iterable[str]) -> None:
-        """Make `rows` the content of `values` in one pass. A value without rows becomes empty."""
-        label = _new_label(max((version for version, _ in self._versions()), default=0) + 1)
-        labelled = rows.withColumn(_VERSION, F.lit(label))
-        labelled.write.mode("append").partitionBy(self._column, _VERSION).parquet(self._path)
-        for value in values:
-            folder = f"{self._path}/{self._column}={value}/{_VERSION}={label}"
-            folders.create_marker(self._spark, f"{folder}/{_MARKER}")
+        """Make `rows` the content of `values` in one step. A value without rows becomes empty."""
+        written = VersionedTable(self._spark, f"{self._path}/{_HIDDEN}").write(rows, partition_by=[self._column])
+        replaced = {value: f"{_HIDDEN}/{_name_of(written)}/{self._column}={value}" for value in values}
+        for folder in replaced.values():
+            folders.create_marker(self._spark, f"{self._path}/{folder}/{_MARKER}")
+        write_note(self._spark, f"{self._path}/{MANIFEST}", self.partitions() | replaced)
 
     def read(self, values: Iterable[str] | None = None) -> DataFrame:
         """The current rows of the given values, by default of all."""
-        complete = self.partitions()
-        chosen = [complete[value] for value in (complete if values is None else values)]
-        return _read_folders(self._spark, self._path, chosen, self._schema).drop(_VERSION)
-
-    def _versions(self) -> list[tuple[int, str]]:
-        return _complete_versions(self._spark, f"{self._path}/{self._column}=*")
+        current = self.partitions()
+        chosen = [f"{self._path}/{current[value]}" for value in (current if values is None else values)]
+        return _read_folders(self._spark, f"{self._path}/{_HIDDEN}", chosen, self._schema).drop(_VERSION)
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` with `rows`, and return them as stored."""
-    table = VersionedTable(rows.sparkSession, path)
+    table = ReplacedTable(rows.sparkSession, path)
     table.write(rows, partition_by=partition_by)
     return table.latest()
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The rows last published at `path`."""
-    return VersionedTable(spark, path).latest()
+    return ReplacedTable(spark, path).latest()
+
+
+def read_note(spark: SparkSession, location: str) -> dict:
+    """A small JSON object that a job has kept; empty if there is none."""
+    return json.loads(folders.read_text(spark, location) or "{}")
+
+
+def write_note(spark: SparkSession, location: str, note: dict) -> None:
+    folders.write_text(spark, location, json.dumps(note))
+
+
+def _name_of(folder: str) -> str:
+    return folder.rpartition("/")[2]
 
 
-def _new_label(version: int) -> str:
-    return f"{version:06d}_{uuid.uuid4().hex[:8]}"
+def _number_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2].partition("_")[0])
 
 
-def _complete_versions(spark: SparkSession, parent: str) -> list[tuple[int, str]]:
-    markers = folders.matching(spark, f"{parent}/{_VERSION}=*/{_MARKER}")
-    complete = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
-    return sorted((int(folder.rpartition("=")[2].partition("_")[0]), folder) for folder in complete)
+def _values_in(spark: SparkSession, folder: str, column: str) -> list[str]:
+    return [path.rpartition("=")[2] for path in folders.matching(spark, f"{folder}/{column}=*")]
 
 
 def _read_folders(spark: SparkSession, root: str, chosen: list[str], schema: StructType | None) -> DataFrame:

@@ -1,9 +1,11 @@
 """The folder of input tables."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.functions.columns import quoted
 from hearthline.sources import folders
 from hearthline.sources.csv_files import read_text_columns
 from hearthline.sources.schemas import SCHEMAS, require_columns
@@ -25,9 +27,17 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"
 
-    def read(self, name: str) -> DataFrame:
-        """The table's declared columns and types. Fails if a column is missing, naming it."""
-        return _conform(self._spark.read.parquet(self.path(name)), name)
+    def read(self, name: str, files: Sequence[str] = ()) -> DataFrame:
+        """The table, or only some of its `files`, with the declared columns and types. Fails if one is missing."""
+        path = self.path(name)
+        reader = self._spark.read
+        if any(f"/{name}.parquet/" in file for file in files):
+            reader = reader.option("basePath", path)
+        return _conform(reader.parquet(*files or [path]), name)
+
+    def read_whole(self, name: str) -> DataFrame:
+        """Like `read`, followed by the further columns that the site has added. The table may be its own."""
+        return _conform(self._spark.read.parquet(self.path(name)), name, keep_further=True)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table as a stream, which picks up the files that are added to it."""
@@ -82,9 +92,10 @@ class Tables:
         return codes.hint("broadcast") if folders.size_of(self._spark, path) <= MAX_BROADCAST_BYTES else codes
 
 
-def _conform(rows: DataFrame, name: str) -> DataFrame:
-    schema = SCHEMAS[name]
+def _conform(rows: DataFrame, name: str, keep_further: bool = False) -> DataFrame:
+    schema = SCHEMAS.get(name, {}) if keep_further else SCHEMAS[name]
     if rows.dtypes == list(schema.items()):
         return rows
     require_columns(rows, schema, name)
-    return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in schema.items()))
+    further = [quoted(column) for column in rows.columns if keep_further and column not in schema]
+    return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in schema.items()), *further)

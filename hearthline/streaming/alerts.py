@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.enrollment import HOUSED, RETURN_WINDOW_DAYS, is_coded_chronic, is_open, outcome_is
-from hearthline.operators.skew import sized_join
 from hearthline.plans.changes.current import is_delete
 from hearthline.plans.common import having, with_known_stay, with_outcome
 from hearthline.sources.folders import fresh_folder, materialized
-from hearthline.sources.store import VersionedTable
+from hearthline.sources.store import KeyedTable, VersionedTable
 from hearthline.sources.tables import Tables
 from hearthline.streaming.runner import CATCH_UP, Pace, run_stream, without_repeats
 
@@ -80,22 +79,22 @@ def stream_return_alerts(
 ) -> DataFrame:
     """Append an alert to `<output>/alerts` when someone housed in the last six months is enrolled again.
 
-    Each batch looks again at the clients that it mentions. Later corrections withdraw no alert.
+    A batch reads the stored events of the clients that it mentions, and raises the alerts that those alone did
+    not give. Later corrections withdraw no alert.
     """
     tables = Tables(spark, data_dir)
     output = output or fresh_folder(spark, "return-alerts")
-    events = VersionedTable(spark, f"{output}/events")
+    feed = tables.stream("enrollment_changes", pace.files_per_batch)
+    schema = entries_and_move_ins(feed, tables.reasons).schema
+    events = KeyedTable(spark, f"{output}/events", ["case_number", "change_id"], schema)
     alerts = VersionedTable(spark, f"{output}/alerts")
 
     def raise_alerts(changes: DataFrame, batch: int) -> None:
-        events.write(entries_and_move_ins(changes, tables.reasons), batch)
-        if alerts.last_version() is None:
-            alerts.write(return_alerts(events.read()), batch)
-            return
-        with materialized(events.read([batch]).select("case_number").distinct(), "touched-clients") as clients:
-            found = return_alerts(sized_join(events.read(), clients, ["case_number"], "left_semi", clients.count()))
-            alerts.write(found.join(alerts.read(), "change_id", "left_anti"), batch)
+        with materialized(entries_and_move_ins(changes, tables.reasons).distinct(), "events") as arrived:
+            known = events.read(keys=arrived)
+            found = return_alerts(known.unionByName(arrived))
+            alerts.write(found.join(return_alerts(known), "change_id", "left_anti"), batch)
+            events.upsert(arrived, batch)
 
-    feed = tables.stream("enrollment_changes", pace.files_per_batch)
     run_stream(spark, feed.writeStream.foreachBatch(raise_alerts), output, pace)
     return alerts.read()

@@ -42,6 +42,6 @@ def stream_client_status(
     output = output or fresh_folder(spark, "client-status")
     rows = with_outcome(tables.stream("shelter_extract", pace.files_per_batch), tables.reasons, "shelter")
     statuses = client_statuses(rows)
-    clients = KeyedTable(spark, f"{output}/clients", "case_number", statuses.schema)
+    clients = KeyedTable(spark, f"{output}/clients", ["case_number"], statuses.schema)
     run_stream(spark, for_each_update(statuses, clients.upsert, clients.updates), output, pace)
     return clients.read()

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from hearthline.functions.columns import sums
 from hearthline.functions.enrollment import HOUSED, INACTIVE, INELIGIBLE, is_open, is_veteran, outcome_is
 from hearthline.operators.timeline import MONTH, Event, tally
-from hearthline.plans.changes.current import EnrollmentTable, Load
+from hearthline.plans.changes.current import EnrollmentTable
 from hearthline.plans.common import having, with_outcome
 from hearthline.plans.reports.enrollments import without_identifiers
 from hearthline.plans.reports.households import with_type_by_program
 from hearthline.plans.reports.profiles import POOL
 from hearthline.sources.folders import fresh_folder
-from hearthline.sources.store import VersionedTable
+from hearthline.sources.loads import Load
+from hearthline.sources.store import ReplacedTable
 from hearthline.sources.tables import Tables
 from hearthline.streaming.runner import CATCH_UP, Pace, RunningTotals, first_arrivals, for_each_update, run_stream
 
@@ -38,7 +39,7 @@ def stream_monthly_flows(
     tables = Tables(spark, data_dir)
     output = output or fresh_folder(spark, "monthly-flows")
     totals = RunningTotals(
-        VersionedTable(spark, f"{output}/flows"), [MONTH, "household_type"], sums("starts", "exits", *_EXIT_COUNTERS)
+        ReplacedTable(spark, f"{output}/flows"), [MONTH, "household_type"], sums("starts", "exits", *_EXIT_COUNTERS)
     )
 
     def count(new_rows: DataFrame, batch: int) -> None:
@@ -60,7 +61,7 @@ def stream_daily_change_counts(
     """
     output = output or fresh_folder(spark, "change-counts")
     totals = RunningTotals(
-        VersionedTable(spark, f"{output}/change_counts"),
+        ReplacedTable(spark, f"{output}/change_counts"),
         ["change_date", "change_kind"],
         [*sums("changes", "late_changes"), F.max("max_delay_seconds").alias("max_delay_seconds")],
     )
@@ -96,7 +97,7 @@ def stream_active_caseload(
     feed = Tables(spark, data_dir).stream("enrollment_changes", pace.files_per_batch)
     enrollments = EnrollmentTable(f"{output}/enrollments", feed)
     totals = RunningTotals(
-        VersionedTable(spark, f"{output}/caseload"), ["program_name"], sums("open_enrollments", "open_veterans")
+        ReplacedTable(spark, f"{output}/caseload"), ["program_name"], sums("open_enrollments", "open_veterans")
     )
 
     def count(changes: DataFrame, batch: int) -> None:

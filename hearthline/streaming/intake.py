@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.columns import sums
-from hearthline.plans.intake.loading import IntakeStore
-from hearthline.sources.folders import fresh_folder
-from hearthline.sources.store import VersionedTable
+from hearthline.plans.intake.headers import files_of
+from hearthline.plans.intake.layouts import ENROLLMENT_LAYOUTS
+from hearthline.plans.intake.loading import IntakeStore, with_digest
+from hearthline.sources.folders import fresh_folder, materialized
+from hearthline.sources.store import ReplacedTable
 from hearthline.sources.tables import Tables
-from hearthline.streaming.runner import CATCH_UP, Pace, RunningTotals, run_stream
+from hearthline.streaming.runner import CATCH_UP, Pace, RunningTotals, run_stream, without_repeats
 
 _TOTALS_KEY = ("layout", "program_name")
 
@@ -27,17 +29,20 @@ def stream_csv_intake(
 ) -> DataFrame:
     """Load arriving pool and shelter files, skipping re-sent ones, and keep totals in `<output>/totals`.
 
-    Accepted records, rejected records and refused files go to the `IntakeStore` at `<output>/intake`.
+    Accepted records, rejected records and refused files go to the `IntakeStore` at `<output>/intake`. The
+    digests of the files seen so far are the stream's state, so a batch reads nothing of the earlier loads.
     """
     output = output or fresh_folder(spark, "csv-intake")
     store = IntakeStore(spark, f"{output}/intake")
     merges = [*sums("records", "files"), F.max("latest_start").alias("latest_start")]
-    totals = RunningTotals(VersionedTable(spark, f"{output}/totals"), _TOTALS_KEY, merges)
+    totals = RunningTotals(ReplacedTable(spark, f"{output}/totals"), _TOTALS_KEY, merges)
 
     def take_in(files: DataFrame, batch: int) -> None:
-        store.load(store.with_new_content(files), batch)
+        with materialized(files, "new-files") as stored:
+            store.load(stored, batch)
         totals.add(intake_totals(store.accepted_records([batch])), batch)
 
-    files = Tables(spark, data_dir).stream("extract_files", pace.files_per_batch)
-    run_stream(spark, files.writeStream.foreachBatch(take_in), output, pace)
+    arriving = files_of(Tables(spark, data_dir).stream("extract_files", pace.files_per_batch), ENROLLMENT_LAYOUTS)
+    first_copies = without_repeats(with_digest(arriving), ["digest"])
+    run_stream(spark, first_copies.writeStream.foreachBatch(take_in), output, pace)
     return totals.current()

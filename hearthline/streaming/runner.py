@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hearthline.session import on_one_machine
-from hearthline.sources.store import VersionedTable
+from hearthline.sources.store import ReplacedTable, VersionedTable
 
 _REPEAT_SALTS = 256
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -59,15 +59,14 @@ def for_each_update(
 ) -> DataStreamWriter:
     """Pass the rows of a streaming aggregate that each batch changed to `on_batch`, with the batch's number.
 
-    `on_batch` reads the rows once and stores a version of `results`. A replayed batch that already has one
-    is only computed, because that is what advances the state.
+    `on_batch` reads the rows once to store a version of `results`, and not at all if that version is complete.
+    The rows of such a replayed batch are computed here, because that is what advances the state.
     """
 
     def deliver(changed: DataFrame, batch: int) -> None:
-        if batch in results.versions():
+        if results.folder_of(batch):
             changed.write.format("noop").mode("append").save()
-        else:
-            on_batch(changed, batch)
+        on_batch(changed, batch)
 
     return aggregate.writeStream.outputMode("update").foreachBatch(deliver)
 
@@ -87,13 +86,15 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
-def without_repeats(stream: DataFrame) -> DataFrame:
+def without_repeats(stream: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Like `first_arrivals`, for a stream that goes on to a join, which cannot follow an aggregate.
 
-    The copies of a row are first spread over many tasks, each of which lets one through.
+    Rows are copies if they agree in `keys`, by default in everything. The copies of a row are first spread
+    over many tasks, each of which lets one through.
     """
+    keys = list(keys or stream.columns)
     salted = stream.withColumn("_salt", F.floor(F.rand(0) * _REPEAT_SALTS))
-    return salted.dropDuplicates().drop("_salt").dropDuplicates()
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(keys)
 
 
 class RunningTotals:
@@ -102,15 +103,14 @@ class RunningTotals:
     `merges` are the aggregates that combine a key's rows, under the names of the columns they combine.
     """
 
-    def __init__(self, table: VersionedTable, keys: Sequence[str], merges: Sequence[Column]) -> None:
+    def __init__(self, table: ReplacedTable, keys: Sequence[str], merges: Sequence[Column]) -> None:
         self.table = table
         self._keys = keys
         self._merges = merges
 
     def add(self, amounts: DataFrame, batch: int) -> None:
         """Add a batch's amounts to the totals as they were before that batch."""
-        before = [version for version in self.table.versions() if version < batch][-1:]
-        rows = amounts.unionByName(self.table.read(before)) if before else amounts
+        rows = amounts.unionByName(self.table.read([batch - 1])) if batch else amounts
         self.table.write(rows.groupBy(*self._keys).agg(*self._merges), batch)
 
     def current(self) -> DataFrame:

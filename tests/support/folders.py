@@ -1,8 +1,10 @@
-"""Running one test on several folders of tables."""
+"""Running one test on several folders of tables, and reading results without the library."""
 
+import csv
 import inspect
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 
 def on_tables(*fixtures: str) -> Callable:
@@ -29,3 +31,13 @@ def on_tables(*fixtures: str) -> Callable:
 
 
 on_all_tables = on_tables("messy_dir", "sample_dir", "empty_dir")
+
+
+def current_folder(path: Path) -> Path:
+    return path / (path / "_CURRENT").read_text()
+
+
+def csv_records(folder: Path) -> list[dict]:
+    """The records of a CSV report, in the order of its files."""
+    parts = sorted(folder.glob("*.csv"))
+    return [row for part in parts for row in csv.DictReader(part.open(newline="", encoding="utf-8"))]

@@ -13,3 +13,11 @@ def plan_of(rows: DataFrame) -> str:
     with _STDOUT_LOCK, contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def executed_nodes(rows: DataFrame) -> list[str]:
+    """The operators of the plan that adaptive execution ended with. A reused exchange appears once."""
+    with _STDOUT_LOCK, contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    final_plan = text.getvalue().partition("== Initial Plan ==")[0]
+    return [line.lstrip(" :+-*()0123456789") for line in final_plan.splitlines()]

@@ -5,7 +5,8 @@ from datetime import datetime
 import pytest
 
 from hearthline import jobs
-from hearthline.plans.changes.current import EnrollmentTable, Load
+from hearthline.plans.changes.current import EnrollmentTable
+from hearthline.sources.loads import Load
 from hearthline.sources.store import KeyedTable
 from hearthline.sources.tables import Tables
 from hearthline.statements import sql_statements
@@ -40,21 +41,30 @@ def test_upsert_resumes_and_ignores_replays(spark, messy_dir, tmp_path):
     table = EnrollmentTable(f"{tmp_path}/enrollments", feed)
     with stop_on_call(KeyedTable, "upsert", 2), pytest.raises(Stopped):
         jobs.enrollment_upsert(spark, messy_dir, str(tmp_path))
-    (first_load,) = table.loads()
-    assert not table.current().isEmpty()
+    assert table.last_load() == 1 and not table.current().isEmpty()
 
     jobs.enrollment_upsert(spark, messy_dir, str(tmp_path), loads=2)
     jobs.enrollment_upsert(spark, messy_dir, str(tmp_path))
-    assert len(table.loads()) == 3 and table.loads()[0] == first_load
+    assert table.last_load() == 3
 
-    table.merge(Load(first_load, feed))
+    table.merge(Load(1, feed))
     table.merge(Load(table.last_load() + 1, feed))
     assert table.effect_of(table.last_load()).isEmpty()
     assert_matches_sql(table.current(), STATEMENTS["enrollment_upsert"], messy_dir)
 
 
 def test_the_client_table_catches_up_after_a_stop_between_the_two_tables(spark, messy_dir, tmp_path):
-    with stop_on_call(KeyedTable, "upsert", 4), pytest.raises(Stopped):
+    with stop_on_call(KeyedTable, "upsert", 6), pytest.raises(Stopped):
         jobs.client_history_refresh(spark, messy_dir, str(tmp_path))
     resumed = jobs.client_history_refresh(spark, messy_dir, str(tmp_path), loads=1)
     assert_matches_sql(resumed, STATEMENTS["client_history_refresh"], messy_dir)
+
+
+@pytest.mark.parametrize("name", ["enrollment_upsert", "client_history_refresh"])
+def test_a_continued_run_takes_rows_received_before_at_and_after_the_last_load(spark, tmp_path, name):
+    data_dir, output = write_tables(tmp_path / "new feed"), str(tmp_path / "out")
+    for delivery, days in enumerate([(1, 9), (8, 9), (10,)]):
+        ids = {day: 100 * delivery + day for day in days}
+        feed = [change(number, "insert", 1, day, enrollment_id=number, case_number=day) for day, number in ids.items()]
+        add_file(data_dir, "enrollment_changes", feed)
+        assert_matches_sql(getattr(jobs, name)(spark, data_dir, output, loads=1), STATEMENTS[name], data_dir)

@@ -7,10 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from hearthline.errors import InputError
+from hearthline.sources.csv_files import publish_csv
 from hearthline.sources.folders import materialized, shared_folder
 from hearthline.sources.store import KeyedTable, VersionedTable, publish, read_published
 from hearthline.sources.tables import Tables
 from tests.support.compare import rows_of
+from tests.support.folders import current_folder
 
 
 def test_publishing_again_replaces_the_table(spark, tmp_path):
@@ -40,21 +42,37 @@ def test_reading_a_table_that_was_never_written_fails_clearly(spark, tmp_path):
         read_published(spark, str(tmp_path))
 
 
-def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id", snapshot_every=2)
-    for version in range(5):
-        table.upsert(spark.range(version, version + 2).selectExpr("id", f"{version} AS written"), version)
-    assert len(list(tmp_path.glob("snapshots/version=*"))) == 2
-    assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
-    assert rows_of(table.read(as_of=1)) == [(0, 0), (1, 1), (2, 1)]
-    assert rows_of(table.read(keys=spark.range(3, 5), as_of=2)) == [(3, 2)]
+def test_a_plain_reader_never_sees_two_versions(spark, tmp_path):
+    for run in range(2):
+        publish(spark.range(run, 3), f"{tmp_path}/parquet")
+        publish_csv(spark.range(run, 3), f"{tmp_path}/csv")
+    for kind in ("parquet", "csv"):
+        reader = spark.read.format(kind).schema("id long").options(header=True, recursiveFileLookup=True)
+        assert reader.load(f"{tmp_path}/{kind}").isEmpty()
+        assert rows_of(reader.load(str(current_folder(tmp_path / kind)))) == [(1,), (2,)]
+
+
+def test_a_keyed_lookup_reads_no_more_files_as_the_table_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hearthline.sources.store.KEYS_PER_PART", 10)
+    monkeypatch.setattr("hearthline.sources.store.MERGE_EVERY", 4)
+    table = KeyedTable(spark, str(tmp_path), ["id"], spark.range(0).selectExpr("id", "0 AS written").schema)
+    files_read = []
+    for version in range(21):
+        # Each update brings a new key and corrects the oldest one.
+        keys = spark.range(0, 2, 1, 1).selectExpr(f"id * {10 * version + 10} AS id")
+        table.upsert(keys.selectExpr("id", f"{version} AS written"), version)
+        files_read.append(len(table.read(keys).inputFiles()))
+    assert max(files_read) == max(files_read[:4]) == 4
+    assert {folder.name for folder in tmp_path.glob("_merged/*/key_part=*")} == {"key_part=0"}
+    assert rows_of(table.read()) == [(0, 20), *((10 * version + 10, version) for version in range(21))]
+    assert rows_of(table.read(spark.range(29, 32))) == [(30, 2)]
 
 
 def test_a_temporary_table_lies_in_the_shared_folder_until_the_block_ends(spark):
     with materialized(spark.range(3), "test") as rows:
         folder = Path(rows.inputFiles()[0].removeprefix("file://")).parent
         assert folder.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and rows.count() == 3
-    assert not folder.exists() and folder.parent.exists()
+    assert not folder.exists() and Path(spark.conf.get("spark.checkpoint.dir")).exists()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from hearthline import jobs
 from hearthline.plans.intake.loading import IntakeStore
-from hearthline.sources.store import VersionedTable
+from hearthline.sources.store import ReplacedTable, VersionedTable
 from hearthline.statements import sql_statements
 from hearthline.streaming.runner import Pace
 from tests.support import csv_reading
@@ -87,7 +87,7 @@ def test_csv_intake_counts_a_re_sent_file_once(spark, messy_tables, tmp_path):
 
 def test_a_running_stream_takes_in_files_as_they_appear(spark, messy_tables, tmp_path):
     data_dir, output = write_tables(tmp_path / "in"), str(tmp_path / "out")
-    counts = VersionedTable(spark, f"{output}/change_counts")
+    counts = ReplacedTable(spark, f"{output}/change_counts")
     changes = messy_tables["enrollment_changes"]
     add_file(data_dir, "enrollment_changes", changes[:100])
     with ThreadPoolExecutor() as pool:
