@@ -56,6 +56,8 @@ def exact_copy_groups(
     arrivals = _located(files.parquet(f"{parent or '.'}/{{{name}}}"))
 
     def judge(changed: DataFrame, batch: int) -> None:
+        if verdicts.folder_of(batch):
+            return
         stored = _located(spark.read.schema(schema).parquet(source))
         with Scratch(spark, "digest-hits") as scratch:
             # Read outside the stream's own session, the batch gets adaptive execution, which splits hot digests.
