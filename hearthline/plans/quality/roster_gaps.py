@@ -69,7 +69,7 @@ def hindsight_in_history(enrollments: DataFrame, month: Month) -> DataFrame:
     def by_month_end(column: str) -> Column:
         return F.max(F.when(F.col(column) <= month.last_day, F.col(column)))
 
-    later = F.least("start_date", "end_date") > month.last_day
+    later = F.coalesce("start_date", "end_date") > month.last_day
     figures = {
         "enrollments": (F.count("*"), F.count("*") - F.count_if(later)),
         "last_move_in_date": (F.max("move_in_date"), by_month_end("move_in_date")),

@@ -13,9 +13,7 @@ WITH enrollments AS (
 )
 SELECT case_number,
     count(*) AS enrollments,
-    count(*) FILTER (
-        start_date <= DATE '2023-06-30' OR end_date <= DATE '2023-06-30' OR coalesce(start_date, end_date) IS NULL
-    ) AS enrollments_then,
+    count(*) FILTER (coalesce(start_date, end_date, DATE '2023-06-30') <= DATE '2023-06-30') AS enrollments_then,
     max(end_date) FILTER (exit_outcome = 'Housed') AS last_move_in_date,
     max(end_date) FILTER (exit_outcome = 'Housed' AND end_date <= DATE '2023-06-30') AS last_move_in_date_then,
     max(end_date) FILTER (exit_outcome = 'Inactive') AS last_inactive_date,

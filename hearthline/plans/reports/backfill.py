@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.defaults import REPORT_PERIOD
+from hearthline.functions.columns import quoted
 from hearthline.functions.enrollment import active_on
 from hearthline.functions.months import Month, Period
 from hearthline.operators.timeline import MONTH
 from hearthline.plans.reports.monthly import Report
 from hearthline.plans.reports.profiles import POOL
 from hearthline.plans.reports.roster import ACTIVE, EXITED, enriched_enrollments
-from hearthline.sources.folders import materialize
-from hearthline.sources.store import PartitionedTable
+from hearthline.sources.folders import Scratch, file_stamps
+from hearthline.sources.store import PartitionedTable, read_note, write_note
 from hearthline.sources.tables import Tables
 
 # One scan of the enrollments writes this many months, and a stop loses at most this many.
@@ -40,21 +41,28 @@ def roster_backfill(
     """Store the pool roster of every month of a period, one folder per month under `rosters`.
 
     The period's months are replaced, and all others stay as they are. After a stop, `resume` writes only
-    the months that are still missing. Returns the period's rows as stored.
+    the months that the stopped run had not reached. If the input has changed since, it writes all of them again,
+    as every month must show the same history. Returns the period's rows as stored.
     """
     report = Report.load(Tables(spark, data_dir), POOL, output, strict)
     enriched = enriched_enrollments(report.enrollments(), POOL)
-    schema = rosters_of(enriched, [period.first]).schema
+    schema = report.delivered(rosters_of(enriched, [period.first])).schema
     table = PartitionedTable(spark, f"{report.output}/rosters", MONTH, schema)
 
-    finished = table.partitions() if resume else {}
+    note, inputs, stored = f"{report.output}/_BACKFILL", file_stamps(enriched), table.partitions()
+    run = read_note(spark, note) if resume else {}
+    if run.get("inputs") != inputs:
+        run = {"inputs": inputs, "before": stored}
+        write_note(spark, note, run)
+    finished = {value for value, folder in stored.items() if folder != run["before"].get(value)}
     pending = [month for month in period.months if _folder_value(month) not in finished]
-    if len(pending) > MONTHS_PER_PASS:
-        enriched = materialize(enriched, "enriched")
-    for start in range(0, len(pending), MONTHS_PER_PASS):
-        months = pending[start : start + MONTHS_PER_PASS]
-        table.replace(rosters_of(enriched, months), map(_folder_value, months))
-    return table.read(map(_folder_value, period.months)).select(*schema.names)
+    with Scratch(spark, "backfill") as scratch:
+        if len(pending) > MONTHS_PER_PASS:
+            enriched = scratch.table(enriched, "enriched")
+        for start in range(0, len(pending), MONTHS_PER_PASS):
+            months = pending[start : start + MONTHS_PER_PASS]
+            table.replace(report.delivered(rosters_of(enriched, months)), map(_folder_value, months))
+    return table.read(map(_folder_value, period.months)).select(*map(quoted, schema.names))
 
 
 def _folder_value(month: Month) -> str:

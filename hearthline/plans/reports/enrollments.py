@@ -7,9 +7,9 @@ from hearthline.errors import RejectedRowsError
 from hearthline.functions.columns import first_label
 from hearthline.functions.enrollment import HOUSED, INACTIVE, NO, YES, is_coded_chronic, outcome_is
 from hearthline.plans.common import having, with_outcome
-from hearthline.plans.reports.households import with_type_by_composition, with_type_by_program
+from hearthline.plans.reports.households import family_table, with_type_by_composition, with_type_by_program
 from hearthline.plans.reports.profiles import ChronicRule, HouseholdRule, Profile
-from hearthline.sources.schemas import require_columns
+from hearthline.sources.schemas import SCHEMAS, require_columns
 from hearthline.sources.tables import Tables
 
 
@@ -19,20 +19,31 @@ def without_identifiers(extract: DataFrame, profile: Profile) -> DataFrame:
     return extract.drop(*profile.dropped)
 
 
-def valid_enrollments(extract: DataFrame, programs: DataFrame | None, profile: Profile) -> DataFrame:
+def with_neutral_names(extract: DataFrame, profile: Profile) -> tuple[DataFrame, dict[str, str]]:
+    """The extract with a site's further columns under names that no rule uses, and by those their real names."""
+    known = {*SCHEMAS[profile.table], *profile.required_columns}
+    names = [name if name in known else f"_further_{number}" for number, name in enumerate(extract.columns)]
+    return extract.toDF(*names), {name: real for name, real in zip(names, extract.columns) if name not in known}
+
+
+def valid_enrollments(
+    extract: DataFrame, programs: DataFrame | None, profile: Profile, families: DataFrame | None = None
+) -> DataFrame:
     """The enrollments that can be reported, each once and with its `household_type`.
 
     Repeats are merged after the identifying columns are dropped and before anything is recoded. Copies
     that differ only in the spelling of a name are thus one enrollment, and two reasons with the same
-    outcome are two.
+    outcome are two. A caller who has the extract's `family_table` passes it as `families`.
     """
     rows = having(without_identifiers(extract, profile), "case_number")
     if profile.household_rule is HouseholdRule.COMPOSITION:
-        return with_type_by_composition(rows.distinct(), profile, members=rows)
+        return with_type_by_composition(rows.distinct(), profile, families or family_table(rows))
     return having(with_type_by_program(rows.distinct(), programs, profile), "household_type")
 
 
-def early_starts(extract: DataFrame, programs: DataFrame | None, profile: Profile, among: Column) -> DataFrame:
+def early_starts(
+    extract: DataFrame, programs: DataFrame | None, profile: Profile, among: Column, families: DataFrame | None = None
+) -> DataFrame:
     """For each client and household type `among` the valid rows, at least the earliest start.
 
     This reads few columns and does not merge repeats, so it costs far less than `valid_enrollments`.
@@ -40,7 +51,7 @@ def early_starts(extract: DataFrame, programs: DataFrame | None, profile: Profil
     rows = having(extract, "case_number")
     if profile.household_rule is HouseholdRule.COMPOSITION:
         firsts = rows.where(among).groupBy("case_number", "family_name").agg(F.min("start_date").alias("start_date"))
-        typed = with_type_by_composition(firsts, profile, members=rows)
+        typed = with_type_by_composition(firsts, profile, families or family_table(rows))
     else:
         typed = having(with_type_by_program(rows.where(among), programs, profile), "household_type")
     return typed.select("case_number", "household_type", "start_date")
@@ -71,10 +82,14 @@ def refuse_rejects(rejected: DataFrame, reason: str = "reject_reason") -> None:
 
 
 def classified_enrollments(
-    extract: DataFrame, programs: DataFrame | None, reasons: DataFrame, profile: Profile
+    extract: DataFrame,
+    programs: DataFrame | None,
+    reasons: DataFrame,
+    profile: Profile,
+    families: DataFrame | None = None,
 ) -> DataFrame:
     """The valid enrollments with `chronic_status`, `exit_outcome`, `move_in_date` and `inactive_date`."""
-    rows = with_chronic_status(valid_enrollments(extract, programs, profile), programs, profile.chronic_rule)
+    rows = with_chronic_status(valid_enrollments(extract, programs, profile, families), programs, profile.chronic_rule)
     return with_outcome_dates(with_outcome(rows, reasons, profile.source))
 
 
@@ -90,7 +105,8 @@ def with_outcome_dates(rows: DataFrame) -> DataFrame:
 
 def load_enrollments(tables: Tables, profile: Profile) -> DataFrame:
     """The classified enrollments of the profile's extract."""
-    return classified_enrollments(tables.read(profile.table), tables.programs, tables.reasons, profile)
+    extract, _ = with_neutral_names(tables.read_whole(profile.table), profile)
+    return classified_enrollments(extract, tables.programs, tables.reasons, profile)
 
 
 def with_chronic_status(rows: DataFrame, programs: DataFrame | None, rule: ChronicRule) -> DataFrame:

@@ -37,8 +37,27 @@ def history_dates() -> list[Column]:
 def with_history(enrollments: DataFrame, profile: Profile, wanted: Column | None = None) -> DataFrame:
     """The classified `enrollments`, or only the `wanted` ones, with the history that all of them make up."""
     wanted = F.lit(True) if wanted is None else wanted
+    history = _client_history(enrollments, profile, wanted)
+    return _with_return_date(salted_join(enrollments.where(wanted), history, CLIENT_AND_TYPE))
+
+
+def with_history_of_one(picked: DataFrame, enrollments: DataFrame, profile: Profile, wanted: Column) -> DataFrame:
+    """Like `with_history`, for one `picked` row per client. No client is hot, and both sides stay where they are."""
+    history = _client_history(enrollments, profile, wanted)
+    entry = F.struct("household_type", F.struct(*history.drop(*CLIENT_AND_TYPE).columns))
+    by_client = history.groupBy("case_number").agg(F.map_from_entries(F.collect_list(entry)).alias("_by_type"))
+    joined = picked.join(by_client, "case_number").withColumn("_own", F.expr("_by_type[household_type]"))
+    return _with_return_date(joined.select("*", "_own.*").drop("_by_type", "_own"))
+
+
+def _with_return_date(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("return_date", _return_date("first_identified_date"))
+
+
+def _client_history(enrollments: DataFrame, profile: Profile, wanted: Column) -> DataFrame:
+    """One row of history for each client and household type that has a `wanted` enrollment."""
     client = Window.partitionBy("case_number")
-    history = (
+    return (
         enrollments.groupBy(*CLIENT_AND_TYPE)
         .agg(F.count("*").alias("client_type_enrollments"), *history_dates(), F.bool_or(wanted).alias("wanted"))
         .withColumns(
@@ -52,8 +71,6 @@ def with_history(enrollments: DataFrame, profile: Profile, wanted: Column | None
         .where("wanted")
         .drop("wanted")
     )
-    joined = salted_join(enrollments.where(wanted), history, CLIENT_AND_TYPE)
-    return joined.withColumn("return_date", _return_date("first_identified_date"))
 
 
 def returns_by_day(enrollments: DataFrame, span: Month | Period, profile: Profile) -> DataFrame:

@@ -7,6 +7,7 @@ from hearthline.functions.enrollment import OLDEST_YOUTH_AGE, SINGLE_ADULTS, YOU
 from hearthline.operators.skew import salted_join
 from hearthline.plans.common import having
 from hearthline.plans.reports.profiles import HouseholdRule, Profile
+from hearthline.sources.folders import materialize
 
 
 def with_type_by_program(rows: DataFrame, programs: DataFrame, profile: Profile) -> DataFrame:
@@ -41,14 +42,16 @@ def type_by_composition(profile: Profile) -> Column:
     return F.when(F.col("oldest_age") > OLDEST_YOUTH_AGE, adult_type).otherwise(YOUTH)
 
 
-def with_type_by_composition(rows: DataFrame, profile: Profile, members: DataFrame) -> DataFrame:
-    """Add `household_size`, `oldest_age` and the `household_type` that follows from them to distinct rows.
+def family_table(members: DataFrame) -> DataFrame:
+    """The named `households` of the clients in `members`, computed once. Repeats do not affect size or age."""
+    return materialize(households(having(members, "case_number", "family_name")), "households")
 
-    The households are made up of `members`. Repeats do not affect them, so those can be the raw rows.
-    """
-    per_family = households(having(members, "family_name")).drop("enrollments")
+
+def with_type_by_composition(rows: DataFrame, profile: Profile, families: DataFrame) -> DataFrame:
+    """Add `household_size`, `oldest_age` and the `household_type` from a `family_table` to distinct rows."""
+    sizes = families.selectExpr("family_name", "enrollments AS rows")
     return (
-        salted_join(rows, per_family, ["family_name"])
+        salted_join(rows, families.drop("enrollments"), ["family_name"], sizes=sizes)
         .withColumn("household_size", F.coalesce("household_size", F.lit(0)))
         .withColumn("household_type", type_by_composition(profile))
     )

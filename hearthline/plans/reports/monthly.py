@@ -7,7 +7,9 @@ there are any. Results go under `output`, or under a new folder in the shared on
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,10 +21,12 @@ from hearthline.plans.reports.enrollments import (
     early_starts,
     refuse_rejects,
     rejected_enrollments,
+    with_neutral_names,
 )
+from hearthline.plans.reports.households import family_table
 from hearthline.plans.reports.metrics import monthly_metrics
-from hearthline.plans.reports.profiles import COMPOSITION, POOL, SHELTER, STRICT_POOL, Profile
-from hearthline.plans.reports.roster import enriched_enrollments, monthly_roster, write_roster_csv
+from hearthline.plans.reports.profiles import COMPOSITION, POOL, SHELTER, STRICT_POOL, HouseholdRule, Profile
+from hearthline.plans.reports.roster import ROSTER_HEADERS, enriched_enrollments, monthly_roster, write_roster_csv
 from hearthline.sources.folders import fresh_folder
 from hearthline.sources.store import publish
 from hearthline.sources.tables import Tables
@@ -32,13 +36,18 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Report:
-    """An extract with its code tables and rules, from which any month can be reported into `output`."""
+    """An extract with its code tables and rules, from which any month can be reported into `output`.
+
+    Columns that the rules do not know tell enrollments apart and pass through. Until the rows are `delivered`
+    they have neutral names, and `further` holds their real ones.
+    """
 
     extract: DataFrame
     programs: DataFrame | None
     reasons: DataFrame
     profile: Profile
     output: str
+    further: Mapping[str, str]
 
     @classmethod
     def prepare(
@@ -52,40 +61,61 @@ class Report:
     ) -> Report:
         """Begin a report by writing the extract's rejected rows to `<output>/quarantine`."""
         output = output or fresh_folder(extract.sparkSession, f"{profile}-report")
-        quarantined = publish(rejected_enrollments(extract, programs, profile), f"{output}/quarantine")
+        extract, further = with_neutral_names(extract, profile)
+        report = cls(extract, programs, reasons, profile, output, further)
+        quarantined = publish(report.rejected(), f"{output}/quarantine")
         if strict:
             refuse_rejects(quarantined)
-        return cls(extract, programs, reasons, profile, output)
+        return report
 
     @classmethod
     def load(cls, tables: Tables, profile: Profile, output: str | None = None, strict: bool = False) -> Report:
         """Prepare the profile's own extract."""
         programs = tables.programs if profile.uses_programs else None
-        return cls.prepare(tables.read(profile.table), programs, tables.reasons, profile, output, strict)
+        return cls.prepare(tables.read_whole(profile.table), programs, tables.reasons, profile, output, strict)
+
+    def delivered(self, rows: DataFrame) -> DataFrame:
+        """Give the further columns their names back. One that is named like a column of the report gets `_site`."""
+        own = [column for column in rows.columns if column not in self.further]
+        taken = {name.lower() for column in own for name in (column, ROSTER_HEADERS.get(column, column))}
+        names = {}
+        for key, name in self.further.items():
+            while name.lower() in taken:
+                name += "_site"
+            names[key] = name
+            taken.add(name.lower())
+        return rows.toDF(*(names.get(column, column) for column in rows.columns))
+
+    def rejected(self) -> DataFrame:
+        return self.delivered(rejected_enrollments(self.extract, self.programs, self.profile))
 
     def enrollments(self) -> DataFrame:
-        return classified_enrollments(self.extract, self.programs, self.reasons, self.profile)
+        return classified_enrollments(self.extract, self.programs, self.reasons, self.profile, self._families)
 
     def metrics(self, month: Month) -> DataFrame:
-        unlisted = early_starts(self.extract, self.programs, self.profile, among=~on_roster(month))
+        unlisted = early_starts(self.extract, self.programs, self.profile, ~on_roster(month), self._families)
         return monthly_metrics(self.enrollments(), month, self.profile, unlisted)
 
     def roster(self, month: Month, write: bool = True) -> DataFrame:
         """The month's roster. With `write` it is stored under `<output>/<month>`, as a table and as CSV."""
-        roster = monthly_roster(self.enrollments(), month, self.profile)
+        roster = self.delivered(monthly_roster(self.enrollments(), month, self.profile))
         if write:
             roster = publish(roster, f"{self.output}/{month}/roster")
             folder = write_roster_csv(roster, f"{self.output}/{month}/roster_csv", self.profile)
             log.info("wrote the %s roster of %s to %s", self.profile, month, folder)
         return roster
 
+    @cached_property
+    def _families(self) -> DataFrame | None:
+        return family_table(self.extract) if self.profile.household_rule is HouseholdRule.COMPOSITION else None
+
 
 def pool_classified_enrollments(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Store every valid pool enrollment, classified and with its client's history, as `enrollments`."""
     report = Report.load(Tables(spark, data_dir), POOL, output, strict)
-    return publish(enriched_enrollments(report.enrollments(), POOL), f"{report.output}/enrollments")
+    return publish(report.delivered(enriched_enrollments(report.enrollments(), POOL)), f"{report.output}/enrollments")
 
 
 def pool_monthly_roster(

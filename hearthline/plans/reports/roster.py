@@ -1,16 +1,17 @@
 """The roster: who was active at the end of a month, or left during it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from hearthline.functions.columns import all_labels, first_label, nulls_last, quoted
 from hearthline.functions.enrollment import ENROLLMENT_FIELDS, active_on, ends_in, on_roster
 from hearthline.functions.months import Month
 from hearthline.operators.ranking import first_per_key
-from hearthline.plans.reports.history import HISTORY_COLUMNS, with_history
+from hearthline.plans.reports.history import HISTORY_COLUMNS, with_history, with_history_of_one
 from hearthline.plans.reports.profiles import Profile
-from hearthline.sources.csv_files import publish_csv
+from hearthline.sources.csv_files import csv_writer
 from hearthline.sources.schemas import EXPORT_HEADERS
+from hearthline.sources.store import ReplacedTable
 
 ACTIVE = "active"
 EXITED = "exited"
@@ -78,9 +79,11 @@ def earliest_per_client(listed: DataFrame, month: Month) -> DataFrame:
 
 def monthly_roster(enrollments: DataFrame, month: Month, profile: Profile) -> DataFrame:
     """The month's roster: each listed enrollment once per `cohort`, or each client once if the profile says so."""
-    listed = with_history(enrollments, profile, wanted=on_roster(month))
     if profile.one_row_per_client:
-        return _arranged(earliest_per_client(listed, month), ("case_number", "cohort", *_CLIENT_ROW_ORDER))
+        picked = earliest_per_client(enrollments.where(on_roster(month)), month)
+        joined = with_history_of_one(picked, enrollments, profile, on_roster(month))
+        return _arranged(joined, ("case_number", "cohort", *_CLIENT_ROW_ORDER))
+    listed = with_history(enrollments, profile, wanted=on_roster(month))
     return _arranged(listed.withColumn("cohort", F.explode(all_labels(cohorts(month)))), ("cohort", *ENROLLMENT_FIELDS))
 
 
@@ -91,9 +94,14 @@ def enriched_enrollments(enrollments: DataFrame, profile: Profile) -> DataFrame:
 
 def write_roster_csv(roster: DataFrame, path: str, profile: Profile) -> str:
     """Write a roster under the aggregator's headers, and return the folder with the files."""
+    return ReplacedTable(roster.sparkSession, path).save(roster_writer(roster, profile))
+
+
+def roster_writer(roster: DataFrame, profile: Profile) -> DataFrameWriter:
+    """A roster of clients is ordered by start."""
     if profile.one_row_per_client:
         roster = roster.orderBy(*nulls_last("start_date", "case_number"))
-    return publish_csv(roster, path, ROSTER_HEADERS)
+    return csv_writer(roster, ROSTER_HEADERS)
 
 
 def _arranged(rows: DataFrame, leading: tuple[str, ...]) -> DataFrame:

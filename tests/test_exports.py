@@ -15,6 +15,7 @@ from hearthline.statements import sql_statements
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.support.failures import Stopped, stop_on_call
 from tests.support.plans import plan_of
+from tests.support.tables import add_file, write_tables
 
 # Made up for the test.
 SECRET = "not-a-real-secret"
@@ -44,6 +45,17 @@ def test_backfill_resumes_after_a_stop_and_replaces_single_months(spark, messy_d
     assert_same_rows(stored.read().select(resumed.columns), resumed.where("report_month <> '2023-06-01'"))
 
 
+def test_a_resumed_rerun_keeps_no_month_of_the_run_before(spark, messy_tables, tmp_path):
+    rows = messy_tables["pool_extract"]
+    data_dir, output = write_tables(tmp_path / "in", pool_extract=rows[:50]), str(tmp_path / "out")
+    jobs.roster_backfill(spark, data_dir, output=output)
+    add_file(data_dir, "pool_extract", rows[50:100])
+    with stop_on_call(PartitionedTable, "replace", 2), pytest.raises(Stopped):
+        jobs.roster_backfill(spark, data_dir, output=output)
+    resumed = jobs.roster_backfill(spark, data_dir, output=output, resume=True)
+    assert_matches_sql(resumed, sql_statements()["roster_backfill"], data_dir)
+
+
 @pytest.mark.parametrize("secret", [SECRET, SECRET * 5], ids=["short", "longer than a block"])
 def test_tokens_are_the_keyed_hash_of_the_case_number(spark, messy_dir, secret):
     expected = [

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from hearthline import jobs
-from tests.support.plans import plan_of
+from tests.support.plans import executed_nodes, plan_of
 
 
 @pytest.mark.parametrize("job", [jobs.pool_monthly_roster, jobs.shelter_monthly_roster])
@@ -34,3 +34,19 @@ def test_an_oversized_code_table_is_not_forced_into_a_broadcast(spark, messy_dir
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr("hearthline.sources.tables.MAX_BROADCAST_BYTES", 100)
     assert "Broadcast" not in plan_of(jobs.flow_reconciliation(spark, messy_dir))
+
+
+@pytest.mark.parametrize(
+    ("job", "options", "scans", "shuffles"),
+    [
+        (jobs.shelter_monthly_roster, {"write": False}, 2, 5),
+        (jobs.composition_monthly_roster, {}, 2, 6),
+        (jobs.composition_monthly_metrics, {}, 2, 6),
+    ],
+)
+def test_a_report_does_not_repeat_work(spark, sample_dir, job, options, scans, shuffles):
+    result = job(spark, sample_dir, **options)
+    result.collect()
+    nodes = executed_nodes(result)
+    counted = [sum(bool(re.match(kind, node)) for node in nodes) for kind in ("FileScan.*case_number", "Exchange")]
+    assert 0 < counted[0] <= scans and 0 < counted[1] <= shuffles, counted
