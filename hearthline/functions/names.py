@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 UNKNOWN_BIRTH_DATE = date(1900, 1, 1)
 
+_BETWEEN_ALIASES = r"(?i)\balso known as\b|\baka\b|[/;\r\n]"
+
 # Lower-case Latin letters with a mark, by the plain letter that a desk types for them.
 _MARKED_LETTERS = {
     "a": "àáâãäåāą",
@@ -44,10 +46,22 @@ def given_name(name: Column) -> Column:
     return _name_part(name, 1)
 
 
+def other_given_names(name: Column) -> Column:
+    """The plain letters of each quoted nickname, and of each alias on the further lines of a name."""
+    nicknames = F.regexp_extract_all(name, F.lit('"([^"]*)"'))
+    aliases = F.split(F.regexp_extract(name, r"(?s)[\r\n](.*)", 1), _BETWEEN_ALIASES)
+    given = F.transform(F.concat(nicknames, aliases), lambda alias: _plain_letters(F.substring_index(alias, ",", -1)))
+    return F.array_distinct(F.array_compact(given))
+
+
 def _name_part(name: Column, index: int) -> Column:
     legal_name = F.trim(F.regexp_replace(name, r'(?s)"[^"]*"|[\r\n].*', ""))
     parts = F.when(legal_name.contains(","), F.split(legal_name, ",", 2)).otherwise(F.split(legal_name, " ", 2))
+    return _plain_letters(F.get(parts, index))
+
+
+def _plain_letters(text: Column) -> Column:
     marked = "".join(_MARKED_LETTERS.values())
     plain = "".join(letter * len(forms) for letter, forms in _MARKED_LETTERS.items())
-    letters = F.regexp_replace(F.translate(F.lower(F.get(parts, index)), marked, plain), r"\P{L}", "")
+    letters = F.regexp_replace(F.translate(F.lower(text), marked, plain), r"\P{L}", "")
     return F.nullif(letters, F.lit(""))

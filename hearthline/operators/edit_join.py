@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.operators.skew import MAX_HOT_KEYS, salted_join
-from hearthline.sources.folders import materialize
+from hearthline.sources.folders import Scratch
 
 MAX_EDITS = 2
 
@@ -48,16 +48,16 @@ _CAN_SPLIT = f"""
 """
 
 
-def near_texts(rows: DataFrame, block: str, text: str) -> DataFrame:
+def near_texts(rows: DataFrame, block: str, text: str, scratch: Scratch) -> DataFrame:
     """Pairs of different texts in one block that are at most two edits apart.
 
     Each pair appears once, as `block`, `text_a`, `text_b` and their `distance`. An edit inserts, deletes
-    or replaces one code point.
+    or replaces one code point. The result reads tables of the texts in `scratch`.
     """
     texts = rows.selectExpr(f"{block} AS block", f"{text} AS text").dropna().distinct()
     pieces = salted_join(texts, _segment_counts(texts), ["block"], "inner")
     return (
-        _candidates(pieces.selectExpr("*", "xxhash64(block) AS scope", "text AS piece"))
+        _candidates(pieces.selectExpr("*", "xxhash64(block) AS scope", "text AS piece"), scratch)
         .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
         .where("distance > 0")
         .distinct()
@@ -71,17 +71,18 @@ def _segment_counts(texts: DataFrame) -> DataFrame:
     return texts.groupBy("block").agg(F.coalesce(*reversed(choices)).alias("segments")).dropna()
 
 
-def _candidates(pieces: DataFrame) -> DataFrame:
+def _candidates(pieces: DataFrame, scratch: Scratch) -> DataFrame:
     """Pairs of texts, among them all whose `piece`s have the same `scope` and are two edits apart at most."""
-    pieces = materialize(pieces, "pieces")
+    pieces = scratch.table(pieces, "pieces")
     signatures = _signatures(pieces)
-    crowded = materialize(_crowded_signatures(pieces), "crowded")
+    crowded = scratch.table(_crowded_signatures(pieces), "crowded")
     if crowded.isEmpty():
         return _pairs(signatures)
     finer = signatures.join(F.broadcast(crowded), "signature", "left_semi").selectExpr(
         "block", "text", "segments", "signature AS scope", "cut_out AS piece"
     )
-    return _pairs(signatures.join(F.broadcast(crowded), "signature", "left_anti")).unionByName(_candidates(finer))
+    uncrowded = signatures.join(F.broadcast(crowded), "signature", "left_anti")
+    return _pairs(uncrowded).unionByName(_candidates(finer, scratch))
 
 
 def _crowded_signatures(pieces: DataFrame) -> DataFrame:

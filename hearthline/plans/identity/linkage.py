@@ -1,24 +1,22 @@
 """Probabilistic linkage of case numbers, with weights learned from the extracts themselves.
 
 No pair of clients is ever formed. To learn the weights it is enough to know how many pairs agree on each
-set of fields, which follows from group sizes. To link, each client takes as keys the sets of its own values
-that would make anyone who shares them a probable match, and clients with a common key are joined up.
+set of fields, which follows from group sizes. To link, each of a client's profiles takes as keys the sets of its
+values that would make anyone who shares them a probable match, and clients with a common key are joined up.
 """
 
-from functools import reduce
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.columns import named
-from hearthline.functions.names import given_name, known_birth_date, surname
 from hearthline.models.match_weights import MatchModel, telling_patterns
 from hearthline.operators.components import linked_members
 from hearthline.operators.skew import salted_join
 from hearthline.plans.common import having
+from hearthline.plans.identity.evidence import all_profiles, latest_profiles, own_records
 from hearthline.plans.identity.networks import with_group_totals
-from hearthline.sources.folders import fresh_folder, materialize
+from hearthline.sources.folders import Scratch, fresh_folder
 from hearthline.sources.store import publish
 from hearthline.sources.tables import Tables
 
@@ -30,83 +28,66 @@ FIELDS = {"surname": 0.8, "given_name": None, "dob": 0.01, "household": 0.9, "de
 _KEY = ("key_high", "key_low")
 
 
-def client_profiles(shelter: DataFrame, pool: DataFrame, assessments: DataFrame) -> DataFrame:
-    """One row per client with the `FIELDS`, each from the latest enrollment that fills it in."""
-    race_ethnicity = F.concat_ws(" / ", "race", "ethnicity")
-    extracts = [
-        shelter.withColumn("dob", known_birth_date().cast("string")),
-        pool.withColumn("race_ethnicity", race_ethnicity),
-        assessments.withColumn("race_ethnicity", race_ethnicity),
-    ]
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), extracts)
+def hashed(profiles: DataFrame) -> DataFrame:
+    """The profiles with a hash in place of each value."""
+    return profiles.withColumns({field: F.when(F.isnotnull(field), F.xxhash64(field)) for field in FIELDS})
 
-    def latest(column: str) -> Column:
-        return F.max(F.when(F.trim(column) != "", F.struct("start_date", column)))[column].alias(column)
 
-    return (
-        having(rows, "case_number")
-        .groupBy("case_number")
-        .agg(*map(latest, ("client_name", "dob", "family_name", "gender", "race_ethnicity")))
-        .select(
-            "case_number",
-            surname(F.col("client_name")).alias("surname"),
-            given_name(F.col("client_name")).alias("given_name"),
-            "dob",
-            F.col("family_name").alias("household"),
-            F.concat("gender", F.lit("|"), "race_ethnicity").alias("demographics"),
-        )
-    )
+def with_bearers(profiles: DataFrame) -> DataFrame:
+    """Add to hashed profiles, in `<field>_bearers`, the number of clients who have each value.
 
-
-def comparable_values(profiles: DataFrame) -> DataFrame:
-    """Per client and field, a hash of the value and in `<field>_bearers` the number of clients who have it.
-
-    A value that nobody else has can agree with nothing, and is null like a missing one.
+    A value that nobody else has can agree with nothing, and becomes null like a missing one.
     """
-    hashes = profiles.withColumns({field: F.when(F.isnotnull(field), F.xxhash64(field)) for field in FIELDS})
-    values = materialize(hashes, "profiles").unpivot("case_number", list(FIELDS), "field", "value")
-    shared = having(values, "value").groupBy("field", "value").agg(F.count("*").alias("bearers")).where("bearers > 1")
+    owner = ["case_number", "profile", "trust"]
+    numbered = profiles.withColumn("profile", F.xxhash64(F.to_json(F.struct(*FIELDS))))
+    values = having(numbered.unpivot(owner, list(FIELDS), "field", "value"), "value")
+    bearers = values.groupBy("field", "value").agg(F.count_distinct("case_number").alias("bearers"))
     columns = {}
     for field in FIELDS:
-        columns[field] = F.expr(f"max(value) FILTER (WHERE field = '{field}' AND bearers > 1)")
+        columns[field] = F.expr(f"max(value) FILTER (WHERE field = '{field}')")
         columns[f"{field}_bearers"] = F.expr(f"max(bearers) FILTER (WHERE field = '{field}')")
-    return salted_join(values, shared, ["field", "value"]).groupBy("case_number").agg(*named(columns))
+    shared = salted_join(values, bearers.where("bearers > 1"), ["field", "value"], "inner")
+    return shared.groupBy(*owner).agg(*named(columns))
 
 
-def learn_model(values: DataFrame) -> MatchModel:
-    """Fit the model to the numbers of client pairs that agree on each field and on each pattern of fields."""
-    clients, *agreeing = values.selectExpr(
-        "count(*)", *(f"nvl(sum(({field}_bearers - 1) / 2), 0)" for field in FIELDS)
-    ).first()
-    pairs_by_pattern = (
-        _pattern_keys(values, telling_patterns(len(FIELDS)))
+def learn_model(profiles: DataFrame) -> MatchModel:
+    """Fit the model to the numbers of pairs that agree on each pattern of fields, from one profile per client."""
+    single_fields = [1 << bit for bit in range(len(FIELDS))]
+    pairs = dict(
+        _pattern_keys(profiles, [*single_fields, *telling_patterns(len(FIELDS))])
         .groupBy("pattern", "key_high")
         .agg(F.count("*").cast("decimal(18, 0)").alias("clients"))
         .groupBy("pattern")
         .agg(F.expr("sum(clients * (clients - 1)) / 2"))
         .collect()
     )
-    return MatchModel.fit(clients, agreeing, dict(pairs_by_pattern), list(FIELDS.values()))
+    agreeing = [pairs.pop(pattern, 0) for pattern in single_fields]
+    return MatchModel.fit(profiles.count(), agreeing, pairs, list(FIELDS.values()))
 
 
-def link_clients(values: DataFrame, model: MatchModel, threshold: float) -> DataFrame:
-    """Each client's person, and the probability of their strongest link; null for a client without links.
+def probable_matches(values: DataFrame, model: MatchModel, threshold: float) -> DataFrame:
+    """Each client's keys that another client has too, and the `match_probability` that sharing one gives.
 
     Agreement on a rare value is stronger evidence than on a common one, so the chance that strangers agree
     is taken from each value's own frequency.
     """
     same_person, housemates, strangers = (F.lit(weights)[F.col("pattern")] for weights in model.pattern_weights())
+    same_person = same_person * F.col("trust")
     for bit, field in enumerate(FIELDS):
         frequency = (F.col(f"{field}_bearers") - 1) / max(model.clients - 1, 1)
         strangers = strangers * F.when(_includes(bit), frequency).otherwise(1)
     probability = F.try_divide(same_person, same_person + housemates + strangers).alias("match_probability")
     keys = _pattern_keys(values, model.patterns_reaching(threshold)).select("case_number", *_KEY, probability)
     keys = keys.where(F.col("match_probability") >= threshold)
-    common = keys.groupBy(*_KEY).count().where("count > 1").select(*_KEY)
-    matches = materialize(salted_join(keys, common, _KEY, "left_semi"), "matches")
+    holders = keys.groupBy(*_KEY).agg((F.min("case_number") < F.max("case_number")).alias("shared"))
+    matches = salted_join(keys, holders.where("shared").select(*_KEY), _KEY, "left_semi")
+    return matches.groupBy("case_number", *_KEY).agg(F.max("match_probability").alias("match_probability"))
+
 
+def link_clients(case_numbers: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each client's person, and the probability of their strongest link; null for a client without links."""
     clients = (
-        matches.unionByName(values.select("case_number"), allowMissingColumns=True)
+        matches.unionByName(case_numbers, allowMissingColumns=True)
         .groupBy("case_number")
         .agg(F.round(F.max("match_probability"), 6).alias("match_probability"))
     )
@@ -121,16 +102,22 @@ def probabilistic_client_linkage(
 ) -> DataFrame:
     """Link one person's case numbers across all extracts by name, birth date, demographics and household.
 
-    Clients are linked when the learned probability that they are one person reaches `threshold`. The
-    weights are stored as `<output>/match_weights` for inspection.
+    Clients are linked when the learned probability that they are one person reaches `threshold` for any of
+    their `all_profiles`. The weights are stored as `<output>/match_weights` for inspection. No table with names
+    outlasts the call.
     """
     tables = Tables(spark, data_dir)
-    profiles = client_profiles(tables.shelter, tables.pool, tables.assessments)
-    values = materialize(comparable_values(profiles), "comparable-values")
-    model = learn_model(values)
-    weights = spark.createDataFrame(pa.table({"field": list(FIELDS), **model.field_weights()}))
-    publish(weights.coalesce(1), f"{output or fresh_folder(spark, 'linkage')}/match_weights")
-    return link_clients(values, model, threshold)
+    extracts = [tables.shelter, tables.pool, tables.assessments]
+    shelter, pool, assessments = (having(extract, "case_number").select("case_number") for extract in extracts)
+    with Scratch(spark, "linkage") as scratch:
+        records = scratch.table(own_records(*extracts, scratch), "own-records")
+        model = learn_model(scratch.table(hashed(latest_profiles(records)), "latest-profiles"))
+        weights = spark.createDataFrame(pa.table({"field": list(FIELDS), **model.field_weights()}))
+        publish(weights.coalesce(1), f"{output or fresh_folder(spark, 'linkage')}/match_weights")
+        profiles = scratch.table(hashed(all_profiles(records, scratch)), "profiles")
+        values = scratch.table(with_bearers(profiles), "comparable-values")
+        matches = scratch.table(probable_matches(values, model, threshold), "matches")
+        return link_clients(shelter.union(pool).union(assessments), matches)
 
 
 def _includes(bit: int) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthline.operators.edit_join import near_texts
 from hearthline.operators.skew import salted_join
 from hearthline.plans.identity.networks import identities
-from hearthline.sources.folders import materialize
+from hearthline.sources.folders import Scratch, materialize
 from hearthline.sources.tables import Tables
 
 
@@ -14,23 +14,27 @@ def near_duplicate_clients(shelter: DataFrame) -> DataFrame:
     """Every pair of clients with the same birth date and names at most two edits apart.
 
     The search runs on distinct names, and only the matches are expanded to the clients who bear them.
+    No table with names outlasts the call.
     """
-    bearers = materialize(identities(shelter), "identities")
-    shared_names = (
-        bearers.groupBy("dob", "name")
-        .count()
-        .where("count > 1")
-        .selectExpr("dob", "name AS text_a", "name AS text_b", "0 AS distance")
-    )
-    matches = near_texts(bearers, "dob", "name").unionByName(shared_names)
-    one_side = matches.join(bearers.selectExpr("dob", "name AS text_a", "case_number AS one"), ["dob", "text_a"])
-    other_side = bearers.selectExpr("dob", "name AS text_b", "case_number AS other")
-    return (
-        salted_join(materialize(one_side, "name-matches"), other_side, ["dob", "text_b"], "inner")
-        .where("one <> other")
-        .groupBy(F.least("one", "other").alias("case_a"), F.greatest("one", "other").alias("case_b"))
-        .agg(F.min("distance").alias("name_distance"))
-    )
+    with Scratch(shelter.sparkSession, "near-names") as scratch:
+        bearers = scratch.table(identities(shelter), "identities")
+        shared_names = (
+            bearers.groupBy("dob", "name")
+            .count()
+            .where("count > 1")
+            .selectExpr("dob", "name AS text_a", "name AS text_b", "0 AS distance")
+        )
+        matches = near_texts(bearers, "dob", "name", scratch).unionByName(shared_names)
+        one_side = bearers.selectExpr("dob", "name AS text_a", "case_number AS one")
+        other_side = bearers.selectExpr("dob", "name AS text_b", "case_number AS other")
+        matched = scratch.table(salted_join(one_side, matches, ["dob", "text_a"], "inner"), "name-matches")
+        pairs = (
+            salted_join(matched, other_side, ["dob", "text_b"], "inner")
+            .where("one < other OR one > other AND distance > 0")
+            .groupBy(F.least("one", "other").alias("case_a"), F.greatest("one", "other").alias("case_b"))
+            .agg(F.min("distance").alias("name_distance"))
+        )
+        return materialize(pairs, "similar-pairs")
 
 
 def similar_client_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,10 +48,15 @@ def household_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks(Tables(spark, data_dir).shelter)
 
 
+def person_links(shelter: DataFrame) -> DataFrame:
+    """Each `case_number` that is connected to a smaller one by names and birth dates, and the least as `component`."""
+    return linked_members(identities(shelter), "case_number", ["name", "dob"])
+
+
 def persons(shelter: DataFrame) -> DataFrame:
     """Each client's person: all the case numbers connected by a shared name and birth date."""
     clients = having(shelter, "case_number").groupBy("case_number").agg(F.min("start_date").alias("first_date"))
-    links = linked_members(identities(shelter), "case_number", ["name", "dob"])
+    links = person_links(shelter)
     totals = (F.count("*").alias("case_numbers"), F.min("first_date").alias("person_first_date"))
     return with_group_totals(clients, links, "person_id", *totals).select(
         "case_number", "person_id", "case_numbers", "person_first_date"

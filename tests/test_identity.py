@@ -4,11 +4,12 @@ import itertools
 import random
 from collections import defaultdict
 from datetime import date, timedelta
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from hearthline import jobs
-from hearthline.functions.names import given_name, surname
+from hearthline.functions.names import given_name, other_given_names, surname
 from hearthline.sources.store import read_published
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.folders import on_all_tables
@@ -101,3 +102,38 @@ def test_name_parts_ignore_case_marks_nicknames_and_aliases(spark):
     spellings = ["Ørn-Vale, Zoé", " ORN VALE,  Zoe\u0301 ", 'Ornvale, Zoe "Zed"', "Ornvale Zoe\nalso known as Z, V"]
     names = spark.range(1).select(F.explode(F.lit(spellings)).alias("name"))
     assert set(names.select(surname(F.col("name")), given_name(F.col("name"))).collect()) == {("ornvale", "zoe")}
+    aliases = names.select(other_given_names(F.col("name"))).collect()
+    assert [listed for (listed,) in aliases] == [[], [], ["zed"], ["v"]]
+
+
+def test_linkage_uses_earlier_names_typos_aliases_and_family_ids_but_not_shared_numbers(spark, tmp_path):
+    shelter, pool = population(1_500)
+    people = [row for row in shelter if row["case_number"] < ALIAS]
+    second = {}
+    for number, row in enumerate(people[:200]):
+        family, given = row["client_name"].split(", ")
+        renamed = {"client_name": f"Newname, Other{given}", "family_name": f"New {number}", "start_date": date.max}
+        variants = [
+            [{}, renamed],
+            [{"client_name": f"{family}q, {given}q", "family_name": None}],
+            [{"client_name": f"{family}, Other{given}\nalso known as Zed / {given}", "family_name": None}],
+            [{"client_name": f"Married, {given}", "family_name": None, "gender": None, "family_id": number}],
+        ][number % 4]
+        row["family_id"] = number
+        second[row["case_number"] + 2 * ALIAS] = number % 4
+        shelter += [{**row, "family_id": None, **slip, "case_number": max(second)} for slip in variants]
+    # One number is used for many named strangers, and two for unnamed ones.
+    shelter += [{**row, "case_number": -1} for row in people[300:400]]
+    unnamed = {"client_name": "Walk-In, Unnamed", "family_name": "Walk-In", "dob": None}
+    shelter += [{**row, **unnamed, "case_number": number} for row in people[400:500] for number in (-2, -3)]
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"), "hearthline")
+    before = set(shared.glob("*"))
+    data_dir = write_tables(tmp_path / "in", shelter_extract=shelter, pool_extract=pool, assessment_extract=[])
+    linked = jobs.probabilistic_client_linkage(spark, data_dir, output=str(tmp_path / "out")).collect()
+    person = {row.case_number: row.person_id for row in linked}
+    found = [kind for number, kind in second.items() if person[number] == number % ALIAS]
+    assert [found.count(kind) for kind in range(4)] == [50] * 4
+    assert [person[number] for number in (-1, -2, -3)] == [-1, -2, -3]
+    assert sum(number % ALIAS != person[number] for number in person if number >= 0) <= 0.01 * len(found)
+    assert {folder.name.rpartition("-")[0] for folder in set(shared.glob("*")) - before} == {"components", "members"}

@@ -14,6 +14,7 @@ from hearthline.operators.components import linked_members
 from hearthline.operators.ordered import BlockedOrder, with_range_blocks
 from hearthline.operators.ranking import first_per_key
 from hearthline.operators.skew import salted_join
+from hearthline.sources.folders import Scratch
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plans import plan_of
 from tests.support.spelling import edit_distance
@@ -104,7 +105,8 @@ def test_the_edit_join_finds_exactly_the_close_pairs(spark, monkeypatch, segment
     expected = [(1, one, other, edits) for one, other in pairs if (edits := edit_distance(one, other)) <= 2]
 
     table = pa.table({"shelf": [1] * len(texts) + [2], "title": [*texts, "ab"]})
-    assert_same_rows(edit_join.near_texts(spark.createDataFrame(table), "shelf", "title"), expected)
+    with Scratch(spark, "test") as scratch:
+        assert_same_rows(edit_join.near_texts(spark.createDataFrame(table), "shelf", "title", scratch), expected)
 
 
 def test_the_edit_join_splits_texts_that_differ_in_one_stretch(spark):
@@ -112,5 +114,6 @@ def test_the_edit_join_splits_texts_that_differ_in_one_stretch(spark):
     name = "concat('walk-in, unnamed, night desk ', left(md5(string(id)), 14)) AS name"
     serials = spark.range(40_000).selectExpr("id", name)
     typos = serials.where("id < 50").selectExpr("id", "overlay(name, 'x', 33) AS name")
-    pairs = edit_join.near_texts(serials.union(typos).withColumn("desk", F.lit(1)), "desk", "name")
-    assert [pair.distance for pair in pairs.collect()] == [1] * 50
+    with Scratch(spark, "test") as scratch:
+        pairs = edit_join.near_texts(serials.union(typos).withColumn("desk", F.lit(1)), "desk", "name", scratch)
+        assert [pair.distance for pair in pairs.collect()] == [1] * 50
