@@ -14,6 +14,7 @@ NULL_WORDS = ("", "NA", "N/A", "NULL")
 # The quantifiers are possessive, so that matching needs neither backtracking nor stack on long texts.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_TEXT}"|"|\r(?!\n))++'
+_LINE_ENDS = r"(?:\r?\n)*+"
 _FIELD_AND_COMMA = rf'"?((?<="){_QUOTED_TEXT}(?=")|[^,]*+)"?,'
 
 _WHOLE_NUMBER = r"\A(-?[0-9]+)(?:\.0)?\z"
@@ -27,6 +28,13 @@ def records_of(text: Column) -> Column:
     return F.regexp_extract_all(_without_mark(text), F.lit(_RECORD), 0)
 
 
+def without_records(text: Column, numbers: Column) -> Column:
+    """A file's text without the records that have these positions in `records_of`. All other characters stay."""
+    opening = F.regexp_extract(text, rf"\A{BYTE_ORDER_MARK}?{_LINE_ENDS}", 0)
+    lines = F.regexp_extract_all(_without_mark(text), F.lit(_RECORD + _LINE_ENDS), 0)
+    return F.concat(opening, F.array_join(F.filter(lines, lambda _, number: ~F.array_contains(numbers, number)), ""))
+
+
 def first_record_of(text: Column) -> Column:
     """A file's header line, or null if the file is empty."""
     return F.regexp_substr(_without_mark(text), F.lit(_RECORD))

@@ -23,6 +23,7 @@ from hearthline.plans.clients.chronic import (
     chronic_source_agreement,
     chronic_status_at_entry,
 )
+from hearthline.plans.clients.erasure import client_erasure
 from hearthline.plans.estimates.audit_sample import case_audit_sample
 from hearthline.plans.estimates.distinct_clients import approx_clients_served, approx_program_overlap
 from hearthline.plans.estimates.distributions import approx_shared_case_numbers, approx_stay_quantiles
@@ -43,11 +44,19 @@ from hearthline.plans.flows.people_flows import (
 from hearthline.plans.identity.linkage import probabilistic_client_linkage
 from hearthline.plans.identity.near_names import similar_client_pairs
 from hearthline.plans.identity.networks import duplicate_client_clusters, household_networks
+from hearthline.plans.identity.person_metrics import resolved_person_metrics
+from hearthline.plans.intake.closing import month_end_close
+from hearthline.plans.intake.consolidation import extract_consolidation
 from hearthline.plans.intake.headers import csv_header_audit
 from hearthline.plans.intake.importing import collect_csv_files, import_csv_export
 from hearthline.plans.intake.loading import csv_extract_ingest, csv_extract_rejects
-from hearthline.plans.intake.reports import chronic_overlay_from_csv, csv_pool_report_export, report_from_csv
-from hearthline.plans.intake.side_files import csv_chronic_clients
+from hearthline.plans.intake.reports import (
+    chronic_overlay_from_csv,
+    csv_pool_report_export,
+    extra_columns_report,
+    report_from_csv,
+)
+from hearthline.plans.intake.side_files import csv_chronic_clients, csv_chronic_import
 from hearthline.plans.journeys.episodes import chronic_review_candidates, homeless_episodes, overlapping_enrollments
 from hearthline.plans.journeys.returns import inflow_by_prior_exit, returns_after_housing
 from hearthline.plans.journeys.transfers import transfer_chains
@@ -92,6 +101,7 @@ __all__ = [
     "chronic_source_agreement",
     "chronic_status_at_entry",
     "client_attribute_conflicts",
+    "client_erasure",
     "client_first_identification",
     "client_history_lookup",
     "client_history_refresh",
@@ -101,6 +111,7 @@ __all__ = [
     "composition_monthly_metrics",
     "composition_monthly_roster",
     "csv_chronic_clients",
+    "csv_chronic_import",
     "csv_extract_ingest",
     "csv_extract_rejects",
     "csv_header_audit",
@@ -117,6 +128,8 @@ __all__ = [
     "eventual_housing_probability",
     "exit_lookup_impact",
     "exit_reason_suggestions",
+    "extra_columns_report",
+    "extract_consolidation",
     "extract_snapshot_diff",
     "families_and_children_by_month",
     "flow_reconciliation",
@@ -133,6 +146,7 @@ __all__ = [
     "length_of_stay_model",
     "longest_waiting_clients",
     "metrics_by_month",
+    "month_end_close",
     "monthly_metrics_restatement",
     "overlapping_enrollments",
     "person_level_flows",
@@ -144,6 +158,7 @@ __all__ = [
     "program_transitions",
     "pseudonymized_roster_export",
     "report_from_csv",
+    "resolved_person_metrics",
     "return_risk_model",
     "returns_after_housing",
     "returns_by_household_type",

@@ -1,16 +1,16 @@
 """The kinds of CSV file that desks send."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from hearthline.functions.enrollment import ENROLLMENT_FIELDS
 from hearthline.plans.reports.profiles import POOL, SHELTER, Profile
-from hearthline.sources.schemas import EXPORT_HEADERS, REVIEW_HEADERS
+from hearthline.sources.schemas import EXPORT_HEADERS, OPTIONAL_REVIEW_HEADERS, REVIEW_HEADERS
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The headers that a file must have, by column, and the columns that are read from it.
+    """The headers that a file must have, by column, the columns that are read from it, and `optional` headers.
 
     Identifying columns are required but never read. A file that lacks one has been edited by hand, and
     its other headers cannot be trusted to say where the names are.
@@ -19,6 +19,10 @@ class Layout:
     name: str
     headers: Mapping[str, str]
     read: tuple[str, ...]
+    optional: Mapping[str, str] = field(default_factory=dict)
+
+    def header_to_read(self, column: str) -> str | None:
+        return {**self.headers, **self.optional}[column] if column in self.read else None
 
 
 def _enrollment_layout(profile: Profile, *also_read: str) -> Layout:
@@ -28,7 +32,7 @@ def _enrollment_layout(profile: Profile, *also_read: str) -> Layout:
 
 POOL_LAYOUT = _enrollment_layout(POOL)
 SHELTER_LAYOUT = _enrollment_layout(SHELTER, "relationship", "age", "chronic_code")
-CHRONIC_LAYOUT = Layout("chronic", REVIEW_HEADERS, tuple(REVIEW_HEADERS))
+CHRONIC_LAYOUT = Layout("chronic", REVIEW_HEADERS, (*REVIEW_HEADERS, *OPTIONAL_REVIEW_HEADERS), OPTIONAL_REVIEW_HEADERS)
 
 ENROLLMENT_LAYOUTS = (POOL_LAYOUT, SHELTER_LAYOUT)
 LAYOUTS = (*ENROLLMENT_LAYOUTS, CHRONIC_LAYOUT)

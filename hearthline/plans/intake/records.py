@@ -13,32 +13,34 @@ from hearthline.functions.columns import evaluated_once, first_label, named
 from hearthline.functions.csv_values import fields_of, records_of, text_value, typed_value
 from hearthline.plans.intake.headers import OK, by_layout, files_of, with_header_check
 from hearthline.plans.intake.layouts import ENROLLMENT_LAYOUTS, Layout
-from hearthline.sources.schemas import SCHEMAS
+from hearthline.sources.schemas import EXPORT_TYPES
 
 RECORD_KEY = ("file_id", "layout", "record_number")
 
 
 def record_types(layouts: Sequence[Layout]) -> dict[str, str]:
     """The columns that any of the layouts reads, with their types."""
-    return {column: SCHEMAS["shelter_extract"][column] for layout in layouts for column in layout.read}
+    return {column: EXPORT_TYPES[column] for layout in layouts for column in layout.read}
 
 
-def text_records(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+def text_records(files: DataFrame, layouts: Sequence[Layout], further: bool = False) -> DataFrame:
     """One row per record with the layouts' columns as text, and whether it has `surplus` fields.
 
     Records are numbered from 1 after the header. They are dealt out to all tasks before their fields are
-    split, so that one very large file does not hold up the rest.
+    split, so that one very large file does not hold up the rest. With `further`, a column of that name
+    lists the `name` and `value` of each filled field that the layout does not require, sorted by name.
     """
     columns = record_types(layouts)
 
     def position(column: str) -> Column:
-        header = by_layout(layouts, lambda layout: layout.headers[column] if column in layout.read else None)
+        header = by_layout(layouts, lambda layout: layout.header_to_read(column))
         return (F.array_position("header", header) - 1).cast("int").alias(column)
 
     records = (
         with_header_check(files_of(files, layouts))
         .where(F.col("status") == OK)
-        .select("file_id", "layout", "csv_text", F.array_size("header").alias("width"), *map(position, columns))
+        .withColumn("width", F.array_size("header"))
+        .select("file_id", "layout", "csv_text", "width", *map(position, columns), _unrequired_fields(layouts))
         .select("*", F.posexplode(records_of(F.col("csv_text"))).alias("record_number", "record"))
         .drop("csv_text")
         .where("record_number > 0")
@@ -50,19 +52,23 @@ def text_records(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
         F.col("record_number").cast("bigint"),
         F.expr("array_size(fields) > width AS surplus"),
         *(text_value(F.get("fields", F.col(column))).alias(column) for column in columns),
+        *[_further_values()] * further,
     )
 
 
-def enrollment_records(files: DataFrame, layouts: Sequence[Layout] = ENROLLMENT_LAYOUTS) -> DataFrame:
+def enrollment_records(
+    files: DataFrame, layouts: Sequence[Layout] = ENROLLMENT_LAYOUTS, further: bool = False
+) -> DataFrame:
     """One typed row per enrollment record. A rejected one has its first fault as `reason`.
 
     `bad_value` is the text that could not be read, if that was the fault. An end before the start is not
-    a fault.
+    a fault. For `further`, see `text_records`.
     """
     types = record_types(layouts)
     converted = [column for column, sql_type in types.items() if sql_type != "string"]
-    typed = text_records(files, layouts).select(
-        *RECORD_KEY,
+    passed_on = [*RECORD_KEY, *["further"] * further]
+    typed = text_records(files, layouts, further).select(
+        *passed_on,
         "surplus",
         F.struct(*converted).alias("text"),
         *named({column: typed_value(F.col(column), sql_type) for column, sql_type in types.items()}),
@@ -74,5 +80,21 @@ def enrollment_records(files: DataFrame, layouts: Sequence[Layout] = ENROLLMENT_
     }
     bad_value = F.coalesce(*(F.expr(f"if(reason = 'bad_{column}', text.{column}, NULL)") for column in converted))
     return typed.withColumn("reason", evaluated_once(first_label(faults))).select(
-        *RECORD_KEY, *types, "reason", bad_value.alias("bad_value")
+        *passed_on, *types, "reason", bad_value.alias("bad_value")
     )
+
+
+def _unrequired_fields(layouts: Sequence[Layout]) -> Column:
+    names = F.array_sort(F.array_except("header", by_layout(layouts, lambda layout: [*layout.headers.values()])))
+
+    def placed(name: Column) -> Column:
+        return F.struct(name.alias("name"), (F.array_position("header", name) - 1).cast("int").alias("at"))
+
+    return F.transform(names, placed).alias("unrequired")
+
+
+def _further_values() -> Column:
+    def filled(field: Column) -> Column:
+        return F.struct(field["name"].alias("name"), text_value(F.get("fields", field["at"])).alias("value"))
+
+    return F.filter(F.transform("unrequired", filled), lambda field: field["value"].isNotNull()).alias("further")

@@ -1,10 +1,13 @@
 """Reports that go from CSV to CSV."""
 
 import logging
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.defaults import REPORT_MONTH, REPORT_YEAR
+from hearthline.functions.columns import quoted
 from hearthline.functions.enrollment import ENROLLMENT_FIELDS
 from hearthline.functions.months import Month
 from hearthline.plans.clients.chronic import ASSESSMENT_IDENTIFIERS, deliver_overlay, overlay_chronic_status
@@ -86,6 +89,40 @@ def report_from_csv(
     return report.metrics(when)
 
 
+def extra_columns_report(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "assessment_extract",
+    csv: str | None = None,
+    drop: Sequence[str] = ("client_name", "gender", "race", "ethnicity"),
+    year: int = REPORT_YEAR,
+    month: int = REPORT_MONTH,
+    output: str | None = None,
+    write: bool = True,
+) -> DataFrame:
+    """Report a month by the pool's rules from any table, or any `csv` export, with columns of the site's own.
+
+    The columns in `drop` must exist and are removed. All others tell enrollments apart and pass through to the
+    roster, which is returned. The metrics go to `<output>/<month>/metrics_csv`, and with `write` the roster too.
+    """
+    when = Month(year, month)
+    tables = Tables(spark, data_dir)
+    output = output or fresh_folder(spark, "site-report")
+    profile = replace(POOL, dropped=tuple(drop))
+    if csv is None:
+        extract = tables.read_whole(table)
+    else:
+        extract, unreadable = read_export(spark, csv, None, profile.required_columns, profile.dropped)
+        publish(unreadable, f"{output}/unreadable")
+        profile = profile.after_dropping()
+    report = Report.prepare(extract, tables.programs, tables.reasons, profile, output)
+    publish_csv(report.metrics(when), f"{output}/{when}/metrics_csv")
+    roster = report.roster(when, write)
+    cohort, client, *rest = roster.columns
+    further = rest[len(ENROLLMENT_FIELDS) - 1 : rest.index("household_type")]
+    return roster.select(*map(quoted, dict.fromkeys([cohort, client, *further, *rest])))
+
+
 def chronic_overlay_from_csv(
     spark: SparkSession, extract: str, reviews: str, output: str | None = None
 ) -> DataFrame:

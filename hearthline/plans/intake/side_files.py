@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.functions.columns import first_label
 from hearthline.functions.csv_values import typed_value
 from hearthline.plans.clients.chronic import chronic_clients
 from hearthline.plans.intake.headers import files_of, refused_files
 from hearthline.plans.intake.layouts import CHRONIC_LAYOUT
 from hearthline.plans.intake.records import text_records
-from hearthline.sources.folders import fresh_folder
-from hearthline.sources.store import publish
+from hearthline.sources.csv_files import read_inbox
+from hearthline.sources.folders import fresh_folder, materialized
+from hearthline.sources.store import VersionedTable, publish
 from hearthline.sources.tables import Tables
 
 
@@ -28,3 +30,39 @@ def csv_chronic_clients(spark: SparkSession, data_dir: str, output: str | None =
     files = files_of(Tables(spark, data_dir).files, [CHRONIC_LAYOUT])
     publish(refused_files(files), f"{output or fresh_folder(spark, 'side-files')}/refused_files")
     return chronic_clients(review_records(files))
+
+
+def typed_reviews(files: DataFrame) -> DataFrame:
+    """Every record of the review files, with a `reason` if it names no client. A date that cannot be read is null."""
+    client = typed_value(F.col("case_number"), "bigint")
+    faults = {"missing_case_number": F.isnull("case_number"), "bad_case_number": client.isNull()}
+    return text_records(files, [CHRONIC_LAYOUT]).withColumns(
+        {"reason": first_label(faults), "case_number": client, "reviewed_on": typed_value(F.col("reviewed_on"), "date")}
+    )
+
+
+def csv_chronic_import(
+    spark: SparkSession, data_dir: str, inbox: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Add the review files to the table `<output>/chronic_extract.parquet`, and return its rows.
+
+    With the folder of tables as `output`, every job that reads reviews then runs. The files are the received ones,
+    or those on disk at `inbox`. A file that was loaded before adds nothing. Refused files are kept with the header
+    that they lack in `<output>/refused_reviews`, and rejected records in `<output>/rejected_reviews`.
+    """
+    output = output or fresh_folder(spark, "reviews")
+    received = Tables(spark, data_dir).files if inbox is None else read_inbox(spark, inbox, CHRONIC_LAYOUT.name)
+    files = files_of(received, [CHRONIC_LAYOUT])
+    _add_new_files(refused_files(files), f"{output}/refused_reviews")
+    with materialized(typed_reviews(files), "reviews") as records:
+        rejected = records.where("reason IS NOT NULL").select("file_id", "record_number", "reason")
+        _add_new_files(rejected, f"{output}/rejected_reviews")
+        accepted = records.where("reason IS NULL").select("file_id", *CHRONIC_LAYOUT.read)
+        return _add_new_files(accepted, Tables(spark, output).path("chronic_extract"))
+
+
+def _add_new_files(rows: DataFrame, path: str) -> DataFrame:
+    """Add, in one step, the rows of the files that the table has none of. Returns the whole table."""
+    table = VersionedTable(rows.sparkSession, path, rows.schema)
+    table.write(rows.join(table.read().select("file_id").distinct(), "file_id", "left_anti"))
+    return table.read()

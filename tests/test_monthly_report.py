@@ -1,9 +1,7 @@
 """The monthly report on small CSV exports whose figures were worked out by hand."""
 
-import csv
 from dataclasses import replace
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -17,9 +15,10 @@ from hearthline.plans.reports.profiles import COMPOSITION, POOL, PROFILES, SHELT
 from hearthline.plans.reports.roster import enriched_enrollments, monthly_roster
 from hearthline.sources.code_tables import program_table, reason_table
 from hearthline.sources.csv_files import read_export
-from hearthline.sources.store import VersionedTable, read_published
+from hearthline.sources.store import read_published
 from hearthline.sources.tables import Tables
-from tests.support.compare import rows_of, run_sql
+from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.folders import csv_records, current_folder
 from tests.support.tables import HEAD, frame, write_tables
 
 JUNE = Month(2023, 6)
@@ -92,13 +91,6 @@ def classify(spark, codes_dir, csv_file):
     return run
 
 
-def csv_rows(spark, path: Path) -> list[dict]:
-    """The records of the newest CSV report at `path`, in the order of its files."""
-    *_, folder = VersionedTable(spark, str(path)).versions().values()
-    parts = sorted(Path(folder.removeprefix("file:")).glob("*.csv"))
-    return [row for part in parts for row in csv.DictReader(part.open(newline="", encoding="utf-8"))]
-
-
 def test_pool_report_from_csv(spark, codes_dir, csv_file, tmp_path):
     metrics = jobs.report_from_csv(spark, codes_dir, csv_file("\ufeff" + POOL_CSV), POOL, 2023, 6, str(tmp_path))
     assert metrics.first().asDict() == {
@@ -116,7 +108,7 @@ def test_pool_report_from_csv(spark, codes_dir, csv_file, tmp_path):
         "ineligible_chronic": 1,
         "ineligible_chronic_veterans": 0,
     }
-    roster = csv_rows(spark, tmp_path / "2023-06/roster_csv")
+    roster = csv_records(current_folder(tmp_path / "2023-06/roster_csv"))
     by_client = {row["Client ID"]: row for row in roster}
     assert len(roster) == 14
     assert sorted(row["Cohort"] for row in roster if row["Client ID"] == "8") == ["active", "exited"]
@@ -125,7 +117,7 @@ def test_pool_report_from_csv(spark, codes_dir, csv_file, tmp_path):
     assert by_client["5"]["Most Recent Inactive Date"] == "2022-08-01"
     assert by_client["6"]["Most Recent Move-In Date"] == "2023-07-01"
     assert not {"Name", "Family Name", "Gender (HUD)", "Race (HUD)"} & set(roster[0])
-    assert csv_rows(spark, tmp_path / "2023-06/metrics_csv")[0]["actively_homeless"] == "6"
+    assert csv_records(current_folder(tmp_path / "2023-06/metrics_csv"))[0]["actively_homeless"] == "6"
 
 
 def test_an_imported_export_serves_the_other_jobs(spark, csv_file, tmp_path):
@@ -163,7 +155,7 @@ def test_a_month_without_placements_has_no_mean(classify):
 def test_shelter_report_from_csv(spark, codes_dir, csv_file, tmp_path):
     metrics = jobs.report_from_csv(spark, codes_dir, csv_file(SHELTER_CSV), SHELTER, 2023, 6, str(tmp_path))
     assert tuple(metrics.first()) == (6, 2, 1, 1, 2, 70.0, 3, 1, 1, 1, 1, 1, 1)
-    roster = csv_rows(spark, tmp_path / "2023-06/roster_csv")
+    roster = csv_records(current_folder(tmp_path / "2023-06/roster_csv"))
     cohorts = {row["Client ID"]: row["Cohort"] for row in roster}
     assert list(cohorts) == ["24", "30", "27", "28", "22", "23", "26", "25", "29", "21"]
     assert len(roster) == 10
@@ -267,4 +259,34 @@ def test_validation_stores_all_distinct_rows_with_the_rejected_apart(spark, mess
         jobs.enrollment_validation(spark, messy_dir, output=str(tmp_path), strict=True)
     distinct = "SELECT DISTINCT * EXCLUDE (client_name, gender, race_ethnicity, dob) FROM shelter_extract"
     assert read_published(spark, f"{tmp_path}/validated").count() == len(run_sql(distinct, messy_dir).fetchall())
-    assert {folder.name for folder in tmp_path.glob("validated/*/verdict=*")} == {"verdict=valid", "verdict=rejected"}
+    stored = current_folder(tmp_path / "validated").glob("verdict=*")
+    assert {folder.name for folder in stored} == {"verdict=valid", "verdict=rejected"}
+
+
+def test_a_name_with_an_unquoted_comma_reaches_no_output(spark, codes_dir, csv_file, tmp_path):
+    header = "Case Number,Family Name,Relationship,Gender (HUD),Race (HUD),Ethnicity (HUD),Veteran Status (HUD),"
+    header += "Program Name,Program Start Date,Program End Date,Name,Dismissal Reason"
+    # A made-up name: deliberately unquoted twice, then quoted in a record that lacks its last field.
+    endings = ["Ames, Josephine,", "Ames, Josephine,Lost contact", '"Ames,\nJosephine"']
+    records = [f"{number},F,,x,x,x,,List: Adults,2023-01-01,,{ending}" for number, ending in enumerate(endings)]
+    jobs.report_from_csv(spark, codes_dir, csv_file("\r\n".join([header, *records])), POOL, 2023, 6, str(tmp_path))
+    roster = csv_records(current_folder(tmp_path / "2023-06/roster_csv"))
+    unreadable = read_published(spark, f"{tmp_path}/unreadable").collect()
+    assert [row["Client ID"] for row in roster] == ["2"]
+    assert [row.reject_reason for row in unreadable] == ["surplus_fields"] * 2
+    assert "Josephine" not in str([roster, unreadable])
+
+
+def test_further_columns_give_the_same_report_directly_and_after_import(spark, csv_file, tmp_path):
+    header, *records = POOL_CSV.splitlines()
+    export = csv_file("\n".join([f"{header},Bed No.,Cohort,returns", *(f"{r},{n},c,r" for n, r in enumerate(records))]))
+    data_dir = write_tables(tmp_path / "in")
+    jobs.import_csv_export(spark, data_dir, export, "pool_extract")
+    direct = jobs.report_from_csv(spark, data_dir, export, POOL, 2023, 6, write=False).first()
+    assert direct.actively_homeless == 7 and direct == jobs.pool_monthly_metrics(spark, data_dir).first()
+
+    imported = jobs.extra_columns_report(spark, data_dir, table="pool_extract", drop=POOL.dropped)
+    assert imported.columns[:5] == ["cohort", "case_number", "Bed No.", "Cohort_site", "returns"]
+    assert_same_rows(jobs.extra_columns_report(spark, data_dir, csv=export, drop=POOL.dropped, write=False), imported)
+    with pytest.raises(MissingColumnsError, match="nickname"):
+        jobs.extra_columns_report(spark, data_dir, table="pool_extract", drop=["nickname"])
