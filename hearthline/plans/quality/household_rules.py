@@ -7,6 +7,7 @@ from hearthline.functions.enrollment import YOUTH
 from hearthline.plans.common import having
 from hearthline.plans.reports.enrollments import without_identifiers
 from hearthline.plans.reports.households import (
+    family_table,
     households,
     type_by_composition,
     with_type_by_composition,
@@ -40,7 +41,7 @@ def compare_household_rules(shelter: DataFrame, programs: DataFrame) -> DataFram
         "program_type", F.coalesce("household_type", F.lit("Unmapped"))
     )
     return (
-        with_type_by_composition(by_program, COMPOSITION, members=having(shelter, "case_number"))
+        with_type_by_composition(by_program, COMPOSITION, family_table(shelter))
         .groupBy("program_type", F.col("household_type").alias("composition_type"))
         .agg(F.count("*").alias("enrollments"), F.count_distinct("case_number").alias("clients"))
     )
