@@ -36,10 +36,12 @@ def with_key_total(rows: DataFrame, key: str, hot: np.ndarray, name: str, total:
     """Add the aggregate `total` over each key's rows, in one shuffle that spreads the `hot` keys by `doc_id`.
 
     The totals of the hot keys are aggregated beforehand and broadcast, which computes `rows` a second time.
+    The shuffle is explicit, so that the input of `total` is computed after it and does not travel.
     """
     if not len(hot):
-        return rows.withColumn(name, total.over(Window.partitionBy(key)))
+        return rows.repartition(key).withColumn(name, total.over(Window.partitionBy(key)))
     listed = F.broadcast(rows.sparkSession.createDataFrame(pa.table({key: hot})))
     known = F.broadcast(rows.join(listed, key, "left_semi").groupBy(key).agg(total.alias(name)))
     salt = F.when(F.col(name).isNotNull(), F.col("doc_id"))
-    return rows.join(known, key, "left").withColumn(name, F.coalesce(name, total.over(Window.partitionBy(key, salt))))
+    spread = rows.join(known, key, "left").withColumn("_salt", salt).repartition(key, "_salt")
+    return spread.withColumn(name, F.coalesce(name, total.over(Window.partitionBy(key, "_salt")))).drop("_salt")

@@ -32,6 +32,9 @@ _SCRAMBLE = np.uint32(0x9E3779B1)
 _UNSCRAMBLE = np.uint32(pow(int(_SCRAMBLE), -1, 2**32))
 _HIGH_HALF = np.uint64(2**64 - 2**32)
 
+# In bytes: where the first and the last of a window's shortest subsequences begin, and where the last one ends.
+_POSITIONS = ("start", "last_start", "stop")
+
 
 @dataclass(frozen=True)
 class PassageSearch:
@@ -97,12 +100,13 @@ def _repeated_passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
     if not (1 <= search.shingle_words <= search.min_words and 1 <= search.min_hashes <= search.hashes):
         raise InputError(f"no passage can satisfy {search}")
     matches = materialize(_matches(texts, search), "window-matches")
-    sources = texts.select(F.col("doc_id").alias("source_id"), "text")
     passage = F.expr("substring(text, source_start + 1, source_stop - source_start) AS source")
+    # With the texts under the same names in every join, they are shuffled once.
     candidates = (
         _candidates(matches, search.min_hashes)
-        .join(sources, "source_id")
-        .groupBy("doc_id")
+        .withColumns({"suspect_id": F.col("doc_id"), "doc_id": F.col("source_id")})
+        .join(texts, "doc_id")
+        .groupBy(F.col("suspect_id").alias("doc_id"))
         .agg(F.collect_list(F.struct("start", "stop", "source_id", passage)).alias("candidates"))
     )
     matched = matches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "last_start")).alias("matched"))
@@ -113,7 +117,7 @@ def _repeated_passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _compact_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The shortest subsequences of each window begin from `start` to `last_start`, and the last ends at `stop`."""
+    """Each window's `min_hash`, its document, and its `_POSITIONS` packed by halves, of which the upper are mostly 0."""
 
     def build_trees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -125,26 +129,31 @@ def _compact_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
                 lows, roots, highs = cartesian_nodes(hashes, words.bounds[:-1], token_stops, search.min_tokens)
                 first = np.maximum(lows, roots - search.min_tokens + 1)
                 last = np.minimum(roots, highs - search.min_tokens)
-                yield pa.record_batch(
-                    {
-                        "min_hash": hashes[roots].view(np.int64),
-                        "doc_id": batch["doc_id"].take(np.searchsorted(words.bounds, roots, "right") - 1),
-                        "start": words.starts[first],
-                        "last_start": words.starts[last],
-                        "stop": words.stops[last + search.min_words - 1],
-                    }
-                )
+                positions = np.stack([words.starts[first], words.starts[last], words.stops[last + search.min_words - 1]])
+                upper, lower = (half[0] << 32 | half[1] << 16 | half[2] for half in np.divmod(positions, 2**16))
+                owners = batch["doc_id"].take(np.searchsorted(words.bounds, roots, "right") - 1)
+                min_hashes = hashes[roots].view(np.int64)
+                yield pa.record_batch({"min_hash": min_hashes, "lower": lower, "doc_id": owners, "upper": upper})
+
+    return texts.mapInArrow(build_trees, "min_hash long, lower long, doc_id long, upper long")
 
-    return texts.mapInArrow(build_trees, "min_hash long, doc_id long, start long, last_start long, stop long")
+
+def _unpacked(place: str, position: str) -> str:
+    shift = 16 * (2 - _POSITIONS.index(position))
+    return f"shiftleft(shiftright({place}.upper, {shift}) & 65535, 16) + (shiftright({place}.lower, {shift}) & 65535)"
 
 
 def _matches(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Each window that is not the first with its min-hash, and the place of the first."""
     hot = find_hot_keys(texts, lambda probed: _compact_windows(probed, search), "min_hash")
-    place = F.struct("doc_id", "start", "stop")
+    place = F.struct("doc_id", "upper", "lower")
     windows = with_key_total(_compact_windows(texts, search), "min_hash", hot, "source", F.min(place))
-    source = ["source.doc_id AS source_id", "source.start AS source_start", "source.stop AS source_stop"]
-    return windows.where(F.col("source") < place).selectExpr("doc_id", "start", "last_start", "stop", *source)
+    return windows.withColumn("own", place).where("source < own").selectExpr(
+        "doc_id",
+        *(f"{_unpacked('own', position)} AS {position}" for position in _POSITIONS),
+        "source.doc_id AS source_id",
+        *(f"{_unpacked('source', position)} AS source_{position}" for position in ("start", "stop")),
+    )
 
 
 def _candidates(matches: DataFrame, min_hashes: int) -> DataFrame:
