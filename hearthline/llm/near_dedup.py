@@ -9,6 +9,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from hearthline.operators.skew import MAX_BROADCAST_ROWS
 from hearthline.sources.folders import Scratch, materialize
 
 _SHINGLES_PER_STEP = 2**9
+_LINKS_PER_TASK = 2**18
 
 
 @dataclass(frozen=True)
@@ -131,10 +133,26 @@ def _signatures(sketches: DataFrame, bits: int) -> DataFrame:
 def _components(suspects: DataFrame, rule: NearCopies, scratch: Scratch) -> DataFrame:
     signed = suspects.drop("text")
     members = hamming.shared_buckets(signed, rule.index, scratch)
-    stars = connected_components(_links(hamming.hub_candidates(signed, members, rule.index), suspects, rule), "doc_id")
+    stars = _connected(_links(hamming.hub_candidates(signed, members, rule.index), suspects, rule), scratch)
     grouped = signed.join(stars, "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
     further = _links(hamming.remaining_candidates(grouped, members, rule.index, scratch), suspects, rule)
-    return connected_components(further.unionByName(stars.toDF("high", "low")), "doc_id")
+    return _connected(further.unionByName(stars.toDF("high", "low")), scratch)
+
+
+def _connected(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """The connected components. Each task first turns its own links into stars, which saves most of the passes."""
+
+    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
+        while some := list(islice(pairs, _LINKS_PER_TASK)):
+            forest = _Forest()
+            for high, low in some:
+                forest.join(high, low)
+            yield _link_rows((doc_id, forest.root(doc_id)) for doc_id in forest.parents)
+
+    stored = scratch.table(links, "links")
+    stars = stored.coalesce(stored.count() // _LINKS_PER_TASK + 1).mapInArrow(contract, stored.schema)
+    return connected_components(stars, "doc_id")
 
 
 def _links(candidates: DataFrame, suspects: DataFrame, rule: NearCopies) -> DataFrame:
@@ -145,9 +163,7 @@ def _links(candidates: DataFrame, suspects: DataFrame, rule: NearCopies) -> Data
             ids = batch["doc_id"].to_pylist()
             sets = (shingles for part in slices([batch]) for shingles in shingle_sets(part["text"], rule.shingle_words))
             partners = (listed.tolist() for listed in batch["partners"].to_numpy(zero_copy_only=False))
-            links = _spanning_links(zip(ids, partners), dict(zip(ids, sets)), rule.percent)
-            ends = np.array([*links], np.int64).reshape(-1, 2)
-            yield pa.record_batch({"high": ends.max(axis=1), "low": ends.min(axis=1)})
+            yield _link_rows(_spanning_links(zip(ids, partners), dict(zip(ids, sets)), rule.percent))
 
     cells = candidates.groupBy("cell", "doc_id").agg(F.flatten(F.collect_list("partners")).alias("partners"))
     with_texts = cells.join(suspects.select("doc_id", "text"), "doc_id")
@@ -159,16 +175,32 @@ def _links(candidates: DataFrame, suspects: DataFrame, rule: NearCopies) -> Data
 def _spanning_links(
     candidates: Iterable[tuple[int, list[int]]], sets: dict[int, np.ndarray], percent: int
 ) -> Iterator[tuple[int, int]]:
-    parents = {doc_id: doc_id for doc_id in sets}
-
-    def root(doc_id: int) -> int:
-        while parents[doc_id] != doc_id:
-            parents[doc_id] = parents[parents[doc_id]]
-            doc_id = parents[doc_id]
-        return doc_id
-
+    forest = _Forest()
     for doc_id, partners in candidates:
         for partner in partners:
-            if root(doc_id) != root(partner) and similar(sets[doc_id], sets[partner], percent):
-                parents[root(doc_id)] = root(partner)
+            if forest.root(doc_id) != forest.root(partner) and similar(sets[doc_id], sets[partner], percent):
+                forest.join(doc_id, partner)
                 yield doc_id, partner
+
+
+def _link_rows(links: Iterable[tuple[int, int]]) -> pa.RecordBatch:
+    ends = np.array([*links], np.int64).reshape(-1, 2)
+    return pa.record_batch({"high": ends.max(axis=1), "low": ends.min(axis=1)})
+
+
+class _Forest:
+    """Disjoint sets of ids. The least of each is its root, and has no entry in `parents`."""
+
+    def __init__(self) -> None:
+        self.parents = {}
+
+    def root(self, doc_id: int) -> int:
+        while (parent := self.parents.get(doc_id)) is not None:
+            self.parents[doc_id] = self.parents.get(parent, parent)
+            doc_id = self.parents[doc_id]
+        return doc_id
+
+    def join(self, one: int, other: int) -> None:
+        low, high = sorted((self.root(one), self.root(other)))
+        if low < high:
+            self.parents[high] = low
