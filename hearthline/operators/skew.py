@@ -16,20 +16,17 @@ ROWS_PER_SALT = 256
 _PROBE_EVERY = 32
 
 
-def salted_join(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left", sizes: DataFrame | None = None
-) -> DataFrame:
+def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """The same as `rows.join(per_key, keys, how)`, with the distinct `rows` of a hot key spread over many tasks.
 
     A hot key's rows get a salt, and its facts are copied once per salt; other keys join as they are. The
     salt is a hash of the row, so a task that is run again sends each row to the same place. `how` is inner,
-    left, left_semi or left_anti. Finding the hot keys computes `rows` a second time, unless the caller has
-    their `sizes`: the keys with their approximate numbers of `rows`.
+    left, left_semi or left_anti.
 
     Adaptive execution is no substitute: it does not split a join whose other side is an aggregate on the key.
     """
     keys = list(keys)
-    hot = F.broadcast(_hot_keys(_estimated_sizes(rows, keys) if sizes is None else sizes, keys))
+    hot = F.broadcast(_hot_keys(rows, keys))
     # A missing key matches nothing, but its rows would still all hash to one task.
     keyless = " OR ".join(f"{key} IS NULL" for key in keys)
     salts = f"if({keyless}, {MAX_SALTS}, _salts)"
@@ -45,12 +42,15 @@ def sized_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: st
     return salted_join(rows, per_key, keys, how)
 
 
-def _estimated_sizes(rows: DataFrame, keys: list[str]) -> DataFrame:
-    probed = rows.withColumn("_probe", F.expr(f"pmod(xxhash64(*), {_PROBE_EVERY}) = 0")).where("_probe")
-    return probed.groupBy(*keys).agg((F.count("*") * _PROBE_EVERY).alias("rows"))
-
-
-def _hot_keys(sizes: DataFrame, keys: list[str]) -> DataFrame:
-    """The largest keys and their numbers of salts. The sizes decide only where rows go, never the result."""
-    salts = sizes.selectExpr(*keys, f"least(rows DIV {ROWS_PER_SALT}, {MAX_SALTS}) AS _salts")
-    return salts.where("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(MAX_HOT_KEYS)
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The largest keys and their numbers of salts. The estimate decides only where rows go, never the result."""
+    salts = F.expr(f"least(count(*) * {_PROBE_EVERY} DIV {ROWS_PER_SALT}, {MAX_SALTS}) AS _salts")
+    return (
+        rows.withColumn("_probe", F.expr(f"pmod(xxhash64(*), {_PROBE_EVERY}) = 0"))
+        .where("_probe")
+        .groupBy(*keys)
+        .agg(salts)
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"), *keys)
+        .limit(MAX_HOT_KEYS)
+    )

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.enrollment import OLDEST_YOUTH_AGE, SINGLE_ADULTS, YOUTH, is_young_head
-from hearthline.operators.skew import salted_join
 from hearthline.plans.common import having
 from hearthline.plans.reports.profiles import HouseholdRule, Profile
 from hearthline.sources.folders import materialize
@@ -48,10 +47,12 @@ def family_table(members: DataFrame) -> DataFrame:
 
 
 def with_type_by_composition(rows: DataFrame, profile: Profile, families: DataFrame) -> DataFrame:
-    """Add `household_size`, `oldest_age` and the `household_type` from a `family_table` to distinct rows."""
-    sizes = families.selectExpr("family_name", "enrollments AS rows")
+    """Add `household_size`, `oldest_age` and the `household_type` from a `family_table`.
+
+    That is a plain table, so Spark broadcasts it if it is small, and otherwise splits the rows of a hot family.
+    """
     return (
-        salted_join(rows, families.drop("enrollments"), ["family_name"], sizes=sizes)
+        rows.join(families.drop("enrollments"), "family_name", "left")
         .withColumn("household_size", F.coalesce("household_size", F.lit(0)))
         .withColumn("household_type", type_by_composition(profile))
     )
