@@ -37,7 +37,8 @@ _RECENT = (
     r"\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
     r"\U0003d000-\U0003fc3f]"
 )
-_HAS_RECENT = re.compile(_RECENT)
+# The first range rules out most characters far faster than the list does.
+_HAS_RECENT = re.compile(rf"[^\x00-\u0557](?<={_RECENT})")
 _SPLITTER = regex.compile(_PIECES.format(letter=r"\p{L}", digit=r"\p{N}"))
 _SPLITTER_FOR_RECENT = regex.compile(
     _PIECES.format(letter=rf"[\p{{L}}--{_RECENT}]", digit=rf"[\p{{N}}--{_RECENT}]"), regex.VERSION1
