@@ -117,7 +117,7 @@ def _repeated_passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _compact_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each window's `min_hash`, its document, and its `_POSITIONS` packed by halves, of which the upper are mostly 0."""
+    """Each window's `min_hash`, its document, and its `_POSITIONS` packed by halves. The upper are mostly 0."""
 
     def build_trees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -129,7 +129,8 @@ def _compact_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
                 lows, roots, highs = cartesian_nodes(hashes, words.bounds[:-1], token_stops, search.min_tokens)
                 first = np.maximum(lows, roots - search.min_tokens + 1)
                 last = np.minimum(roots, highs - search.min_tokens)
-                positions = np.stack([words.starts[first], words.starts[last], words.stops[last + search.min_words - 1]])
+                stops = words.stops[last + search.min_words - 1]
+                positions = np.stack([words.starts[first], words.starts[last], stops])
                 upper, lower = (half[0] << 32 | half[1] << 16 | half[2] for half in np.divmod(positions, 2**16))
                 owners = batch["doc_id"].take(np.searchsorted(words.bounds, roots, "right") - 1)
                 min_hashes = hashes[roots].view(np.int64)

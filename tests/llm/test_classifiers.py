@@ -59,7 +59,8 @@ def test_swapping_identity_terms_removes_false_positives(spark):
 
     plain = toxicity.fit_toxicity(docs, labels, toxicity.ToxicityTraining(counterfactual=0))
     fair = toxicity.fit_toxicity(docs, labels)
-    texts = ["My gay friend met a Muslim doctor.", "My friend met a doctor.", "Christian scum! " + "Nice day. " * 10_000]
+    texts = ["My gay friend met a Muslim doctor.", "My friend met a doctor."]
+    texts.append("Christian scum! " + "Nice day. " * 10_000)
     neutral, unnamed, padded_abuse = fair.probabilities(texts)
     assert plain.probabilities(texts)[0] > 0.5 > 0.1 > neutral
     assert neutral == pytest.approx(unnamed, abs=0.01)
@@ -69,10 +70,13 @@ def test_swapping_identity_terms_removes_false_positives(spark):
 def test_preferences_alone_give_the_order_and_a_quantile_the_cut(spark):
     rng = random.Random(2)
     # Made-up texts in which the document's id is the number of words spoiled by symbols.
-    texts = {noise: " ".join(word + "##" * (at < noise) for at, word in enumerate(prose(rng, 200))) for noise in range(200)}
+    texts = {
+        noise: " ".join(word + "##" * (at < noise) for at, word in enumerate(prose(rng, 200))) for noise in range(200)
+    }
     measured = quality.measure(documents(spark, texts))
     pairs = [sorted(rng.sample(range(0, 200, 2), 2)) for _ in range(600)]
-    ranked = quality.rank(measured, quality.fit_ranker(measured, spark.createDataFrame(pairs, ["better_id", "worse_id"])))
+    ranker = quality.fit_ranker(measured, spark.createDataFrame(pairs, ["better_id", "worse_id"]))
+    ranked = quality.rank(measured, ranker)
     strengths = dict(ranked.collect())
     unseen = range(1, 200, 2)
     assert np.corrcoef(unseen, [strengths[noise] for noise in unseen])[0, 1] < -0.98
@@ -80,7 +84,9 @@ def test_preferences_alone_give_the_order_and_a_quantile_the_cut(spark):
     assert sum(strength < cut for strength in strengths.values()) == 50
 
 
-@pytest.mark.parametrize("labels", [[], [(4, 1), (5, 1)], [(1, 0), (2, None), (None, 1), (4, 1), (4, 1), (5, 0), (5, 1)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(4, 1), (5, 1)], [(1, 0), (2, None), (None, 1), (4, 1), (4, 1), (5, 0), (5, 1)]]
+)
 def test_every_odd_row_gets_a_score_under_odd_labels(spark, odd_docs, labels):
     labels = labelled(spark, labels)
     toxic = toxicity.toxicity_scores(odd_docs, toxicity.fit_toxicity(odd_docs, labels))

@@ -15,9 +15,9 @@ def plan(docs, cycle=jobs.SOURCE_WEIGHTS, mix=mixing.Mix()):
 
 
 def assert_near_targets(planned) -> None:
-    for row in planned.groupBy("source", "target", "source_size").agg(F.sum("taken"), F.sum("size"), F.max("size")).collect():
-        *_, taken, size, longest = row
-        assert size == row.source_size and abs(taken - row.target) <= longest / 2
+    sources = planned.groupBy("source", "target", "source_size").agg(F.sum("taken"), F.sum("size"), F.max("size"))
+    for _, target, source_size, taken, size, longest in sources.collect():
+        assert size == source_size and abs(taken - target) <= longest / 2
 
 
 def test_the_excess_of_full_sources_is_shared_again(spark):

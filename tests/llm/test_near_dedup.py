@@ -59,8 +59,9 @@ def test_crowds_chains_and_boilerplate(spark, small_blocks):
 
 
 def test_the_threshold_is_inclusive_and_short_texts_match_whole(spark):
-    texts = {1: "a b c d e f g", 2: "A b\tc d e f g h", 3: "q r s t u v", 4: "q r s t u v w", 5: "É x", 6: "É X", 7: "é x"}
-    groups = {doc_id: row.component_id for doc_id, row in by_id(near_dedup.near_copy_groups(documents(spark, texts))).items()}
+    texts = {1: "a b c d e f g", 2: "A b\tc d e f g h", 3: "q r s t u v", 4: "q r s t u v w"}
+    texts |= {5: "É x", 6: "É X", 7: "é x"}
+    groups = dict(near_dedup.near_copy_groups(documents(spark, texts)).select("doc_id", "component_id").collect())
     assert groups == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 5, 7: 7}
 
 

@@ -38,6 +38,14 @@ def test_exactly_the_copied_words_go(spark):
     assert {doc_id: row.text.split() for doc_id, row in result.items()} == texts | {2: [*before, *after], 6: []}
 
 
+def test_a_passage_far_into_two_long_texts_is_cut_at_the_right_place(spark):
+    rng = random.Random(6)
+    passage, before, after = prose(rng, 3_000), prose(rng, 22_000), prose(rng, 10)
+    texts = {1: [*prose(rng, 10_000), *passage], 2: [*before, *passage, *after]}
+    result = by_id(passages.remove_passages(documents(spark, joined(texts))))
+    assert {doc_id: row.text.split() for doc_id, row in result.items()} == texts | {2: [*before, *after]}
+
+
 def test_edited_passages_are_found_with_their_source(spark):
     rng = random.Random(3)
     texts = {}

@@ -33,7 +33,8 @@ def outcome(result) -> dict[int, tuple]:
 def test_a_worked_example(spark):
     docs = documents(spark, {1: "abcdefXabcd", 2: "cdefab", 3: "aaaaaa", 4: "abc", 5: "abc"})
     result = by_id(suffix_dedup.remove_repeats(docs, min_bytes=4, trigger_bytes=2, modulus=2))
-    assert {doc_id: row.kept for doc_id, row in result.items()} == {1: b"abcdefX", 2: b"ab", 3: b"a", 4: b"abc", 5: b"abc"}
+    kept = {doc_id: row.kept for doc_id, row in result.items()}
+    assert kept == {1: b"abcdefX", 2: b"ab", 3: b"a", 4: b"abc", 5: b"abc"}
     assert result[1].spans == [(7, 11)]
 
 
@@ -50,7 +51,12 @@ def test_hot_triggers_are_spread_and_give_the_same_result(spark, monkeypatch):
     monkeypatch.setattr(hot_keys, "PROBE_EVERY", 1)
     monkeypatch.setattr(hot_keys, "MAX_ROWS_PER_KEY", 40)
     hot = []
-    monkeypatch.setattr(suffix_dedup, "find_hot_keys", lambda *args: hot.append(hot_keys.find_hot_keys(*args)) or hot[0])
+
+    def remembered(*arguments):
+        hot.append(hot_keys.find_hot_keys(*arguments))
+        return hot[0]
+
+    monkeypatch.setattr(suffix_dedup, "find_hot_keys", remembered)
     rng = random.Random(3)
     notices = [prose(rng, 40), prose(rng, 16), ["again"] * 90]
     texts = {n: " ".join([*prose(rng, 25), *rng.choice(notices), *prose(rng, n % 30)]) for n in range(240)}
