@@ -53,7 +53,8 @@ def erase_clients(tables: Tables, clients: DataFrame, output: str) -> DataFrame:
         size = numbers.count()
 
         def theirs(rows: DataFrame, name: str) -> DataFrame:
-            return sized_join(_client_records(rows) if name == _FILES else rows, numbers, ["case_number"], "inner", size)
+            records = _client_records(rows) if name == _FILES else rows
+            return sized_join(records, numbers, ["case_number"], "inner", size)
 
         for name in (*EXTRACTS, "chronic_extract", _CHANGES, _FILES):
             rows = spark.read.parquet(tables.path(name))
@@ -116,7 +117,8 @@ def _client_records(files: DataFrame) -> DataFrame:
 
 def _without_found_records(files: DataFrame, found: DataFrame) -> DataFrame:
     per_file = found.groupBy("file_id").agg(F.collect_list("record_number").alias("_erased"))
-    text = F.when(F.isnull("_erased"), F.col("csv_text")).otherwise(without_records(F.col("csv_text"), F.col("_erased")))
+    whole, erased = F.col("csv_text"), F.col("_erased")
+    text = F.when(erased.isNull(), whole).otherwise(without_records(whole, erased))
     joined = files.join(per_file.toDF("_file_id", "_erased"), F.col("file_id") == F.col("_file_id"), "left")
     return joined.withColumn("csv_text", text).drop("_file_id", "_erased")
 

@@ -109,7 +109,8 @@ def test_imported_reviews_are_a_table_for_other_jobs_and_load_once(spark, tmp_pa
         assert rows_of(jobs.csv_chronic_import(spark, data_dir, output=data_dir)) == expected
     rejected = spark.read.parquet(f"{data_dir}/rejected_reviews").select("record_number", "reason")
     assert rows_of(rejected) == [(3, "bad_case_number"), (4, "missing_case_number")]
-    assert rows_of(spark.read.parquet(f"{data_dir}/refused_reviews")[["missing_headers"]]) == [("CH/Not CH|Case Number",)]
+    refused = spark.read.parquet(f"{data_dir}/refused_reviews").select("missing_headers")
+    assert rows_of(refused) == [("CH/Not CH|Case Number",)]
 
     (tmp_path / "july.csv").write_text("Case Number,CH/Not CH\n3,Not CH\n")
     jobs.csv_chronic_import(spark, data_dir, str(tmp_path / "july.csv"), data_dir)
@@ -119,7 +120,8 @@ def test_imported_reviews_are_a_table_for_other_jobs_and_load_once(spark, tmp_pa
 @on_all_tables
 def test_imported_reviews_have_the_chronic_clients_of_the_files(spark, data_dir):
     chronic = jobs.csv_chronic_import(spark, data_dir).where("chronic_code = 'CH'").collect()
-    assert {row.case_number for row in chronic} == csv_reading.chronic_case_numbers(csv_reading.received_files(data_dir))
+    files = csv_reading.received_files(data_dir)
+    assert {row.case_number for row in chronic} == csv_reading.chronic_case_numbers(files)
 
 
 def test_erasure_removes_a_client_everywhere_and_nothing_else(spark, tmp_path):
