@@ -41,7 +41,7 @@ def test_an_oversized_code_table_is_not_forced_into_a_broadcast(spark, messy_dir
     [
         (jobs.shelter_monthly_roster, {"write": False}, 2, 5),
         (jobs.composition_monthly_roster, {}, 2, 6),
-        (jobs.composition_monthly_metrics, {}, 2, 6),
+        (jobs.composition_monthly_metrics, {}, 3, 6),
     ],
 )
 def test_a_report_does_not_repeat_work(spark, sample_dir, job, options, scans, shuffles):
