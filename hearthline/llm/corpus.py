@@ -43,9 +43,23 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
 
 
 def with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of `docs`, with their columns as they are, whose `doc_id` is in `chosen`."""
+    """The rows of `docs`, with their columns as they are, whose `doc_id` is in `chosen`.
+
+    `chosen` is counted first, so it should be a stored table. If its ids can be broadcast, `docs` is not shuffled.
+    """
+    return _by_ids(docs, chosen, "left_semi")
+
+
+def without_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows that `with_ids` leaves out. Naming the few that go spares a shuffle more often than naming the rest."""
+    return _by_ids(docs, chosen, "left_anti")
+
+
+def _by_ids(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
     ids = chosen.select(F.col("doc_id").alias("chosen_id"))
-    return docs.join(ids, docs["doc_id"] == ids["chosen_id"], "left_semi")
+    if ids.count() <= MAX_BROADCAST_ROWS:
+        ids = F.broadcast(ids)
+    return docs.join(ids, docs["doc_id"] == ids["chosen_id"], how)
 
 
 def _greatest(rows: DataFrame, key: str, content: str) -> DataFrame:

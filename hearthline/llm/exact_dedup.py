@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthline.llm.corpus import one_per_id, with_ids
+from hearthline.llm.corpus import one_per_id, with_ids, without_ids
 from hearthline.operators.skew import salted_join
-from hearthline.sources.folders import Scratch, fresh_folder
+from hearthline.sources.folders import Scratch, fresh_folder, materialize
 from hearthline.sources.store import VersionedTable
 from hearthline.streaming.runner import CATCH_UP, Pace, for_each_update, run_stream
 
@@ -78,16 +78,20 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     with Scratch(docs.sparkSession, "texts") as scratch:
         source = scratch.folder("texts")
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).write.parquet(source)
-        return with_ids(docs, exact_copy_groups(docs.sparkSession, source).where("kept"))
+        copies = exact_copy_groups(docs.sparkSession, source).where("NOT kept").select("doc_id")
+        return without_ids(docs, materialize(copies, "exact-copy-ids"))
+
+
+def _normalized(text: Column) -> Column:
+    return F.regexp_replace(text, _UNEVEN_SPACE, " ")
 
 
 def _located(rows: DataFrame) -> DataFrame:
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), _UNEVEN_SPACE, " ")
     return rows.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.row_index").alias("row"),
-        text.alias("text"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
 
 
@@ -97,7 +101,8 @@ def _state(arrivals: DataFrame, digest: Callable[[Column], Column]) -> DataFrame
     The rows that a batch changes are thus its own documents and the first holders of their digests.
     """
     arrival = F.struct(F.current_timestamp().alias("batch_time"), "doc_id", "file", "row")
-    digested = arrivals.select(digest(F.col("text")).cast("binary").alias("digest"), arrival.alias("arrival"))
+    key = digest(_normalized(F.col("text"))).cast("binary")
+    digested = arrivals.select(key.alias("digest"), arrival.alias("arrival"))
     keyed = digested.select("*", F.explode(F.array(F.lit(None), "arrival.doc_id")).alias("member"))
     return keyed.groupBy("digest", "member").agg(
         F.min("arrival").alias("first"), F.max("arrival.batch_time").alias("last_time")
@@ -114,9 +119,10 @@ def _verdicts(changed: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFr
     wanted = scratch.table(both, "locators")
 
     files = [row.file for row in wanted.select("file").distinct().collect()]
-    found = wanted.join(stored.where(F.col("file").isin(files)), ["file", "row", "doc_id"], "left")
+    found = wanted.join(with_ids(stored.where(F.col("file").isin(files)), wanted), ["file", "row", "doc_id"], "left")
     gone = F.raise_error(F.concat(F.lit("a document is no longer in "), "file"))
-    texts = scratch.table(found.select("doc_id", "digest", "is_hit", F.coalesce("text", gone).alias("text")), "texts")
+    text = _normalized(F.coalesce("text", gone))
+    texts = scratch.table(found.select("doc_id", "digest", "is_hit", text.alias("text")), "texts")
 
     originals = texts.where("NOT is_hit").selectExpr("digest", "text AS original")
     collisions = texts.where("is_hit").join(originals, "digest").where("text != original")
