@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 from hearthline.errors import InputError
 from hearthline.llm import hamming
 from hearthline.llm.batches import list_array, odd_multipliers, slices, whole_groups
-from hearthline.llm.corpus import id_and_bytes, one_per_id, with_ids
+from hearthline.llm.corpus import id_and_bytes, one_per_id, with_ids, without_ids
 from hearthline.llm.words import shingle_sets, similar
 from hearthline.operators.components import connected_components
-from hearthline.operators.skew import MAX_BROADCAST_ROWS
 from hearthline.sources.folders import Scratch, materialize
 
 _SHINGLES_PER_STEP = 2**9
@@ -61,7 +60,8 @@ def near_copy_groups(docs: DataFrame, rule: NearCopies = NearCopies()) -> DataFr
 def drop_near_copies(docs: DataFrame, rule: NearCopies = NearCopies()) -> DataFrame:
     """The whole rows of the documents that `near_copy_groups` keeps."""
     docs = one_per_id(docs)
-    return with_ids(docs, _groups(id_and_bytes(docs), rule).where("kept"))
+    copies = _groups(id_and_bytes(docs), rule).where("NOT kept").select("doc_id")
+    return without_ids(docs, materialize(copies, "near-copy-ids"))
 
 
 def _groups(texts: DataFrame, rule: NearCopies) -> DataFrame:
@@ -77,12 +77,8 @@ def _groups(texts: DataFrame, rule: NearCopies) -> DataFrame:
             "equal-sets",
         )
         ids = scratch.table(_suspect_ids(sketches, classes, rule), "suspect-ids")
-        count = ids.count()
-        sketched, fetched = (
-            rows.join(F.broadcast(ids) if count <= MAX_BROADCAST_ROWS else ids, "doc_id", "left_semi")
-            for rows in (sketches, texts)
-        )
-        suspects = scratch.table(_signatures(sketched, rule.bits).join(fetched, "doc_id"), "suspects")
+        signed = _signatures(with_ids(sketches, ids), rule.bits)
+        suspects = scratch.table(signed.join(with_ids(texts, ids), "doc_id"), "suspects")
         components = _components(suspects, rule, scratch).withColumnRenamed("doc_id", "first_id")
     return (
         classes.join(components, "first_id", "left")
@@ -118,7 +114,7 @@ def _sketches(texts: DataFrame, rule: NearCopies) -> DataFrame:
 def _suspect_ids(sketches: DataFrame, classes: DataFrame, rule: NearCopies) -> DataFrame:
     """The distinct sets that share enough min-hashes with others to be near one."""
     firsts = classes.where("doc_id = first_id AND n_shingles > 0").select("doc_id")
-    sets = sketches.join(firsts, "doc_id", "left_semi")
+    sets = without_ids(sketches.where("n_shingles > 0"), classes.where("doc_id != first_id"))
     holders = sets.select("doc_id", F.explode("minima").alias("minimum")).groupBy("minimum")
     own = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")).where("holders = 1")
     loners = own.groupBy("doc_id").count().where(F.col("count") > rule.index.max_distance)
