@@ -111,7 +111,7 @@ def _repeated_passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
     )
     matched = matches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "last_start")).alias("matched"))
     suspects = texts.join(matched.where(F.size("matched") >= min(search.min_hashes, _hiding_matches(search))), "doc_id")
-    found = _verified(suspects.join(candidates, "doc_id", "left"), search)
+    found = materialize(_verified(suspects.join(candidates, "doc_id", "left"), search), "verified-passages")
     first_holders = found.where("source_id IS NULL").groupBy("run").agg(F.min("doc_id").alias("doc_id"))
     return found.join(first_holders, ["run", "doc_id"], "left_anti").select("doc_id", "start", "stop", "source_id")
 
