@@ -3,9 +3,10 @@
 import json
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.errors import InputError
-from hearthline.llm.batches import list_array, map_bytes, slices
+from hearthline.llm.batches import binary_array, flat_bytes, list_array, map_bytes, slices
 from hearthline.llm.corpus import id_and_bytes
 
 MAX_CACHED_PIECES = 500_000
@@ -127,8 +128,7 @@ def encode(docs: DataFrame, bpe: ByteBpe, round_trip: bool = False) -> DataFrame
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, vocabulary = _Encoder(bpe), pa.array(bpe.tokens)
         for batch in slices(batches):
-            packed = map_bytes(encoder.encode, batch["text"])
-            ids = list_array(np.frombuffer(b"".join(packed), np.int32), [len(text) // 4 for text in packed])
+            ids = encoder.encode(batch["text"])
             decoded = {"decoded": _concatenated(ids, vocabulary)} if round_trip else {}
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids, **decoded})
 
@@ -152,32 +152,68 @@ def decode(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
     return encoded.select(F.col("doc_id").cast("long"), ids).mapInArrow(decode_batches, "doc_id long, text string")
 
 
-class _Encoder(dict):
-    """Encodes texts to packed 32-bit ids, and remembers a bounded number of pieces."""
+class _Cache(dict):
+    """The packed ids of a bounded number of short strings, each computed when it is first asked for."""
 
-    def __init__(self, bpe: ByteBpe) -> None:
+    def __init__(self, compute: Callable[[bytes], bytes]) -> None:
         super().__init__()
-        self._bpe = bpe
-        longest_first = sorted(bpe.added, key=len, reverse=True)
-        self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._compute = compute
 
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("i", self._bpe.merge(piece.encode())).tobytes()
+    def __missing__(self, string: bytes) -> bytes:
+        packed = self._compute(string)
         if len(self) >= MAX_CACHED_PIECES:
             self.clear()
-        if len(piece) <= MAX_CACHED_LENGTH:
-            self[piece] = packed
+        if len(string) <= MAX_CACHED_LENGTH:
+            self[string] = packed
         return packed
 
-    def encode(self, text: bytes) -> bytes:
-        packed = []
-        for number, part in enumerate(self._added.split(text.decode(errors="replace"))):
-            if number % 2:
-                packed.append(array("i", [self._bpe.added[part]]).tobytes())
-            else:
-                splitter = _SPLITTER if part.isascii() or not _HAS_RECENT.search(part) else _SPLITTER_FOR_RECENT
-                packed.extend(map(self.__getitem__, splitter.findall(part, concurrent=False)))
-        return b"".join(packed)
+
+class _Encoder:
+    """Encodes batches of texts. Only their distinct chunks, mostly single words, are split and merged in Python."""
+
+    def __init__(self, bpe: ByteBpe) -> None:
+        self._bpe = bpe
+        self._chunks, self._pieces = _Cache(self._encode_chunk), _Cache(self._encode_piece)
+        longest_first = sorted(bpe.added, key=len, reverse=True)
+        self._added = re.compile(("|".join(map(re.escape, longest_first)) or r"\A(?!)").encode())
+        self._added_ids = {token.encode(): array("i", [number]).tobytes() for token, number in bpe.added.items()}
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        data, offsets = flat_bytes(texts)
+        is_cut = _certain_piece_bounds(data)
+        is_cut[offsets] = True
+        for start, stop in pairwise(offsets.tolist()):
+            for token in self._added.finditer(data, start, stop):
+                is_cut[token.start() : token.end()] = False
+                is_cut[list(token.span())] = True
+        cuts = np.flatnonzero(is_cut)
+        chunks = binary_array(data, np.diff(cuts)).dictionary_encode()
+        packed = pa.array(map_bytes(self._chunks.__getitem__, chunks.dictionary), pa.large_binary())
+        ids, starts = flat_bytes(packed.take(chunks.indices))
+        return list_array(ids.view(np.int32), np.diff(starts[cuts.searchsorted(offsets)]) // 4)
+
+    def _encode_piece(self, piece: bytes) -> bytes:
+        return array("i", self._bpe.merge(piece)).tobytes()
+
+    def _encode_chunk(self, chunk: bytes) -> bytes:
+        if chunk in self._added_ids:
+            return self._added_ids[chunk]
+        if chunk.removeprefix(b" ").isalpha():
+            return self._encode_piece(chunk)
+        text = chunk.decode(errors="replace")
+        splitter = _SPLITTER if text.isascii() or not _HAS_RECENT.search(text) else _SPLITTER_FOR_RECENT
+        return b"".join([self._pieces[piece.encode()] for piece in splitter.findall(text, concurrent=False)])
+
+
+def _certain_piece_bounds(data: np.ndarray) -> np.ndarray:
+    """Where two ASCII bytes are never of one piece: a letter and anything else, or a visible character and a space."""
+    folded = data | 0x20
+    letter = (folded >= ord("a")) & (folded <= ord("z"))
+    ends_word = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    meets_space = (data[:-1] > 0x20) & (data[:-1] < 0x7F) & (data[1:] == 0x20)
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[1:-1] = ends_word | meets_space
+    return is_bound
 
 
 def _concatenated(ids: pa.ListArray, vocabulary: pa.Array) -> pa.Array:

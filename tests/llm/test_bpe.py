@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -38,6 +39,23 @@ def test_awkward_texts_get_the_ids_of_the_library(spark, library, tokenizer):
         assert encoded[number].decoded == texts[number]
 
 
+def test_an_added_token_may_hold_a_space(spark, library, tokenizer):
+    extended = replace(tokenizer, added={"<next page>": 50_256})
+    (row,) = bpe.encode(documents(spark, {1: "one<next page> two"}), extended).collect()
+    assert row.token_ids == library.encode("one<|endoftext|> two", add_special_tokens=False).ids
+
+
+def test_an_added_token_never_spans_two_texts(spark, library, tokenizer):
+    texts = ["one<|endof", "text|> two"]
+    encoded = bpe.encode(documents(spark, dict(enumerate(texts))).coalesce(1), tokenizer).collect()
+    assert [row.token_ids for row in encoded] == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_a_batch_of_only_empty_texts_has_no_tokens(spark, tokenizer):
+    encoded = bpe.encode(documents(spark, {1: "", 2: None}), tokenizer, round_trip=True)
+    assert encoded.collect() == [(1, [], ""), (2, [], "")]
+
+
 def test_any_ids_decode_as_in_the_library(spark, library, tokenizer):
     rng = random.Random(2)
     lists = [[rng.choice([rng.randrange(256), rng.randrange(50_300), 50_256]) for _ in range(20)] for _ in range(200)]
