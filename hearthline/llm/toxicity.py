@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,7 @@ IDENTITY_TERMS = (
 TOXIC_FROM = 0.5
 
 _WORD = re.compile(r"\w+")
+_WORD_CHARACTER = re.compile(r"\w")
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 _STEM_LENGTHS = range(3, 9)
 _SWAPS_PER_SENTENCE = 3
@@ -75,15 +77,28 @@ class ToxicityTraining:
 
 
 class Vocabulary:
-    """Numbered terms. Only the words that begin like one of them need to be taken apart into stems."""
+    """Numbered terms. One automaton finds them all in a single pass, so texts are never split into words."""
 
     def __init__(self, known: Iterable[str]) -> None:
         self._numbers = {term: number for number, term in enumerate(known)}
-        self._beginnings = {term[: _STEM_LENGTHS[0]] for term in self._numbers}
+        self._spellings = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for term in self._numbers:
+            self._spellings.add_word(term.removesuffix("-"))
+        self._spellings.make_automaton()
+
+    def __reduce__(self) -> tuple:
+        return Vocabulary, (list(self._numbers),)
 
     def numbers_in(self, text: str) -> list[int]:
-        shortest, beginnings = _STEM_LENGTHS[0], self._beginnings
-        found = terms({word for word in words_in(text) if word[:shortest] in beginnings})
+        """The numbers of the known ones among the `terms` of the text's words, in ascending order."""
+        if not self._numbers:
+            return []
+        padded, in_word = f" {text.lower()} ", _WORD_CHARACTER.match
+        found = {
+            padded[last - length + 1 : last + 1] + ("-" if in_word(padded, last + 1) else "")
+            for last, length in self._spellings.iter(padded)
+            if not in_word(padded, last - length)
+        }
         return sorted(self._numbers[term] for term in found if term in self._numbers)
 
 

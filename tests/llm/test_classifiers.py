@@ -67,6 +67,16 @@ def test_swapping_identity_terms_removes_false_positives(spark):
     assert padded_abuse > 0.9
 
 
+def test_the_automaton_finds_the_terms_that_splitting_into_words_gives():
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("aAbb_1éΣİ語🙂 -\n\0", k=rng.randrange(60))) for _ in range(2_000)]
+    present = [toxicity.terms(toxicity.words_in(text)) for text in texts]
+    known = sorted(set().union(*present[:100]))[::2]
+    vocabulary = toxicity.Vocabulary(known)
+    for text, expected in zip(texts, present):
+        assert [known[number] for number in vocabulary.numbers_in(text)] == sorted(expected.intersection(known))
+
+
 def test_preferences_alone_give_the_order_and_a_quantile_the_cut(spark):
     rng = random.Random(2)
     # Made-up texts in which the document's id is the number of words spoiled by symbols.
