@@ -61,29 +61,42 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     empty text has size 0 and gets only the certain copies. Equal ranks go by id. Rows without an id or with the same
     id are treated as `one_per_id` says. Other columns are ignored.
     """
-    return _plan(one_per_id(docs), weights, mix)
+    sample, _ = _draw(one_per_id(docs), weights, mix)
+    return sample.withColumn("copies", F.expr("certain + int(drawn)")).selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "stratum.source"
+    )
 
 
 def mixed_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """The whole rows of the documents, each as often as `plan_mix` says. Copies keep their id."""
+    """The whole rows of the documents, each as often as `plan_mix` says. Copies keep their id.
+
+    A sample is a prefix of its source's ranking, so each row only compares its own rank with the last one drawn.
+    As long as one row per source can be broadcast, no text is shuffled.
+    """
     docs = one_per_id(docs)
-    copies = _plan(docs, weights, mix).where("copies > 0").select("doc_id", "copies")
-    taken = docs.select("doc_id", F.struct("*").alias("row")).join(copies, "doc_id")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    sample, targets = _draw(docs, weights, mix)
+    ends = sample.where("drawn").groupBy("stratum").agg(F.expr("max(struct(rank, doc_id)) AS last_drawn"))
+    sources = materialize(targets.join(ends, "stratum", "left"), "sample-ends")
+    ranked = _ranked(docs.select(*_measures(), F.struct("*").alias("row")), sources, mix)
+    copies = F.expr("int(certain) + if(size > 0 AND struct(rank, doc_id) <= last_drawn, 1, 0)")
+    return ranked.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
 
 
-def _plan(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
+def _draw(docs: DataFrame, weights: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame]:
+    """Each document's measures, its rank and whether it is `drawn`; and the targets of the sources."""
     if mix.total < 0 or mix.max_repeats < 0:
         raise InputError(f"a mix cannot be negative: {mix}")
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size")
-    sizes = materialize(docs.select(F.col("doc_id").cast("long"), _stratum(), size), "sizes")
+    sizes = materialize(docs.select(*_measures()), "sizes")
     targets = _targets(sizes, weights.select(_stratum(), "weight"), mix)
-    ranked = _ranked(sized_join(sizes, targets, ["stratum"], "inner", targets.count()), mix)
+    ranked = _ranked(sizes, targets, mix)
     summed = BlockedOrder("stratum", "block", ["rank", "doc_id"]).with_running_sum(ranked, "so_far", F.col("size"))
     drawn = "size > 0 AND so_far - size / 2 <= target - certain * source_size"
-    return summed.withColumn("copies", F.expr(f"certain + int({drawn})")).selectExpr(
-        "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "stratum.source"
-    )
+    return summed.withColumn("drawn", F.expr(drawn)), targets
+
+
+def _measures() -> list[Column]:
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size")
+    return [F.col("doc_id").cast("long"), _stratum(), size]
 
 
 def _stratum() -> Column:
@@ -116,12 +129,13 @@ def _targets(sizes: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
         return materialize(sources.withColumn("target", F.least(F.col("weight") * words_per_weight, limit)), "targets")
 
 
-def _ranked(docs: DataFrame, mix: Mix) -> DataFrame:
-    """Add the `certain` copies, the logarithm of the Pareto `rank`, and the `block` that this falls in."""
+def _ranked(docs: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
+    """Add the source's columns, the `certain` copies, the logarithm of the Pareto `rank`, and the rank's `block`."""
     random = f"(shiftrightunsigned(xxhash64(doc_id, {mix.seed}), 12) + 0.5D) / {2**52}"
     inclusion = f"try_divide((target - certain * source_size) * ({mix.importance}), mass)"
     return (
-        docs.withColumn("certain", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
+        sized_join(docs, sources, ["stratum"], "inner", sources.count())
+        .withColumn("certain", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
         .withColumn("rank", _log_odds(F.expr(random)) - _log_odds(F.expr(inclusion)))
         .withColumn("block", F.floor(F.col("rank") * _BLOCKS_PER_UNIT))
     )

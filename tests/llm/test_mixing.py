@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthline.llm import jobs, mixing
 from tests.llm.texts import ODD_DOCUMENTS, by_id, documents, words_of
+from tests.support.plans import executed_nodes
 
 
 def plan(docs, cycle=jobs.SOURCE_WEIGHTS, mix=mixing.Mix()):
@@ -48,6 +49,16 @@ def test_a_source_without_a_weight_gives_nothing(spark):
     assert mixing.mixed_documents(docs, weights).collect() == [(1, "a b", "listed")] * 2
 
 
+def test_whole_rows_come_as_often_as_planned_without_a_shuffle(spark):
+    rng = random.Random(2)
+    rows = [(doc_id, "word " * rng.randrange(9) or None, rng.choice([*"aabc", None])) for doc_id in range(600)]
+    docs = documents(spark, rows)
+    mixed = mixing.mixed_documents(docs, mixing.cyclic_weights(docs, jobs.SOURCE_WEIGHTS))
+    planned = by_id(plan(docs))
+    assert Counter(map(tuple, mixed.collect())) == Counter({row: planned[row[0]].copies for row in rows})
+    assert not any(node.startswith("Exchange") for node in executed_nodes(mixed))
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     planned = plan(odd_docs)
     sizes = {doc_id: row.size for doc_id, row in by_id(planned).items()}
