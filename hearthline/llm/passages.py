@@ -5,14 +5,18 @@ Memorization Evaluation" (SIGMOD 2023). The tokens are word shingles. Under one
 Cartesian tree of a text is a *compact window*: all the subsequences around it have its token as their min-hash.
 Only about 2n/t nodes of a text of n tokens have subsequences of t tokens, so only those are shuffled.
 
-1. Each compact window is matched with the first one in the corpus that has its min-hash, never with all of them.
+1. Each compact window is matched with the first one in the corpus that has its min-hash, which settles most copies.
 2. Where matches with one document overlap under enough hash functions, the two passages are compared in full.
 3. The first holder of a min-hash may share less than a passage, and so hide the true source. The runs of words
    to which that can have happened are compared whole, so that no verbatim repeat depends on luck.
+4. Runs that share enough min-hashes with any other text form *stretches*. A run in them that still has unsettled
+   words is compared with every earlier stretch that can hold its first token, its last one and most of the rest.
 """
 
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +24,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.errors import InputError
-from hearthline.llm.batches import odd_multipliers, offsets_of, slices
+from hearthline.llm.batches import list_array, odd_multipliers, offsets_of, slices
 from hearthline.llm.corpus import id_and_bytes, one_per_id
 from hearthline.llm.hot_keys import find_hot_keys, with_key_total
 from hearthline.llm.spans import SPAN_COLUMNS, cut_spans
-from hearthline.llm.words import Words, distinct, found_in, shingle_hashes, similar, split_words
-from hearthline.sources.folders import materialize
+from hearthline.llm.words import Words, distinct, found_in, shingle_hashes, shingle_sets, similar, split_words
+from hearthline.operators.skew import MAX_BROADCAST_ROWS, sized_join
+from hearthline.sources.folders import Scratch, materialize
 
 # Ties go by a scrambled position, which keeps the tree of a text that repeats one word shallow.
 _SCRAMBLE = np.uint32(0x9E3779B1)
@@ -35,6 +40,8 @@ _HIGH_HALF = np.uint64(2**64 - 2**32)
 # In bytes: where the first and the last of a window's shortest subsequences begin, and where the last one ends.
 _POSITIONS = ("start", "last_start", "stop")
 
+_STRETCH = ["doc_id", "start"]
+
 
 @dataclass(frozen=True)
 class PassageSearch:
@@ -63,8 +70,9 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     """The passages that are like one in a document with a smaller id: `doc_id`, `start`, `stop` and `source_id`.
 
     Positions are bytes of UTF-8 at the edges of words, and passages may overlap. Every passage is verified. An
-    edited one is found with high probability, and no run of `min_words` words is left outside the passages of two
-    documents. The runs that only this last guarantee finds have no `source_id`. Repeats within a document stay.
+    edited one is found with high probability, however many earlier documents hold pieces of it, and no run of
+    `min_words` words is left outside the passages of two documents. The runs that only this last guarantee finds
+    have no `source_id`. Repeats within a document stay.
 
     Null, empty and short texts have no passages, and a text of any length is searched whole. Rows without an id
     or with the same id are treated as `one_per_id` says. Other columns are ignored.
@@ -75,7 +83,8 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
 def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Cut out the `repeated_passages`. Gives each document's `doc_id`, `n_bytes`, `n_removed`, `spans` and `text`."""
     texts = id_and_bytes(one_per_id(docs))
-    cut = cut_spans(texts, _repeated_passages(texts, search))
+    spans = _repeated_passages(texts, search)
+    cut = cut_spans(texts, F.broadcast(spans) if spans.count() <= MAX_BROADCAST_ROWS else spans)
     return cut.withColumn("text", F.col("kept").cast("string")).drop("kept")
 
 
@@ -99,7 +108,23 @@ def cartesian_nodes(hashes: np.ndarray, lows: np.ndarray, highs: np.ndarray, min
 def _repeated_passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
     if not (1 <= search.shingle_words <= search.min_words and 1 <= search.min_hashes <= search.hashes):
         raise InputError(f"no passage can satisfy {search}")
-    matches = materialize(_matches(texts, search), "window-matches")
+    with Scratch(texts.sparkSession, "passage-search") as scratch:
+        matches = scratch.table(_matches(texts, search), "window-matches")
+        found = scratch.table(_verified(_suspects(texts, matches, search), search), "verified")
+        spans = found.where("text IS NULL")
+        first_holders = spans.where("source_id IS NULL").groupBy("run").agg(F.min("doc_id").alias("doc_id"))
+        spans = spans.join(first_holders, ["run", "doc_id"], "left_anti")
+        settled = scratch.table(spans.select("doc_id", "start", "stop", "source_id"), "settled")
+        # An equal stretch in a later document is a verbatim repeat, and adds nothing as a source.
+        earliest = F.min(F.struct(*_STRETCH)).alias("place")
+        stretches = found.where("text IS NOT NULL").groupBy("text", "occurrence").agg(earliest)
+        stretches = scratch.table(stretches.select("place.*", "text"), "stretches")
+        hidden = _compared(_stretch_pairs(stretches, settled, search, scratch), stretches, search)
+        return materialize(settled.unionByName(hidden.join(settled, [*_STRETCH, "stop"], "left_anti")), "passages")
+
+
+def _suspects(texts: DataFrame, matches: DataFrame, search: PassageSearch) -> DataFrame:
+    """The texts with their `shared` windows, those of them that `matched` an earlier one, and their `candidates`."""
     passage = F.expr("substring(text, source_start + 1, source_stop - source_start) AS source")
     # With the texts under the same names in every join, they are shuffled once.
     candidates = (
@@ -109,11 +134,16 @@ def _repeated_passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
         .groupBy(F.col("suspect_id").alias("doc_id"))
         .agg(F.collect_list(F.struct("start", "stop", "source_id", passage)).alias("candidates"))
     )
-    matched = matches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "last_start")).alias("matched"))
-    suspects = texts.join(matched.where(F.size("matched") >= min(search.min_hashes, _hiding_matches(search))), "doc_id")
-    found = _verified(suspects.join(candidates, "doc_id", "left"), search)
-    first_holders = found.where("source_id IS NULL").groupBy("run").agg(F.min("doc_id").alias("doc_id"))
-    return found.join(first_holders, ["run", "doc_id"], "left_anti").select("doc_id", "start", "stop", "source_id")
+    later = matches.selectExpr("doc_id", "start", "last_start", "true AS is_later")
+    firsts = matches.select("min_hash", "source_id", "source_start", "source_last_start").distinct().drop("min_hash")
+    window = F.struct("start", "last_start")
+    shared = (
+        later.union(firsts.withColumn("is_later", F.lit(False)))
+        .groupBy("doc_id")
+        .agg(F.collect_list(window).alias("shared"), F.collect_list(F.when(F.col("is_later"), window)).alias("matched"))
+        .where(F.size("shared") >= min(search.min_hashes, _hiding_matches(search)))
+    )
+    return texts.join(shared, "doc_id").join(candidates, "doc_id", "left")
 
 
 def _compact_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -150,10 +180,11 @@ def _matches(texts: DataFrame, search: PassageSearch) -> DataFrame:
     place = F.struct("doc_id", "upper", "lower")
     windows = with_key_total(_compact_windows(texts, search), "min_hash", hot, "source", F.min(place))
     return windows.withColumn("own", place).where("source < own").selectExpr(
+        "min_hash",
         "doc_id",
         *(f"{_unpacked('own', position)} AS {position}" for position in _POSITIONS),
         "source.doc_id AS source_id",
-        *(f"{_unpacked('source', position)} AS source_{position}" for position in ("start", "stop")),
+        *(f"{_unpacked('source', position)} AS source_{position}" for position in _POSITIONS),
     )
 
 
@@ -181,7 +212,7 @@ def _with_overlap_group(rows: DataFrame, keys: list[str], start: str, stop: str,
 
 
 def _verified(suspects: DataFrame, search: PassageSearch) -> DataFrame:
-    """Confirmed passages with their `source_id`, and the contested runs outside them with their hash as `run`."""
+    """Confirmed passages with a `source_id`, the contested runs outside them with a `run` hash, and the stretches."""
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -194,8 +225,136 @@ def _verified(suspects: DataFrame, search: PassageSearch) -> DataFrame:
             hashes = _run_hashes(words.hashes, runs, search.min_words).view(np.int64)
             yield _span_rows(batch, words, firsts, lasts, source_ids, None)
             yield _span_rows(batch, words, runs, runs + search.min_words - 1, None, hashes)
+            yield _stretch_rows(batch, words, search)
+
+    return suspects.mapInArrow(verify, f"{SPAN_COLUMNS}, source_id long, run long, text binary, occurrence long")
+
+
+def _stretch_rows(batch: pa.RecordBatch, words: Words, search: PassageSearch) -> pa.RecordBatch:
+    """Each chain of runs with enough shared min-hashes: its `text`, and which `occurrence` of it in its document."""
+    runs = np.flatnonzero(_match_counts(batch["shared"], words) >= search.min_hashes)
+    rows = np.searchsorted(words.bounds, runs, "right") - 1
+    apart = np.ones(len(runs) + 1, bool)
+    apart[1:-1] = (np.diff(runs) > search.min_words) | (np.diff(rows) > 0)
+    firsts, lasts = runs[apart[:-1]], runs[apart[1:]] + search.min_words - 1
+    texts, occurrences, counts = [], [], Counter()
+    for row, start, stop in zip(rows[apart[:-1]], words.starts[firsts], words.stops[lasts]):
+        text = batch["text"][row].as_buffer()[start:stop].to_pybytes()
+        counts[row, text] += 1
+        texts.append(text)
+        occurrences.append(counts[row, text])
+    return _span_rows(batch, words, firsts, lasts, None, None, texts, occurrences)
+
+
+def _stretch_pairs(stretches: DataFrame, settled: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
+    """Each stretch as `suspect`, with every stretch of an earlier document that holds one of its `_probes`."""
+    hot = find_hot_keys(stretches, lambda probed: _stretch_tokens(probed, search), "token")
+    place = F.struct(*_STRETCH)
+    tokens = with_key_total(_stretch_tokens(stretches, search), "token", hot, "earliest", F.min(place))
+    later = scratch.table(tokens.where(F.col("earliest") < place), "later-tokens")
+    seen = F.sort_array(F.collect_list(F.struct("token", "earliest.doc_id"))).alias("seen")
+    edges = (F.sort_array(F.collect_list(edge)).alias(f"settled_{edge}s") for edge in ("start", "stop"))
+    suspects = stretches.join(later.where("earliest.doc_id < doc_id").groupBy(*_STRETCH).agg(seen), _STRETCH)
+    suspects = suspects.join(settled.groupBy("doc_id").agg(*edges), "doc_id", "left")
+    probes = scratch.table(_probes(suspects, search).select("token", place.alias("suspect")), "probes")
+    return (
+        sized_join(later, probes, ["token"], "inner", probes.count())
+        .select("suspect", F.inline(F.array("earliest", place)))
+        .where("doc_id < suspect.doc_id")
+        .distinct()
+    )
+
+
+def _stretch_tokens(stretches: DataFrame, search: PassageSearch) -> DataFrame:
+    return _token_rows(stretches, lambda batch: shingle_sets(batch["text"], search.shingle_words))
+
+
+def _token_rows(stretches: DataFrame, tokens_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]]) -> DataFrame:
+    """A row for each `token` that `tokens_of` gives for a stretch."""
 
-    return suspects.mapInArrow(verify, f"{SPAN_COLUMNS}, source_id long, run long")
+    def list_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            tokens = list(tokens_of(batch))
+            listed = list_array(np.concatenate(tokens).view(np.int64), [*map(len, tokens)])
+            yield batch.select(_STRETCH).append_column("tokens", listed)
+
+    listed = stretches.mapInArrow(list_tokens, "doc_id long, start long, tokens array<long>")
+    return listed.select(*_STRETCH, F.explode("tokens").alias("token"))
+
+
+def _probes(suspects: DataFrame, search: PassageSearch) -> DataFrame:
+    """One end of each run that has an unsettled word, if earlier documents hold both ends and enough of the rest.
+
+    A source holds both ends, so either leads to it. The one that turned up later in the corpus tends to be rarer.
+    """
+    width = search.min_tokens
+
+    def choose(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        words = split_words(batch["text"])
+        for row, tokens in enumerate(_tokens_per_text(words, search)):
+            tokens = tokens.view(np.int64)
+            known, holders = (values.to_numpy() for values in batch["seen"][row].values.flatten())
+            seen, since = found_in(tokens, known), holders.take(known.searchsorted(tokens), mode="clip")
+            new = np.zeros(len(tokens), bool)
+            new[np.unique(tokens, return_index=True)[1]] = True
+            positions = words.starts[words.bounds[row] : words.bounds[row + 1]] + batch["start"][row].as_py()
+            opened, closed = (
+                np.searchsorted(batch[edges][row].values or [], positions, "right")
+                for edges in ("settled_starts", "settled_stops")
+            )
+            familiar = 100 * _sliding_sums(new & ~seen, width) <= (100 - search.percent) * width
+            firsts = np.flatnonzero(familiar & (_sliding_sums(opened == closed, search.min_words) > 0))
+            lasts = firsts + width - 1
+            ends = np.where(since[firsts] > since[lasts], firsts, lasts)
+            yield distinct(tokens[ends[seen[firsts] & seen[lasts]]])
+
+    return _token_rows(suspects, choose)
+
+
+def _compared(pairs: DataFrame, stretches: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages that the suspects repeat from the stretches they are paired with, and their earliest sources."""
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(slices(batches), "source"):
+            words = split_words(batch["text"])
+            sides = zip(_tokens_per_text(words, search), _tokens_per_text(split_words(batch["source"]), search))
+            parts = [
+                (row, first, last + search.shingle_words - 1)
+                for row, (tokens, source) in enumerate(sides)
+                for piece in _shared_pieces(source, tokens, search)
+                for first, last in _similar_parts(tokens, piece, search)
+            ]
+            rows, firsts, lasts = np.array(parts, np.int64).reshape(-1, 3).T
+            offsets = batch["start"].to_numpy()[rows]
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(rows),
+                    "start": offsets + words.starts[words.bounds[rows] + firsts],
+                    "stop": offsets + words.stops[words.bounds[rows] + lasts],
+                    "source_id": batch["source_id"].take(rows),
+                }
+            )
+
+    sources = pairs.join(stretches, _STRETCH).selectExpr("suspect.*", "doc_id AS source_id", "text AS source")
+    found = sources.join(stretches, _STRETCH).mapInArrow(compare, f"{SPAN_COLUMNS}, source_id long")
+    return found.groupBy("doc_id", "start", "stop").agg(F.min("source_id").alias("source_id"))
+
+
+def _shared_pieces(source: np.ndarray, tokens: np.ndarray, search: PassageSearch) -> Iterator[np.ndarray]:
+    """The parts of `source` that have some of `tokens`, split wherever a whole run has none."""
+    places = np.flatnonzero(found_in(source, distinct(tokens)))
+    for piece in np.split(places, np.flatnonzero(np.diff(places) > search.min_tokens) + 1):
+        yield source[piece[0] : piece[-1] + 1]
+
+
+def _tokens_per_text(words: Words, search: PassageSearch) -> Iterator[np.ndarray]:
+    tokens = shingle_hashes(words.hashes, search.shingle_words)
+    return (tokens[first : stop - search.shingle_words + 1] for first, stop in pairwise(words.bounds))
+
+
+def _sliding_sums(values: np.ndarray, width: int) -> np.ndarray:
+    totals = offsets_of(values)
+    return totals[width:] - totals[:-width]
 
 
 def _confirmed(batch: pa.RecordBatch, words: Words, search: PassageSearch) -> Iterator[tuple[int, int, int]]:
@@ -241,7 +400,7 @@ def _hiding_matches(search: PassageSearch) -> int:
 
 
 def _match_counts(matched: pa.ListArray, words: Words) -> np.ndarray:
-    """For the run that begins at each word, how many of its min-hashes occurred before."""
+    """For the run that begins at each word, how many of its min-hashes are those of `matched` windows."""
     rows = np.repeat(np.arange(len(matched)), matched.value_lengths().to_numpy())
     opened, closed = (
         offsets_of(np.bincount(_word_numbers(words, rows, matched.flatten().field(name)), minlength=len(words.hashes)))
@@ -270,6 +429,8 @@ def _span_rows(
     lasts: np.ndarray,
     source_ids: np.ndarray | None,
     runs: np.ndarray | None,
+    texts: list[bytes] | None = None,
+    occurrences: list[int] | None = None,
 ) -> pa.RecordBatch:
     missing = pa.nulls(len(firsts), pa.int64())
     return pa.record_batch(
@@ -279,5 +440,7 @@ def _span_rows(
             "stop": words.stops[lasts],
             "source_id": missing if source_ids is None else source_ids,
             "run": missing if runs is None else runs,
+            "text": pa.nulls(len(firsts), pa.binary()) if texts is None else pa.array(texts, pa.binary()),
+            "occurrence": missing if occurrences is None else pa.array(occurrences, pa.int64()),
         }
     )

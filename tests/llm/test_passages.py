@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from hearthline.llm import hot_keys, jobs, passages
 from tests.llm.texts import ODD_DOCUMENTS, by_id, documents, edited, prose, shingles_of, words_of
@@ -73,6 +74,34 @@ def test_earlier_fragments_cannot_hide_a_verbatim_copy(spark):
     assert {doc_id: row.text.split() for doc_id, row in result.items()} == texts | {99: frame}
 
 
+@pytest.mark.parametrize("quoted, step", [(35, 25), (12, 4)])
+def test_earlier_fragments_cannot_hide_an_edited_copy(spark, quoted, step):
+    # Made-up texts: quotes from a passage, then the passage, then a copy with its middle word changed.
+    rng = random.Random(7)
+    fragments, texts, expected = {}, {}, set()
+    for base in range(0, 10_000, 100):
+        passage = prose(rng, 60)
+        copy = [*passage[:30], "changed", *passage[31:]]
+        for at in range(0, 61 - quoted, step):
+            fragments[base + at] = [*prose(rng, 40), *passage[at : at + quoted], *prose(rng, 40)]
+        for doc_id, words in ((base + 98, passage), (base + 99, copy)):
+            texts[doc_id] = [*prose(rng, rng.choice([0, 70])), *words, *prose(rng, rng.choice([0, 70]))]
+        one, other = (shingles_of(" ".join(words)) for words in (passage, copy))
+        assert len(one & other) >= 0.75 * len(one | other)
+        expected.add((base + 99, base + 98))
+
+    def pairs_in(corpus: dict[int, list[str]]) -> set[tuple[int, int]]:
+        found = passages.repeated_passages(documents(spark, joined(corpus))).collect()
+        for row in found:
+            cut = shingles_of(" ".join(corpus[row.doc_id]).encode()[row.start : row.stop])
+            assert len(cut) >= 46 and len(cut - shingles_of(" ".join(corpus[row.source_id]))) == 5
+        return {(row.doc_id, row.source_id) for row in found}
+
+    behind_fragments = pairs_in(fragments | texts)
+    assert len(behind_fragments) >= 0.97 * len(expected)
+    assert pairs_in(texts) <= behind_fragments <= expected
+
+
 def test_a_hot_passage_gives_the_same_result_when_it_is_spread(spark, monkeypatch):
     rng = random.Random(5)
     notice = prose(rng, 150)
