@@ -247,7 +247,7 @@ def _stretch_rows(batch: pa.RecordBatch, words: Words, search: PassageSearch) ->
 
 
 def _stretch_pairs(stretches: DataFrame, settled: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
-    """Each stretch as `suspect`, with every stretch of an earlier document that holds one of its `_probes`."""
+    """Each stretch as `suspect`, with every stretch of an earlier document that holds both tokens of a probe."""
     hot = find_hot_keys(stretches, lambda probed: _stretch_tokens(probed, search), "token")
     place = F.struct(*_STRETCH)
     tokens = with_key_total(_stretch_tokens(stretches, search), "token", hot, "earliest", F.min(place))
@@ -256,25 +256,26 @@ def _stretch_pairs(stretches: DataFrame, settled: DataFrame, search: PassageSear
     edges = (F.sort_array(F.collect_list(edge)).alias(f"settled_{edge}s") for edge in ("start", "stop"))
     suspects = stretches.join(later.where("earliest.doc_id < doc_id").groupBy(*_STRETCH).agg(seen), _STRETCH)
     suspects = suspects.join(settled.groupBy("doc_id").agg(*edges), "doc_id", "left")
-    probes = scratch.table(_probes(suspects, search).select("token", place.alias("suspect")), "probes")
+    probes = scratch.table(_probes(suspects, search), "probes")
+    size = probes.count()
+    wanted = probes.select(F.explode(F.array("token", "other")).alias("token")).distinct()
+    holders = sized_join(later, wanted, ["token"], "left_semi", 2 * size)
+    holders = scratch.table(holders.select("token", F.inline(F.array("earliest", place))).distinct(), "holders")
     return (
-        sized_join(later, probes, ["token"], "inner", probes.count())
-        .select("suspect", F.inline(F.array("earliest", place)))
+        sized_join(holders, probes, ["token"], "inner", size)
         .where("doc_id < suspect.doc_id")
+        .join(holders.withColumnRenamed("token", "other"), ["other", *_STRETCH], "left_semi")
+        .select("suspect", *_STRETCH)
         .distinct()
     )
 
 
 def _stretch_tokens(stretches: DataFrame, search: PassageSearch) -> DataFrame:
-    return _token_rows(stretches, lambda batch: shingle_sets(batch["text"], search.shingle_words))
-
-
-def _token_rows(stretches: DataFrame, tokens_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]]) -> DataFrame:
-    """A row for each `token` that `tokens_of` gives for a stretch."""
+    """A row for each distinct `token` of a stretch."""
 
     def list_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            tokens = list(tokens_of(batch))
+            tokens = shingle_sets(batch["text"], search.shingle_words)
             listed = list_array(np.concatenate(tokens).view(np.int64), [*map(len, tokens)])
             yield batch.select(_STRETCH).append_column("tokens", listed)
 
@@ -283,9 +284,9 @@ def _token_rows(stretches: DataFrame, tokens_of: Callable[[pa.RecordBatch], Iter
 
 
 def _probes(suspects: DataFrame, search: PassageSearch) -> DataFrame:
-    """One end of each run that has an unsettled word, if earlier documents hold both ends and enough of the rest.
+    """The two ends of each run that has an unsettled word, if earlier documents hold both and enough of the rest.
 
-    A source holds both ends, so either leads to it. The one that turned up later in the corpus tends to be rarer.
+    Either end leads to a source. The one that turned up later in the corpus tends to be rarer, and is the `token`.
     """
     width = search.min_tokens
 
@@ -304,11 +305,19 @@ def _probes(suspects: DataFrame, search: PassageSearch) -> DataFrame:
             )
             familiar = 100 * _sliding_sums(new & ~seen, width) <= (100 - search.percent) * width
             firsts = np.flatnonzero(familiar & (_sliding_sums(opened == closed, search.min_words) > 0))
-            lasts = firsts + width - 1
-            ends = np.where(since[firsts] > since[lasts], firsts, lasts)
-            yield distinct(tokens[ends[seen[firsts] & seen[lasts]]])
+            ends = np.stack([firsts, firsts + width - 1])
+            ends = ends[:, seen[ends].all(axis=0)]
+            yield tokens[np.where(since[ends[0]] > since[ends[1]], ends, ends[::-1])]
+
+    def list_ends(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            ends = list(choose(batch))
+            owners = batch.select(_STRETCH).take(np.repeat(np.arange(len(ends)), [pair.shape[1] for pair in ends]))
+            tokens, others = map(pa.array, np.concatenate(ends, axis=1))
+            yield owners.append_column("token", tokens).append_column("other", others)
 
-    return _token_rows(suspects, choose)
+    listed = suspects.mapInArrow(list_ends, "doc_id long, start long, token long, other long")
+    return listed.select(F.struct(*_STRETCH).alias("suspect"), "token", "other").distinct()
 
 
 def _compared(pairs: DataFrame, stretches: DataFrame, search: PassageSearch) -> DataFrame:
@@ -387,7 +396,7 @@ def _similar_parts(tokens: np.ndarray, source: np.ndarray, search: PassageSearch
             gaps = np.diff(shared)
             widest = np.flatnonzero(gaps == gaps.max())
             pending += np.split(shared, [widest[len(widest) // 2] + 1])
-        else:
+        elif len(source) >= search.min_tokens:
             # Every token is somewhere in the source, but they lie scattered there.
             source_runs = np.sort(shingle_hashes(source, search.min_tokens))
             verbatim = found_in(shingle_hashes(tokens[first : last + 1], search.min_tokens), source_runs)

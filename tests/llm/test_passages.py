@@ -102,6 +102,11 @@ def test_earlier_fragments_cannot_hide_an_edited_copy(spark, quoted, step):
     assert pairs_in(texts) <= behind_fragments <= expected
 
 
+def test_a_short_source_with_the_scattered_tokens_of_a_refrain_gives_no_passage():
+    refrain, source = np.arange(60, dtype=np.uint64) % 2, np.array([0, 7, 8, 9, 1], np.uint64)
+    assert list(passages._similar_parts(refrain, source, passages.PassageSearch())) == []
+
+
 def test_a_hot_passage_gives_the_same_result_when_it_is_spread(spark, monkeypatch):
     rng = random.Random(5)
     notice = prose(rng, 150)
