@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.llm.batches import slices
+from hearthline.llm.batches import list_array, slices
 from hearthline.llm.corpus import id_and_bytes, one_per_id, utf8
 from hearthline.llm.labels import label_sample, sigmoid
 from hearthline.sources.folders import materialized
@@ -57,7 +57,6 @@ class ToxicityTraining:
 
     Attributes:
         max_rows: The most labelled documents to learn from.
-        max_terms: The most terms to weigh. Spark picks those that are most clearly tied to toxic labels.
         max_swaps: The most distinct counterfactual changes to penalize; the commonest are taken.
         needed_evidence: By how many standard errors a term must be tied to toxic labels for a unit of its weight to
             cost one unit of summed log loss. Clearer terms cost far less and doubtful ones more (an adaptive lasso).
@@ -68,7 +67,6 @@ class ToxicityTraining:
     """
 
     max_rows: int = 50_000
-    max_terms: int = 2_000
     max_swaps: int = 50_000
     needed_evidence: float = 4.0
     sure_evidence: float = 6.0
@@ -139,18 +137,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining
     """Learn from the texts of `docs` and from `labels` with a `doc_id` and a `label` that is 1 for toxic.
 
     Labels count as `usable_labels` says. Without toxic examples, or without any, the model calls nothing toxic.
-    Spark reduces the sample to its distinct patterns of chosen terms, and only those are collected.
+    Any number of terms can get a weight. Spark reduces the sample to its distinct patterns of the terms that need
+    one, and only those are collected.
     """
     chosen = F.broadcast(label_sample(labels, docs, training.max_rows))
     labelled = id_and_bytes(one_per_id(docs)).join(chosen, "doc_id")
     # A text counts once, or every word of a much-copied toxic text would look toxic.
     with materialized(labelled.select("text", "label").distinct(), "labelled-texts") as sample:
-        telling = _telling_terms(sample, training).toArrow()
+        telling = _telling_terms(sample, training).toArrow().sort_by("term")
         known = telling["term"].to_pylist()
         vocabulary = Vocabulary(known)
-        examples = _patterns(sample, vocabulary).toArrow()
         swaps = _swap_changes(sample, vocabulary, training).toArrow()
-    bias, weights = _minimize(examples, swaps, telling, training.counterfactual)
+        with materialized(_patterns(sample, vocabulary), "term-patterns") as patterns:
+            bias, weights = _fit(patterns, swaps, telling, training)
     return ToxicityModel(bias, {term: weight for term, weight in zip(known, weights.tolist()) if weight > 0})
 
 
@@ -177,7 +176,11 @@ def _score(model: ToxicityModel) -> Column:
 
 
 def _telling_terms(sample: DataFrame, training: ToxicityTraining) -> DataFrame:
-    """The terms with the clearest excess of toxic texts, with the `cost` of their weight and its `prior`."""
+    """The terms with an excess of toxic texts that can get a weight, with the `cost` of that weight and its `prior`.
+
+    A unit of weight saves less than a unit of loss per toxic text. So a term that costs more than that stays at zero,
+    unless its prior or a swap draws it up.
+    """
 
     def list_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -190,13 +193,13 @@ def _telling_terms(sample: DataFrame, training: ToxicityTraining) -> DataFrame:
     toxic, texts, evidence = F.col("toxic"), F.col("texts"), F.col("evidence")
     odds_ratio = (toxic + 0.5) / (texts - toxic + 0.5) * (1 - share) / share
     is_sure = (evidence >= training.sure_evidence) & (toxic >= _NEARLY_ALWAYS * texts)
+    is_swapped = F.col("term").isin(sorted(terms({word for group in training.identity_terms for word in group})))
     return (
         counts.withColumn("evidence", (toxic - texts * share) / F.sqrt(texts * share * (1 - share)))
         .where((toxic > 1) & (evidence > 0))
-        .orderBy(evidence.desc(), "term")
-        .limit(training.max_terms)
         .withColumn("cost", (training.needed_evidence / evidence) ** 4)
         .withColumn("prior", F.when(is_sure, F.log(odds_ratio)).otherwise(0.0))
+        .where((F.col("cost") < toxic) | is_sure | is_swapped)
     )
 
 
@@ -205,7 +208,55 @@ def _patterns(sample: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def present(texts: pa.Array) -> pa.Array:
         return pa.array([vocabulary.numbers_in(text) for text in _decoded(texts)], pa.list_(pa.int32()))
 
-    return sample.select(present("text").alias("terms"), "label").groupBy("terms", "label").count()
+    return sample.select(present("text").alias("terms"), "label")
+
+
+def _fit(
+    patterns: DataFrame, swaps: pa.Table, telling: pa.Table, training: ToxicityTraining
+) -> tuple[float, np.ndarray]:
+    """Fit the clear terms, and add every other one whose weight would save more than it costs, until none is left.
+
+    The loss is convex, so this is also its minimum over all terms, and most common words are never collected.
+    """
+    active = (telling["evidence"].to_numpy() >= training.needed_evidence) | (telling["prior"].to_numpy() > 0)
+    for side in ("lost", "gained"):
+        active[swaps[side].combine_chunks().flatten().to_numpy()] = True
+    while True:
+        bias, weights = _minimize(_examples(patterns, active), swaps, telling, training.counterfactual)
+        wanted = ~active & (_savings(patterns, bias, weights) > telling["cost"].to_numpy())
+        if not wanted.any():
+            return bias, weights
+        active = active | wanted
+
+
+def _examples(patterns: DataFrame, active: np.ndarray) -> pa.Table:
+    """The distinct patterns of the `active` terms, with their `label` and `count`."""
+
+    @F.arrow_udf("array<int>")
+    def narrowed(found: pa.Array) -> pa.Array:
+        rows, numbers = _entries(found)
+        return list_array(numbers[active[numbers]], np.bincount(rows[active[numbers]], minlength=len(found)))
+
+    return patterns.withColumn("terms", narrowed("terms")).groupBy("terms", "label").count().toArrow()
+
+
+def _savings(patterns: DataFrame, bias: float, weights: np.ndarray) -> np.ndarray:
+    """For each term, how fast the summed log loss falls as its weight rises."""
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, numbers = _entries(batch["terms"])
+            errors = batch["label"].to_numpy() - sigmoid(bias + np.bincount(rows, weights[numbers], batch.num_rows))
+            sums = np.bincount(numbers, errors[rows]).astype(float)
+            yield pa.record_batch({"term": np.flatnonzero(sums), "saving": sums[sums != 0]})
+
+    totals = patterns.mapInArrow(add_up, "term long, saving double").groupBy("term").sum("saving").toArrow()
+    return np.bincount(*(column.to_numpy() for column in totals.columns), len(weights))
+
+
+def _entries(found: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the number of each term in lists of terms."""
+    return np.repeat(np.arange(len(found)), found.value_lengths().to_numpy()), found.flatten().to_numpy()
 
 
 def _swap_changes(sample: DataFrame, vocabulary: Vocabulary, training: ToxicityTraining) -> DataFrame:
@@ -262,6 +313,8 @@ def _minimize(examples: pa.Table, swaps: pa.Table, telling: pa.Table, pairing: f
     # Row sums of an upper bound of the Hessian, which make every step a safe one.
     curvature = texts.transposed_times(counts * texts.times(ones) / 4) + ridges
     curvature += lost.transposed_times(coupling) + gained.transposed_times(coupling)
+    # A term that is in no example has only its cost, and stays at zero under any step size.
+    curvature[curvature == 0] = 1
 
     weights = ahead = np.zeros(width + 1)
     for step in range(_FIT_STEPS):

@@ -67,6 +67,28 @@ def test_swapping_identity_terms_removes_false_positives(spark):
     assert padded_abuse > 0.9
 
 
+def test_every_one_of_many_insults_is_learned(spark):
+    # Made-up insults of seven terms each, some rarer than others.
+    rng = random.Random(4)
+    insults = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=10)) for _ in range(600)]
+    examples = [(insult, 1) for number, insult in enumerate(insults) for _ in range(8 + number % 5)]
+    examples += [("neighbor", 0)] * 24_000
+    rng.shuffle(examples)
+    docs = documents(spark, {doc_id: f"you {word} {doc_id}" for doc_id, (word, _) in enumerate(examples)})
+    model = toxicity.fit_toxicity(docs, labelled(spark, enumerate(label for _, label in examples)))
+    assert model.probabilities(f"you {insult}" for insult in insults).min() > 0.5
+    assert model.probabilities(["you neighbor"])[0] < 0.1
+
+
+def test_a_term_with_modest_evidence_gets_the_weight_that_pays_off(spark):
+    # Made-up texts, too few for the insult to reach the needed evidence.
+    docs = documents(spark, {n: f"you {'oaf' if n < 6 else 'pal'} {n}" for n in range(15)})
+    model = toxicity.fit_toxicity(docs, labelled(spark, ((n, int(n < 6)) for n in range(15))))
+    rude, polite = model.probabilities(["oaf", "pal"])
+    # The squared evidence is 60 / 7. At the minimum, the errors on the six toxic texts add up to the term's cost.
+    assert 6 * (1 - rude) == pytest.approx((4**2 / (60 / 7)) ** 2) and rude > polite
+
+
 def test_the_automaton_finds_the_terms_that_splitting_into_words_gives():
     rng = random.Random(3)
     texts = ["".join(rng.choices("aAbb_1éΣİ語🙂 -\n\0", k=rng.randrange(60))) for _ in range(2_000)]
