@@ -19,15 +19,20 @@ from hearthline.sources.folders import Scratch
 # Agreement through a near spelling or an alias gives this part of the odds that plain agreement would.
 INDIRECT_TRUST = 0.1
 
-_PERSONAL = ("surname", "given_name", "dob", "demographics")
+# This many birth dates, whole names or unsteady demographics under one number are more than one person's slips.
+MANY_VALUES = 5
+
+_IDENTIFYING = ("surname", "given_name", "dob")
+_PERSONAL = (*_IDENTIFYING, "demographics")
 
 
 def own_records(shelter: DataFrame, pool: DataFrame, assessments: DataFrame, scratch: Scratch) -> DataFrame:
     """The distinct records that describe the person to whom their case number belongs.
 
-    A number that desks use for many people, such as the one for walk-ins, would join all of them up. So a record
+    A number that desks use for many people, such as the one for walk-ins, would join all of them up. There a record
     counts only if it agrees with most of its number's rows: in the birth date, or else in a part of the name while
-    the demographics are steady. A record without a birth date gets the usual one of its number.
+    the demographics are steady. Any other number also keeps the records that are `_like_the_leading` one, so it is
+    never left without any. A record without a birth date gets the usual one of its number.
     """
     records = scratch.table(_records(shelter, pool, assessments), "records")
     has_usual_dob = "2 * usual_dob.rows > dob_rows OR 2 * usual_dob.rows = dob_rows AND dob_values = 1"
@@ -36,13 +41,17 @@ def own_records(shelter: DataFrame, pool: DataFrame, assessments: DataFrame, scr
         " OR surname = usual_surname.value AND 2 * usual_surname.rows > surname_rows AND nvl(dob_values, 0) <= 1"
     )
     steady = "nvl(2 * usual_demographics.rows >= demographics_rows, true)"
-    return (
+    many = f"greatest(dob_values, least(surname_values, given_name_values), if({steady}, 0, demographics_values))"
+    judged = (
         salted_join(records, _usual_values(records), ["case_number"], "inner")
         .withColumn("own_dob", F.expr(f"if({has_usual_dob}, usual_dob.value, NULL)"))
         .withColumn("dob", F.coalesce("dob", "own_dob"))
-        .where(f"dob = own_dob OR ({by_name}) AND {steady}")
-        .select(*records.drop("rows", "dob_asked").columns)
+        .withColumn("agrees", F.expr(f"nvl(dob = own_dob OR ({by_name}) AND {steady}, false)"))
+        .where(f"agrees OR {many} < {MANY_VALUES}")
     )
+    judged = scratch.table(judged.select(*records.columns, "agrees"), "judged-records")
+    columns = records.drop("rows", "dob_asked").columns
+    return judged.where("agrees").select(*columns).union(_like_the_leading(judged).select(*columns))
 
 
 def latest_profiles(records: DataFrame) -> DataFrame:
@@ -105,6 +114,19 @@ def _records(shelter: DataFrame, pool: DataFrame, assessments: DataFrame) -> Dat
     )
 
 
+def _like_the_leading(judged: DataFrame) -> DataFrame:
+    """The records without a majority that are near their number's leading record in half of the fields or more.
+
+    Near is within two edits, and only fields that both fill in count. The others are taken for somebody else's
+    record under a mistyped number, which would join two people up.
+    """
+    filled = F.array_size(F.array_compact(F.array(*_IDENTIFYING)))
+    leader = F.max(F.struct("agrees", filled, "rows", "start_date", *_IDENTIFYING)).alias("leader")
+    leaders = judged.groupBy("case_number").agg(leader, F.every("agrees").alias("unanimous")).where("NOT unanimous")
+    votes = " + ".join(f"nvl(2 * int(levenshtein({field}, leader.{field}, 2) >= 0) - 1, 0)" for field in _IDENTIFYING)
+    return salted_join(judged.where("NOT agrees"), leaders, ["case_number"], "inner").where(f"{votes} >= 0")
+
+
 def _usual_values(records: DataFrame) -> DataFrame:
     """Per client and personal field: the commonest value with its rows, all rows, and the number of values."""
     values = records.unpivot(["case_number", "rows", "dob_asked"], list(_PERSONAL), "field", "value")

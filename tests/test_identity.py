@@ -137,3 +137,20 @@ def test_linkage_uses_earlier_names_typos_aliases_and_family_ids_but_not_shared_
     assert [person[number] for number in (-1, -2, -3)] == [-1, -2, -3]
     assert sum(number % ALIAS != person[number] for number in person if number >= 0) <= 0.01 * len(found)
     assert {folder.name.rpartition("-")[0] for folder in set(shared.glob("*")) - before} == {"components", "members"}
+
+
+def test_linkage_keeps_a_client_whose_records_tie_without_joining_strangers(spark, tmp_path):
+    shelter, pool = population(1_500)
+    people = [row for row in shelter if row["case_number"] < ALIAS]
+    # Made-up second numbers with two rows: a true one, and one with slips in the given name and the birth date.
+    for row in people[:30]:
+        slips = {"client_name": row["client_name"] + "z", "dob": row["dob"] + timedelta(10)}
+        shelter += [{**row, **slip, "case_number": row["case_number"] + 2 * ALIAS} for slip in ({}, slips)]
+    strangers = list(zip(people[100:120], people[200:220]))
+    shelter += [{**row, "case_number": 3 * ALIAS + number} for number, pair in enumerate(strangers) for row in pair]
+
+    data_dir = write_tables(tmp_path / "in", shelter_extract=shelter, pool_extract=pool, assessment_extract=[])
+    linked = jobs.probabilistic_client_linkage(spark, data_dir, output=str(tmp_path / "out")).collect()
+    person = {row.case_number: row.person_id for row in linked}
+    assert all(person[row["case_number"] + 2 * ALIAS] == row["case_number"] for row in people[:30])
+    assert all(person[one["case_number"]] != person[other["case_number"]] for one, other in strangers)
