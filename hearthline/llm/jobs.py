@@ -1,4 +1,4 @@
-"""The corpus operators with their usual settings, on a folder with the tables `documents`, `labels` and `pages`.
+"""The corpus operators with their usual settings, on a folder of `documents`, `labels`, `pages` and `embeddings`.
 
 Each job reports on every document. Where the operator's own output is bulky, the report holds its digest.
 """
@@ -13,6 +13,7 @@ from hearthline.errors import InputError
 from hearthline.llm import bpe, exact_dedup, imatch, mixing, near_dedup, passages, quality, suffix_dedup, toxicity, warc
 from hearthline.llm.corpus import read_table, table_path
 from hearthline.llm.labels import HoldOut
+from hearthline.llm.neighbors import build_index, nearest_neighbors
 from hearthline.sources.folders import fresh_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -114,6 +115,12 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return imatch.fingerprints(read_table(spark, data_dir, "documents"))
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str, every: int = 100) -> DataFrame:
+    """Index all embeddings, and find the ten nearest to each one whose id is divisible by `every`."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbors(build_index(vectors), vectors.where(F.col("vec_id") % every == 0))
+
+
 def train_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """Fit the toxicity classifier to the folder's labels that are not held out."""
     labels = TOXICITY_HOLD_OUT.training_labels(read_table(spark, data_dir, "labels"), "toxic")
