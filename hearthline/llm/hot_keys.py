@@ -1,12 +1,13 @@
 """Grouping by hashes of text, of which a few may be in a third of all documents."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthline.functions.columns import named
 from hearthline.sources.folders import materialized
 
 # The bound on the list of hot keys. A key that misses the list has at most about one in this many rows.
@@ -33,15 +34,21 @@ def find_hot_keys(docs: DataFrame, keyed_rows: Callable[[DataFrame], DataFrame],
 
 
 def with_key_total(rows: DataFrame, key: str, hot: np.ndarray, name: str, total: Column) -> DataFrame:
-    """Add the aggregate `total` over each key's rows, in one shuffle that spreads the `hot` keys by `doc_id`.
+    """`with_key_totals` for one aggregate."""
+    return with_key_totals(rows, key, hot, {name: total})
+
+
+def with_key_totals(rows: DataFrame, key: str, hot: np.ndarray, totals: Mapping[str, Column]) -> DataFrame:
+    """Add aggregates over each key's rows, in one shuffle that spreads the `hot` keys by `doc_id`.
 
     The totals of the hot keys are aggregated beforehand and broadcast, which computes `rows` a second time.
-    The shuffle is explicit, so that the input of `total` is computed after it and does not travel.
+    The shuffle is explicit, so that the inputs of the totals are computed after it and do not travel.
     """
     if not len(hot):
-        return rows.repartition(key).withColumn(name, total.over(Window.partitionBy(key)))
+        return rows.repartition(key).withColumns({name: totals[name].over(Window.partitionBy(key)) for name in totals})
     listed = F.broadcast(rows.sparkSession.createDataFrame(pa.table({key: hot})))
-    known = F.broadcast(rows.join(listed, key, "left_semi").groupBy(key).agg(total.alias(name)))
-    salt = F.when(F.col(name).isNotNull(), F.col("doc_id"))
+    known = F.broadcast(rows.join(listed, key, "left_semi").groupBy(key).agg(*named(totals)))
+    salt = F.when(F.isnotnull(next(iter(totals))), F.col("doc_id"))
     spread = rows.join(known, key, "left").withColumn("_salt", salt).repartition(key, "_salt")
-    return spread.withColumn(name, F.coalesce(name, total.over(Window.partitionBy(key, "_salt")))).drop("_salt")
+    filled = {name: F.coalesce(name, total.over(Window.partitionBy(key, "_salt"))) for name, total in totals.items()}
+    return spread.withColumns(filled).drop("_salt")

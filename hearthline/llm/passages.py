@@ -1,69 +1,40 @@
-"""Finding passages that nearly repeat a passage of an earlier document, through compact windows.
-
-The method is from Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale for Large Language Model
-Memorization Evaluation" (SIGMOD 2023). The tokens are word shingles. Under one hash function, each node of the
-Cartesian tree of a text is a *compact window*: all the subsequences around it have its token as their min-hash.
-Only about 2n/t nodes of a text of n tokens have subsequences of t tokens, so only those are shuffled.
-
-1. Each compact window is matched with the first one in the corpus that has its min-hash, which settles most copies.
-2. Where matches with one document overlap under enough hash functions, the two passages are compared in full.
-3. The first holder of a min-hash may share less than a passage, and so hide the true source. The runs of words
-   to which that can have happened are compared whole, so that no verbatim repeat depends on luck.
-4. Runs that share enough min-hashes with any other text form *stretches*. A run in them that still has unsettled
-   words is compared with every earlier stretch that can hold its first token, its last one and most of the rest.
+"""Finding passages that nearly repeat a passage of an earlier document, through `compact_windows`.
+
+1. Each compact window is matched with the first one in the corpus that has its min-hash.
+2. Where matches with one document overlap under enough hash functions, the two passages are compared in full. This
+   settles most copies, and is all there is to do for a min-hash that only two windows have.
+3. The first holder of a more *crowded* min-hash may share less than a passage, and so hide the true source. Such runs
+   go on to `further_sources`. A run with the very tokens of an earlier one is of that one's class, and stays behind.
 """
 
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthline.errors import InputError
-from hearthline.llm.batches import list_array, odd_multipliers, offsets_of, slices
+from hearthline.llm.batches import offsets_of, slices
+from hearthline.llm.compact_windows import PassageSearch, sliding_counts, windows_of
 from hearthline.llm.corpus import id_and_bytes, one_per_id
-from hearthline.llm.hot_keys import find_hot_keys, with_key_total
-from hearthline.llm.spans import SPAN_COLUMNS, cut_spans
-from hearthline.llm.words import Words, distinct, found_in, shingle_hashes, shingle_sets, similar, split_words
-from hearthline.operators.skew import MAX_BROADCAST_ROWS, sized_join
+from hearthline.llm.further_sources import further_passages
+from hearthline.llm.hot_keys import find_hot_keys, with_key_totals
+from hearthline.llm.spans import cut_spans
+from hearthline.llm.words import Words, distinct, found_in, shingle_hashes, similar, split_words
+from hearthline.operators.skew import MAX_BROADCAST_ROWS
 from hearthline.sources.folders import Scratch, materialize
 
-# Ties go by a scrambled position, which keeps the tree of a text that repeats one word shallow.
-_SCRAMBLE = np.uint32(0x9E3779B1)
-_UNSCRAMBLE = np.uint32(pow(int(_SCRAMBLE), -1, 2**32))
-_HIGH_HALF = np.uint64(2**64 - 2**32)
-
-# In bytes: where the first and the last of a window's shortest subsequences begin, and where the last one ends.
+# In bytes: where the first and the last of a window's runs begin, and where the last one ends.
 _POSITIONS = ("start", "last_start", "stop")
 
-_STRETCH = ["doc_id", "start"]
-
-
-@dataclass(frozen=True)
-class PassageSearch:
-    """What counts as a repeated passage, and how hard it is looked for.
-
-    Attributes:
-        min_words: The least length of a passage.
-        shingle_words: The words per token. In a very large corpus, longer tokens meet by chance less often.
-        percent: The least Jaccard similarity of the tokens of two passages.
-        hashes: The number of hash functions.
-        min_hashes: Under how many of them a run of `min_words` words must match for the passages to be compared.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    percent: int = 75
-    hashes: int = 5
-    min_hashes: int = 2
-
-    @property
-    def min_tokens(self) -> int:
-        return self.min_words - self.shingle_words + 1
+# A passage has a `stop` and a `source_id`. A stretch has a `text`, and the last two columns if a run of it is open.
+_FINDING = pa.schema(
+    dict.fromkeys(["doc_id", "start", "stop", "source_id"], pa.int64())
+    | dict.fromkeys(["text", "open", "settled"], pa.binary())
+)
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -71,11 +42,10 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
 
     Positions are bytes of UTF-8 at the edges of words, and passages may overlap. Every passage is verified. An
     edited one is found with high probability, however many earlier documents hold pieces of it, and no run of
-    `min_words` words is left outside the passages of two documents. The runs that only this last guarantee finds
-    have no `source_id`. Repeats within a document stay.
+    `min_words` words is left outside the passages of two documents. Repeats within a document stay.
 
     Null, empty and short texts have no passages, and a text of any length is searched whole. Rows without an id
-    or with the same id are treated as `one_per_id` says. Other columns are ignored.
+    or with the same id are treated as `one_per_id` says. An empty table gives no rows. Other columns are ignored.
     """
     return _repeated_passages(id_and_bytes(one_per_id(docs)), search)
 
@@ -88,43 +58,19 @@ def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
     return cut.withColumn("text", F.col("kept").cast("string")).drop("kept")
 
 
-def cartesian_nodes(hashes: np.ndarray, lows: np.ndarray, highs: np.ndarray, min_tokens: int) -> np.ndarray:
-    """The nodes over at least `min_tokens` positions in the Cartesian trees of the ranges from `lows` up to `highs`.
-
-    Gives three rows: where each node's range begins, where its least hash is, and where the range ends. All the
-    trees are built together, one level at a time.
-    """
-    keys = np.append(hashes & _HIGH_HALF | np.arange(len(hashes), dtype=np.uint32) * _SCRAMBLE, np.uint64(0))
-    nodes = [np.empty((3, 0), np.int64)]
-    while (wide := highs - lows >= min_tokens).any():
-        lows, highs = lows[wide], highs[wide]
-        least = np.minimum.reduceat(keys, np.column_stack([lows, highs]).ravel())[::2]
-        roots = (least.astype(np.uint32) * _UNSCRAMBLE).astype(np.int64)
-        nodes.append(np.stack([lows, roots, highs]))
-        lows, highs = np.column_stack([lows, roots + 1]).ravel(), np.column_stack([roots, highs]).ravel()
-    return np.concatenate(nodes, axis=1)
-
-
 def _repeated_passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
     if not (1 <= search.shingle_words <= search.min_words and 1 <= search.min_hashes <= search.hashes):
         raise InputError(f"no passage can satisfy {search}")
     with Scratch(texts.sparkSession, "passage-search") as scratch:
         matches = scratch.table(_matches(texts, search), "window-matches")
         found = scratch.table(_verified(_suspects(texts, matches, search), search), "verified")
-        spans = found.where("text IS NULL")
-        first_holders = spans.where("source_id IS NULL").groupBy("run").agg(F.min("doc_id").alias("doc_id"))
-        spans = spans.join(first_holders, ["run", "doc_id"], "left_anti")
-        settled = scratch.table(spans.select("doc_id", "start", "stop", "source_id"), "settled")
-        # An equal stretch in a later document is a verbatim repeat, and adds nothing as a source.
-        earliest = F.min(F.struct(*_STRETCH)).alias("place")
-        stretches = found.where("text IS NOT NULL").groupBy("text", "occurrence").agg(earliest)
-        stretches = scratch.table(stretches.select("place.*", "text"), "stretches")
-        hidden = _compared(_stretch_pairs(stretches, settled, search, scratch), stretches, search)
-        return materialize(settled.unionByName(hidden.join(settled, [*_STRETCH, "stop"], "left_anti")), "passages")
+        first = found.where("text IS NULL").select("doc_id", "start", "stop", "source_id")
+        further = further_passages(found.where("text IS NOT NULL").drop("stop", "source_id"), search, scratch)
+        return materialize(reduce(DataFrame.unionByName, further, first), "passages")
 
 
 def _suspects(texts: DataFrame, matches: DataFrame, search: PassageSearch) -> DataFrame:
-    """The texts with their `shared` windows, those of them that `matched` an earlier one, and their `candidates`."""
+    """The texts with their `candidates`, and the windows whose min-hashes are `shared` with any other."""
     passage = F.expr("substring(text, source_start + 1, source_stop - source_start) AS source")
     # With the texts under the same names in every join, they are shuffled once.
     candidates = (
@@ -134,14 +80,13 @@ def _suspects(texts: DataFrame, matches: DataFrame, search: PassageSearch) -> Da
         .groupBy(F.col("suspect_id").alias("doc_id"))
         .agg(F.collect_list(F.struct("start", "stop", "source_id", passage)).alias("candidates"))
     )
-    later = matches.selectExpr("doc_id", "start", "last_start", "true AS is_later")
-    firsts = matches.select("min_hash", "source_id", "source_start", "source_last_start").distinct().drop("min_hash")
-    window = F.struct("start", "last_start")
+    later = matches.selectExpr("doc_id", "start", "last_start", "is_crowded", "source_id < doc_id AS is_later")
+    firsts = matches.select("min_hash", "source_id", "source_start", "source_last_start", "is_crowded").distinct()
     shared = (
-        later.union(firsts.withColumn("is_later", F.lit(False)))
+        later.union(firsts.drop("min_hash").withColumn("is_later", F.lit(False)))
         .groupBy("doc_id")
-        .agg(F.collect_list(window).alias("shared"), F.collect_list(F.when(F.col("is_later"), window)).alias("matched"))
-        .where(F.size("shared") >= min(search.min_hashes, _hiding_matches(search)))
+        .agg(F.collect_list(F.struct(*later.columns[1:])).alias("shared"))
+        .where(f"size(shared) >= {search.min_hashes} AND (array_max(shared.is_later) OR array_max(shared.is_crowded))")
     )
     return texts.join(shared, "doc_id").join(candidates, "doc_id", "left")
 
@@ -152,18 +97,12 @@ def _compact_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     def build_trees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch["text"])
-            tokens = shingle_hashes(words.hashes, search.shingle_words)
-            token_stops = words.bounds[1:] - search.shingle_words + 1
-            for multiplier in odd_multipliers(search.hashes, "passage"):
-                hashes = tokens * multiplier
-                lows, roots, highs = cartesian_nodes(hashes, words.bounds[:-1], token_stops, search.min_tokens)
-                first = np.maximum(lows, roots - search.min_tokens + 1)
-                last = np.minimum(roots, highs - search.min_tokens)
-                stops = words.stops[last + search.min_words - 1]
-                positions = np.stack([words.starts[first], words.starts[last], stops])
+            for windows in windows_of(words, shingle_hashes(words.hashes, search.shingle_words), search):
+                stops = words.stops[windows.lasts + search.min_words - 1]
+                positions = np.stack([words.starts[windows.firsts], words.starts[windows.lasts], stops])
                 upper, lower = (half[0] << 32 | half[1] << 16 | half[2] for half in np.divmod(positions, 2**16))
-                owners = batch["doc_id"].take(np.searchsorted(words.bounds, roots, "right") - 1)
-                min_hashes = hashes[roots].view(np.int64)
+                owners = batch["doc_id"].take(np.searchsorted(words.bounds, windows.roots, "right") - 1)
+                min_hashes = windows.min_hashes.view(np.int64)
                 yield pa.record_batch({"min_hash": min_hashes, "lower": lower, "doc_id": owners, "upper": upper})
 
     return texts.mapInArrow(build_trees, "min_hash long, lower long, doc_id long, upper long")
@@ -178,9 +117,11 @@ def _matches(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Each window that is not the first with its min-hash, and the place of the first."""
     hot = find_hot_keys(texts, lambda probed: _compact_windows(probed, search), "min_hash")
     place = F.struct("doc_id", "upper", "lower")
-    windows = with_key_total(_compact_windows(texts, search), "min_hash", hot, "source", F.min(place))
+    totals = {"source": F.min(place), "holders": F.count("*")}
+    windows = with_key_totals(_compact_windows(texts, search), "min_hash", hot, totals)
     return windows.withColumn("own", place).where("source < own").selectExpr(
         "min_hash",
+        "holders > 2 AS is_crowded",
         "doc_id",
         *(f"{_unpacked('own', position)} AS {position}" for position in _POSITIONS),
         "source.doc_id AS source_id",
@@ -212,172 +153,62 @@ def _with_overlap_group(rows: DataFrame, keys: list[str], start: str, stop: str,
 
 
 def _verified(suspects: DataFrame, search: PassageSearch) -> DataFrame:
-    """Confirmed passages with a `source_id`, the contested runs outside them with a `run` hash, and the stretches."""
+    """The passages that the candidates confirm, and the stretches of crowded runs that are the first of their class."""
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words = split_words(batch["text"])
-            firsts, lasts, source_ids = np.array([*_confirmed(batch, words, search)], np.int64).reshape(-1, 3).T
-            contested = _match_counts(batch["matched"], words) >= _hiding_matches(search)
-            for first, last in zip(firsts, lasts):
-                contested[first : last - search.min_words + 2] = False
-            runs = np.flatnonzero(contested)
-            hashes = _run_hashes(words.hashes, runs, search.min_words).view(np.int64)
-            yield _span_rows(batch, words, firsts, lasts, source_ids, None)
-            yield _span_rows(batch, words, runs, runs + search.min_words - 1, None, hashes)
-            yield _stretch_rows(batch, words, search)
-
-    return suspects.mapInArrow(verify, f"{SPAN_COLUMNS}, source_id long, run long, text binary, occurrence long")
-
-
-def _stretch_rows(batch: pa.RecordBatch, words: Words, search: PassageSearch) -> pa.RecordBatch:
-    """Each chain of runs with enough shared min-hashes: its `text`, and which `occurrence` of it in its document."""
-    runs = np.flatnonzero(_match_counts(batch["shared"], words) >= search.min_hashes)
+            words, ids, findings = split_words(batch["text"]), batch["doc_id"].to_pylist(), []
+            settled, echoed = np.zeros((2, len(words.hashes)), bool)
+            for row, first, last, source_id, equal_runs in _confirmed(batch, words, search):
+                settled[first : last + 1] = echoed[equal_runs] = True
+                span = {"start": words.starts[first], "stop": words.stops[last]}
+                findings.append({"doc_id": ids[row], "source_id": source_id} | span)
+            findings += _stretches(batch, words, settled, echoed, search)
+            yield pa.RecordBatch.from_pylist(findings, _FINDING)
+
+    return suspects.mapInArrow(verify, from_arrow_schema(_FINDING))
+
+
+def _stretches(
+    batch: pa.RecordBatch, words: Words, settled: np.ndarray, echoed: np.ndarray, search: PassageSearch
+) -> Iterator[dict]:
+    """Each chain of crowded runs. `settled` marks the words in passages, and `echoed` the runs a source has."""
+    shared, crowded, later = _window_counts(batch["shared"], words)
+    is_crowded = (shared >= search.min_hashes) & (crowded > 0) & ~echoed
+    runs = np.flatnonzero(is_crowded)
+    is_open = is_crowded & (later >= search.min_hashes)
+    is_open[runs] &= sliding_counts(~settled, search.min_words)[runs] > search.slack
     rows = np.searchsorted(words.bounds, runs, "right") - 1
     apart = np.ones(len(runs) + 1, bool)
     apart[1:-1] = (np.diff(runs) > search.min_words) | (np.diff(rows) > 0)
-    firsts, lasts = runs[apart[:-1]], runs[apart[1:]] + search.min_words - 1
-    texts, occurrences, counts = [], [], Counter()
-    for row, start, stop in zip(rows[apart[:-1]], words.starts[firsts], words.stops[lasts]):
-        text = batch["text"][row].as_buffer()[start:stop].to_pybytes()
-        counts[row, text] += 1
-        texts.append(text)
-        occurrences.append(counts[row, text])
-    return _span_rows(batch, words, firsts, lasts, None, None, texts, occurrences)
-
-
-def _stretch_pairs(stretches: DataFrame, settled: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
-    """Each stretch as `suspect`, with every stretch of an earlier document that holds both tokens of a probe."""
-    hot = find_hot_keys(stretches, lambda probed: _stretch_tokens(probed, search), "token")
-    place = F.struct(*_STRETCH)
-    tokens = with_key_total(_stretch_tokens(stretches, search), "token", hot, "earliest", F.min(place))
-    later = scratch.table(tokens.where(F.col("earliest") < place), "later-tokens")
-    seen = F.sort_array(F.collect_list(F.struct("token", "earliest.doc_id"))).alias("seen")
-    edges = (F.sort_array(F.collect_list(edge)).alias(f"settled_{edge}s") for edge in ("start", "stop"))
-    suspects = stretches.join(later.where("earliest.doc_id < doc_id").groupBy(*_STRETCH).agg(seen), _STRETCH)
-    suspects = suspects.join(settled.groupBy("doc_id").agg(*edges), "doc_id", "left")
-    probes = scratch.table(_probes(suspects, search), "probes")
-    size = probes.count()
-    wanted = probes.select(F.explode(F.array("token", "other")).alias("token")).distinct()
-    holders = sized_join(later, wanted, ["token"], "left_semi", 2 * size)
-    holders = scratch.table(holders.select("token", F.inline(F.array("earliest", place))).distinct(), "holders")
-    return (
-        sized_join(holders, probes, ["token"], "inner", size)
-        .where("doc_id < suspect.doc_id")
-        .join(holders.withColumnRenamed("token", "other"), ["other", *_STRETCH], "left_semi")
-        .select("suspect", *_STRETCH)
-        .distinct()
-    )
-
+    for row, first, last in zip(rows[apart[:-1]], runs[apart[:-1]], runs[apart[1:]]):
+        stop, open_runs = last + search.min_words, is_open[first : last + 1]
+        text = batch["text"][row].as_buffer()[words.starts[first] : words.stops[stop - 1]].to_pybytes()
+        state = {"open": open_runs.tobytes(), "settled": settled[first:stop].tobytes()} if open_runs.any() else {}
+        yield {"doc_id": batch["doc_id"][row].as_py(), "start": words.starts[first], "text": text} | state
 
-def _stretch_tokens(stretches: DataFrame, search: PassageSearch) -> DataFrame:
-    """A row for each distinct `token` of a stretch."""
-
-    def list_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            tokens = shingle_sets(batch["text"], search.shingle_words)
-            listed = list_array(np.concatenate(tokens).view(np.int64), [*map(len, tokens)])
-            yield batch.select(_STRETCH).append_column("tokens", listed)
 
-    listed = stretches.mapInArrow(list_tokens, "doc_id long, start long, tokens array<long>")
-    return listed.select(*_STRETCH, F.explode("tokens").alias("token"))
-
-
-def _probes(suspects: DataFrame, search: PassageSearch) -> DataFrame:
-    """The two ends of each run that has an unsettled word, if earlier documents hold both and enough of the rest.
-
-    Either end leads to a source. The one that turned up later in the corpus tends to be rarer, and is the `token`.
-    """
-    width = search.min_tokens
-
-    def choose(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        words = split_words(batch["text"])
-        for row, tokens in enumerate(_tokens_per_text(words, search)):
-            tokens = tokens.view(np.int64)
-            known, holders = (values.to_numpy() for values in batch["seen"][row].values.flatten())
-            seen, since = found_in(tokens, known), holders.take(known.searchsorted(tokens), mode="clip")
-            new = np.zeros(len(tokens), bool)
-            new[np.unique(tokens, return_index=True)[1]] = True
-            positions = words.starts[words.bounds[row] : words.bounds[row + 1]] + batch["start"][row].as_py()
-            opened, closed = (
-                np.searchsorted(batch[edges][row].values or [], positions, "right")
-                for edges in ("settled_starts", "settled_stops")
-            )
-            familiar = 100 * _sliding_sums(new & ~seen, width) <= (100 - search.percent) * width
-            firsts = np.flatnonzero(familiar & (_sliding_sums(opened == closed, search.min_words) > 0))
-            ends = np.stack([firsts, firsts + width - 1])
-            ends = ends[:, seen[ends].all(axis=0)]
-            yield tokens[np.where(since[ends[0]] > since[ends[1]], ends, ends[::-1])]
-
-    def list_ends(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            ends = list(choose(batch))
-            owners = batch.select(_STRETCH).take(np.repeat(np.arange(len(ends)), [pair.shape[1] for pair in ends]))
-            tokens, others = map(pa.array, np.concatenate(ends, axis=1))
-            yield owners.append_column("token", tokens).append_column("other", others)
-
-    listed = suspects.mapInArrow(list_ends, "doc_id long, start long, token long, other long")
-    return listed.select(F.struct(*_STRETCH).alias("suspect"), "token", "other").distinct()
-
-
-def _compared(pairs: DataFrame, stretches: DataFrame, search: PassageSearch) -> DataFrame:
-    """The passages that the suspects repeat from the stretches they are paired with, and their earliest sources."""
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(slices(batches), "source"):
-            words = split_words(batch["text"])
-            sides = zip(_tokens_per_text(words, search), _tokens_per_text(split_words(batch["source"]), search))
-            parts = [
-                (row, first, last + search.shingle_words - 1)
-                for row, (tokens, source) in enumerate(sides)
-                for piece in _shared_pieces(source, tokens, search)
-                for first, last in _similar_parts(tokens, piece, search)
-            ]
-            rows, firsts, lasts = np.array(parts, np.int64).reshape(-1, 3).T
-            offsets = batch["start"].to_numpy()[rows]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(rows),
-                    "start": offsets + words.starts[words.bounds[rows] + firsts],
-                    "stop": offsets + words.stops[words.bounds[rows] + lasts],
-                    "source_id": batch["source_id"].take(rows),
-                }
-            )
-
-    sources = pairs.join(stretches, _STRETCH).selectExpr("suspect.*", "doc_id AS source_id", "text AS source")
-    found = sources.join(stretches, _STRETCH).mapInArrow(compare, f"{SPAN_COLUMNS}, source_id long")
-    return found.groupBy("doc_id", "start", "stop").agg(F.min("source_id").alias("source_id"))
-
-
-def _shared_pieces(source: np.ndarray, tokens: np.ndarray, search: PassageSearch) -> Iterator[np.ndarray]:
-    """The parts of `source` that have some of `tokens`, split wherever a whole run has none."""
-    places = np.flatnonzero(found_in(source, distinct(tokens)))
-    for piece in np.split(places, np.flatnonzero(np.diff(places) > search.min_tokens) + 1):
-        yield source[piece[0] : piece[-1] + 1]
-
-
-def _tokens_per_text(words: Words, search: PassageSearch) -> Iterator[np.ndarray]:
-    tokens = shingle_hashes(words.hashes, search.shingle_words)
-    return (tokens[first : stop - search.shingle_words + 1] for first, stop in pairwise(words.bounds))
-
-
-def _sliding_sums(values: np.ndarray, width: int) -> np.ndarray:
-    totals = offsets_of(values)
-    return totals[width:] - totals[:-width]
-
-
-def _confirmed(batch: pa.RecordBatch, words: Words, search: PassageSearch) -> Iterator[tuple[int, int, int]]:
-    """The first and last word and the source of each part of a candidate that is similar enough."""
+def _confirmed(batch: pa.RecordBatch, words: Words, search: PassageSearch) -> Iterator[tuple]:
+    """Each similar part of a candidate: its row, first and last word and source, and the runs that both have."""
     candidates = batch["candidates"].flatten()
     rows = np.repeat(np.arange(batch.num_rows), batch["candidates"].value_lengths().fill_null(0).to_numpy())
-    firsts, stops = (_word_numbers(words, rows, candidates.field(name)) for name in ("start", "stop"))
+    firsts, stops = _word_numbers(words, rows, candidates.field("start"), candidates.field("stop"))
     source_words = split_words(candidates.field("source"))
     tokens, source_tokens = (shingle_hashes(side.hashes, search.shingle_words) for side in (words, source_words))
     tail = search.shingle_words - 1
     for number, source_id in enumerate(candidates.field("source_id").to_pylist()):
         source = source_tokens[source_words.bounds[number] : source_words.bounds[number + 1] - tail]
-        for first, last in _similar_parts(tokens[firsts[number] : stops[number] - tail], source, search):
-            yield firsts[number] + first, firsts[number] + last + tail, source_id
+        for part in _similar_parts(tokens[firsts[number] : stops[number] - tail], source, search):
+            first, last = firsts[number] + part
+            own, known = (_run_classes(side, search.min_tokens) for side in (tokens[first : last + 1], source))
+            yield rows[number], first, last + tail, source_id, first + np.flatnonzero(found_in(own, np.sort(known)))
+
+
+def _run_classes(tokens: np.ndarray, width: int) -> np.ndarray:
+    """For each run, a hash that is equal for runs with the same first token and the same tokens after it."""
+    totals = np.cumsum(tokens)
+    runs = len(tokens) - width + 1
+    return totals[width - 1 :] - totals[:runs] - tokens[:runs]
 
 
 def _similar_parts(tokens: np.ndarray, source: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int]]:
@@ -403,53 +234,16 @@ def _similar_parts(tokens: np.ndarray, source: np.ndarray, search: PassageSearch
             yield from ((at, at + search.min_tokens - 1) for at in first + np.flatnonzero(verbatim))
 
 
-def _hiding_matches(search: PassageSearch) -> int:
-    """With this many of its min-hashes held by earlier text, a run has too few left to be found as a source."""
-    return search.hashes - search.min_hashes + 1
+def _window_counts(shared: pa.ListArray, words: Words) -> Iterator[np.ndarray]:
+    """For the run that begins at each word: how many of its windows are shared, crowded, and in an earlier document."""
+    windows, rows = shared.flatten(), np.repeat(np.arange(len(shared)), shared.value_lengths().to_numpy())
+    edges = _word_numbers(words, rows, windows.field("start"), windows.field("last_start"))
+    for chosen in (slice(None), *(np.asarray(windows.field(name)) for name in ("is_crowded", "is_later"))):
+        opened, closed = (np.bincount(runs[chosen], minlength=len(words.hashes)) for runs in edges)
+        yield offsets_of(opened - closed)[1:] + closed
 
 
-def _match_counts(matched: pa.ListArray, words: Words) -> np.ndarray:
-    """For the run that begins at each word, how many of its min-hashes are those of `matched` windows."""
-    rows = np.repeat(np.arange(len(matched)), matched.value_lengths().to_numpy())
-    opened, closed = (
-        offsets_of(np.bincount(_word_numbers(words, rows, matched.flatten().field(name)), minlength=len(words.hashes)))
-        for name in ("start", "last_start")
-    )
-    return opened[1:] - closed[:-1]
-
-
-def _word_numbers(words: Words, rows: np.ndarray, positions: pa.Array) -> np.ndarray:
+def _word_numbers(words: Words, rows: np.ndarray, *positions: pa.Array) -> np.ndarray:
     """The number of the first word that begins at or after each byte position in the text of each row."""
     owners = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-    return np.searchsorted(owners << 32 | words.starts, rows << 32 | positions.to_numpy())
-
-
-def _run_hashes(hashes: np.ndarray, firsts: np.ndarray, length: int) -> np.ndarray:
-    runs = np.zeros(len(firsts), np.uint64)
-    for step, multiplier in enumerate(odd_multipliers(length, "run")):
-        runs += hashes[firsts + step] * multiplier
-    return runs
-
-
-def _span_rows(
-    batch: pa.RecordBatch,
-    words: Words,
-    firsts: np.ndarray,
-    lasts: np.ndarray,
-    source_ids: np.ndarray | None,
-    runs: np.ndarray | None,
-    texts: list[bytes] | None = None,
-    occurrences: list[int] | None = None,
-) -> pa.RecordBatch:
-    missing = pa.nulls(len(firsts), pa.int64())
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"].take(np.searchsorted(words.bounds, firsts, "right") - 1),
-            "start": words.starts[firsts],
-            "stop": words.stops[lasts],
-            "source_id": missing if source_ids is None else source_ids,
-            "run": missing if runs is None else runs,
-            "text": pa.nulls(len(firsts), pa.binary()) if texts is None else pa.array(texts, pa.binary()),
-            "occurrence": missing if occurrences is None else pa.array(occurrences, pa.int64()),
-        }
-    )
+    return np.searchsorted(owners << 32 | words.starts, rows << 32 | np.stack(positions))

@@ -1,11 +1,14 @@
 """Repeated passages are found, and everything that is found is a repeat."""
 
+import logging
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
 
-from hearthline.llm import hot_keys, jobs, passages
+from hearthline.llm import further_sources, hot_keys, jobs, passages
+from hearthline.llm.compact_windows import cartesian_nodes
 from tests.llm.texts import ODD_DOCUMENTS, by_id, documents, edited, prose, shingles_of, words_of
 
 
@@ -13,9 +16,38 @@ def joined(texts: dict[int, list[str]]) -> dict[int, str]:
     return {doc_id: " ".join(words) for doc_id, words in texts.items()}
 
 
+def repeated_words(texts: dict[int, str]) -> set[tuple[int, int]]:
+    """By brute force, the words of every run that is like a passage with the same ends in any earlier document."""
+    earlier, repeated = defaultdict(list), set()
+    for doc_id in sorted(texts):
+        words = words_of(texts[doc_id])
+        tokens = [hash(tuple(words[at : at + 5])) for at in range(len(words) - 4)]
+        for at in range(len(tokens) - 45):
+            run, last = set(tokens[at : at + 46]), tokens[at + 45]
+            reaches = (source[first : first + 61] for source, first in earlier.get(tokens[at], ()))
+            others = (set(reach[: to + 1]) for reach in reaches if last in reach for to in places_of(last, reach))
+            if any(len(run & other) >= 0.75 * len(run | other) for other in others):
+                repeated.update((doc_id, word) for word in range(at, at + 50))
+        for at, token in enumerate(tokens):
+            earlier[token].append((tokens, at))
+    return repeated
+
+
+def places_of(token: int, tokens: list[int]) -> list[int]:
+    return [at for at, other in enumerate(tokens) if other == token]
+
+
+def recall_on(spark, texts: dict[int, str]) -> float:
+    removed, truth = set(), repeated_words(texts)
+    for row in passages.repeated_passages(documents(spark, texts)).collect():
+        first, stop = (len(words_of(texts[row.doc_id].encode()[:edge])) for edge in (row.start, row.stop))
+        removed.update((row.doc_id, word) for word in range(first, stop))
+    return len(removed & truth) / len(truth)
+
+
 def test_the_nodes_give_every_long_subsequence_its_least_hash():
     hashes = np.random.default_rng(1).integers(0, 40, 150).astype(np.uint64) << np.uint64(40)
-    nodes = passages.cartesian_nodes(hashes, np.array([0, 70, 75]), np.array([66, 71, 150]), 10).T
+    nodes = cartesian_nodes(hashes, np.array([0, 70, 75]), np.array([66, 71, 150]), 10).T
     for low, high in ((0, 66), (75, 150)):
         for first in range(low, high):
             for stop in range(first + 10, high + 1):
@@ -118,6 +150,36 @@ def test_a_hot_passage_gives_the_same_result_when_it_is_spread(spark, monkeypatc
     assert by_id(passages.remove_passages(docs)) == plain
 
 
+def test_the_comparisons_in_a_crowd_of_edited_copies_grow_with_its_size(spark, caplog, record_property):
+    caplog.set_level(logging.INFO, further_sources.log.name)
+    per_copy = []
+    for copies in (150, 300, 600):
+        rng = random.Random(8)
+        template = prose(rng, 200)
+        caplog.clear()
+        recall = recall_on(spark, joined({number: edited(rng, template, 8) for number in range(copies)}))
+        per_copy.append(sum(record.args[1] for record in caplog.records if "comparisons" in record.msg) / copies)
+        record_property(f"{copies} copies", (recall, per_copy[-1]))
+        assert recall >= 0.95
+    # All pairs would be 75, 150 and 300 comparisons per copy.
+    assert 0 < max(per_copy) < 12 and per_copy[-1] < 1.5 * per_copy[0]
+
+
+def test_a_crowd_whose_edits_recur_is_searched_through_many_tiles(spark, monkeypatch, record_property):
+    monkeypatch.setattr(further_sources, "TILE_BYTES", 20_000)
+    rng = random.Random(9)
+    template = prose(rng, 90)
+    texts = {n: [rng.choice("abc") if rng.random() < 0.05 else word for word in template] for n in range(400)}
+    record_property("recall", recall := recall_on(spark, joined(texts)))
+    assert recall >= 0.9
+
+
+def test_the_sample_loses_the_words_that_brute_force_finds(spark, sample_dir, record_property):
+    texts = dict(spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect())
+    record_property("recall", recall := recall_on(spark, texts))
+    assert recall >= 0.98
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     kept = {doc_id: row.text for doc_id, row in by_id(passages.remove_passages(odd_docs)).items()}
     assert kept == {doc_id: text or "" for doc_id, text in ODD_DOCUMENTS.items()} | {5: ""}
