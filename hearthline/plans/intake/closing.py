@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from hearthline.defaults import REPORT_MONTH, REPORT_YEAR
 from hearthline.functions.enrollment import on_roster
@@ -91,11 +92,11 @@ def month_end_close(
     return spark.read.parquet(f"{closed}/record_counts")
 
 
-def _extract(firsts: DataFrame, layout: Layout) -> tuple[DataFrame, dict[str, str]]:
+def _extract(firsts: DataFrame, layout: Layout) -> tuple[DataFrame, dict[str, StructField]]:
     """A layout's records with a column for each further header that any of them fills, and those columns' headers."""
     rows = firsts.where(F.col("layout") == layout.name)
     headers = collect_code_rows(rows.select(F.explode("further.name")).distinct(), "further columns")
     names = {f"_further_{number}": header for number, (header,) in enumerate(headers)}
     values = F.map_from_entries("further")
     further = (F.try_element_at(values, F.lit(header)).alias(name) for name, header in names.items())
-    return rows.select(*layout.read, *further), names
+    return rows.select(*layout.read, *further), {name: StructField(names[name], StringType()) for name in names}

@@ -2,10 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from hearthline.errors import RejectedRowsError
 from hearthline.functions.columns import first_label
 from hearthline.functions.enrollment import HOUSED, INACTIVE, NO, YES, is_coded_chronic, outcome_is
+from hearthline.functions.nested import comparable
 from hearthline.plans.common import having, with_outcome
 from hearthline.plans.reports.households import family_table, with_type_by_composition, with_type_by_program
 from hearthline.plans.reports.profiles import ChronicRule, HouseholdRule, Profile
@@ -19,11 +21,16 @@ def without_identifiers(extract: DataFrame, profile: Profile) -> DataFrame:
     return extract.drop(*profile.dropped)
 
 
-def with_neutral_names(extract: DataFrame, profile: Profile) -> tuple[DataFrame, dict[str, str]]:
-    """The extract with a site's further columns under names that no rule uses, and by those their real names."""
+def with_neutral_names(extract: DataFrame, profile: Profile) -> tuple[DataFrame, dict[str, StructField]]:
+    """The extract with a site's further columns made `comparable`, under names that no rule uses.
+
+    Also gives the real name and type of each, by its neutral name.
+    """
     known = {*SCHEMAS[profile.table], *profile.required_columns}
     names = [name if name in known else f"_further_{number}" for number, name in enumerate(extract.columns)]
-    return extract.toDF(*names), {name: real for name, real in zip(names, extract.columns) if name not in known}
+    further = {name: field for name, field in zip(names, extract.schema) if name not in known}
+    canonical = {name: comparable(F.col(name), field.dataType) for name, field in further.items()}
+    return extract.toDF(*names).withColumns(canonical), further
 
 
 def valid_enrollments(

@@ -12,10 +12,12 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
 from hearthline.defaults import REPORT_MONTH, REPORT_YEAR
 from hearthline.functions.enrollment import on_roster
 from hearthline.functions.months import Month
+from hearthline.functions.nested import restored
 from hearthline.plans.reports.enrollments import (
     classified_enrollments,
     early_starts,
@@ -39,7 +41,7 @@ class Report:
     """An extract with its code tables and rules, from which any month can be reported into `output`.
 
     Columns that the rules do not know tell enrollments apart and pass through. Until the rows are `delivered`
-    they have neutral names, and `further` holds their real ones.
+    they have neutral names and canonical values, and `further` holds their real names and types.
     """
 
     extract: DataFrame
@@ -47,7 +49,7 @@ class Report:
     reasons: DataFrame
     profile: Profile
     output: str
-    further: Mapping[str, str]
+    further: Mapping[str, StructField]
 
     @classmethod
     def prepare(
@@ -75,16 +77,18 @@ class Report:
         return cls.prepare(tables.read_whole(profile.table), programs, tables.reasons, profile, output, strict)
 
     def delivered(self, rows: DataFrame) -> DataFrame:
-        """Give the further columns their names back. One that is named like a column of the report gets `_site`."""
+        """Give the further columns their names and types back. One named like a report's column gets `_site`."""
         own = [column for column in rows.columns if column not in self.further]
         taken = {name.lower() for column in own for name in (column, ROSTER_HEADERS.get(column, column))}
         names = {}
-        for key, name in self.further.items():
+        for key, field in self.further.items():
+            name = field.name
             while name.lower() in taken:
                 name += "_site"
             names[key] = name
             taken.add(name.lower())
-        return rows.toDF(*(names.get(column, column) for column in rows.columns))
+        values = {key: restored(rows[key], field.dataType) for key, field in self.further.items()}
+        return rows.withColumns(values).toDF(*(names.get(column, column) for column in rows.columns))
 
     def rejected(self) -> DataFrame:
         return self.delivered(rejected_enrollments(self.extract, self.programs, self.profile))
