@@ -16,14 +16,19 @@ from pyspark.errors import AnalysisException
 
 from hearthline import jobs
 from hearthline.errors import InputError
+from hearthline.functions.dates import DateFormat
 from hearthline.functions.months import Period
 from hearthline.plans.reports.profiles import Profile, profile_named
 from hearthline.session import build_session
 from hearthline.sources.csv_files import publish_csv
+from hearthline.sources.notation import Notation
 from hearthline.sources.store import ReplacedTable
 from hearthline.streaming.runner import Pace
 
-_PARSERS = {date: date.fromisoformat, Period: Period.parse, Profile: profile_named}
+_PARSERS = {date: date.fromisoformat, Period: Period.parse, Profile: profile_named, DateFormat: DateFormat.parse}
+
+# The parameters whose fields are options of their own.
+_BUNDLES = {"pace": Pace, "notation": Notation}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -44,9 +49,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job, and return the exit status."""
     arguments = vars(build_parser().parse_args(argv))
     name, save, file_format, show = (arguments.pop(key) for key in ("job", "save", "format", "show"))
-    pace = {field.name: arguments.pop(field.name) for field in dataclasses.fields(Pace) if field.name in arguments}
-    if pace:
-        arguments["pace"] = Pace(**pace)
+    for bundle in _BUNDLES.keys() & inspect.signature(getattr(jobs, name)).parameters.keys():
+        kind = _BUNDLES[bundle]
+        arguments[bundle] = kind(**{field.name: arguments.pop(field.name) for field in dataclasses.fields(kind)})
     logging.basicConfig(format="%(message)s")
     logging.getLogger("hearthline").setLevel(logging.INFO)
 
@@ -73,8 +78,9 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
             continue
         kind = (get_args(hints[name]) or [hints[name]])[0]
         option = "--" + name.replace("_", "-")
-        if kind is Pace:
-            _add_parameters(command, Pace)
+        if name in _BUNDLES:
+            _add_parameters(command, kind)
+            command.set_defaults(**vars(parameter.default or kind()))
         elif parameter.default is parameter.empty:
             command.add_argument(name, type=_reader(kind))
         else:

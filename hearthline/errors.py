@@ -9,5 +9,9 @@ class MissingColumnsError(InputError):
     """A table or file lacks columns that the job needs."""
 
 
+class AmbiguousDatesError(InputError):
+    """Several formats read a column's dates equally well, and give different ones."""
+
+
 class RejectedRowsError(InputError):
     """A job in strict mode met rows that it would otherwise have quarantined."""

@@ -3,6 +3,8 @@
 None of them fails on bad input: a value that cannot be read comes back null.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ NULL_WORDS = ("", "NA", "N/A", "NULL")
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_TEXT}"|"|\r(?!\n))++'
 _LINE_ENDS = r"(?:\r?\n)*+"
-_FIELD_AND_COMMA = rf'"?((?<="){_QUOTED_TEXT}(?=")|[^,]*+)"?,'
+_UNCLOSED = rf'(?:[^"]++|(?<![^,])"{_QUOTED_TEXT}"|(?<=[^,])")*+"'
+FIELD_AND_COMMA = rf'"?((?<="){_QUOTED_TEXT}(?=")|[^,]*+)"?,'
 
 _WHOLE_NUMBER = r"\A(-?[0-9]+)(?:\.0)?\z"
 _TIME = r"(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
@@ -29,10 +32,24 @@ def records_of(text: Column) -> Column:
 
 
 def without_records(text: Column, numbers: Column) -> Column:
-    """A file's text without the records that have these positions in `records_of`. All other characters stay."""
+    """A file's text without the records at these ascending positions in `records_of`. All other characters stay.
+
+    The stretches between the positions are taken whole, so the work is linear in the text.
+    """
+
+    def stretches(lines: Column) -> Column:
+        afters, befores = F.array_prepend(numbers, -1), F.array_append(numbers, F.array_size(lines))
+        return F.flatten(F.zip_with(afters, befores, lambda low, high: F.slice(lines, low + 2, high - low - 1)))
+
     opening = F.regexp_extract(text, rf"\A{BYTE_ORDER_MARK}?{_LINE_ENDS}", 0)
     lines = F.regexp_extract_all(_without_mark(text), F.lit(_RECORD + _LINE_ENDS), 0)
-    return F.concat(opening, F.array_join(F.filter(lines, lambda _, number: ~F.array_contains(numbers, number)), ""))
+    return F.concat(opening, F.array_join(F.transform(F.array(lines), stretches)[0], ""))
+
+
+def ends_in_quotes(line: Column, begins_in_quotes: bool) -> Column:
+    """Whether a quoted field goes on after this line. A quote opens one only at the start of a field."""
+    pattern = rf'\A{_QUOTED_TEXT}(?:\z|"{_UNCLOSED})' if begins_in_quotes else rf"\A{_UNCLOSED}"
+    return F.when(line.contains('"'), line.rlike(pattern)).otherwise(begins_in_quotes)
 
 
 def first_record_of(text: Column) -> Column:
@@ -42,16 +59,16 @@ def first_record_of(text: Column) -> Column:
 
 def fields_of(record: Column) -> Column:
     """A record's fields without their enclosing quotes. `text_value` finishes the ones that are used."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
 
 
-def text_value(field: Column) -> Column:
+def text_value(field: Column, null_words: Sequence[str] = NULL_WORDS) -> Column:
     """An element of `fields_of` as the text it stands for."""
-    return without_null_words(F.replace(field, F.lit('""'), F.lit('"')))
+    return without_null_words(F.replace(field, F.lit('""'), F.lit('"')), null_words)
 
 
-def without_null_words(text: Column) -> Column:
-    return F.when(~text.isin(*NULL_WORDS), text)
+def without_null_words(text: Column, null_words: Sequence[str] = NULL_WORDS) -> Column:
+    return F.when(~text.isin("", *null_words), text)
 
 
 def typed_value(text: Column, sql_type: str) -> Column:

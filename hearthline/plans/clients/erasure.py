@@ -15,9 +15,9 @@ from hearthline.functions.csv_values import (
 )
 from hearthline.operators.skew import sized_join
 from hearthline.plans.common import having
-from hearthline.sources.csv_files import read_text_columns
+from hearthline.sources.csv_files import read_columns
 from hearthline.sources.folders import Scratch, fresh_folder, matching
-from hearthline.sources.schemas import EXPORT_HEADERS, EXTRACTS, require_columns
+from hearthline.sources.schemas import EXPORT_HEADERS, EXTRACTS
 from hearthline.sources.tables import Tables
 
 CONSENT_WITHDRAWN = "Consent withdrawn, file closed"
@@ -89,8 +89,7 @@ def client_erasure(
 
 
 def _listed_clients(spark: SparkSession, path: str) -> DataFrame:
-    listed = read_text_columns(spark, path)
-    require_columns(listed, [_CLIENT_HEADER], path)
+    listed = read_columns(spark, path, [_CLIENT_HEADER])
     numbers = listed.select(typed_value(F.col(_CLIENT_HEADER), "bigint").alias("case_number"))
     if not numbers.where("case_number IS NULL").isEmpty():
         raise InputError(f"{path} has a case number that is not a whole number")
@@ -116,7 +115,7 @@ def _client_records(files: DataFrame) -> DataFrame:
 
 
 def _without_found_records(files: DataFrame, found: DataFrame) -> DataFrame:
-    per_file = found.groupBy("file_id").agg(F.collect_list("record_number").alias("_erased"))
+    per_file = found.groupBy("file_id").agg(F.sort_array(F.collect_set("record_number")).alias("_erased"))
     whole, erased = F.col("csv_text"), F.col("_erased")
     text = F.when(erased.isNull(), whole).otherwise(without_records(whole, erased))
     joined = files.join(per_file.toDF("_file_id", "_erased"), F.col("file_id") == F.col("_file_id"), "left")

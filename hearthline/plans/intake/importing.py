@@ -3,37 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.errors import InputError
+from hearthline.functions.enrollment import ENROLLMENT_FIELDS
 from hearthline.plans.intake.headers import audit_headers
-from hearthline.plans.intake.layouts import LAYOUTS
+from hearthline.plans.intake.layouts import layout_named
 from hearthline.sources.csv_files import read_export, read_inbox
 from hearthline.sources.folders import matching, materialize
+from hearthline.sources.notation import AS_EXPORTED, Notation
 from hearthline.sources.schemas import EXTRACTS, SCHEMAS
 from hearthline.sources.tables import Tables
 
 
-def import_csv_export(spark: SparkSession, data_dir: str, extract: str, table: str) -> DataFrame:
-    """Turn a CSV export into one of the enrollment tables, so that every job can read it.
+def import_csv_export(
+    spark: SparkSession, data_dir: str, extract: str, table: str, notation: Notation = AS_EXPORTED
+) -> DataFrame:
+    """Turn a CSV export into one of the enrollment tables, so that every job can read it, or into a site's own.
 
     Fails if the table exists. Returns the rows that were left out because a value could not be read.
     """
-    if table not in EXTRACTS:
-        raise InputError(f"the table must be one of {', '.join(EXTRACTS)}, not {table!r}")
+    if table not in EXTRACTS and (table in SCHEMAS or not table.isidentifier()):
+        raise InputError(f"the table must be one of {', '.join(EXTRACTS)} or have a new, plain name, not {table!r}")
     path = Tables(spark, data_dir).path(table)
     if matching(spark, path):
         raise InputError(f"{path} already exists")
-    export = read_export(spark, extract, table, required=SCHEMAS[table])
+    export = read_export(spark, extract, table, SCHEMAS.get(table, ENROLLMENT_FIELDS), notation=notation)
     export.rows.write.mode("errorifexists").parquet(path)
     return export.unreadable
 
 
 def collect_csv_files(spark: SparkSession, data_dir: str, inbox: str, layout: str) -> DataFrame:
     """Add the new CSV files in a folder to the table of received files, and return their header audit."""
-    names = [known.name for known in LAYOUTS]
-    if layout not in names:
-        raise InputError(f"the layout must be one of {', '.join(names)}, not {layout!r}")
     tables = Tables(spark, data_dir)
     path = tables.path("extract_files")
-    files = read_inbox(spark, inbox, layout)
+    files = read_inbox(spark, inbox, layout_named(layout).name)
     if matching(spark, path):
         files = files.join(tables.files, "file_id", "left_anti")
     files = materialize(files, "new-files")

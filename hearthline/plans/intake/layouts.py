@@ -1,8 +1,9 @@
 """The kinds of CSV file that desks send."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from hearthline.errors import InputError
 from hearthline.functions.enrollment import ENROLLMENT_FIELDS
 from hearthline.plans.reports.profiles import POOL, SHELTER, Profile
 from hearthline.sources.schemas import EXPORT_HEADERS, OPTIONAL_REVIEW_HEADERS, REVIEW_HEADERS
@@ -36,3 +37,10 @@ CHRONIC_LAYOUT = Layout("chronic", REVIEW_HEADERS, (*REVIEW_HEADERS, *OPTIONAL_R
 
 ENROLLMENT_LAYOUTS = (POOL_LAYOUT, SHELTER_LAYOUT)
 LAYOUTS = (*ENROLLMENT_LAYOUTS, CHRONIC_LAYOUT)
+
+
+def layout_named(name: str, among: Sequence[Layout] = LAYOUTS) -> Layout:
+    known = {layout.name: layout for layout in among}
+    if name not in known:
+        raise InputError(f"the layout must be one of {', '.join(known)}, not {name!r}")
+    return known[name]

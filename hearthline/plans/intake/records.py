@@ -10,25 +10,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.columns import evaluated_once, first_label, named
-from hearthline.functions.csv_values import fields_of, records_of, text_value, typed_value
+from hearthline.functions.csv_values import NULL_WORDS, fields_of, records_of, text_value
+from hearthline.operators.skew import sized_join
 from hearthline.plans.intake.headers import OK, by_layout, files_of, with_header_check
 from hearthline.plans.intake.layouts import ENROLLMENT_LAYOUTS, Layout
+from hearthline.sources.notation import AS_EXPORTED, Notation
 from hearthline.sources.schemas import EXPORT_TYPES
 
-RECORD_KEY = ("file_id", "layout", "record_number")
-
 
 def record_types(layouts: Sequence[Layout]) -> dict[str, str]:
     """The columns that any of the layouts reads, with their types."""
     return {column: EXPORT_TYPES[column] for layout in layouts for column in layout.read}
 
 
-def text_records(files: DataFrame, layouts: Sequence[Layout], further: bool = False) -> DataFrame:
+def text_records(
+    files: DataFrame,
+    layouts: Sequence[Layout],
+    further: bool = False,
+    null_words: Sequence[str] = NULL_WORDS,
+    records: DataFrame | None = None,
+) -> DataFrame:
     """One row per record with the layouts' columns as text, and whether it has `surplus` fields.
 
     Records are numbered from 1 after the header. They are dealt out to all tasks before their fields are
     split, so that one very large file does not hold up the rest. With `further`, a column of that name
     lists the `name` and `value` of each filled field that the layout does not require, sorted by name.
+
+    Files that are too large for a cell hold only their header, and come with their `records`: a `file_id`, a
+    `record_number` and the `record`.
     """
     columns = record_types(layouts)
 
@@ -36,42 +45,47 @@ def text_records(files: DataFrame, layouts: Sequence[Layout], further: bool = Fa
         header = by_layout(layouts, lambda layout: layout.header_to_read(column))
         return (F.array_position("header", header) - 1).cast("int").alias(column)
 
-    records = (
+    readable = (
         with_header_check(files_of(files, layouts))
         .where(F.col("status") == OK)
         .withColumn("width", F.array_size("header"))
         .select("file_id", "layout", "csv_text", "width", *map(position, columns), _unrequired_fields(layouts))
-        .select("*", F.posexplode(records_of(F.col("csv_text"))).alias("record_number", "record"))
-        .drop("csv_text")
-        .where("record_number > 0")
-        .repartition("file_id", "record_number")
     )
+    if records is None:
+        split = readable.select("*", F.posexplode(records_of(F.col("csv_text"))).alias("record_number", "record"))
+        records = split.drop("csv_text").where("record_number > 0").repartition("file_id", "record_number")
+    else:
+        records = sized_join(records, readable.drop("csv_text"), ["file_id"], "inner", files.count())
     return records.withColumn("fields", evaluated_once(fields_of(F.col("record")))).select(
         "file_id",
         "layout",
         F.col("record_number").cast("bigint"),
         F.expr("array_size(fields) > width AS surplus"),
-        *(text_value(F.get("fields", F.col(column))).alias(column) for column in columns),
-        *[_further_values()] * further,
+        *(text_value(F.get("fields", F.col(column)), null_words).alias(column) for column in columns),
+        *[_further_values(null_words)] * further,
     )
 
 
 def enrollment_records(
     files: DataFrame, layouts: Sequence[Layout] = ENROLLMENT_LAYOUTS, further: bool = False
 ) -> DataFrame:
-    """One typed row per enrollment record. A rejected one has its first fault as `reason`.
+    """The `typed_records` of the files. For `further`, see `text_records`."""
+    return typed_records(text_records(files, layouts, further), layouts)
+
+
+def typed_records(text: DataFrame, layouts: Sequence[Layout], notation: Notation = AS_EXPORTED) -> DataFrame:
+    """Give `text_records` their types. A rejected record has its first fault as `reason`.
 
-    `bad_value` is the text that could not be read, if that was the fault. An end before the start is not
-    a fault. For `further`, see `text_records`.
+    `bad_value` is the text that could not be read, if that was the fault. An end before the start is not a fault.
     """
     types = record_types(layouts)
     converted = [column for column, sql_type in types.items() if sql_type != "string"]
-    passed_on = [*RECORD_KEY, *["further"] * further]
-    typed = text_records(files, layouts, further).select(
+    passed_on = text.drop("surplus", *types).columns
+    typed = text.select(
         *passed_on,
         "surplus",
         F.struct(*converted).alias("text"),
-        *named({column: typed_value(F.col(column), sql_type) for column, sql_type in types.items()}),
+        *named({column: notation.typed(column, sql_type) for column, sql_type in types.items()}),
     )
     faults = {
         "surplus_fields": F.col("surplus"),
@@ -93,8 +107,9 @@ def _unrequired_fields(layouts: Sequence[Layout]) -> Column:
     return F.transform(names, placed).alias("unrequired")
 
 
-def _further_values() -> Column:
+def _further_values(null_words: Sequence[str]) -> Column:
     def filled(field: Column) -> Column:
-        return F.struct(field["name"].alias("name"), text_value(F.get("fields", field["at"])).alias("value"))
+        value = text_value(F.get("fields", field["at"]), null_words)
+        return F.struct(field["name"].alias("name"), value.alias("value"))
 
     return F.filter(F.transform("unrequired", filled), lambda field: field["value"].isNotNull()).alias("further")

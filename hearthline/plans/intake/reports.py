@@ -19,6 +19,7 @@ from hearthline.plans.reports.profiles import POOL, Profile
 from hearthline.plans.reports.roster import ROSTER_HEADERS, write_roster_csv
 from hearthline.sources.csv_files import publish_csv, read_export, read_published_csv, read_reviews
 from hearthline.sources.folders import fresh_folder, materialize
+from hearthline.sources.notation import AS_EXPORTED, Notation
 from hearthline.sources.store import publish
 from hearthline.sources.tables import Tables
 
@@ -67,17 +68,20 @@ def report_from_csv(
     output: str | None = None,
     write: bool = True,
     strict: bool = False,
+    notation: Notation | None = None,
 ) -> DataFrame:
     """Report a month under any profile from a CSV export on disk, and return the metrics.
 
     `extract` is a file, or a folder of files with the same header; `data_dir` needs only the code tables.
     Columns that the profile does not know pass through to the roster. Rows with a value that cannot be
-    read go to `<output>/unreadable`.
+    read go to `<output>/unreadable`. A `notation` takes the place of the profile's, such as one with the date
+    formats of a spreadsheet.
     """
     when = Month(year, month)
     tables = Tables(spark, data_dir)
     output = output or fresh_folder(spark, f"{profile}-export")
-    export = read_export(spark, extract, profile.table, profile.required_columns, profile.dropped)
+    notation = notation or profile.notation
+    export = read_export(spark, extract, profile.table, profile.required_columns, profile.dropped, notation)
     unreadable = publish(export.unreadable, f"{output}/unreadable")
     if strict:
         refuse_rejects(unreadable)
@@ -99,11 +103,13 @@ def extra_columns_report(
     month: int = REPORT_MONTH,
     output: str | None = None,
     write: bool = True,
+    notation: Notation = AS_EXPORTED,
 ) -> DataFrame:
     """Report a month by the pool's rules from any table, or any `csv` export, with columns of the site's own.
 
     The columns in `drop` must exist and are removed. All others tell enrollments apart and pass through to the
     roster, which is returned. The metrics go to `<output>/<month>/metrics_csv`, and with `write` the roster too.
+    Arrays, structs and maps keep their types in the roster, and are JSON in its file.
     """
     when = Month(year, month)
     tables = Tables(spark, data_dir)
@@ -112,7 +118,7 @@ def extra_columns_report(
     if csv is None:
         extract = tables.read_whole(table)
     else:
-        extract, unreadable = read_export(spark, csv, None, profile.required_columns, profile.dropped)
+        extract, unreadable = read_export(spark, csv, table, profile.required_columns, profile.dropped, notation)
         publish(unreadable, f"{output}/unreadable")
         profile = profile.after_dropping()
     report = Report.prepare(extract, tables.programs, tables.reasons, profile, output)
@@ -124,11 +130,11 @@ def extra_columns_report(
 
 
 def chronic_overlay_from_csv(
-    spark: SparkSession, extract: str, reviews: str, output: str | None = None
+    spark: SparkSession, extract: str, reviews: str, output: str | None = None, notation: Notation = AS_EXPORTED
 ) -> DataFrame:
     """Flag the enrollments of an assessment export on disk as chronic from an export of reviews."""
     output = output or fresh_folder(spark, "overlay")
     required = (*ENROLLMENT_FIELDS, *ASSESSMENT_IDENTIFIERS)
-    export = read_export(spark, extract, "assessment_extract", required, ASSESSMENT_IDENTIFIERS)
+    export = read_export(spark, extract, "assessment_extract", required, ASSESSMENT_IDENTIFIERS, notation)
     publish(export.unreadable, f"{output}/unreadable")
-    return deliver_overlay(overlay_chronic_status(export.rows, read_reviews(spark, reviews)), output)
+    return deliver_overlay(overlay_chronic_status(export.rows, read_reviews(spark, reviews, notation)), output)

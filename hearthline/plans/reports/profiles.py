@@ -12,6 +12,7 @@ from enum import Enum
 from hearthline.errors import InputError
 from hearthline.functions.enrollment import ENROLLMENT_FIELDS, FAMILIES, FAMILY
 from hearthline.plans.common import Source
+from hearthline.sources.notation import AS_EXPORTED, Notation
 
 
 class HouseholdRule(Enum):
@@ -41,6 +42,7 @@ class Profile:
         inflow_includes_exits: Count the month's starts over the whole roster, not just its active rows.
         counts_families: Add the numbers of active children and families to the metrics.
         first_date_per_type: Date returns from the first identification within each household type.
+        notation: How the site's CSV exports write dates and missing values.
     """
 
     name: str
@@ -53,6 +55,7 @@ class Profile:
     inflow_includes_exits: bool = False
     counts_families: bool = False
     first_date_per_type: bool = False
+    notation: Notation = AS_EXPORTED
 
     def __str__(self) -> str:
         return self.name

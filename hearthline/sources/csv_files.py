@@ -1,17 +1,25 @@
 """CSV files on disk: exports coming in from the case system, and reports going out."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from hearthline.functions.columns import first_label, quoted
+from hearthline.errors import AmbiguousDatesError, InputError
+from hearthline.functions.columns import evaluated_once, first_label, quoted
 from hearthline.functions.csv_values import BYTE_ORDER_MARK, fields_of, first_record_of, typed_value, without_null_words
-from hearthline.sources.schemas import EXPORT_HEADERS, EXPORT_TYPES, REVIEW_HEADERS, SCHEMAS, require_columns
+from hearthline.functions.nested import as_field, field_type, from_field
+from hearthline.sources.csv_records import has_quoted_line_breaks, read_records
+from hearthline.sources.folders import Scratch, materialize
+from hearthline.sources.notation import AS_EXPORTED, Notation, ambiguous, vote_on_formats, with_formats
+from hearthline.sources.schemas import EXPORT_HEADERS, EXPORT_TYPES, EXTRACTS, REVIEW_HEADERS, SCHEMAS, require_columns
 from hearthline.sources.store import ReplacedTable
 
+# The options that find the CSV files in and under a folder.
+CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
+
 # Quotes are doubled, and spaces around a value belong to it.
 _DIALECT = {
     "header": True,
@@ -24,6 +32,8 @@ _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False}
 
 # The text of a record that has more or fewer fields than the header.
 _MISFIT = "_misfit_record"
+_SURPLUS = "_has_surplus"
+_FILE = "_export_file"
 
 
 class Export(NamedTuple):
@@ -34,56 +44,70 @@ class Export(NamedTuple):
 
 
 def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file, or a folder of files with the same header, with every column as text."""
+    """A small CSV file, or a folder of such files with the same header, with every column as text."""
     rows = spark.read.options(**_READING).csv(path)
     return rows.toDF(*(header.removeprefix(BYTE_ORDER_MARK) for header in rows.columns))
 
 
 def read_export(
-    spark: SparkSession, path: str, table: str | None, required: Collection[str], dropped: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    table: str,
+    required: Collection[str],
+    dropped: Collection[str] = (),
+    notation: Notation = AS_EXPORTED,
 ) -> Export:
-    """Read an export of `table`, or of any, by its headers, and give the known columns their names and types.
+    """Read a file of any size, or a folder of files with the same header, as an export of `table`.
 
-    Fails if a `required` column is absent, naming its header. Unknown columns pass through as text. The
-    `dropped` columns are left out unread, so they can neither leak nor get a row rejected.
+    Fails if a `required` column is absent, naming its header. Those columns get their names and types, and so do
+    the other columns of an extract that the export has in full. Any further ones pass through as text. The `dropped`
+    columns are left out unread, so they can neither leak nor get a row rejected.
 
     Missing trailing fields are null. A record with surplus fields is rejected without any of its values: an
     unquoted comma shifts them, so that a name may stand in any column.
     """
     header = read_text_columns(spark, path)
     require_columns(header, [EXPORT_HEADERS.get(column, column) for column in required], path)
-    fields = StructType([*header.schema]).add(_MISFIT, "string")
-    raw = spark.read.schema(fields).options(**_READING, columnNameOfCorruptRecord=_MISFIT).csv(path)
-    too_long = F.array_size(fields_of(first_record_of(F.col(_MISFIT)))) > len(header.columns)
-    raw = raw.withColumn(_MISFIT, F.when(too_long | F.isnotnull(quoted(header.columns[-1])), F.col(_MISFIT)))
-    types = SCHEMAS[table] if table else {column: EXPORT_TYPES[column] for column in EXPORT_HEADERS}
-    kept = raw.withColumnsRenamed({EXPORT_HEADERS[column]: column for column in types}).drop(*dropped)
-    text = kept.select(*(without_null_words(F.col(quoted(column))).alias(column) for column in kept.columns))
-    typed = {
-        column: typed_value(F.col(column), types[column])
-        for column in text.columns
-        if types.get(column, "string") != "string"
-    }
-    surplus = F.isnotnull(_MISFIT)
+    types = _known_types(header.columns, table, required)
+
+    def narrowed(raw: DataFrame) -> DataFrame:
+        too_long = F.array_size(fields_of(first_record_of(F.col(_MISFIT)))) > len(header.columns)
+        surplus = F.isnotnull(_MISFIT) & (too_long | F.isnotnull(quoted(header.columns[-1])))
+        kept = raw.drop(*dropped).withColumnsRenamed({EXPORT_HEADERS[column]: column for column in types})
+        names = kept.drop(*dropped, _MISFIT, _FILE).columns
+        headers = (F.col(quoted(EXPORT_HEADERS[name] if name in types else name)) for name in names)
+        values = (without_null_words(text, notation.null_words).alias(name) for text, name in zip(headers, names))
+        return raw.select(*values, surplus.alias(_SURPLUS), _FILE)
+
+    text = _read_in_parallel(spark, path, header.schema, narrowed)
+    columns = text.drop(_SURPLUS, _FILE).columns
+    dates = [column for column in columns if types.get(column) == "date"]
+    if dates and notation.date_formats:
+        text = _with_inferred_formats(text, dates, notation)
+    typed = {name: notation.typed(name, types[name]) for name in columns if types.get(name, "string") != "string"}
     faults = {f"bad_{column}": F.isnotnull(column) & value.isNull() for column, value in typed.items()}
-    fault = first_label({"surplus_fields": surplus, **faults})
-    shown = (F.when(~surplus, F.col(quoted(column))).alias(column) for column in text.drop(_MISFIT).columns)
+    fault = first_label({"surplus_fields": F.col(_SURPLUS), **faults})
+    shown = (F.when(~F.col(_SURPLUS), F.col(quoted(column))).alias(column) for column in columns)
     return Export(
-        rows=text.where(fault.isNull()).withColumns(typed).drop(_MISFIT),
+        rows=text.where(fault.isNull()).withColumns(typed).select(*map(quoted, columns)),
         unreadable=text.where(fault.isNotNull()).select(
-            *shown, F.input_file_name().alias("reject_file"), fault.alias("reject_reason")
+            *shown, F.col(_FILE).alias("reject_file"), fault.alias("reject_reason")
         ),
     )
 
 
-def read_reviews(spark: SparkSession, path: str) -> DataFrame:
+def read_columns(spark: SparkSession, path: str, headers: Collection[str]) -> DataFrame:
+    """Only some columns of CSV files of any size, as text. Fails if one is absent."""
+    header = read_text_columns(spark, path)
+    require_columns(header, headers, path)
+    return _read_in_parallel(spark, path, header.schema, lambda raw: raw.select(*map(quoted, headers)))
+
+
+def read_reviews(spark: SparkSession, path: str, notation: Notation = AS_EXPORTED) -> DataFrame:
     """Only the client and the chronic code of an export of chronic reviews."""
-    text = read_text_columns(spark, path)
-    require_columns(text, REVIEW_HEADERS.values(), path)
-    types = SCHEMAS["chronic_extract"]
-    return text.select(
+    return read_columns(spark, path, REVIEW_HEADERS.values()).select(
         *(
-            typed_value(without_null_words(F.col(header)), types[column]).alias(column)
+            typed_value(without_null_words(F.col(header), notation.null_words), EXPORT_TYPES[column]).alias(column)
             for column, header in REVIEW_HEADERS.items()
         )
     )
@@ -91,7 +115,7 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
 
 def read_inbox(spark: SparkSession, folder: str, layout: str) -> DataFrame:
     """The CSV files in a folder as rows of the table of received files. A file's id follows from its path and text."""
-    return spark.read.load(folder, "binaryFile", pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True).select(
+    return spark.read.load(folder, "binaryFile", **CSV_FILES).select(
         F.xxhash64("path", "content").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.lit(layout).alias("layout"),
@@ -106,16 +130,56 @@ def publish_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None =
 
 
 def csv_writer(rows: DataFrame, headers: Mapping[str, str] | None = None) -> DataFrameWriter:
-    """`headers` renames columns for the files. Sorted rows stay sorted across files taken in name order."""
-    return rows.withColumnsRenamed(dict(headers or {})).write.format("csv").options(**_DIALECT, lineSep="\n")
+    """`headers` renames columns for the files, and nested values are written as `as_field` says.
+
+    Sorted rows stay sorted across files taken in name order.
+    """
+    fields = (as_field(F.col(quoted(field.name)), field.dataType) for field in rows.schema)
+    flat = rows.select(*(field.alias((headers or {}).get(name, name)) for field, name in zip(fields, rows.columns)))
+    return flat.write.format("csv").options(**_DIALECT, lineSep="\n")
 
 
 def read_published_csv(
     spark: SparkSession, folder: str, schema: StructType, headers: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Read back what `publish_csv` wrote, with the names and types of `schema`."""
-    headers = headers or {}
-    in_file = StructType([StructField(headers.get(field.name, field.name), field.dataType) for field in schema])
+    names = [(headers or {}).get(name, name) for name in schema.names]
+    in_file = StructType([StructField(name, field_type(field.dataType)) for name, field in zip(names, schema)])
     # A bare empty field is null whatever the null word. An unusable word keeps quoted empty text from being null too.
     reader = spark.read.schema(in_file).options(**_READING, lineSep="\n", nullValue="\0", mode="FAILFAST")
-    return reader.csv(folder).toDF(*schema.names)
+    values = (from_field(F.col(quoted(name)), field.dataType).alias(field.name) for name, field in zip(names, schema))
+    return reader.csv(folder).select(*values)
+
+
+def _known_types(headers: Collection[str], table: str, required: Collection[str]) -> dict[str, str]:
+    """The columns that get their names and types. Of an export that is no whole extract, only text is also named."""
+    present = {column for column, header in EXPORT_HEADERS.items() if header in headers}
+    whole = (SCHEMAS[name] for name in (table, *EXTRACTS) if name in EXTRACTS and present >= SCHEMAS[name].keys())
+    known = next(whole, [column for column in present if EXPORT_TYPES[column] == "string"])
+    return {column: EXPORT_TYPES[column] for column in present.intersection([*known, *required])}
+
+
+def _read_in_parallel(
+    spark: SparkSession, path: str, header: StructType, narrowed: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What `narrowed` keeps of the text columns, `_MISFIT` and `_FILE`. A large file is read by many tasks."""
+    fields, options = StructType([*header]).add(_MISFIT, "string"), {"columnNameOfCorruptRecord": _MISFIT}
+    if not has_quoted_line_breaks(spark, path):
+        raw = spark.read.schema(fields).options(**_READING | {"multiLine": False}, **options).csv(path)
+        return narrowed(raw.withColumn(_FILE, raw.metadataColumn("_metadata")["file_path"]))
+    with Scratch(spark, "export-lines") as scratch:
+        headers, records = read_records(spark, path, scratch)
+        if headers.select(fields_of(F.col("header"))).distinct().count() > 1:
+            raise InputError(f"the files in {path} have different headers")
+        layout = ", ".join(f"{quoted(name)} string" for name in fields.names)
+        parsed = F.from_csv("record", layout, {key: str(value) for key, value in (_DIALECT | options).items()})
+        raw = records.select(evaluated_once(parsed).alias("row"), F.col("file").alias(_FILE)).select("row.*", _FILE)
+        return materialize(narrowed(raw), "export-text")
+
+
+def _with_inferred_formats(text: DataFrame, dates: Sequence[str], notation: Notation) -> DataFrame:
+    votes = materialize(vote_on_formats(text, _FILE, dates, notation.date_formats), "date-formats")
+    if notation.refuse_ambiguous and (doubt := ambiguous(votes).orderBy(_FILE, "column").first()):
+        readings = " or ".join([doubt.date_format, *doubt.rivals])
+        raise AmbiguousDatesError(f"{EXPORT_HEADERS[doubt.column]} in {doubt[_FILE]} may be {readings}")
+    return with_formats(text, votes, _FILE, dates)

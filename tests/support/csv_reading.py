@@ -3,8 +3,9 @@
 import csv
 import io
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from tests.support.compare import run_sql
 
@@ -16,6 +17,14 @@ REQUIRED = {
     "chronic": ["Case Number", "CH/Not CH"],
 }
 
+DATE_HEADERS = ("Program Start Date", "Program End Date")
+_DATE_SHAPES = {
+    "iso": r"(?P<year>\d{4})-(?P<month>\d\d)-(?P<day>\d\d)",
+    "month_first": r"(?P<month>\d\d?)/(?P<day>\d\d?)/(?P<year>\d{4})",
+    "short_year": r"(?P<month>\d\d?)/(?P<day>\d\d?)/(?P<year>\d\d)",
+    "day_first": r"(?P<day>\d\d?)/(?P<month>\d\d?)/(?P<year>\d{4})",
+}
+
 File = tuple[int, str, str | None]
 
 
@@ -25,7 +34,7 @@ def received_files(data_dir: str) -> list[File]:
 
 def audit(files: Iterable[File]) -> Iterator[tuple]:
     for file_id, layout, text in files:
-        lines = _lines(text)
+        lines = lines_of(text)
         if layout not in REQUIRED:
             yield file_id, layout, "unknown_layout", None, None
         elif not lines:
@@ -35,15 +44,16 @@ def audit(files: Iterable[File]) -> Iterator[tuple]:
             yield file_id, layout, "missing_headers" if missing else "ok", missing or None, len(lines) - 1
 
 
-def split_records(files: Iterable[File]) -> tuple[list[tuple], list[tuple]]:
+def split_records(files: Iterable[File], date_readers: Sequence[Callable] = ()) -> tuple[list[tuple], list[tuple]]:
     """The accepted and the rejected records of the pool and shelter files."""
     accepted, rejected = [], []
+    read_start, read_end = date_readers or (exported_date, exported_date)
     for file_id, layout, number, surplus, record in _records(files, ("pool", "shelter")):
         shelter = record if layout == "shelter" else {}
         values = {
             "bad_case_number": (record["Case Number"], _whole_number(record["Case Number"], 64)),
-            "bad_start_date": (record["Program Start Date"], _date(record["Program Start Date"])),
-            "bad_end_date": (record["Program End Date"], _date(record["Program End Date"])),
+            "bad_start_date": (record["Program Start Date"], read_start(record["Program Start Date"])),
+            "bad_end_date": (record["Program End Date"], read_end(record["Program End Date"])),
             "bad_age": (shelter.get("Age"), _whole_number(shelter.get("Age"), 32)),
         }
         faults = [("surplus_fields", None)] * surplus + [("missing_case_number", None)] * (not record["Case Number"])
@@ -58,18 +68,33 @@ def split_records(files: Iterable[File]) -> tuple[list[tuple], list[tuple]]:
     return accepted, rejected
 
 
+def resaved_records(files: Iterable[File]) -> tuple[list[tuple], list[tuple]]:
+    """Like `split_records`, with the format that reads most of each file's starts, and of its ends."""
+    accepted, rejected = [], []
+    for file in files:
+        records = [record for *_, record in _records([file], ("pool", "shelter"))]
+        start_format, end_format = formats = [
+            max(_DATE_SHAPES, key=lambda name: sum(bool(_resaved_date(name, record[header])) for record in records))
+            for header in DATE_HEADERS
+        ]
+        good, bad = split_records([file], [partial(_resaved_date, name) for name in formats])
+        accepted += [(*row, row[5] and start_format, row[6] and end_format) for row in good]
+        rejected += bad
+    return accepted, rejected
+
+
 def chronic_case_numbers(files: Iterable[File]) -> set[int]:
     reviews = [record for *_, record in _records(files, ("chronic",)) if record["CH/Not CH"] == "CH"]
     return {_whole_number(review["Case Number"], 64) for review in reviews} - {None}
 
 
-def _lines(text: str | None) -> list[list[str]]:
+def lines_of(text: str | None) -> list[list[str]]:
     return [line for line in csv.reader(io.StringIO((text or "").removeprefix("\ufeff"), newline="")) if line]
 
 
 def _records(files: Iterable[File], layouts: tuple[str, ...]) -> Iterator[tuple]:
     for file_id, layout, text in files:
-        header, *lines = _lines(text) or [[]]
+        header, *lines = lines_of(text) or [[]]
         if layout in layouts and set(REQUIRED[layout]) <= set(header):
             for number, line in enumerate(lines, 1):
                 fields = [None if field in ("", "NA", "N/A", "NULL") else field for field in line + [""] * len(header)]
@@ -84,7 +109,20 @@ def _whole_number(text: str | None, bits: int) -> int | None:
     return None
 
 
-def _date(text: str | None) -> date | None:
+def _resaved_date(name: str, text: str | None) -> date | None:
+    match = re.fullmatch(_DATE_SHAPES[name] + r"( (?P<hour>\d\d?):(?P<minute>\d\d)(:(?P<second>\d\d))?)?", text or "")
+    if not match:
+        return None
+    parts = {part: int(digits) for part, digits in match.groupdict("0").items()}
+    if name == "short_year":
+        parts["year"] += 1900 if parts["year"] >= 73 else 2000
+    try:
+        return datetime(**parts).date()
+    except ValueError:
+        return None
+
+
+def exported_date(text: str | None) -> date | None:
     for pattern in ("%Y-%m-%d", "%m/%d/%Y", "%Y-%m-%d %H:%M:%S", "%m/%d/%Y %H:%M:%S"):
         try:
             return datetime.strptime(text or "", pattern).date()
