@@ -8,7 +8,7 @@ from hearthline.plans.changes.current import EnrollmentTable
 from hearthline.plans.common import having, with_outcome
 from hearthline.plans.reports.enrollments import with_outcome_dates
 from hearthline.plans.reports.history import history_dates
-from hearthline.sources.folders import fresh_folder
+from hearthline.sources.folders import fresh_folder, materialized
 from hearthline.sources.loads import DEFAULT_LOADS, pending_loads
 from hearthline.sources.store import KeyedTable
 from hearthline.sources.tables import Tables
@@ -16,18 +16,43 @@ from hearthline.sources.tables import Tables
 _HOLDING = ("case_number", "enrollment_id")
 _SUMMED_FIELDS = ("start_date", "end_date", "dismissal_reason")
 
+# Each date of a summary, as the extreme of a column of the enrollments.
+_DATES = {
+    "first_identified_date": ("min", "start_date"),
+    "last_move_in_date": ("max", "move_in_date"),
+    "last_inactive_date": ("max", "inactive_date"),
+}
+
 
 def client_summaries(enrollments: DataFrame, reasons: DataFrame) -> DataFrame:
     """Per client: the number of enrollments, the first identification, and the last move-in and inactivity."""
-    dated = with_outcome_dates(with_outcome(having(enrollments, "case_number"), reasons, "shelter"))
-    return dated.groupBy("case_number").agg(F.count("*").alias("enrollments"), *history_dates())
+    return _dated(enrollments, reasons).groupBy("case_number").agg(F.count("*").alias("enrollments"), *history_dates())
+
+
+def corrected_summaries(summaries: DataFrame, effect: DataFrame, reasons: DataFrame) -> DataFrame:
+    """The `summaries` after gaining the enrollments of `effect` with `sign` 1, and losing those with `sign` -1.
+
+    A date follows from the old one and the gained ones, unless a lost enrollment supplied it and none of the gained
+    ones reaches it. Such a client is `unsure`, and must be summed anew from their enrollments.
+    """
+    changes = _dated(effect, reasons).selectExpr(
+        "case_number", "sign", "sign AS enrollments", *(f"{source} AS {name}" for name, (_, source) in _DATES.items())
+    )
+    rows = changes.unionByName(summaries.withColumn("sign", F.lit(0)))
+    dates, doubts = [], []
+    for name, (extreme, _) in _DATES.items():
+        lost, gained, new = (f"{extreme}({name}) FILTER (WHERE sign {which} 0)" for which in ("<", ">", ">="))
+        dates.append(F.expr(f"{new} AS {name}"))
+        doubts.append(f"{lost} = {new} AND NOT {gained} <=> {new}")
+    unsure = F.expr(f"nvl({' OR '.join(doubts)}, false) AND sum(enrollments) > 0 AS unsure")
+    return rows.groupBy("case_number").agg(F.sum("enrollments").alias("enrollments"), *dates, unsure)
 
 
 class ClientTable:
-    """The `client_summaries` of an enrollment table, recomputed only for the clients that a load touched.
+    """The `client_summaries` of an enrollment table, corrected by what each load put into it and took out.
 
-    What the summaries need of each enrollment is kept once more, by client, so that finding a client's
-    enrollments does not take a scan of all of them.
+    Most corrections need only the client's stored summary, however many enrollments they have. For the others, what
+    the summaries need of each enrollment is kept once more, by client.
     """
 
     def __init__(self, path: str, enrollments: EnrollmentTable, reasons: DataFrame) -> None:
@@ -39,20 +64,20 @@ class ClientTable:
         self._reasons = reasons
 
     def catch_up(self) -> None:
-        """Apply the enrollment table's last load, unless that is done. This must happen after every load.
-
-        A touched client who has no enrollments left is written without a summary, which deletes them.
-        """
+        """Apply the enrollment table's last load, unless that is done. This must happen after every load."""
         load = self._enrollments.last_load()
         if load == self._table.last_version():
             return
         effect = having(self._enrollments.effect_of(load), "case_number").select(*_HOLDING, "sign", *_SUMMED_FIELDS)
         self._holdings.upsert(greatest_per_key(effect, _HOLDING, ["sign"]), load)
-        summaries = client_summaries(self._holdings.read(keys=effect).where("sign = 1"), self._reasons)
-        self._table.upsert(effect.select("case_number").distinct().join(summaries, "case_number", "left"), load)
+        with materialized(corrected_summaries(self.current(effect), effect, self._reasons), "summaries") as corrected:
+            held = self._holdings.read(corrected.where("unsure")).where("sign = 1")
+            sure = corrected.where("NOT unsure").drop("unsure")
+            self._table.upsert(sure.unionByName(client_summaries(held, self._reasons)), load)
 
-    def current(self) -> DataFrame:
-        return having(self._table.read(), "enrollments")
+    def current(self, clients: DataFrame | None = None) -> DataFrame:
+        """The summaries of all or of some `clients`. One who has no enrollments left has none."""
+        return self._table.read(clients).where("enrollments > 0")
 
 
 def client_history_refresh(
@@ -72,3 +97,7 @@ def client_history_refresh(
         enrollments.merge(load)
         clients.catch_up()
     return clients.current()
+
+
+def _dated(enrollments: DataFrame, reasons: DataFrame) -> DataFrame:
+    return with_outcome_dates(with_outcome(having(enrollments, "case_number"), reasons, "shelter"))

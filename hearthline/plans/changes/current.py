@@ -33,7 +33,7 @@ class EnrollmentTable:
 
     def __init__(self, path: str, feed: DataFrame) -> None:
         stored = feed.select(*_STATE_COLUMNS, fields_after_change().alias("replaced"))
-        self._table = KeyedTable(feed.sparkSession, path, ["enrollment_id"], stored.schema)
+        self._table = KeyedTable(feed.sparkSession, path, ["enrollment_id"], stored.schema, remarks=["replaced"])
 
     def last_load(self) -> int | None:
         """The number of the last load that was merged completely."""
@@ -51,7 +51,7 @@ class EnrollmentTable:
 
     def current(self) -> DataFrame:
         """The enrollments that exist."""
-        return self._table.read().where(~is_delete()).drop("change_kind", "replaced")
+        return self._table.read().where(~is_delete()).drop("change_kind")
 
     def effect_of(self, load: int) -> DataFrame:
         """The fields that a load put into the table, with `sign` 1, and those it took out, with `sign` -1."""

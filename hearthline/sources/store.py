@@ -12,24 +12,32 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from hearthline.errors import InputError
+from hearthline.operators.lookup import rows_with_keys
 from hearthline.operators.ranking import greatest_per_key
-from hearthline.operators.skew import sized_join
 from hearthline.sources import folders
 
 MANIFEST = "_CURRENT"
 
-# A keyed table is cut into runs of this many consecutive keys, which are dealt to a bounded number of parts.
-KEYS_PER_PART = 2**22
-MAX_PARTS = 4_096
-MERGE_EVERY = 16
+# The newest folders of a keyed table are merged when this many or more together far outweigh the oldest of them.
+MERGE_FACTOR = 4
+
+# A lookup reads a whole page and the dictionary of each column, so both are kept small.
+_LOOKUP_LAYOUT = {
+    "parquet.block.size": 2**24,
+    "parquet.page.row.count.limit": 256,
+    "parquet.dictionary.page.size": 2**13,
+}
+
+# Planning and testing one more range of keys costs about as much as reading this much.
+_BYTES_PER_RANGE = 2**14
 
 _VERSION = "version"
-_PART = "key_part"
+_WRITTEN = "written_in"
 _HIDDEN = "_versions"
 _MARKER = "_SUCCESS"
 
@@ -111,18 +119,22 @@ class ReplacedTable(VersionedTable):
 class KeyedTable:
     """A table with one row per `keys`, updated by writing only the rows that change.
 
-    A key's row is the one written last. The rows are partitioned by ranges of the first key, a whole number that is
-    never null. A lookup reads only the parts of its keys, and a part is rewritten once it lies in `MERGE_EVERY`
-    folders, so the work for an update follows the parts that it touches and not the table or its age.
+    A key's row is the one written last. Every folder is sorted by the first key, a whole number that is never null,
+    so a lookup reads a page per key and folder. Only folders of like size are merged: a row is rewritten, and a key
+    looked for, a number of times that grows with the logarithm of the table, and small updates leave its bulk alone.
+    `_CURRENT` lists the folders in use, oldest first, with their sizes. The columns in `remarks` are about an update
+    and not about the row, so only `written_by` gives them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType, remarks: Sequence[str] = ()
+    ) -> None:
         self.updates = VersionedTable(spark, f"{path}/_updates", schema)
-        self._merged = VersionedTable(spark, f"{path}/_merged", schema)
+        self._merged = VersionedTable(spark, f"{path}/_merged")
         self._spark = spark
         self._path = path
         self._keys = list(keys)
-        self._schema = schema
+        self._schema = StructType([field for field in schema if field.name not in remarks]).add(_WRITTEN, "long")
 
     def last_version(self) -> int | None:
         return self._manifest()["version"]
@@ -132,51 +144,38 @@ class KeyedTable:
         manifest = self._manifest()
         if manifest["version"] is not None and version <= manifest["version"]:
             return
-        parts = manifest["parts"]
-        written = self.updates.write(self._by_part(rows), version, [_PART])
-        for part in _values_in(self._spark, written, _PART):
-            parts.setdefault(part, []).append(f"_updates/{_name_of(written)}")
-        scattered = {part: holders for part, holders in parts.items() if len(holders) >= MERGE_EVERY}
-        if scattered:
-            merged = self._merged.write(self._by_part(self._newest(self._scan(scattered))), version, [_PART])
-            parts.update({part: [f"_merged/{_name_of(merged)}"] for part in scattered})
-        write_note(self._spark, f"{self._path}/{MANIFEST}", {"version": version, "parts": parts})
+        sizes = manifest["folders"] | self._write(self.updates, rows, version)
+        if due := _due_for_merging(sizes):
+            merged = self._write(self._merged, self._newest(self._scan(due)), version)
+            sizes = {folder: size for folder, size in sizes.items() if folder not in due} | merged
+        write_note(self._spark, f"{self._path}/{MANIFEST}", {"version": version, "folders": sizes})
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The table, or only its rows whose first key is among `keys`, which are picked before merging."""
-        parts = self._manifest()["parts"]
-        if keys is None or not parts:
-            return self._newest(self._scan(parts))
-        key = self._keys[0]
-        wanted = keys.select(key).distinct()
-        sizes = dict(keys.groupBy(self._part().cast("string")).count().collect())
-        touched = self._scan({part: parts[part] for part in sizes if part in parts})
-        return self._newest(sized_join(touched, wanted, [key], "left_semi", sum(sizes.values())))
+        """The table, or only its rows whose first key is among `keys`, which are pushed to the scan."""
+        sizes = self._manifest()["folders"]
+        rows = self._scan(sizes)
+        if keys is not None and sizes:
+            rows = rows_with_keys(rows, keys.select(self._keys[0]), 1 + sum(sizes.values()) // _BYTES_PER_RANGE)
+        return self._newest(rows) if len(sizes) > 1 else rows.drop(_WRITTEN)
 
     def written_by(self, version: int) -> DataFrame:
         """The rows of one update."""
-        return self.updates.read([version]).drop(_PART)
+        return self.updates.read([version]).drop(_WRITTEN)
 
     def _manifest(self) -> dict:
-        return read_note(self._spark, f"{self._path}/{MANIFEST}") or {"version": None, "parts": {}}
+        return read_note(self._spark, f"{self._path}/{MANIFEST}") or {"version": None, "folders": {}}
 
-    def _part(self) -> Column:
-        return F.expr(f"pmod({self._keys[0]} DIV {KEYS_PER_PART}, {MAX_PARTS})")
-
-    def _by_part(self, rows: DataFrame) -> DataFrame:
-        """Few files per part. Unlike a repartition, the hint lets Spark split a part that is too large for a task."""
-        return rows.withColumn(_PART, self._part()).hint("rebalance", _PART)
+    def _write(self, table: VersionedTable, rows: DataFrame, version: int) -> dict[str, int]:
+        ordered = rows.withColumn(_WRITTEN, F.lit(version).cast("long")).orderBy(*self._keys)
+        folder = table.save(ordered.write.format("parquet").options(**_LOOKUP_LAYOUT), version)
+        return {"/".join(folder.split("/")[-2:]): folders.size_of(self._spark, folder)}
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return greatest_per_key(rows, self._keys, [_VERSION]).drop(_VERSION)
+        return greatest_per_key(rows, self._keys, [_WRITTEN]).drop(_WRITTEN)
 
-    def _scan(self, parts: dict[str, list[str]]) -> DataFrame:
-        paths = [f"{self._path}/{holder}/{_PART}={part}" for part, holders in parts.items() for holder in holders]
-        updates, merged = (
-            _read_folders(self._spark, root, [path for path in paths if path.startswith(root)], self._schema)
-            for root in (f"{self._path}/_updates", f"{self._path}/_merged")
-        )
-        return updates.drop(_PART).unionByName(merged.drop(_PART))
+    def _scan(self, chosen: Iterable[str]) -> DataFrame:
+        paths = [f"{self._path}/{folder}" for folder in chosen]
+        return self._spark.read.schema(self._schema).parquet(*paths) if paths else _no_rows(self._spark, self._schema)
 
 
 class PartitionedTable:
@@ -239,16 +238,21 @@ def _number_of(folder: str) -> int:
     return int(folder.rpartition("=")[2].partition("_")[0])
 
 
-def _values_in(spark: SparkSession, folder: str, column: str) -> list[str]:
-    return [path.rpartition("=")[2] for path in folders.matching(spark, f"{folder}/{column}=*")]
+def _due_for_merging(sizes: dict[str, int]) -> list[str]:
+    names, weights = list(sizes), list(sizes.values())
+    firsts = range(len(names) - MERGE_FACTOR + 1)
+    return next((names[at:] for at in firsts if sum(weights[at:]) > (MERGE_FACTOR - 1) * weights[at]), [])
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
 def _read_folders(spark: SparkSession, root: str, chosen: list[str], schema: StructType | None) -> DataFrame:
     if not chosen:
         if schema is None:
             raise InputError(f"{root} holds no complete version")
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return spark.range(0).select(*columns, F.col("id").alias(_VERSION)).limit(0)
+        return _no_rows(spark, StructType([*schema, StructField(_VERSION, LongType())]))
     reader = spark.read.option("basePath", root)
     if schema is not None:
         reader = reader.schema(StructType([*schema, StructField(_VERSION, StringType())]))

@@ -24,6 +24,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.session.timeZone": "America/New_York",
         # Spark's default, which the jobs must be right under although `build_session` turns it off.
         "spark.sql.unionOutputPartitioning": "true",
+        # Vectored reads are missing from the file system's count of bytes read.
+        "spark.hadoop.parquet.hadoop.vectored.io.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("hearthline tests", settings)

@@ -1,6 +1,7 @@
 """Applying the change feed in loads, with stops and replays."""
 
-from datetime import datetime
+import random
+from datetime import date, datetime
 
 import pytest
 
@@ -10,9 +11,10 @@ from hearthline.sources.loads import Load
 from hearthline.sources.store import KeyedTable
 from hearthline.sources.tables import Tables
 from hearthline.statements import sql_statements
-from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.compare import assert_matches_sql, rows_of, run_sql
 from tests.support.failures import Stopped, stop_on_call
-from tests.support.tables import add_file, write_tables
+from tests.support.reads import bytes_read_by
+from tests.support.tables import WALK_IN, add_file, write_tables
 
 STATEMENTS = sql_statements()
 
@@ -68,3 +70,49 @@ def test_a_continued_run_takes_rows_received_before_at_and_after_the_last_load(s
         feed = [change(number, "insert", 1, day, enrollment_id=number, case_number=day) for day, number in ids.items()]
         add_file(data_dir, "enrollment_changes", feed)
         assert_matches_sql(getattr(jobs, name)(spark, data_dir, output, loads=1), STATEMENTS[name], data_dir)
+
+
+def test_a_date_falls_back_when_the_enrollment_that_gave_it_is_corrected(spark, tmp_path):
+    def housed(change_id: int, enrollment: int, received: int, start: int, end: int) -> dict:
+        dates = {"start_date": date(2022, start, 1), "end_date": date(2022, end, 1)}
+        fields = {"enrollment_id": enrollment, "case_number": 5, "dismissal_reason": "Signed a lease", **dates}
+        return change(change_id, "update", received, received, **fields)
+
+    feed = [housed(1, 1, 1, 1, 9), housed(2, 2, 1, 3, 6), housed(3, 3, 1, 3, 4), housed(4, 1, 15, 4, 5)]
+    feed.append(change(5, "delete", 30, 30, enrollment_id=3))
+    clients = jobs.client_history_refresh(spark, write_tables(tmp_path, enrollment_changes=feed))
+    assert rows_of(clients) == [(5, 2, date(2022, 3, 1), date(2022, 6, 1), None)]
+
+
+def test_twenty_loads_of_scattered_keys_each_read_a_small_and_steady_part(spark, tmp_path, record_property):
+    size, rng = 1_200_000, random.Random(1)
+    data_dir, output = write_tables(tmp_path / "in"), tmp_path / "out"
+    # A third of the enrollments are the walk-in number's, and every load corrects one of those.
+    spark.range(size).selectExpr(
+        "xxhash64(id) AS change_id",
+        "id AS enrollment_id",
+        "'insert' AS change_kind",
+        "TIMESTAMP_NTZ '2022-01-01' + make_dt_interval(0, 0, pmod(hash(id), 500000)) AS changed_at",
+        "TIMESTAMP_NTZ '2023-01-01' AS received_at",
+        f"if(id % 3 = 0, {WALK_IN}, xxhash64(id, 1)) AS case_number",
+        "'No' AS veteran_status",
+        "'Day Room' AS program_name",
+        "date_add('2020-01-01', pmod(hash(id, 2), 700)) AS start_date",
+        "date_add('2022-01-01', pmod(hash(id, 3), 300)) AS end_date",
+        "'Signed a lease' AS dismissal_reason",
+    ).write.parquet(f"{data_dir}/enrollment_changes.parquet")
+
+    def load():
+        return jobs.client_history_refresh(spark, data_dir, str(output), loads=1)
+
+    load()
+    stored, read = sum(file.stat().st_size for file in output.rglob("*.parquet")), []
+    for number in range(20):
+        keys = [*(3 * rng.randrange(size // 3) + offset for offset in range(3)), size + number]
+        feed = [change(key, "update", 2, 2, enrollment_id=key, case_number=number) for key in keys]
+        add_file(data_dir, "enrollment_changes", feed)
+        read.append(bytes_read_by(spark, load))
+    record_property("bytes stored and read", (stored, read))
+    assert 0 < max(read) < stored / 10 and sum(read[-6:]) < 1.25 * sum(read[2:8])
+    expected = run_sql(f"SELECT count(*), sum(enrollments) FROM ({STATEMENTS['client_history_refresh']})", data_dir)
+    assert load().selectExpr("count(*)", "sum(enrollments)").collect() == expected.fetchall()

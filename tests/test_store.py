@@ -3,10 +3,12 @@
 from pathlib import Path
 from unittest import mock
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
 from hearthline.errors import InputError
+from hearthline.operators import lookup
 from hearthline.sources.csv_files import publish_csv
 from hearthline.sources.folders import materialized, shared_folder
 from hearthline.sources.store import KeyedTable, VersionedTable, publish, read_published
@@ -52,9 +54,7 @@ def test_a_plain_reader_never_sees_two_versions(spark, tmp_path):
         assert rows_of(reader.load(str(current_folder(tmp_path / kind)))) == [(1,), (2,)]
 
 
-def test_a_keyed_lookup_reads_no_more_files_as_the_table_grows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("hearthline.sources.store.KEYS_PER_PART", 10)
-    monkeypatch.setattr("hearthline.sources.store.MERGE_EVERY", 4)
+def test_a_keyed_lookup_reads_no_more_files_as_the_table_grows(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], spark.range(0).selectExpr("id", "0 AS written").schema)
     files_read = []
     for version in range(21):
@@ -62,12 +62,25 @@ def test_a_keyed_lookup_reads_no_more_files_as_the_table_grows(spark, tmp_path,
         keys = spark.range(0, 2, 1, 1).selectExpr(f"id * {10 * version + 10} AS id")
         table.upsert(keys.selectExpr("id", f"{version} AS written"), version)
         files_read.append(len(table.read(keys).inputFiles()))
-    assert max(files_read) == max(files_read[:4]) == 4
-    assert {folder.name for folder in tmp_path.glob("_merged/*/key_part=*")} == {"key_part=0"}
+    assert max(files_read) == max(files_read[:4]) == 3
     assert rows_of(table.read()) == [(0, 20), *((10 * version + 10, version) for version in range(21))]
     assert rows_of(table.read(spark.range(29, 32))) == [(30, 2)]
 
 
+def test_ranges_leave_out_the_gaps_that_matter():
+    extremes = np.array([-(2**63), 0, 1, 2**63 - 1])
+    assert lookup.covering_ranges(extremes, 3) == [(-(2**63), -(2**63)), (0, 1), (2**63 - 1, 2**63 - 1)]
+    assert lookup.covering_ranges(np.r_[0:9_000:3, 10**6], 100) == [(0, 8_997), (10**6, 10**6)]
+
+
+@pytest.mark.parametrize("most", [3, 10_000])
+def test_a_lookup_is_exact_however_many_keys_it_has(spark, monkeypatch, most):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", most)
+    keys = spark.range(-700, 700).selectExpr("nullif(id * abs(id), 4) AS id")
+    found = lookup.rows_with_keys(spark.range(-(10**5), 10**5), keys.union(keys))
+    assert rows_of(found) == [(root * abs(root),) for root in range(-316, 317) if root != 2]
+
+
 def test_a_temporary_table_lies_in_the_shared_folder_until_the_block_ends(spark):
     with materialized(spark.range(3), "test") as rows:
         folder = Path(rows.inputFiles()[0].removeprefix("file://")).parent
