@@ -1,15 +1,16 @@
 """Alerts for outreach staff. Each is raised once, whichever of its two causes arrives first."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.enrollment import HOUSED, RETURN_WINDOW_DAYS, is_coded_chronic, is_open, outcome_is
 from hearthline.plans.changes.current import is_delete
 from hearthline.plans.common import having, with_known_stay, with_outcome
-from hearthline.sources.folders import fresh_folder, materialized
-from hearthline.sources.store import KeyedTable, VersionedTable
+from hearthline.sources.folders import fresh_folder
+from hearthline.sources.store import VersionedTable
 from hearthline.sources.tables import Tables
-from hearthline.streaming.runner import CATCH_UP, Pace, run_stream, without_repeats
+from hearthline.streaming.runner import CATCH_UP, Pace, for_each_update, run_stream, without_repeats
+from hearthline.streaming.state import WEEK_BITS, extremes_per_task, newly_covered_days
 
 _RETURN_ALERT = ("change_id", "enrollment_id", "case_number", "program_name", "start_date")
 
@@ -35,42 +36,24 @@ def stream_chronic_alerts(
     return spark.read.schema(alerts.schema).parquet(f"{output}/alerts")
 
 
-def entries_and_move_ins(changes: DataFrame, reasons: DataFrame) -> DataFrame:
-    """The changes that matter for returns: `start_date` is set on inserts, and `move_in_date` on move-ins."""
-    dates = {
-        "start_date": F.when(F.col("change_kind") == "insert", F.col("start_date")),
-        "move_in_date": F.when(~is_delete() & outcome_is(HOUSED), F.col("end_date")),
-    }
-    return (
-        with_outcome(having(changes, "case_number"), reasons, "shelter")
-        .withColumns(dates)
-        .where("start_date IS NOT NULL OR move_in_date IS NOT NULL")
-        .select(*_RETURN_ALERT, "move_in_date")
-    )
-
-
-def return_alerts(events: DataFrame) -> DataFrame:
-    """The inserts that start 1 to 180 days after a move-in on another enrollment of the same client.
+def return_alerts(changes: DataFrame, reasons: DataFrame) -> DataFrame:
+    """From a stream of changes, the inserts that start 1 to 180 days after a move-in on another enrollment.
 
-    Inserts are not paired with move-ins. Some move-in belongs to another enrollment exactly if the least or
-    the greatest of their enrollment ids is another, and those two are taken over one row per client and day.
+    Inserts are not paired with move-ins. They wait in the state of a join for the days that move-ins newly cover,
+    which name at most two enrollments per client and day.
     """
-    entries = having(events, "start_date").select(*_RETURN_ALERT)
-    move_ins = having(events, "move_in_date").selectExpr("case_number", "move_in_date AS day", "enrollment_id")
-    recent = Window.partitionBy("case_number").orderBy(F.unix_date("day")).rangeBetween(-RETURN_WINDOW_DAYS, -1)
-    recently_housed = (
-        move_ins.unionByName(entries.selectExpr("case_number", "start_date AS day"), allowMissingColumns=True)
-        .groupBy("case_number", "day")
-        .agg(F.min("enrollment_id").alias("least_id"), F.max("enrollment_id").alias("greatest_id"))
-        .withColumns({"least_id": F.min("least_id").over(recent), "greatest_id": F.max("greatest_id").over(recent)})
-        .where("least_id IS NOT NULL")
-        .withColumnRenamed("day", "start_date")
-    )
+    known = with_outcome(having(changes, "case_number"), reasons, "shelter")
+    move_ins = having(known, "end_date").where(~is_delete() & outcome_is(HOUSED))
+    events = move_ins.selectExpr("case_number AS key", "unix_date(end_date) AS day", "enrollment_id AS owner")
+    covered = newly_covered_days(events, RETURN_WINDOW_DAYS).withColumnRenamed("key", "case_number")
+    inserts = having(changes, "case_number", "start_date").where("change_kind = 'insert'").select(*_RETURN_ALERT)
+    entries = extremes_per_task(inserts, ["change_id"]).withColumn("day", F.unix_date("start_date"))
     return (
-        entries.join(recently_housed, ["case_number", "start_date"])
-        .where("least_id <> enrollment_id OR greatest_id <> enrollment_id")
+        entries.withColumn("week", F.shiftright("day", WEEK_BITS))
+        .join(covered, ["case_number", "week"])
+        .where(f"getbit(days, pmod(day, {1 << WEEK_BITS})) = 1 AND owner <> enrollment_id")
         .select(*_RETURN_ALERT)
-        .distinct()
+        .dropDuplicates(["change_id"])
     )
 
 
@@ -79,22 +62,12 @@ def stream_return_alerts(
 ) -> DataFrame:
     """Append an alert to `<output>/alerts` when someone housed in the last six months is enrolled again.
 
-    A batch reads the stored events of the clients that it mentions, and raises the alerts that those alone did
-    not give. Later corrections withdraw no alert.
+    What earlier batches brought is in the stream's state, so a batch reads no table of past events. Later
+    corrections withdraw no alert.
     """
     tables = Tables(spark, data_dir)
     output = output or fresh_folder(spark, "return-alerts")
-    feed = tables.stream("enrollment_changes", pace.files_per_batch)
-    schema = entries_and_move_ins(feed, tables.reasons).schema
-    events = KeyedTable(spark, f"{output}/events", ["case_number", "change_id"], schema)
-    alerts = VersionedTable(spark, f"{output}/alerts")
-
-    def raise_alerts(changes: DataFrame, batch: int) -> None:
-        with materialized(entries_and_move_ins(changes, tables.reasons).distinct(), "events") as arrived:
-            known = events.read(keys=arrived)
-            found = return_alerts(known.unionByName(arrived))
-            alerts.write(found.join(return_alerts(known), "change_id", "left_anti"), batch)
-            events.upsert(arrived, batch)
-
-    run_stream(spark, feed.writeStream.foreachBatch(raise_alerts), output, pace)
+    raised = return_alerts(tables.stream("enrollment_changes", pace.files_per_batch), tables.reasons)
+    alerts = VersionedTable(spark, f"{output}/alerts", raised.schema)
+    run_stream(spark, for_each_update(raised, alerts.write, alerts, "append"), output, pace)
     return alerts.read()

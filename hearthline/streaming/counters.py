@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from hearthline.functions.columns import sums
 from hearthline.functions.enrollment import HOUSED, INACTIVE, INELIGIBLE, is_open, is_veteran, outcome_is
 from hearthline.operators.timeline import MONTH, Event, tally
-from hearthline.plans.changes.current import EnrollmentTable
+from hearthline.plans.changes.current import is_delete
 from hearthline.plans.common import having, with_outcome
 from hearthline.plans.reports.enrollments import without_identifiers
 from hearthline.plans.reports.households import with_type_by_program
 from hearthline.plans.reports.profiles import POOL
 from hearthline.sources.folders import fresh_folder
-from hearthline.sources.loads import Load
 from hearthline.sources.store import ReplacedTable
 from hearthline.sources.tables import Tables
 from hearthline.streaming.runner import CATCH_UP, Pace, RunningTotals, first_arrivals, for_each_update, run_stream
+from hearthline.streaming.state import net_changes
 
 LATE_AFTER_SECONDS = 86_400
 
@@ -85,26 +85,33 @@ def stream_daily_change_counts(
     return totals.current()
 
 
+def caseload_corrections(changes: DataFrame) -> DataFrame:
+    """From a stream of changes, what each batch adds to or takes from a program's open enrollments and veterans."""
+    place = F.to_json(F.struct("program_name", is_veteran().alias("is_veteran")))
+    states = changes.select(
+        F.col("enrollment_id").alias("key"),
+        F.expr("bigint(CAST(changed_at - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20, 6)) * 1000000) AS time"),
+        F.col("change_id").alias("serial"),
+        F.when(~is_delete() & is_open(), place).alias("value"),
+    )
+    gains = net_changes(states).select(F.from_json("value", "program_name string, is_veteran boolean"), "gain")
+    return gains.toDF("place", "open_enrollments").selectExpr(
+        "place.program_name", "open_enrollments", "if(place.is_veteran, open_enrollments, 0) AS open_veterans"
+    )
+
+
 def stream_active_caseload(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each program's open enrollments and veterans in `<output>/caseload`, from the change feed.
 
-    Each batch is merged into a table of enrollments. The counts then gain the states that it brought and
+    The stream's state holds where each enrollment counts now. The counts gain the places that a batch brought and
     lose those that it replaced, which takes back whatever was closed, moved or deleted.
     """
     output = output or fresh_folder(spark, "caseload")
-    feed = Tables(spark, data_dir).stream("enrollment_changes", pace.files_per_batch)
-    enrollments = EnrollmentTable(f"{output}/enrollments", feed)
+    corrections = caseload_corrections(Tables(spark, data_dir).stream("enrollment_changes", pace.files_per_batch))
     totals = RunningTotals(
         ReplacedTable(spark, f"{output}/caseload"), ["program_name"], sums("open_enrollments", "open_veterans")
     )
-
-    def count(changes: DataFrame, batch: int) -> None:
-        enrollments.merge(Load(batch, changes))
-        corrections = enrollments.effect_of(batch).where(is_open())
-        veterans = F.when(is_veteran(), F.col("sign")).otherwise(0).alias("open_veterans")
-        totals.add(corrections.select("program_name", F.col("sign").alias("open_enrollments"), veterans), batch)
-
-    run_stream(spark, feed.writeStream.foreachBatch(count), output, pace)
+    run_stream(spark, for_each_update(corrections, totals.add, totals.table, "append"), output, pace)
     return totals.current().where("open_enrollments > 0")

@@ -25,6 +25,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Otherwise every partition reserves 4 MB of disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # Spark refuses some chains of stateful operators, lest a watermark drop their rows. No job here sets one.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 
@@ -57,9 +59,9 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, pace:
 
 
 def for_each_update(
-    aggregate: DataFrame, on_batch: Callable[[DataFrame, int], None], results: VersionedTable
+    stateful: DataFrame, on_batch: Callable[[DataFrame, int], None], results: VersionedTable, mode: str = "update"
 ) -> DataStreamWriter:
-    """Pass the rows of a streaming aggregate that each batch changed to `on_batch`, with the batch's number.
+    """Pass the rows that each batch of a stateful stream changed or added to `on_batch`, with the batch's number.
 
     `on_batch` reads the rows once to store a version of `results`, and not at all if that version is complete.
     The rows of such a replayed batch are computed here, because that is what advances the state.
@@ -70,7 +72,7 @@ def for_each_update(
             changed.write.format("noop").mode("append").save()
         on_batch(changed, batch)
 
-    return aggregate.writeStream.outputMode("update").foreachBatch(deliver)
+    return stateful.writeStream.outputMode(mode).foreachBatch(deliver)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -108,7 +108,7 @@ class MessyTables:
             "pool_extract": self._extract(700),
             "assessment_extract": self._extract(300),
             "chronic_extract": [{**self._enrollment(), "reviewed_on": self._day()} for _ in range(300)],
-            "enrollment_changes": self._changes(600),
+            "enrollment_changes": self.changes(600),
             "extract_files": self._files(40),
         }
 
@@ -155,7 +155,7 @@ class MessyTables:
         rows += [{**row, **self._pick({}, self._person())} for row in self._random.choices(rows, k=size // 5)]
         return self._random.sample(rows, len(rows))
 
-    def _changes(self, size: int) -> list[dict]:
+    def changes(self, size: int) -> list[dict]:
         states = [self._enrollment() for _ in range(200)]
         changes = []
         for change_id in self._random.sample(range(size), size):

@@ -3,6 +3,8 @@
 import time
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
+from statistics import median
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,9 +15,11 @@ from hearthline.sources.store import ReplacedTable, VersionedTable
 from hearthline.statements import sql_statements
 from hearthline.streaming.runner import Pace
 from tests.support import csv_reading
-from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.failures import stop_on_call
-from tests.support.tables import add_file, write_tables
+from tests.support.reads import bytes_read_by
+from tests.support.tables import MessyTables, add_file, write_tables
+from tests.test_changes import change
 
 ONE_FILE = Pace(files_per_batch=1)
 
@@ -27,7 +31,7 @@ def deliver(data_dir, messy_tables, *thirds: int) -> None:
 
 
 def run_with_a_stop(spark, job, messy_tables, folder, writes_before_stop: int):
-    """Run two batches, stopping in the second after it has stored something, then resume with a third."""
+    """Run two batches, stopping in one after it has stored something, then resume with a third."""
     data_dir, output = write_tables(folder / "in"), str(folder / "out")
     deliver(data_dir, messy_tables, 2, 0)
     stop = stop_on_call(VersionedTable, "write", writes_before_stop, after=True)
@@ -43,10 +47,10 @@ def run_with_a_stop(spark, job, messy_tables, folder, writes_before_stop: int):
         ("stream_monthly_flows", 2),
         ("stream_daily_change_counts", 2),
         ("stream_client_status", 2),
-        ("stream_active_caseload", 3),
-        ("stream_active_caseload", 4),
-        ("stream_return_alerts", 3),
-        ("stream_return_alerts", 4),
+        ("stream_active_caseload", 1),
+        ("stream_active_caseload", 2),
+        ("stream_return_alerts", 1),
+        ("stream_return_alerts", 2),
     ],
 )
 def test_a_stream_resumes_without_losing_or_repeating_rows(spark, messy_tables, tmp_path, name, writes_before_stop):
@@ -114,3 +118,37 @@ def test_a_stream_leaves_the_session_settings_as_they_were(spark, empty_dir):
     before = spark.conf.getAll
     assert jobs.stream_csv_intake(spark, empty_dir).isEmpty()
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("name", ["stream_return_alerts", "stream_active_caseload"])
+def test_a_batch_reads_no_more_after_twenty_than_after_two(spark, tmp_path, monkeypatch, record_property, name):
+    data_dir, read, write = write_tables(tmp_path / "in"), [], VersionedTable.write
+    for batch in range(20):
+        scattered = (
+            {**row, "change_id": row["change_id"] * 20 + batch, "enrollment_id": row["enrollment_id"] << batch // 2 * 3}
+            for row in MessyTables(seed=batch).changes(200)
+        )
+        add_file(data_dir, "enrollment_changes", scattered)
+
+    def measured_write(*arguments) -> None:
+        read.append(bytes_read_by(spark, lambda: write(*arguments)))
+
+    monkeypatch.setattr(VersionedTable, "write", measured_write)
+    assert_matches_sql(getattr(jobs, name)(spark, data_dir, pace=ONE_FILE), sql_statements()[name], data_dir)
+    record_property("bytes read", read)
+    assert len(read) == 20 and median(read[-5:]) < 1.1 * median(read[1:6])
+
+
+def test_a_return_alert_needs_another_enrollment_within_exactly_180_days(spark, tmp_path):
+    moved_in, data_dir = date(1969, 12, 1), write_tables(tmp_path / "in")
+    entries = [(1, 2, 0), (2, 2, 1), (3, 2, 180), (4, 2, 181), (5, 1, 30), (6, 1, 190)]
+    inserts = [
+        change(number, "insert", 1, 1, enrollment_id=owner, case_number=5, start_date=moved_in + timedelta(days))
+        for number, owner, days in entries
+    ]
+    housed = change(7, "update", 1, 1, case_number=5, end_date=moved_in, dismissal_reason="Signed a lease")
+    raised = []
+    for delivery in (inserts, [housed], [{**housed, "change_id": 8, "enrollment_id": 3}, *inserts]):
+        add_file(data_dir, "enrollment_changes", delivery)
+        raised.append([row[0] for row in rows_of(jobs.stream_return_alerts(spark, data_dir, str(tmp_path / "out")))])
+    assert raised == [[], [2, 3], [2, 3, 5]]
