@@ -43,7 +43,7 @@ def extract_consolidation(
     schema = sightings(intake.accepted_records([]), tables.files).schema
     history = KeyedTable(spark, f"{output}/enrollments", _ENROLLMENT, schema)
     for number, files in pending_loads(tables, "extract_files", output, history.last_version(), loads):
-        intake.load(files, number)
+        intake.load(intake.with_new_ids(files), number)
         records = intake.accepted_records([number])
         history.upsert(folded(sightings(records, files).unionByName(history.read(keys=records))), number)
     return history.read().selectExpr(

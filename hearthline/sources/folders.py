@@ -80,6 +80,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def stream_source(spark: SparkSession, location: str) -> str:
+    """What a file stream takes for a table: its folder, which may have partitions, or a pattern for its one file."""
+    file_system, path = _resolve(spark, location)
+    return f"{path.getParent().toString() or '.'}/{{{path.getName()}}}" if file_system.isFile(path) else location
+
+
 def size_of(spark: SparkSession, pattern: str) -> int:
     """The bytes in and under the paths that match a glob pattern."""
     file_system, path = _resolve(spark, pattern)

@@ -41,10 +41,9 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table as a stream, which picks up the files that are added to it."""
-        stored_schema = self._spark.read.parquet(self.path(name)).schema
-        reader = self._spark.readStream.schema(stored_schema).option("maxFilesPerTrigger", files_per_batch)
-        # A file stream takes a folder or a pattern. The pattern also matches a table that is one file.
-        return _conform(reader.parquet(f"{self._folder}/{{{name}.parquet}}"), name)
+        stored = self._spark.read.parquet(self.path(name))
+        reader = self._spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch)
+        return _conform(reader.parquet(folders.stream_source(self._spark, self.path(name))), name)
 
     @cached_property
     def shelter(self) -> DataFrame:

@@ -2,15 +2,20 @@
 
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from hearthline import jobs
 from hearthline.errors import InputError
+from hearthline.functions.csv_values import without_records
+from hearthline.plans.intake.loading import IntakeStore
 from hearthline.plans.reports.monthly import Report
 from hearthline.sources.store import KeyedTable
 from hearthline.sources.tables import Tables
+from hearthline.statements import sql_statements
 from tests.support import csv_reading
-from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.support.failures import Stopped, stop_on_call
 from tests.support.folders import csv_records, current_folder, on_all_tables
 from tests.support.tables import add_file, write_tables
@@ -101,6 +106,31 @@ def test_consolidation_resumes_and_takes_a_file_that_was_received_long_ago(spark
     assert rows_of(history.select("case_number", "end_date", "file_id", "first_received_at")) == expected
 
 
+def test_consolidation_quarantines_a_record_once_although_its_table_was_rewritten(spark, tmp_path):
+    files, output = [received(number, "pool", export("pool", {"Case Number": "x"})) for number in (1, 2)], str(tmp_path)
+    for count in (1, 2):
+        jobs.extract_consolidation(spark, write_tables(tmp_path / str(count), extract_files=files[:count]), output)
+    assert rows_of(IntakeStore(spark, f"{output}/intake").rejected_records().select("file_id")) == [(1,), (2,)]
+
+
+def test_every_job_that_reads_reviews_runs_on_the_imported_table(spark, messy_tables, tmp_path):
+    others = {name: rows for name, rows in messy_tables.items() if name != "chronic_extract"}
+    data_dir = write_tables(tmp_path / "imported", **others)
+    reviews = [row.asDict() for row in jobs.csv_chronic_import(spark, data_dir, output=data_dir).collect()]
+    plain_dir = write_tables(tmp_path / "plain", chronic_extract=reviews, **others)
+    readers = {name: sql for name, sql in sql_statements().items() if "chronic_extract" in sql}
+    assert "stream_chronic_alerts" in readers
+    for name, sql in readers.items():
+        assert_matches_sql(getattr(jobs, name)(spark, data_dir), sql, plain_dir)
+
+
+def test_a_third_of_a_very_large_file_is_erased(spark):
+    lines = [f'{number},"Ames,\nJo"\r\n' for number in range(500_000)]
+    file = spark.createDataFrame(pa.table({"text": ["".join(lines)]}))
+    (text,) = file.select(without_records(F.col("text"), F.expr("sequence(1, 499999, 3)"))).first()
+    assert text == "".join(line for number, line in enumerate(lines) if number % 3 != 1)
+
+
 def test_imported_reviews_are_a_table_for_other_jobs_and_load_once(spark, tmp_path):
     text = 'CH/Not CH,Case Number,Reviewed On,Review Note\nCH,1,6/5/2023,"a, ""b""",more\nch,2,soon\nCH,x\nCH,NA'
     data_dir = write_tables(tmp_path / "in", extract_files=[received(1, "chronic", text), received(2, "chronic", "X")])
