@@ -5,6 +5,7 @@ dates has as many profiles as records, and not their product.
 """
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +27,19 @@ _IDENTIFYING = ("surname", "given_name", "dob")
 _PERSONAL = (*_IDENTIFYING, "demographics")
 
 
-def own_records(shelter: DataFrame, pool: DataFrame, assessments: DataFrame, scratch: Scratch) -> DataFrame:
+class Evidence(NamedTuple):
+    """The `records` to link by, and each case number that is `shared`, with how many of its records were set aside."""
+
+    records: DataFrame
+    shared: DataFrame
+
+
+def own_records(
+    shelter: DataFrame, pool: DataFrame, assessments: DataFrame, scratch: Scratch, many_values: int = MANY_VALUES
+) -> Evidence:
     """The distinct records that describe the person to whom their case number belongs.
 
-    A number that desks use for many people, such as the one for walk-ins, would join all of them up. There a record
+    A number with `many_values` is shared, as the one for walk-ins is, and would join all its people up. There a record
     counts only if it agrees with most of its number's rows: in the birth date, or else in a part of the name while
     the demographics are steady. Any other number also keeps the records that are `_like_the_leading` one, so it is
     never left without any. A record without a birth date gets the usual one of its number.
@@ -47,11 +57,14 @@ def own_records(shelter: DataFrame, pool: DataFrame, assessments: DataFrame, scr
         .withColumn("own_dob", F.expr(f"if({has_usual_dob}, usual_dob.value, NULL)"))
         .withColumn("dob", F.coalesce("dob", "own_dob"))
         .withColumn("agrees", F.expr(f"nvl(dob = own_dob OR ({by_name}) AND {steady}, false)"))
-        .where(f"agrees OR {many} < {MANY_VALUES}")
+        .withColumn("distinct_values", F.expr(many))
     )
-    judged = scratch.table(judged.select(*records.columns, "agrees"), "judged-records")
+    judged = scratch.table(judged.select(*records.columns, "agrees", "distinct_values"), "judged-records")
+    shared = judged.where(f"distinct_values >= {many_values}").groupBy("case_number", "distinct_values")
+    shared = shared.agg(F.count("*").alias("records"), F.count_if(~F.col("agrees")).alias("records_set_aside"))
+    judged = judged.where(f"agrees OR distinct_values < {many_values}").drop("distinct_values")
     columns = records.drop("rows", "dob_asked").columns
-    return judged.where("agrees").select(*columns).union(_like_the_leading(judged).select(*columns))
+    return Evidence(judged.where("agrees").select(*columns).union(_like_the_leading(judged).select(*columns)), shared)
 
 
 def latest_profiles(records: DataFrame) -> DataFrame:

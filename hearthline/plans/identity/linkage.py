@@ -14,7 +14,7 @@ from hearthline.models.match_weights import MatchModel, telling_patterns
 from hearthline.operators.components import linked_members
 from hearthline.operators.skew import salted_join
 from hearthline.plans.common import having
-from hearthline.plans.identity.evidence import all_profiles, latest_profiles, own_records
+from hearthline.plans.identity.evidence import MANY_VALUES, all_profiles, latest_profiles, own_records
 from hearthline.plans.identity.networks import with_group_totals
 from hearthline.sources.folders import Scratch, fresh_folder
 from hearthline.sources.store import publish
@@ -98,22 +98,30 @@ def link_clients(case_numbers: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def probabilistic_client_linkage(
-    spark: SparkSession, data_dir: str, threshold: float = 0.9, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = 0.9,
+    output: str | None = None,
+    many_values: int = MANY_VALUES,
 ) -> DataFrame:
     """Link one person's case numbers across all extracts by name, birth date, demographics and household.
 
     Clients are linked when the learned probability that they are one person reaches `threshold` for any of
-    their `all_profiles`. The weights are stored as `<output>/match_weights` for inspection. No table with names
-    outlasts the call.
+    their `all_profiles`. The weights are stored as `<output>/match_weights` for inspection. A case number with
+    `many_values` birth dates or names counts as shared by several people; `<output>/shared_numbers` lists those, with
+    how many of their records were set aside. No table with names outlasts the call.
     """
     tables = Tables(spark, data_dir)
+    output = output or fresh_folder(spark, "linkage")
     extracts = [tables.shelter, tables.pool, tables.assessments]
     shelter, pool, assessments = (having(extract, "case_number").select("case_number") for extract in extracts)
     with Scratch(spark, "linkage") as scratch:
-        records = scratch.table(own_records(*extracts, scratch), "own-records")
+        evidence = own_records(*extracts, scratch, many_values)
+        publish(evidence.shared, f"{output}/shared_numbers")
+        records = scratch.table(evidence.records, "own-records")
         model = learn_model(scratch.table(hashed(latest_profiles(records)), "latest-profiles"))
         weights = spark.createDataFrame(pa.table({"field": list(FIELDS), **model.field_weights()}))
-        publish(weights.coalesce(1), f"{output or fresh_folder(spark, 'linkage')}/match_weights")
+        publish(weights.coalesce(1), f"{output}/match_weights")
         profiles = scratch.table(hashed(all_profiles(records, scratch)), "profiles")
         values = scratch.table(with_bearers(profiles), "comparable-values")
         matches = scratch.table(probable_matches(values, model, threshold), "matches")

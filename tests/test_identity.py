@@ -154,3 +154,12 @@ def test_linkage_keeps_a_client_whose_records_tie_without_joining_strangers(spar
     person = {row.case_number: row.person_id for row in linked}
     assert all(person[row["case_number"] + 2 * ALIAS] == row["case_number"] for row in people[:30])
     assert all(person[one["case_number"]] != person[other["case_number"]] for one, other in strangers)
+
+
+def test_numbers_shared_by_several_people_are_listed_by_the_bound_that_is_given(spark, tmp_path):
+    names = ["Ames, Jo", "Bry, Kit", "Cole, Lu"]
+    rows = [{"case_number": 1, "client_name": name, "dob": date(1980 + at, 1, 1)} for at, name in enumerate(names)]
+    rows.append({**rows[0], "case_number": 2})
+    data_dir = write_tables(tmp_path / "in", shelter_extract=rows, pool_extract=[], assessment_extract=[])
+    jobs.probabilistic_client_linkage(spark, data_dir, output=str(tmp_path), many_values=3)
+    assert read_published(spark, f"{tmp_path}/shared_numbers").collect() == [(1, 3, 3, 3)]
