@@ -141,3 +141,115 @@ def test_a_second_case_number_hides_a_return_and_doubles_an_enrollment(spark, ta
         (JUNE, "case_number", 2, 2, 2, 0, 0, 0, 0, None),
         (JUNE, "person", 1, 1, 1, 1, 0, 0, 0, None),
     ]
+
+
+def test_a_snapshot_diff_goes_by_arrival_and_ignores_undone_edits(spark, tables):
+    feed = [edit(number, "insert", "06-01", bed(number, "06-01"), enrollment=number) for number in (1, 2, 3)]
+    feed += [
+        edit(4, "update", "06-20", bed(9, "06-01", "06-19"), received="07-02", enrollment=1),
+        edit(5, "delete", "07-03", {}, enrollment=2),
+        edit(6, "update", "07-04", bed(3, "06-02"), enrollment=3),
+        edit(7, "update", "07-05", bed(3, "06-01"), enrollment=3),
+        edit(8, "insert", "07-31", bed(4, "07-31"), enrollment=4),
+        edit(9, "insert", "07-31", bed(5, "07-31"), received="08-01", enrollment=5),
+    ]
+    assert rows_of(jobs.extract_snapshot_diff(spark, tables(enrollment_changes=feed))) == [
+        (1, "changed", "case_number,end_date", 9),
+        (2, "removed", None, 2),
+        (4, "added", None, 4),
+    ]
+
+
+def test_the_entry_lag_is_that_of_the_first_edit(spark, tables):
+    feed = [
+        edit(1, "insert", "05-30", bed(1, "05-29"), received="06-03"),
+        edit(2, "update", "05-31", bed(1, "01-01")),
+        edit(3, "delete", "06-01", {}, enrollment=2),
+        edit(4, "insert", "06-02", bed(2, "06-04"), enrollment=2),
+        edit(5, "insert", "06-02", bed(3, None), enrollment=3),
+    ]
+    assert rows_of(jobs.data_entry_lag(spark, tables(enrollment_changes=feed))) == [("Day Room", 2, 1.5, 5, 1)]
+
+
+def test_the_census_counts_a_client_once_and_no_stay_on_its_last_day(spark, tables):
+    beds = [bed(1, "06-01", "06-03"), bed(1, "06-01", "06-03"), bed(1, "06-02", "06-04"), bed(2, "06-02", "06-02")]
+    census = rows_of(jobs.daily_program_census(spark, tables(shelter_extract=beds)))
+    assert len(census) == 5 * 730
+    assert [row[1:] for row in census if any(row[2:])] == [
+        (day("06-01"), 1, 1, 1),
+        (day("06-02"), 2, 1, 2),
+        (day("06-03"), 1, 1, 0),
+    ]
+
+
+def test_people_enter_as_new_or_returned_and_leave_as_housed_or_not(spark, tables):
+    stays = [stay(1, "09-05", "10-10", LEASE), stay(1, "11-20"), stay(2, "09-01", "09-30"), stay(2, "10-01", "12-01")]
+    flows = rows_of(jobs.person_level_flows(spark, tables(pool_extract=stays)))
+    assert len(flows) == 24 and [row for row in flows if any(row[1:])] == [
+        (day("09-01"), 1, 1, 0, 0, 0),
+        (day("10-01"), 1, 0, 1, 1, 0),
+        (day("11-01"), 2, 0, 1, 0, 0),
+        (day("12-01"), 1, 0, 0, 0, 1),
+    ]
+
+
+def test_a_cohort_member_can_be_both_housed_once_and_active_again(spark, tables):
+    stays = [stay(1, "10-05", "11-10", LEASE), stay(1, "12-20"), stay(2, "10-31", "10-01", LEASE)]
+    stays.append(stay(3, "2021-12-31"))
+    assert rows_of(jobs.entry_cohort_retention(spark, tables(pool_extract=stays))) == [
+        (day("10-01"), 0, 2, 2, 0),
+        (day("10-01"), 1, 2, 1, 1),
+        (day("10-01"), 2, 2, 2, 1),
+    ]
+
+
+def test_the_review_in_force_is_the_last_clear_one_by_the_start(spark, tables):
+    codes = [(1, "CH", "03-01"), (1, "Not CH", "03-01"), (1, "Not CH", "05-01"), (1, "ch", "05-02"), (2, "CH", None)]
+    data_dir = tables(
+        shelter_extract=[bed(1, "02-28"), bed(1, "03-01"), bed(1, "06-01"), bed(2, "06-01"), bed(3, "06-01")],
+        chronic_extract=[{"case_number": who, "chronic_code": code, "reviewed_on": day(on)} for who, code, on in codes],
+    )
+    assert [row[4:] for row in rows_of(jobs.chronic_status_at_entry(spark, data_dir))] == [
+        (None, None, True),
+        (day("03-01"), True, True),
+        (day("05-01"), False, True),
+        (None, None, True),
+        (None, None, False),
+    ]
+
+
+def test_an_entry_comes_from_the_last_exit_and_housing_outranks_inactivity(spark, tables):
+    stays = [stay(1, "01-01", "02-01", LEASE), stay(1, "01-15", "02-01", "Lost contact")]
+    stays += [stay(1, "02-11", "03-01", "Lost contact"), stay(1, "03-01", "03-02"), stay(1, "03-05")]
+    assert [row[1:] for row in rows_of(jobs.inflow_by_prior_exit(spark, tables(pool_extract=stays)))] == [
+        (day("01-01"), "new", None, None),
+        (day("01-15"), "still_active", None, None),
+        (day("02-11"), "from_housing", day("02-01"), 10),
+        (day("03-01"), "from_inactive", day("03-01"), 0),
+        (day("03-05"), "from_other", day("03-02"), 3),
+    ]
+
+
+def test_a_return_counts_up_to_the_90th_and_the_180th_day_but_not_on_the_same_one(spark, tables):
+    data_dir = tables(
+        shelter_extract=[bed(client, "2022-12-01", "01-01", LEASE) for client in range(4)],
+        pool_extract=[stay(client, start) for client, start in enumerate(["01-01", "04-01", "06-30", "07-01"])],
+    )
+    assert rows_of(jobs.returns_after_housing(spark, data_dir)) == [("Day Room", 4, 1, 2, 135.0)]
+
+
+def test_a_scorecard_counts_a_client_of_two_programs_once_for_their_provider(spark, tables):
+    beds = [bed(1, "01-01", "01-11", LEASE), bed(2, "02-01", "02-05"), bed(3, "2022-01-01", "2022-12-31", LEASE)]
+    beds.append(bed(1, "03-01", program_name="Night Lodge"))
+    assert rows_of(jobs.program_scorecard(spark, tables(shelter_extract=beds))) == [
+        ("program", "North Trust", "Day Room", 2, 2, 2, 1, 0.5, 10.0),
+        ("program", "North Trust", "Night Lodge", 1, 1, 0, 0, None, None),
+        ("provider", "North Trust", None, 2, 3, 2, 1, 0.5, 10.0),
+        ("system", None, None, 2, 3, 2, 1, 0.5, 10.0),
+    ]
+
+
+def test_percentiles_of_the_days_to_housing_are_values_that_occur(spark, tables):
+    stays = [stay(client, "06-10", end, LEASE) for client, end in enumerate(["06-08", "06-12", "06-14", "06-30"])]
+    spread = jobs.days_to_housing_percentiles(spark, tables(pool_extract=[*stays, stays[0]]))
+    assert rows_of(spread) == [(JUNE, "Single Adults", 4, 6.0, -2, 2, 4, 20)]
