@@ -68,6 +68,7 @@ from hearthline.plans.quality.consistency import client_attribute_conflicts, dup
 from hearthline.plans.quality.household_rules import household_rule_comparison, youth_household_sizes
 from hearthline.plans.quality.lookups import exit_lookup_impact, unmapped_reasons
 from hearthline.plans.quality.profiling import column_completeness, value_frequencies
+from hearthline.plans.quality.repair import extract_code_repair
 from hearthline.plans.quality.roster_gaps import roster_hindsight_audit, roster_metric_gaps
 from hearthline.plans.quality.validation import enrollment_validation
 from hearthline.plans.reports.backfill import roster_backfill
@@ -84,6 +85,7 @@ from hearthline.plans.reports.monthly import (
     strict_pool_monthly_roster,
 )
 from hearthline.plans.reports.pseudonyms import pseudonymized_roster_export
+from hearthline.plans.reports.public_counts import public_counts_release
 from hearthline.streaming.alerts import stream_chronic_alerts, stream_return_alerts
 from hearthline.streaming.client_status import stream_client_status
 from hearthline.streaming.counters import stream_active_caseload, stream_daily_change_counts, stream_monthly_flows
@@ -130,6 +132,7 @@ __all__ = [
     "exit_lookup_impact",
     "exit_reason_suggestions",
     "extra_columns_report",
+    "extract_code_repair",
     "extract_consolidation",
     "extract_snapshot_diff",
     "families_and_children_by_month",
@@ -159,6 +162,7 @@ __all__ = [
     "program_scorecard",
     "program_transitions",
     "pseudonymized_roster_export",
+    "public_counts_release",
     "report_from_csv",
     "resolved_person_metrics",
     "return_risk_model",
