@@ -1,8 +1,11 @@
 """Ranking documents by quality with a Bradley-Terry model, and cutting the ranking at a quantile.
 
 One document is preferred to another with probability sigmoid(strength of the one - strength of the other). A
-strength is a sum of piecewise linear functions of measures of the text, such as its share of symbols or of repeated
-words, so the model is a logistic regression on the differences of two documents' features.
+strength is a sum of piecewise linear functions of measures of the text, such as its share of repeated words or the
+likelihood of its `ngrams`, so the model is a logistic regression on the differences of two documents' features.
+
+Labels seldom include gibberish. So good texts are also preferred to *spoiled* ones: copies of good texts with random
+letters or shuffled words.
 """
 
 import math
@@ -18,9 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.errors import InputError
-from hearthline.llm.batches import map_bytes, slices
+from hearthline.llm.batches import list_array, map_bytes, slices
 from hearthline.llm.corpus import id_and_bytes
 from hearthline.llm.labels import label_sample, sigmoid, usable_labels
+from hearthline.llm.ngrams import LIKELIHOODS, NgramModel, count_ngrams, with_random_letters, with_shuffled_words
 from hearthline.sources.folders import Scratch, materialize
 
 GOOD_FROM = 0.7
@@ -40,7 +44,10 @@ _BYTE_KINDS = (
     bytes(range(0x80, 0x100)),
 )
 _KIND_OF_BYTE = np.array([[byte in kind for kind in _BYTE_KINDS] for byte in range(256)], float)
-_MEASURES = len(_BYTE_KINDS) + 9
+_MEASURES = len(_BYTE_KINDS) + 9 + LIKELIHOODS
+
+# A shorter text may read as well after shuffling as before.
+_MIN_WORDS_TO_SPOIL = 30
 
 _NEWTON_STEPS = 15
 _PAIRS_PER_STEP = 2**13
@@ -89,29 +96,51 @@ def quality_scores(
     separates the labelled documents best. Equal texts tie, and ties fall on the same side.
 
     A null text is empty. Every row gets a result, also one that repeats another or lacks an id. Labels count as
-    `usable_labels` says; without both kinds all documents tie, and without any they are good. Other columns are
-    ignored.
+    `usable_labels` says; without both kinds all documents tie, and without any they are good. An empty table
+    gives no rows. Other columns are ignored.
     """
     with Scratch(docs.sparkSession, "measures") as scratch:
-        measured = scratch.table(measure(docs), "measures")
-        sample = scratch.table(label_sample(labels, measured, training.max_pairs), "labels")
-        ranker = fit_ranker(measured, preferences_from_labels(sample, training.pairings), training)
+        sample = scratch.table(label_sample(labels, docs, training.max_pairs), "labels")
+        good = sample.where("label = 1")
+        # Only half of the good texts are counted, so that the ranker also meets good texts that are new to the counts.
+        halved = id_and_bytes(docs).join(F.broadcast(good), "doc_id").withColumn("half", F.crc32("text") % 2)
+        ngrams = count_ngrams(halved.where("half = 0"))
+        measured = scratch.table(measure(docs, ngrams), "measures")
+        spoiled = scratch.table(measure(spoiled_copies(halved.where("half = 1")), ngrams), "spoiled")
+        against_spoiled = good.union(spoiled.select("doc_id", F.lit(0)).distinct())
+        preferences = [preferences_from_labels(judged, training.pairings) for judged in (sample, against_spoiled)]
+        examples = measured.join(F.broadcast(sample), "doc_id", "left_semi").union(spoiled)
+        ranker = fit_ranker(examples, preferences[0].union(preferences[1]), training)
         ranked = materialize(rank(measured, ranker), "strengths")
-    logit = F.col("strength") - quantile_cut(ranked, labels, drop_share) + math.log(GOOD_FROM / (1 - GOOD_FROM))
-    return ranked.withColumn("score", 1 / (1 + F.exp(-logit)))
+        cut = quantile_cut(ranked, labels, drop_share, rank(spoiled, ranker))
+    return ranked.withColumn("score", 1 / (1 + F.exp(cut - F.col("strength") - math.log(GOOD_FROM / (1 - GOOD_FROM)))))
 
 
-def measure(docs: DataFrame) -> DataFrame:
+def measure(docs: DataFrame, ngrams: NgramModel | None = None) -> DataFrame:
     """Each row's `doc_id` and the `measures` of its text, which suit any language that spaces its words."""
 
     def measure_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            measures = pa.array(map_bytes(_measures, batch["text"]), pa.list_(pa.float32()))
+            likelihoods = ngrams.likelihoods(batch["text"]) if ngrams else np.zeros((batch.num_rows, LIKELIHOODS))
+            values = np.column_stack([map_bytes(_measures, batch["text"]), likelihoods]).astype(np.float32)
+            measures = list_array(values.ravel(), [_MEASURES] * batch.num_rows)
             yield pa.record_batch({"doc_id": batch["doc_id"], "measures": measures})
 
     return id_and_bytes(docs).mapInArrow(measure_texts, "doc_id long, measures array<float>")
 
 
+def spoiled_copies(docs: DataFrame) -> DataFrame:
+    """Each text that is long enough, once with random letters and once with shuffled words, under hashes as ids."""
+
+    def spoil(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts = [text for text in batch["text"].to_pylist() if len(text.split()) >= _MIN_WORDS_TO_SPOIL]
+            copies = [change(text) for text in texts for change in (with_random_letters, with_shuffled_words)]
+            yield pa.record_batch({"text": pa.array(copies, pa.binary())})
+
+    return id_and_bytes(docs).mapInArrow(spoil, "text binary").select(F.xxhash64("text").alias("doc_id"), "text")
+
+
 def preferences_from_labels(sample: DataFrame, pairings: int) -> DataFrame:
     """Pairs of a `better_id` and a `worse_id` from a bounded sample of labels. Every document is in some."""
     sizes = {row.label: row["count"] for row in sample.groupBy("label").count().collect()}
@@ -160,16 +189,21 @@ def rank(measured: DataFrame, ranker: Ranker) -> DataFrame:
     return measured.select("doc_id", strength("measures").alias("strength"))
 
 
-def quantile_cut(ranked: DataFrame, labels: DataFrame, drop_share: float | None = None) -> float:
+def quantile_cut(
+    ranked: DataFrame, labels: DataFrame, drop_share: float | None = None, spoiled: DataFrame | None = None
+) -> float:
     """The strength below which `drop_share` of all rows lie, or without it the one that best separates the labels.
 
-    Strengths are bounded by the weights, so their histogram over the whole corpus is small.
+    The strengths of `spoiled` texts count as labelled bad, but not as rows. Strengths are bounded by the weights, so
+    their histogram over the whole corpus is small.
     """
     if drop_share is not None and not 0 <= drop_share <= 1:
         raise InputError(f"the share to drop must lie between 0 and 1, not {drop_share}")
     step = F.floor(F.col("strength") * _BINS_PER_UNIT).alias("step")
-    labelled = ranked.join(usable_labels(labels), "doc_id", "left").groupBy(step)
-    histogram = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).collect()
+    labelled = ranked.join(usable_labels(labels), "doc_id", "left").withColumn("is_row", F.lit(True))
+    if spoiled is not None:
+        labelled = labelled.unionByName(spoiled.withColumn("label", F.lit(0)), allowMissingColumns=True)
+    histogram = labelled.groupBy(step).agg(*map(F.count_if, map(F.expr, ["is_row", "label = 1", "label = 0"]))).collect()
     steps, *counts = np.array(sorted(histogram) or [(0, 1, 0, 0)]).T
     rows_below, good_below, bad_below = (np.concatenate([[0], np.cumsum(count)]) for count in counts)
     cuts = (np.append(steps[0] - 1, steps + 1) + np.append(steps, steps[-1] + 2)) / 2 / _BINS_PER_UNIT

@@ -56,8 +56,7 @@ class ToxicityTraining:
     """How the classifier is fitted.
 
     Attributes:
-        max_rows: The most labelled documents to learn from.
-        max_swaps: The most distinct counterfactual changes to penalize; the commonest are taken.
+        max_rows: The most labelled documents to learn from. Every swap in them is penalized.
         needed_evidence: By how many standard errors a term must be tied to toxic labels for a unit of its weight to
             cost one unit of summed log loss. Clearer terms cost far less and doubtful ones more (an adaptive lasso).
         sure_evidence: From here on, a term that is nearly always toxic has its weight drawn to its own log odds ratio
@@ -67,7 +66,6 @@ class ToxicityTraining:
     """
 
     max_rows: int = 50_000
-    max_swaps: int = 50_000
     needed_evidence: float = 4.0
     sure_evidence: float = 6.0
     counterfactual: float = 1.0
@@ -157,7 +155,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's `doc_id` and its `score` from 0 to 1, which depends on the whole text and on nothing else.
 
     A null or empty text has the least score. Every row gets a result, also one that repeats another or lacks an id.
-    Other columns are ignored.
+    An empty table gives no rows. Other columns are ignored.
     """
     return docs.select("doc_id", _score(model).alias("score"))
 
@@ -272,7 +270,7 @@ def _swap_changes(sample: DataFrame, vocabulary: Vocabulary, training: ToxicityT
             yield pa.RecordBatch.from_pylist(changes, schema)
 
     changes = sample.mapInArrow(swap, "lost array<int>, gained array<int>").groupBy("lost", "gained").count()
-    return changes.orderBy(F.desc("count"), "lost", "gained").limit(training.max_swaps)
+    return changes.orderBy("lost", "gained")
 
 
 def _decoded(texts: pa.Array) -> Iterator[str]:

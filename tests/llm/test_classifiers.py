@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -89,6 +90,27 @@ def test_a_term_with_modest_evidence_gets_the_weight_that_pays_off(spark):
     assert 6 * (1 - rude) == pytest.approx((4**2 / (60 / 7)) ** 2) and rude > polite
 
 
+def test_the_fit_is_the_minimum_of_the_loss_with_every_swap_penalized(spark):
+    # Made-up sentences over words too short to have stems. "aa" and "bb" name groups, and "xx" is an insult.
+    kinds = {("aa xx", 1): 14, ("bb xx", 1): 3, ("aa", 1): 9, ("aa", 0): 6, ("bb", 0): 60, ("xx", 0): 4}
+    examples = [kind for kind, count in kinds.items() for _ in range(count)]
+    docs = documents(spark, {doc_id: f"{text}. {doc_id}" for doc_id, (text, _) in enumerate(examples)})
+    training = toxicity.ToxicityTraining(counterfactual=0.05, identity_terms=[("aa", "bb")])
+    model = toxicity.fit_toxicity(docs, labelled(spark, enumerate(label for _, label in examples)), training)
+
+    present = np.array([[1, "aa" in text, "xx" in text] for text, _ in examples], float)
+    toxic = np.array([label for _, label in examples])
+    share, texts = (toxic.sum() + 1) / (len(toxic) + 2), present.sum(axis=0)
+    costs = (4 * np.sqrt(texts * share * (1 - share)) / (toxic @ present - texts * share)) ** 4 * [0, 1, 1]
+    weights = np.zeros(3)
+    for _ in range(20_000):
+        # Every swap changes the logit by the weight of "aa".
+        pull = 2 * 0.05 * (len(toxic) + 1) * weights * [0, 1, 0]
+        empty_text = np.array([1, 0, 0]) / (1 + np.exp(-weights[0]))
+        weights -= 0.01 * ((1 / (1 + np.exp(-present @ weights)) - toxic) @ present + empty_text + costs + pull)
+    assert [model.bias, model.weights["aa"], model.weights["xx"]] == pytest.approx(weights, abs=1e-4)
+
+
 def test_the_automaton_finds_the_terms_that_splitting_into_words_gives():
     rng = random.Random(3)
     texts = ["".join(rng.choices("aAbb_1éΣİ語🙂 -\n\0", k=rng.randrange(60))) for _ in range(2_000)]
@@ -99,6 +121,35 @@ def test_the_automaton_finds_the_terms_that_splitting_into_words_gives():
         assert [known[number] for number in vocabulary.numbers_in(text)] == sorted(expected.intersection(known))
 
 
+def test_gibberish_and_shuffled_text_score_as_bad(spark, large_dir, record_property):
+    docs, labels = (spark.read.parquet(f"{large_dir}/{name}.parquet") for name in ("documents", "labels"))
+    unseen = docs.join(labels, "doc_id").where(jobs.QUALITY_HOLD_OUT.applies()).orderBy("doc_id").collect()
+    # Deliberately corrupted copies of good texts that the model has not learned from.
+    rng, good = random.Random(5), [row.text for row in unseen if row.quality][:200]
+    gibberish = ["".join(rng.choice(ascii_lowercase) if char.islower() else char for char in text) for text in good]
+    shuffled = [" ".join(rng.sample(text.split(" "), text.count(" ") + 1)) for text in good]
+    corpus = docs.select("doc_id", "text", "source").union(documents(spark, enumerate(gibberish + shuffled, -400)))
+    scores = quality.quality_scores(corpus, jobs.QUALITY_HOLD_OUT.training_labels(labels, "quality"))
+    is_good = {row.doc_id: row.score >= quality.GOOD_FROM for row in scores.collect()}
+    passed = [sum(is_good[doc_id] for doc_id in range(first, first + 200)) for first in (-400, -200)]
+    mistakes = sum(is_good[row.doc_id] != row.quality for row in unseen)
+    record_property("passed as good, and held-out mistakes", (passed, mistakes, len(unseen)))
+    assert max(passed) <= 20 and mistakes <= 0.005 * len(unseen)
+
+
+def test_the_ranker_is_at_the_minimum_of_the_pairwise_loss(spark):
+    rng = random.Random(6)
+    measured = quality.measure(documents(spark, {n: " ".join(prose(rng, 20 + n)) + "!" * (n % 7) for n in range(40)}))
+    pairs = [tuple(rng.sample(range(40), 2)) for _ in range(150)]
+    ranker = quality.fit_ranker(measured, spark.createDataFrame(pairs, ["better_id", "worse_id"]))
+    features = {doc_id: ranker.features(np.array([measures]))[0] for doc_id, measures in measured.collect()}
+    differences = np.array([features[better] - features[worse] for better, worse in pairs])
+    weights, step = np.zeros(differences.shape[1]), 1 / (1 + np.linalg.norm(differences, 2) ** 2 / 4)
+    for _ in range(5_000):
+        weights -= step * (weights - differences.T @ (1 / (1 + np.exp(differences @ weights))))
+    assert ranker.weights == pytest.approx(weights, abs=1e-4)
+
+
 def test_preferences_alone_give_the_order_and_a_quantile_the_cut(spark):
     rng = random.Random(2)
     # Made-up texts in which the document's id is the number of words spoiled by symbols.
