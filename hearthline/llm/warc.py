@@ -9,18 +9,22 @@ import gzip
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from datetime import datetime, timezone
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from hearthline.errors import InputError
 from hearthline.llm.batches import SLICE_BYTES, slices
 from hearthline.llm.corpus import one_per_id, utf8
+from hearthline.operators.skew import MAX_BROADCAST_ROWS
 from hearthline.sources import folders
 
 RECORD = pa.schema(
@@ -58,13 +62,15 @@ _HTTP_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nCo
 _BLANK_LINE = b"\r\n\r\n"
 _NOT_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 _SUFFIX = ".warc.gz"
+_UNNAMED = "part-*.txt"
+_IDS_PER_FILTER_WORD = 4
 
 
 def page_responses(pages: DataFrame, captured_at: datetime | None = None) -> DataFrame:
     """A response record for each page, dated `captured_at` or now, whose payload is the whole `html` in UTF-8.
 
     Null html is empty, and a page without a `url` is named after its id. Rows without a `page_id` or with the same
-    one are treated as `one_per_id` says. Other columns are ignored.
+    one are treated as `one_per_id` says. An empty table gives no records. Other columns are ignored.
     """
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = one_per_id(pages, "page_id", "html").select(F.col("page_id").cast("long"), "url", utf8("html"))
@@ -88,6 +94,8 @@ def deduplicate(records: DataFrame, min_bytes: int = 1_000) -> DataFrame:
     The response with the largest `page_id`, then `record_id`, stays. A revisit gets a new id, keeps its HTTP
     headers and loses its payload. Payloads are told apart by SHA-256, since SHA-1 collisions can be made. Records
     of other types stay as they are, and so does a response that an existing revisit refers to.
+
+    Only the records that a Bloom filter takes for revisits go through the join, so other payloads are not shuffled.
     """
     comparable = (F.col("record_type") == "response") & (F.length("payload") >= min_bytes)
     content = F.when(comparable, F.unhex(F.sha2("payload", 256))).alias("content")
@@ -117,7 +125,9 @@ def deduplicate(records: DataFrame, min_bytes: int = 1_000) -> DataFrame:
     }
     is_revisit = F.col("original").isNotNull()
     changed = {name: F.when(is_revisit, value).otherwise(F.col(name)) for name, value in changes.items()}
-    return records.join(revisits, "record_id", "left").withColumns(changed).select(*RECORD.names)
+    marked = _marking_possible(records.select(*RECORD.names), revisits)
+    joined = marked.where("is_possible").join(revisits, "record_id", "left").withColumns(changed)
+    return marked.where("NOT is_possible").select(*RECORD.names).union(joined.select(*RECORD.names))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -151,7 +161,8 @@ def write_archives(records: DataFrame, folder: str, records_per_file: int = 100_
     """Write `*.warc.gz` files to a folder that does not exist yet, each record compressed on its own.
 
     The files go through Spark's own writer, so any file system will do and a task that is run again leaves no
-    second copy. Control characters and spaces in URLs are percent-encoded.
+    second copy. Tasks then give them their suffix; only on a file system that Arrow cannot reach is that done from
+    here. Control characters and spaces in URLs are percent-encoded.
     """
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,15 +174,23 @@ def write_archives(records: DataFrame, folder: str, records_per_file: int = 100_
     members = records.select(*RECORD.names).withColumns(blocks).mapInArrow(compress, "member binary")
     writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_file)
     writer.text(folder, compression="none", lineSep="\0")
-    for part in folders.matching(records.sparkSession, f"{folder}/part-*.txt"):
-        folders.rename(records.sparkSession, part, part.removesuffix(".txt") + _SUFFIX)
+    spark = records.sparkSession
+    written = spark.read.load(folder, "binaryFile", pathGlobFilter=_UNNAMED).select("_metadata.file_path")
+    # The list is stored, so that a task that is run again does not look for files under their old names.
+    with folders.materialized(written, "archive-files") as files:
+        files.repartition(spark.sparkContext.defaultParallelism).foreach(_add_suffix)
+    for part in folders.matching(spark, f"{folder}/{_UNNAMED}"):
+        folders.rename(spark, part, _archive_name(part))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the `*.warc.gz` files in a folder. A damaged or truncated file fails the job, naming the file.
 
     Files are streamed, so a task holds a few records at a time. Header fields without a column are not kept.
+    A folder whose writing is under way or was stopped is refused.
     """
+    if folders.matching(spark, f"{folder}/{{_temporary,{_UNNAMED}}}"):
+        raise InputError(f"the archives in {folder} are incomplete")
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_numpy(zero_copy_only=False) for c in batch.columns)))
@@ -190,6 +209,30 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return located.mapInArrow(parse, from_arrow_schema(RECORD))
 
 
+def _marking_possible(records: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add `is_possible`, which holds for every record whose id is `listed` and for few others.
+
+    An id sets three bits in one word of the filter. The number of words is bounded, so it can always be broadcast.
+    """
+    words = min(listed.count() // _IDS_PER_FILTER_WORD + 1, MAX_BROADCAST_ROWS)
+    word = F.expr(f"pmod(xxhash64(record_id), {words}) AS word")
+    bits = " | ".join(f"shiftleft(1L, hash(record_id, {seed}))" for seed in range(3))
+    sieve = listed.groupBy(word).agg(F.expr(f"bit_or({bits}) AS known"))
+    probed = records.select("*", word).join(F.broadcast(sieve), "word", "left")
+    return probed.selectExpr(*records.columns, f"({bits}) & ~nvl(known, 0) = 0 AS is_possible")
+
+
+def _add_suffix(file: Row) -> None:
+    """A file that this cannot rename keeps its name, by which `write_archives` finds it."""
+    with suppress(OSError, pa.ArrowException):
+        file_system, path = FileSystem.from_uri(file.file_path)
+        file_system.move(path, _archive_name(path))
+
+
+def _archive_name(part: str) -> str:
+    return part.removesuffix(".txt") + _SUFFIX
+
+
 def _with_original(records: DataFrame, columns: list[str]) -> DataFrame:
     """Add these columns of the response that each revisit refers to, as the struct `original`."""
     revisits = records.where("record_type = 'revisit'")

@@ -3,14 +3,19 @@
 import gzip
 import hashlib
 import zlib
+from collections import Counter
 from datetime import datetime, timezone
+from unittest import mock
 
 import pytest
 from pyspark.errors import PythonException
 
+from hearthline.errors import InputError
 from hearthline.llm import jobs, warc
 from tests.llm.texts import by_id, with_clashing_columns
 from tests.support.compare import assert_matches_sql
+from tests.support.failures import Stopped, stop_on_call
+from tests.support.reads import bytes_shuffled
 
 # Made-up pages. Two of them imitate the framing of an archive.
 SHARED, SHORT = "é" * 500, "x" * 999
@@ -90,6 +95,38 @@ def test_a_truncated_archive_is_named(spark, tmp_path):
         warc.read_archives(spark, str(tmp_path)).collect()
 
 
+def test_only_the_payloads_of_revisits_are_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Made-up pages of 13 KB that do not compress. One in twenty repeats the one before it.
+    html = "concat_ws('', transform(sequence(1, 200), at -> sha2(concat(id - int(id % 20 = 1), '-', at), 256)))"
+    pages = spark.range(1_000).selectExpr("id AS page_id", "'http://a.example' AS url", f"{html} AS html")
+    records, before = warc.deduplicate(warc.page_responses(pages)), bytes_shuffled(spark)
+    assert Counter(row.record_type for row in records.collect()) == {"response": 950, "revisit": 50}
+    assert 0 < bytes_shuffled(spark) - before < 80 * 13_000
+
+
+def test_tasks_name_the_files_and_a_stopped_write_cannot_be_read(spark, responses, tmp_path):
+    few, folder = responses.where("page_id < 9").coalesce(1), tmp_path / "new archives"
+    with mock.patch.object(warc.folders, "rename") as rename:
+        warc.write_archives(few, str(folder), records_per_file=1)
+    assert len(list(folder.glob("*.warc.gz"))) == 8 and not rename.called
+    with stop_on_call(warc.folders, "materialized", 1), pytest.raises(Stopped):
+        warc.write_archives(few, str(tmp_path / "stopped"))
+    with pytest.raises(InputError, match="incomplete"):
+        warc.read_archives(spark, str(tmp_path / "stopped"))
+
+
+def test_the_sample_is_archived_as_a_dictionary_groups_it(spark, sample_dir):
+    pages = spark.read.parquet(f"{sample_dir}/pages.parquet").orderBy("page_id").collect()
+    payloads = {page.page_id: (page.html or "").encode() for page in pages}
+    last = {payload: page_id for page_id, payload in payloads.items() if len(payload) >= 1_000}
+    listed = by_id(jobs.archived_pages(spark, sample_dir), "page_id")
+    assert listed.keys() == payloads.keys()
+    for page_id, payload in payloads.items():
+        role = ("response", None) if last.get(payload, page_id) == page_id else ("revisit", last[payload])
+        assert listed[page_id] == (page_id, len(payload), hashlib.sha1(payload).hexdigest(), *role)
+
+
 def test_the_job_matches_its_statement(spark, sample_dir, tmp_path):
     assert_matches_sql(jobs.archived_pages(spark, sample_dir), jobs.ARCHIVED_PAGES_SQL, sample_dir)
     spark.read.parquet(f"{sample_dir}/pages.parquet").limit(0).write.parquet(str(tmp_path / "pages.parquet"))
