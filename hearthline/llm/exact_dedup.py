@@ -5,23 +5,32 @@ and row. Texts stay out of the state. When a digest is met again, both texts are
 compared in full, so that not even a collision of digests can drop a document.
 
 The state is a streaming aggregate in RocksDB. It merges copies within each task before they are shuffled.
+
+The hits of a large batch lie in nearly every earlier file. So a run that catches up fetches once, for all its
+batches, and a stream that keeps running fetches after each. The ids are pushed to the scan of the files with hits.
 """
 
+import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthline.llm.corpus import one_per_id, with_ids, without_ids
+from hearthline.llm.corpus import one_per_id, without_ids
+from hearthline.operators.lookup import rows_with_keys
 from hearthline.operators.skew import salted_join
-from hearthline.sources.folders import Scratch, fresh_folder, materialize
+from hearthline.sources.folders import Scratch, fresh_folder, materialize, stream_source
 from hearthline.sources.store import VersionedTable
 from hearthline.streaming.runner import CATCH_UP, Pace, for_each_update, run_stream
 
 # Runs of ASCII white space, other than a single space, which needs no replacing.
 _UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
+# Hits in up to this many files are fetched from just those. For more, listing the whole source costs less.
+MAX_NAMED_FILES = 10_000
+
 # `variant` is empty if the text is that of the digest's first document, and otherwise holds the text.
 _VERDICT_COLUMNS = "doc_id long, digest binary, variant array<string>"
 
@@ -45,26 +54,29 @@ def exact_copy_groups(
     earlier files must still be in place.
 
     A row without an id is left out, and one that repeats both the id and the text of another counts once. An id
-    that comes with several texts has a row for each. Other columns are ignored.
+    that comes with several texts has a row for each. An empty table gives no rows. Other columns are ignored.
     """
     output = output or fresh_folder(spark, "exact-copies")
     verdicts = VersionedTable(spark, f"{output}/verdicts", StructType.fromDDL(_VERDICT_COLUMNS))
     schema = spark.read.parquet(source).select("doc_id", "text").schema
-    parent, _, name = source.rstrip("/").rpartition("/")
-    # A file stream takes a folder or a pattern. The pattern also matches a table that is one file.
     files = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
-    arrivals = _located(files.parquet(f"{parent or '.'}/{{{name}}}"))
-
-    def judge(changed: DataFrame, batch: int) -> None:
-        if verdicts.folder_of(batch):
-            return
-        stored = _located(spark.read.schema(schema).parquet(source))
-        with Scratch(spark, "digest-hits") as scratch:
-            # Read outside the stream's own session, the batch gets adaptive execution, which splits hot digests.
-            changed.write.parquet(folder := scratch.folder("state"))
-            verdicts.write(_verdicts(spark.read.schema(changed.schema).parquet(folder), stored, scratch), batch)
-
-    run_stream(spark, for_each_update(_state(arrivals, digest), judge, verdicts), output, pace)
+    state = _state(_located(files.parquet(stream_source(spark, source))), digest)
+    batches = VersionedTable(spark, f"{output}/batches", state.schema)
+
+    def judge_stored_batches() -> None:
+        done = verdicts.last_version()
+        if pending := [batch for batch in batches.versions() if done is None or batch > done]:
+            with Scratch(spark, "digest-hits") as scratch:
+                found = _verdicts(batches.read(pending), spark.read.schema(schema), source, scratch)
+                verdicts.write(found, pending[-1])
+
+    def store(changed: DataFrame, batch: int) -> None:
+        batches.write(changed, batch)
+        if pace.every:
+            judge_stored_batches()
+
+    run_stream(spark, for_each_update(state, store, batches), output, pace)
+    judge_stored_batches()
     judged = verdicts.read()
     groups = judged.groupBy("digest", "variant").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     return salted_join(judged, groups, ["digest", "variant"]).selectExpr(
@@ -109,17 +121,19 @@ def _state(arrivals: DataFrame, digest: Callable[[Column], Column]) -> DataFrame
     )
 
 
-def _verdicts(changed: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFrame:
+def _verdicts(changed: DataFrame, reader: DataFrameReader, source: str, scratch: Scratch) -> DataFrame:
     """Compare the text of each new document that hits a digest with the text of the digest's first holder."""
     holders = changed.where("member IS NULL").selectExpr("digest", "first.doc_id", "first.file", "first.row")
     new = changed.where("member IS NOT NULL AND first.batch_time = last_time").select("digest", "first.*")
     hits = new.join(holders, ["digest", "doc_id"], "left_anti").drop("batch_time")
-    hit_holders = holders.join(hits.select("digest").distinct(), "digest")
+    hit_holders = holders.join(hits.select("digest").distinct(), "digest").distinct()
     both = hits.withColumn("is_hit", F.lit(True)).unionByName(hit_holders.withColumn("is_hit", F.lit(False)))
     wanted = scratch.table(both, "locators")
 
-    files = [row.file for row in wanted.select("file").distinct().collect()]
-    found = wanted.join(with_ids(stored.where(F.col("file").isin(files)), wanted), ["file", "row", "doc_id"], "left")
+    files = wanted.select("file").distinct().limit(MAX_NAMED_FILES + 1).collect()
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(row.file)) for row in files]
+    stored = _located(reader.parquet(*paths if 0 < len(paths) <= MAX_NAMED_FILES else [source]))
+    found = wanted.join(rows_with_keys(stored, wanted.select("doc_id")), ["file", "row", "doc_id"], "left")
     gone = F.raise_error(F.concat(F.lit("a document is no longer in "), "file"))
     text = _normalized(F.coalesce("text", gone))
     texts = scratch.table(found.select("doc_id", "digest", "is_hit", text.alias("text")), "texts")

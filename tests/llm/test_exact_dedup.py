@@ -1,14 +1,23 @@
 """The stream finds the same copies however documents arrive, and whatever their digests."""
 
+import hashlib
+import random
+import re
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hearthline.llm import exact_dedup, jobs
 from hearthline.llm.exact_dedup import exact_copy_groups
+from hearthline.sources.store import VersionedTable
 from hearthline.streaming.runner import Pace
 from tests.llm.texts import by_id, documents
 from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.failures import Stopped, stop_on_call
+from tests.support.reads import bytes_read_by
 
 DELIVERIES = [
     {5: "a b", 6: "a \n b", 7: "a c", 8: " a b"},
@@ -31,22 +40,58 @@ def test_later_runs_remember_earlier_documents(spark, tmp_path):
     assert list((tmp_path / "out/checkpoint/state").rglob("*.changelog"))
 
 
-def test_colliding_digests_and_a_replayed_batch_change_nothing(spark, tmp_path, monkeypatch):
+def test_colliding_digests_and_a_replayed_batch_change_nothing(spark, tmp_path):
     for texts in DELIVERIES:
         deliver(spark, tmp_path / "in", texts)
     arguments = (spark, str(tmp_path / "in"), str(tmp_path / "out"), Pace(files_per_batch=1))
-    judge, calls = exact_dedup._verdicts, []
 
-    def failing_once(*inputs):
-        calls.append(inputs)
-        assert len(calls) != 2, "stopped by the test"
-        return judge(*inputs)
+    def run():
+        return exact_copy_groups(*arguments, digest=lambda text: F.length(text).cast("string"))
 
-    monkeypatch.setattr(exact_dedup, "_verdicts", failing_once)
-    with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        exact_copy_groups(*arguments, digest=lambda text: F.length(text).cast("string"))
-    groups = exact_copy_groups(*arguments, digest=lambda text: F.length(text).cast("string"))
-    assert by_id(groups.drop("digest")) == EXPECTED
+    with stop_on_call(VersionedTable, "write", 2, after=True), pytest.raises(StreamingQueryException, match="Stopped"):
+        run()
+    with stop_on_call(exact_dedup, "_verdicts", 1), pytest.raises(Stopped):
+        run()
+    assert by_id(run().drop("digest")) == EXPECTED
+
+
+def test_the_bytes_read_follow_the_hits_and_not_the_files_that_hold_them(spark, tmp_path, record_property):
+    rng, source, read, known = random.Random(1), tmp_path / "in", [], []
+    source.mkdir()
+
+    def add(texts: list[str]) -> None:
+        table = pa.table({"doc_id": range(len(known), len(known) + len(texts)), "text": texts})
+        pq.write_table(table, source / f"part [{len(known)}].parquet", row_group_size=10)
+        known.extend(texts)
+
+    def run():
+        return exact_copy_groups(spark, str(source), str(tmp_path / "out"))
+
+    for _ in range(4):
+        add([rng.randbytes(5_000).hex() for _ in range(1_000)])
+    run()
+    for _ in range(3):
+        add([known[first + rng.randrange(1_000)] for first in range(0, 4_000, 1_000)])
+        read.append(bytes_read_by(spark, run))
+    stored = sum(file.stat().st_size for file in source.iterdir())
+    record_property("bytes stored and read", (stored, read))
+    assert max(read) < stored / 10 and run().where("NOT kept").count() == 12
+
+
+def test_the_sample_is_grouped_as_a_dictionary_groups_it(spark, sample_dir):
+    groups = {}
+    for doc in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist():
+        groups.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", doc["text"] or ""), []).append(doc["doc_id"])
+    assert by_id(jobs.exact_copies(spark, sample_dir)) == {
+        doc_id: (doc_id, min(ids), len(ids), doc_id == min(ids), hashlib.sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    }
+
+
+def test_no_rows(spark, tmp_path, no_docs):
+    no_docs.write.parquet(str(tmp_path / "in"))
+    assert exact_copy_groups(spark, str(tmp_path / "in")).collect() == []
 
 
 def test_odd_rows(spark, tmp_path, odd_docs):
