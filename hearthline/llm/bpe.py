@@ -122,7 +122,8 @@ def encode(docs: DataFrame, bpe: ByteBpe, round_trip: bool = False) -> DataFrame
     """Each row's `doc_id` and `token_ids`; with `round_trip`, also the text `decoded` from those ids.
 
     Texts of any length are encoded whole, and no token is added. A null or empty text has no tokens. Every row
-    gets a result, also one that repeats another or lacks an id. Other columns are ignored.
+    gets a result, also one that repeats another or lacks an id, so an empty table gives none. Other columns are
+    ignored.
     """
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

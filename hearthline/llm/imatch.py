@@ -58,7 +58,8 @@ def build_lexicon(docs: DataFrame, scheme: IMatch = IMatch()) -> DataFrame:
 def fingerprints(docs: DataFrame, scheme: IMatch = IMatch()) -> DataFrame:
     """Each document's `doc_id` and `fingerprint` under the lexicon of these documents; see `with_fingerprint`.
 
-    Rows without an id or with the same id are treated as `one_per_id` says. Other columns are ignored.
+    Rows without an id or with the same id are treated as `one_per_id` says. An empty table gives no rows. Other
+    columns are ignored.
     """
     texts = one_per_id(docs.select("doc_id", "text"))
     return with_fingerprint(texts, ["doc_id"], build_lexicon(texts, scheme), scheme)

@@ -59,7 +59,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
 
     A null source is a source of its own, and one without a positive weight or without words gives nothing. A null or
     empty text has size 0 and gets only the certain copies. Equal ranks go by id. Rows without an id or with the same
-    id are treated as `one_per_id` says. Other columns are ignored.
+    id are treated as `one_per_id` says. An empty table gives no rows. Other columns are ignored.
     """
     sample, _ = _draw(one_per_id(docs), weights, mix)
     return sample.withColumn("copies", F.expr("certain + int(drawn)")).selectExpr(

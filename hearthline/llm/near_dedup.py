@@ -52,7 +52,7 @@ def near_copy_groups(docs: DataFrame, rule: NearCopies = NearCopies()) -> DataFr
 
     Links are followed through chains of any length. Words and shingles are those of `words`, from the whole text
     however long. A text that is null or has no words is linked with nothing. Rows without an id or with the same
-    id are treated as `one_per_id` says. Other columns are ignored.
+    id are treated as `one_per_id` says. An empty table gives no rows. Other columns are ignored.
     """
     return _groups(id_and_bytes(one_per_id(docs)), rule)
 

@@ -39,7 +39,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, trigger_bytes: int = 3
 
     Gives each document's `doc_id`, `n_bytes`, `n_removed`, removed `spans` and `kept` bytes. Texts count as UTF-8,
     and a cut may fall inside a character. A null text is empty, and a text of any length is searched whole. Rows
-    without an id or with the same id are treated as `one_per_id` says. Other columns are ignored.
+    without an id or with the same id are treated as `one_per_id` says. An empty table gives no rows. Other columns
+    are ignored.
     """
     if not 1 <= trigger_bytes <= min_bytes or modulus < 1:
         raise InputError("a trigger must have 1 to min_bytes bytes, and the modulus must be positive")

@@ -65,3 +65,20 @@ def test_odd_rows_no_rows_and_a_lexicon_too_large_to_broadcast(odd_docs, no_docs
     assert imatch.fingerprints(no_docs).collect() == []
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     assert by_id(imatch.fingerprints(odd_docs)) == result
+
+
+def test_each_signature_stands_for_the_terms_of_its_subset(spark):
+    rng, vocabulary = random.Random(2), [f"term{number}" for number in range(40)]
+    terms = {doc_id: rng.sample(vocabulary, rng.randint(1, 6)) for doc_id in range(400)}
+    hashed = spark.createDataFrame(zip(vocabulary), ["term"]).selectExpr("*", "shiftrightunsigned(xxhash64(term), 1) h")
+    broad = "filter(sequence(1, 4), subset -> pmod(xxhash64(h, subset - 1), 3) > 0)"
+    rows = hashed.selectExpr("*", broad).collect()
+    subsets = {term: [0, *wide, 5 + int(12 * (63 - math.log2(number)))] for term, number, wide in rows}
+    expected = defaultdict(frozenset)
+    for doc_id, own in terms.items():
+        for term in own:
+            for subset in subsets[term]:
+                expected[doc_id, subset] |= {term}
+    signed = imatch.fingerprints(documents(spark, {doc_id: " ".join(own) for doc_id, own in terms.items()})).collect()
+    parts = ((doc_id, *part.split(":")) for doc_id, fingerprint in signed for part in fingerprint.split(","))
+    assert partition_by({(doc_id, int(subset)): value for doc_id, subset, value in parts}) == partition_by(expected)

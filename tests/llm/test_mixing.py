@@ -1,5 +1,6 @@
 """Sources reach their targets, by certain copies and a sample with unequal probabilities."""
 
+import math
 import random
 from collections import Counter
 
@@ -73,3 +74,21 @@ def test_the_job_on_the_sample(spark, sample_dir):
     rows = planned.collect()
     assert all(row.taken in (0, row.size, 2 * row.size) for row in rows)
     assert sum({row.source: row.target for row in rows}.values()) == pytest.approx(1.5 * sum(row.size for row in rows))
+
+
+def test_the_sample_is_the_head_of_a_plain_pareto_ranking(spark):
+    sizes = dict(enumerate(random.Random(3).choices(range(1, 60), k=300)))
+    docs = documents(spark, {doc_id: "word " * size for doc_id, size in sizes.items()})
+    hashes = docs.selectExpr("doc_id", "xxhash64(doc_id, 0)").collect()
+    draws = {doc_id: number % 2**64 / 2**64 for doc_id, number in hashes}
+    wanted, mass = sum(sizes.values()) / 2, sum(size * math.log1p(size) for size in sizes.values())
+
+    def rank(doc_id: int) -> float:
+        inclusion = wanted * math.log1p(sizes[doc_id]) / mass
+        return draws[doc_id] / (1 - draws[doc_id]) / (inclusion / (1 - inclusion))
+
+    expected = {}
+    for doc_id in sorted(sizes, key=rank):
+        expected[doc_id] = 1 + (sizes[doc_id] / 2 <= wanted)
+        wanted -= sizes[doc_id]
+    assert dict(plan(docs, [1]).select("doc_id", "copies").collect()) == expected
