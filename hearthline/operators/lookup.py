@@ -13,6 +13,9 @@ from hearthline.operators.skew import MAX_BROADCAST_ROWS, salted_join
 
 MAX_RANGES = 1_024
 
+# With this many ranges, the rows that are not skipped take about twice as long to scan.
+_DOUBLING_RANGES = 256
+
 
 def rows_with_keys(stored: DataFrame, keys: DataFrame, max_ranges: int = MAX_RANGES) -> DataFrame:
     """The rows of `stored` that have one of the whole numbers in the only column of `keys`.
@@ -35,12 +38,12 @@ def rows_with_keys(stored: DataFrame, keys: DataFrame, max_ranges: int = MAX_RAN
 def covering_ranges(values: np.ndarray, most: int) -> list[tuple[int, int]]:
     """At most `most` ranges that hold all the sorted `values`, leaving out the widest gaps between them.
 
-    Fewer are given if they cover at most a quarter more, as where many values are scattered evenly.
+    Fewer are given if more would skip too little to pay, as where many values are scattered evenly.
     """
     gaps = np.diff(values).view(np.uint64).astype(float)
     widest = np.argsort(-gaps, kind="stable")
     covered = np.append(np.cumsum(gaps[widest][::-1])[::-1], 0)[:most] + len(values)
-    cuts = np.sort(widest[: np.argmax(covered <= 1.25 * covered[-1])])
+    cuts = np.sort(widest[: np.argmin(covered * (1 + np.arange(len(covered)) / _DOUBLING_RANGES))])
     return list(zip(values[np.append(0, cuts + 1)].tolist(), values[np.append(cuts, -1)].tolist()))
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.enrollment import ENROLLMENT_FIELDS
-from hearthline.operators.ranking import greatest_per_key
 from hearthline.sources.folders import fresh_folder
 from hearthline.sources.loads import DEFAULT_LOADS, Load, pending_loads
 from hearthline.sources.store import KeyedTable
@@ -41,13 +40,14 @@ class EnrollmentTable:
 
     def merge(self, load: Load) -> None:
         """Store the load's changes that are newer than what the table holds. Other rows are not rewritten."""
-        incoming = greatest_per_key(load.rows.select(*_STATE_COLUMNS), ["enrollment_id"], CHANGE_ORDER)
-        stored = self._table.read(keys=load.rows).select(
-            "enrollment_id", F.struct(*CHANGE_ORDER).alias("stored_order"), fields_after_change().alias("replaced")
-        )
-        newer = F.isnull("stored_order") | (F.struct(*CHANGE_ORDER) > F.col("stored_order"))
-        winners = incoming.join(stored, "enrollment_id", "left").where(newer).drop("stored_order")
-        self._table.upsert(winners, load.number)
+        stored = self._table.read_unmerged(load.rows).withColumn("is_stored", F.lit(True))
+        both = load.rows.select(*_STATE_COLUMNS, F.lit(False).alias("is_stored")).unionByName(stored)
+        # On a tie the stored change wins, so one that is delivered again changes nothing.
+        newest = F.max(F.struct(*CHANGE_ORDER, "is_stored", "change_kind", *ENROLLMENT_FIELDS))
+        before = F.max(F.when(F.col("is_stored"), F.struct(*CHANGE_ORDER, fields_after_change().alias("replaced"))))
+        winners = both.groupBy("enrollment_id").agg(newest.alias("newest"), before.alias("before"))
+        changed = winners.where("NOT newest.is_stored").select("enrollment_id", "newest.*", "before.replaced")
+        self._table.upsert(changed.select(*_STATE_COLUMNS, "replaced"), load.number)
 
     def current(self) -> DataFrame:
         """The enrollments that exist."""

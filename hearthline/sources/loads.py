@@ -40,7 +40,7 @@ def pending_loads(tables: Tables, name: str, output: str, done: int | None, coun
 
     new = [file for file, stamp in present.items() if plan["seen"].get(file) != stamp]
     if new:
-        rows = tables.read(name, new)
+        rows = feed if len(new) == len(present) else tables.read(name, new)
         first = max(plan["first"] + len(plan["ends"]), (done or 0) + 1)
         plan = {"seen": present, "files": new, "first": first, "ends": _ends(rows, count)}
         write_note(spark, location, plan)

@@ -35,6 +35,7 @@ _LOOKUP_LAYOUT = {
 
 # Planning and testing one more range of keys costs about as much as reading this much.
 _BYTES_PER_RANGE = 2**14
+_SMALL_BYTES = 2**21
 
 _VERSION = "version"
 _WRITTEN = "written_in"
@@ -153,11 +154,19 @@ class KeyedTable:
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The table, or only its rows whose first key is among `keys`, which are pushed to the scan."""
         sizes = self._manifest()["folders"]
-        rows = self._scan(sizes)
-        if keys is not None and sizes:
-            rows = rows_with_keys(rows, keys.select(self._keys[0]), 1 + sum(sizes.values()) // _BYTES_PER_RANGE)
+        rows = self._scan(sizes) if keys is None or not sizes else self._look_up(sizes, keys)
         return self._newest(rows) if len(sizes) > 1 else rows.drop(_WRITTEN)
 
+    def read_unmerged(self, keys: DataFrame) -> DataFrame:
+        """The rows of `keys` for a caller who aggregates them anyway.
+
+        Rows that were replaced may be among them, and so may those of other keys if the table is too small for a
+        lookup to pay.
+        """
+        sizes = self._manifest()["folders"]
+        is_small = sum(sizes.values()) <= _SMALL_BYTES
+        return (self._scan(sizes) if is_small else self._look_up(sizes, keys)).drop(_WRITTEN)
+
     def written_by(self, version: int) -> DataFrame:
         """The rows of one update."""
         return self.updates.read([version]).drop(_WRITTEN)
@@ -170,6 +179,10 @@ class KeyedTable:
         folder = table.save(ordered.write.format("parquet").options(**_LOOKUP_LAYOUT), version)
         return {"/".join(folder.split("/")[-2:]): folders.size_of(self._spark, folder)}
 
+    def _look_up(self, sizes: dict[str, int], keys: DataFrame) -> DataFrame:
+        max_ranges = 1 + sum(sizes.values()) // _BYTES_PER_RANGE
+        return rows_with_keys(self._scan(sizes), keys.select(self._keys[0]), max_ranges)
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, self._keys, [_WRITTEN]).drop(_WRITTEN)
 
