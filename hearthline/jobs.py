@@ -56,7 +56,7 @@ from hearthline.plans.intake.reports import (
     extra_columns_report,
     report_from_csv,
 )
-from hearthline.plans.intake.resaved import import_resaved_exports
+from hearthline.plans.intake.resaved import date_format_audit, import_resaved_exports
 from hearthline.plans.intake.side_files import csv_chronic_clients, csv_chronic_import
 from hearthline.plans.journeys.episodes import chronic_review_candidates, homeless_episodes, overlapping_enrollments
 from hearthline.plans.journeys.returns import inflow_by_prior_exit, returns_after_housing
@@ -121,6 +121,7 @@ __all__ = [
     "csv_pool_report_export",
     "daily_program_census",
     "data_entry_lag",
+    "date_format_audit",
     "days_to_housing_percentiles",
     "duplicate_client_clusters",
     "duplicate_enrollment_audit",

@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.errors import InputError
 from hearthline.plans.intake.headers import files_of, refused_files
 from hearthline.plans.intake.layouts import ENROLLMENT_LAYOUTS, layout_named
 from hearthline.plans.intake.loading import rejects_among
@@ -15,6 +14,7 @@ from hearthline.sources.csv_records import read_records
 from hearthline.sources.folders import Scratch, fresh_folder
 from hearthline.sources.notation import RESAVED, Notation, ambiguous, format_column, vote_on_formats, with_formats
 from hearthline.sources.store import publish
+from hearthline.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +38,6 @@ def import_resaved_files(
 
     For `records`, see `text_records`.
     """
-    if not notation.date_formats:
-        raise InputError("name at least one date format")
     spark, dates = files.sparkSession, list(_FORMAT_NAMES)
     output = output or fresh_folder(spark, "resaved")
     files = files_of(files, ENROLLMENT_LAYOUTS)
@@ -59,9 +57,9 @@ def import_resaved_files(
         typed = typed_records(with_formats(text, votes, "file_id", dates), ENROLLMENT_LAYOUTS, notation)
         publish(rejects_among(typed).join(names.drop("layout"), "file_id"), f"{output}/rejected_records")
         formats = (F.when(F.isnotnull(date), F.col(format_column(date))).alias(_FORMAT_NAMES[date]) for date in dates)
-        accepted = typed.where("reason IS NULL").select("file_id", "layout", *record_types(ENROLLMENT_LAYOUTS), *formats)
+        columns = ["file_id", "layout", *record_types(ENROLLMENT_LAYOUTS), *formats]
         log.info("writing the records and the formats of their dates to %s", output)
-        return publish(accepted, f"{output}/records")
+        return publish(typed.where("reason IS NULL").select(*columns), f"{output}/records")
 
 
 def import_resaved_exports(
@@ -80,3 +78,21 @@ def import_resaved_exports(
         files = headers.selectExpr(file_id, "file AS file_name", f"'{name}' AS layout", "header AS csv_text")
         numbered = records.selectExpr(file_id, "line AS record_number", "record")
         return import_resaved_files(files, output, notation, numbered)
+
+
+def date_format_audit(spark: SparkSession, data_dir: str, notation: Notation = RESAVED) -> DataFrame:
+    """Tell in which format each received file has its program dates, and where that is in doubt, before loading.
+
+    Gives each `filled` date column's format, how many of its values are `readable` in it, and the `rival_formats`
+    that read as many but give other dates.
+    """
+    text = text_records(Tables(spark, data_dir).files, ENROLLMENT_LAYOUTS, null_words=notation.null_words)
+    placed = text.withColumn("file", F.struct("file_id", "layout"))
+    return vote_on_formats(placed, "file", list(_FORMAT_NAMES), notation.date_formats).selectExpr(
+        "file.*",
+        "column AS column_name",
+        "values AS filled",
+        "date_format",
+        "readable",
+        "nullif(array_join(rivals, ','), '') AS rival_formats",
+    )

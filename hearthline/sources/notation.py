@@ -59,14 +59,16 @@ def vote_on_formats(text: DataFrame, file: str, columns: Sequence[str], formats:
     Gives the `column`, its number of `values`, the `date_format` that reads most of them, how many are `readable`
     in it, and its `rivals`: the formats that read as many but do not give the same dates. Repeats count.
     """
+    if not formats:
+        raise InputError("name at least one date format")
     cells = F.explode(F.create_map(*(part for column in columns for part in (F.lit(column), F.col(column)))))
     filled = text.select(file, cells.alias("column", "text")).where("text IS NOT NULL")
     dates = evaluated_once(F.array(*(known.read(F.col("text")) for known in formats)))
     numbers = range(len(formats))
     votes = F.array(*(F.count(F.col("dates")[number]) for number in numbers))
-    differences = {f"differ_{a}_{b}": F.expr(f"any(NOT dates[{a}] <=> dates[{b}])") for a, b in combinations(numbers, 2)}
+    differ = {f"differ_{a}_{b}": F.expr(f"any(NOT dates[{a}] <=> dates[{b}])") for a, b in combinations(numbers, 2)}
     tally = filled.withColumn("dates", dates).groupBy(file, "column")
-    tally = tally.agg(*named({"values": F.count("*"), "votes": votes, "readable": F.array_max(votes), **differences}))
+    tally = tally.agg(*named({"values": F.count("*"), "votes": votes, "readable": F.array_max(votes), **differ}))
 
     leads = [F.col("votes")[number] == F.col("readable") for number in numbers]
     winner = first_label({known.name: lead for known, lead in zip(formats, leads)})
