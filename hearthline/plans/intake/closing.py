@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import MapType, StringType, StructField
 
 from hearthline.defaults import REPORT_MONTH, REPORT_YEAR
 from hearthline.functions.enrollment import on_roster
 from hearthline.functions.months import Month
-from hearthline.plans.common import collect_code_rows
 from hearthline.plans.intake.headers import OK, audit_headers, files_of, refused_files
 from hearthline.plans.intake.layouts import ENROLLMENT_LAYOUTS, POOL_LAYOUT, SHELTER_LAYOUT, Layout
 from hearthline.plans.intake.loading import rejects_among
@@ -21,6 +20,10 @@ from hearthline.sources.folders import Scratch, fresh_folder
 from hearthline.sources.store import ReplacedTable
 from hearthline.sources.tables import Tables
 
+# The most further headers that become columns of a roster. Any others share one column, as a map.
+MAX_FURTHER_COLUMNS = 1_000
+OTHER_FIELDS = "Other Fields"
+
 _REPORTS = ((POOL_LAYOUT, POOL.after_dropping()), (SHELTER_LAYOUT, SHELTER.after_dropping()))
 
 
@@ -95,8 +98,12 @@ def month_end_close(
 def _extract(firsts: DataFrame, layout: Layout) -> tuple[DataFrame, dict[str, StructField]]:
     """A layout's records with a column for each further header that any of them fills, and those columns' headers."""
     rows = firsts.where(F.col("layout") == layout.name)
-    headers = collect_code_rows(rows.select(F.explode("further.name")).distinct(), "further columns")
-    names = {f"_further_{number}": header for number, (header,) in enumerate(headers)}
+    filled = rows.select(F.explode("further.name").alias("header")).distinct()
+    headers = [header for (header,) in filled.orderBy("header").limit(MAX_FURTHER_COLUMNS + 1).collect()]
     values = F.map_from_entries("further")
-    further = (F.try_element_at(values, F.lit(header)).alias(name) for name, header in names.items())
-    return rows.select(*layout.read, *further), {name: StructField(names[name], StringType()) for name in names}
+    further = [(StructField(header, StringType()), F.try_element_at(values, F.lit(header))) for header in headers]
+    if len(headers) > MAX_FURTHER_COLUMNS:
+        others = F.filter("further", lambda field: field["name"] >= headers[-1])
+        further[-1] = (StructField(OTHER_FIELDS, MapType(StringType(), StringType())), others)
+    fields = {f"_further_{number}": field for number, (field, _) in enumerate(further)}
+    return rows.select(*layout.read, *(value.alias(name) for name, (_, value) in zip(fields, further))), fields

@@ -64,6 +64,15 @@ def test_a_close_accounts_for_every_record_and_is_replaced_whole(spark, tmp_path
     assert current_folder(output / "2023-06") == close
 
 
+def test_a_close_keeps_more_further_headers_than_fit_into_columns(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hearthline.plans.intake.closing.MAX_FURTHER_COLUMNS", 1)
+    text = export("pool", {"Case Number": 1, "Bed": 4, "Room": 2, "Desk": 3}, further=("Room", "Bed", "Desk"))
+    data_dir = write_tables(tmp_path / "in", extract_files=[received(1, "pool", text)])
+    jobs.month_end_close(spark, data_dir, output=str(tmp_path))
+    (row,) = csv_records(current_folder(tmp_path / "2023-06") / "pool/roster_csv")
+    assert (row["Bed"], row["Other Fields"]) == ("4", '{"Desk":"3","Room":"2"}')
+
+
 @on_all_tables
 def test_a_close_finds_the_unreadable_records_of_any_files(spark, data_dir):
     accepted, rejected = csv_reading.split_records(csv_reading.received_files(data_dir))
