@@ -8,7 +8,7 @@ from hearthline.plans.changes.current import EnrollmentTable
 from hearthline.plans.common import having, with_outcome
 from hearthline.plans.reports.enrollments import with_outcome_dates
 from hearthline.plans.reports.history import history_dates
-from hearthline.sources.folders import fresh_folder, materialized
+from hearthline.sources.folders import Scratch, fresh_folder
 from hearthline.sources.loads import DEFAULT_LOADS, pending_loads
 from hearthline.sources.store import KeyedTable
 from hearthline.sources.tables import Tables
@@ -68,9 +68,11 @@ class ClientTable:
         load = self._enrollments.last_load()
         if load == self._table.last_version():
             return
-        effect = having(self._enrollments.effect_of(load), "case_number").select(*_HOLDING, "sign", *_SUMMED_FIELDS)
-        self._holdings.upsert(greatest_per_key(effect, _HOLDING, ["sign"]), load)
-        with materialized(corrected_summaries(self.current(effect), effect, self._reasons), "summaries") as corrected:
+        effect = having(self._enrollments.last_effect(), "case_number").select(*_HOLDING, "sign", *_SUMMED_FIELDS)
+        with Scratch(effect.sparkSession, "client-corrections") as scratch:
+            effect = scratch.table(effect, "effect")
+            self._holdings.upsert(greatest_per_key(effect, _HOLDING, ["sign"]), load)
+            corrected = scratch.table(corrected_summaries(self.current(effect), effect, self._reasons), "summaries")
             held = self._holdings.read(corrected.where("unsure")).where("sign = 1")
             sure = corrected.where("NOT unsure").drop("unsure")
             self._table.upsert(sure.unionByName(client_summaries(held, self._reasons)), load)

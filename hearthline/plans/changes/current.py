@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.enrollment import ENROLLMENT_FIELDS
+from hearthline.operators.ranking import greatest_per_key
 from hearthline.sources.folders import fresh_folder
 from hearthline.sources.loads import DEFAULT_LOADS, Load, pending_loads
 from hearthline.sources.store import KeyedTable
@@ -23,40 +24,41 @@ def fields_after_change() -> Column:
     return F.when(~is_delete(), F.struct(*ENROLLMENT_FIELDS))
 
 
+def newest_changes(changes: DataFrame) -> DataFrame:
+    """Each enrollment's change with the greatest time, then id."""
+    return greatest_per_key(changes.select(*_STATE_COLUMNS), ["enrollment_id"], CHANGE_ORDER)
+
+
 class EnrollmentTable:
     """The newest change of every enrollment, kept up to date load by load.
 
-    Deletes stay in the table, so that an older change that arrives late cannot revive an enrollment. Each
-    stored row also holds the fields that it `replaced`, from which dependent tables take their corrections.
+    Deletes stay in the table, so that an older change that arrives late cannot revive an enrollment.
     """
 
     def __init__(self, path: str, feed: DataFrame) -> None:
-        stored = feed.select(*_STATE_COLUMNS, fields_after_change().alias("replaced"))
-        self._table = KeyedTable(feed.sparkSession, path, ["enrollment_id"], stored.schema, remarks=["replaced"])
+        schema = feed.select(*_STATE_COLUMNS).schema
+        self._table = KeyedTable(feed.sparkSession, path, ["enrollment_id"], schema, newest_changes)
 
     def last_load(self) -> int | None:
         """The number of the last load that was merged completely."""
         return self._table.last_version()
 
     def merge(self, load: Load) -> None:
-        """Store the load's changes that are newer than what the table holds. Other rows are not rewritten."""
-        stored = self._table.read_unmerged(load.rows).withColumn("is_stored", F.lit(True))
-        both = load.rows.select(*_STATE_COLUMNS, F.lit(False).alias("is_stored")).unionByName(stored)
-        # On a tie the stored change wins, so one that is delivered again changes nothing.
-        newest = F.max(F.struct(*CHANGE_ORDER, "is_stored", "change_kind", *ENROLLMENT_FIELDS))
-        before = F.max(F.when(F.col("is_stored"), F.struct(*CHANGE_ORDER, fields_after_change().alias("replaced"))))
-        winners = both.groupBy("enrollment_id").agg(newest.alias("newest"), before.alias("before"))
-        changed = winners.where("NOT newest.is_stored").select("enrollment_id", "newest.*", "before.replaced")
-        self._table.upsert(changed.select(*_STATE_COLUMNS, "replaced"), load.number)
+        """Take in a load. The newest change wins whenever it was written, so the table is not consulted."""
+        self._table.upsert(newest_changes(load.rows), load.number)
 
     def current(self) -> DataFrame:
         """The enrollments that exist."""
         return self._table.read().where(~is_delete()).drop("change_kind")
 
-    def effect_of(self, load: int) -> DataFrame:
-        """The fields that a load put into the table, with `sign` 1, and those it took out, with `sign` -1."""
-        sides = F.stack(F.lit(2), F.lit(1), fields_after_change(), F.lit(-1), F.col("replaced"))
-        both = self._table.written_by(load).select("enrollment_id", sides.alias("sign", "fields"))
+    def last_effect(self) -> DataFrame:
+        """The fields that the last load put into the table, with `sign` 1, and those it took out, with `sign` -1."""
+        arrived, before = self._table.last_update()
+        order = F.struct(*CHANGE_ORDER)
+        stored = before.select("enrollment_id", order.alias("stored_order"), fields_after_change().alias("replaced"))
+        newer = F.isnull("stored_order") | (order > F.col("stored_order"))
+        sides = F.stack(F.lit(2), F.lit(1), fields_after_change(), F.lit(-1), F.col("replaced")).alias("sign", "fields")
+        both = arrived.join(stored, "enrollment_id", "left").where(newer).select("enrollment_id", sides)
         return both.where("fields IS NOT NULL").select("enrollment_id", "sign", "fields.*")
 
 

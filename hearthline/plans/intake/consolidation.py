@@ -41,11 +41,10 @@ def extract_consolidation(
     output = output or fresh_folder(spark, "consolidation")
     intake = IntakeStore(spark, f"{output}/intake")
     schema = sightings(intake.accepted_records([]), tables.files).schema
-    history = KeyedTable(spark, f"{output}/enrollments", _ENROLLMENT, schema)
+    history = KeyedTable(spark, f"{output}/enrollments", _ENROLLMENT, schema, folded)
     for number, files in pending_loads(tables, "extract_files", output, history.last_version(), loads):
         intake.load(intake.with_new_ids(files), number)
-        records = intake.accepted_records([number])
-        history.upsert(folded(sightings(records, files).unionByName(history.read(keys=records))), number)
+        history.upsert(folded(sightings(intake.accepted_records([number]), files)), number)
     return history.read().selectExpr(
         "layout",
         "case_number",

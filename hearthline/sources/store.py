@@ -11,6 +11,7 @@ long old versions are kept is up to the storage's retention rules. A table has o
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,6 @@ _LOOKUP_LAYOUT = {
 
 # Planning and testing one more range of keys costs about as much as reading this much.
 _BYTES_PER_RANGE = 2**14
-_SMALL_BYTES = 2**21
 
 _VERSION = "version"
 _WRITTEN = "written_in"
@@ -120,75 +120,69 @@ class ReplacedTable(VersionedTable):
 class KeyedTable:
     """A table with one row per `keys`, updated by writing only the rows that change.
 
-    A key's row is the one written last. Every folder is sorted by the first key, a whole number that is never null,
-    so a lookup reads a page per key and folder. Only folders of like size are merged: a row is rewritten, and a key
-    looked for, a number of times that grows with the logarithm of the table, and small updates leave its bulk alone.
-    `_CURRENT` lists the folders in use, oldest first, with their sizes. The columns in `remarks` are about an update
-    and not about the row, so only `written_by` gives them.
+    A key's row is the one written last, or what `fold` makes of all that were written. A fold must not depend on
+    their order or on repeats; an update then needs to read nothing of the table.
+
+    Every folder is sorted by the first key, a whole number that is never null, so a lookup reads a page per key and
+    folder. Only folders of like size are merged: a row is rewritten, and a key looked for, a number of times that
+    grows with the logarithm of the table. `_CURRENT` lists the folders in use, oldest first, with their sizes.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType, remarks: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        self.updates = VersionedTable(spark, f"{path}/_updates", schema)
-        self._merged = VersionedTable(spark, f"{path}/_merged")
         self._spark = spark
         self._path = path
         self._keys = list(keys)
-        self._schema = StructType([field for field in schema if field.name not in remarks]).add(_WRITTEN, "long")
+        self._schema = StructType([*schema]).add(_WRITTEN, "long")
+        self._fold = fold or partial(greatest_per_key, keys=keys, order=[_WRITTEN])
 
     def last_version(self) -> int | None:
         return self._manifest()["version"]
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert or replace `rows`, one per key. Versions must rise, and repeating one changes nothing."""
+        """Write `rows`, one per key. Versions must rise, and repeating one changes nothing."""
         manifest = self._manifest()
-        if manifest["version"] is not None and version <= manifest["version"]:
+        last, sizes = manifest["version"], manifest["folders"]
+        if last is not None and version <= last:
             return
-        sizes = manifest["folders"] | self._write(self.updates, rows, version)
         if due := _due_for_merging(sizes):
-            merged = self._write(self._merged, self._newest(self._scan(due)), version)
+            merged = self._write("_merged", self._folded(due), last)
             sizes = {folder: size for folder, size in sizes.items() if folder not in due} | merged
+        sizes |= self._write("_updates", rows, version)
         write_note(self._spark, f"{self._path}/{MANIFEST}", {"version": version, "folders": sizes})
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The table, or only its rows whose first key is among `keys`, which are pushed to the scan."""
-        sizes = self._manifest()["folders"]
-        rows = self._scan(sizes) if keys is None or not sizes else self._look_up(sizes, keys)
-        return self._newest(rows) if len(sizes) > 1 else rows.drop(_WRITTEN)
-
-    def read_unmerged(self, keys: DataFrame) -> DataFrame:
-        """The rows of `keys` for a caller who aggregates them anyway.
-
-        Rows that were replaced may be among them, and so may those of other keys if the table is too small for a
-        lookup to pay.
-        """
-        sizes = self._manifest()["folders"]
-        is_small = sum(sizes.values()) <= _SMALL_BYTES
-        return (self._scan(sizes) if is_small else self._look_up(sizes, keys)).drop(_WRITTEN)
+        return self._folded(self._manifest()["folders"], keys)
 
-    def written_by(self, version: int) -> DataFrame:
-        """The rows of one update."""
-        return self.updates.read([version]).drop(_WRITTEN)
+    def last_update(self) -> tuple[DataFrame, DataFrame]:
+        """The rows written last, and those that the table held for their first keys before."""
+        sizes = list(self._manifest()["folders"].items())
+        written = self._folded(dict(sizes[-1:]))
+        return written, self._folded(dict(sizes[:-1]), written)
 
     def _manifest(self) -> dict:
         return read_note(self._spark, f"{self._path}/{MANIFEST}") or {"version": None, "folders": {}}
 
-    def _write(self, table: VersionedTable, rows: DataFrame, version: int) -> dict[str, int]:
+    def _write(self, kind: str, rows: DataFrame, version: int) -> dict[str, int]:
         ordered = rows.withColumn(_WRITTEN, F.lit(version).cast("long")).orderBy(*self._keys)
-        folder = table.save(ordered.write.format("parquet").options(**_LOOKUP_LAYOUT), version)
-        return {"/".join(folder.split("/")[-2:]): folders.size_of(self._spark, folder)}
-
-    def _look_up(self, sizes: dict[str, int], keys: DataFrame) -> DataFrame:
-        max_ranges = 1 + sum(sizes.values()) // _BYTES_PER_RANGE
-        return rows_with_keys(self._scan(sizes), keys.select(self._keys[0]), max_ranges)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return greatest_per_key(rows, self._keys, [_WRITTEN]).drop(_WRITTEN)
+        writer = ordered.write.format("parquet").options(**_LOOKUP_LAYOUT)
+        folder = VersionedTable(self._spark, f"{self._path}/{kind}").save(writer, version)
+        return {f"{kind}/{_name_of(folder)}": folders.size_of(self._spark, folder)}
 
-    def _scan(self, chosen: Iterable[str]) -> DataFrame:
-        paths = [f"{self._path}/{folder}" for folder in chosen]
-        return self._spark.read.schema(self._schema).parquet(*paths) if paths else _no_rows(self._spark, self._schema)
+    def _folded(self, sizes: dict[str, int], keys: DataFrame | None = None) -> DataFrame:
+        if not sizes:
+            return _no_rows(self._spark, self._schema).drop(_WRITTEN)
+        rows = self._spark.read.schema(self._schema).parquet(*(f"{self._path}/{folder}" for folder in sizes))
+        if keys is not None:
+            rows = rows_with_keys(rows, keys.select(self._keys[0]), 1 + sum(sizes.values()) // _BYTES_PER_RANGE)
+        return (self._fold(rows) if len(sizes) > 1 else rows).drop(_WRITTEN)
 
 
 class PartitionedTable:
@@ -251,10 +245,12 @@ def _number_of(folder: str) -> int:
     return int(folder.rpartition("=")[2].partition("_")[0])
 
 
-def _due_for_merging(sizes: dict[str, int]) -> list[str]:
-    names, weights = list(sizes), list(sizes.values())
-    firsts = range(len(names) - MERGE_FACTOR + 1)
-    return next((names[at:] for at in firsts if sum(weights[at:]) > (MERGE_FACTOR - 1) * weights[at]), [])
+def _due_for_merging(sizes: dict[str, int]) -> dict[str, int]:
+    listed = list(sizes.items())
+    for first in range(len(listed) - MERGE_FACTOR + 1):
+        if sum(size for _, size in listed[first:]) > (MERGE_FACTOR - 1) * listed[first][1]:
+            return dict(listed[first:])
+    return {}
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from hearthline.functions.columns import first_label
 from hearthline.functions.enrollment import is_open, ranked_exit
 from hearthline.plans.common import having, with_outcome
-from hearthline.sources.folders import fresh_folder
+from hearthline.sources.folders import fresh_folder, materialized
 from hearthline.sources.store import KeyedTable
 from hearthline.sources.tables import Tables
-from hearthline.streaming.runner import CATCH_UP, Pace, for_each_update, run_stream
+from hearthline.streaming.runner import CATCH_UP, Pace, run_stream
 
 
 def client_statuses(rows: DataFrame) -> DataFrame:
@@ -43,5 +43,11 @@ def stream_client_status(
     rows = with_outcome(tables.stream("shelter_extract", pace.files_per_batch), tables.reasons, "shelter")
     statuses = client_statuses(rows)
     clients = KeyedTable(spark, f"{output}/clients", ["case_number"], statuses.schema)
-    run_stream(spark, for_each_update(statuses, clients.upsert, clients.updates), output, pace)
+
+    def store(changed: DataFrame, batch: int) -> None:
+        # Sorting reads its rows twice, and the state should be advanced only once.
+        with materialized(changed, "statuses") as rows:
+            clients.upsert(rows, batch)
+
+    run_stream(spark, statuses.writeStream.outputMode("update").foreachBatch(store), output, pace)
     return clients.read()

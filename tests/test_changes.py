@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, datetime
+from statistics import median
 
 import pytest
 
@@ -51,7 +52,7 @@ def test_upsert_resumes_and_ignores_replays(spark, messy_dir, tmp_path):
 
     table.merge(Load(1, feed))
     table.merge(Load(table.last_load() + 1, feed))
-    assert table.effect_of(table.last_load()).isEmpty()
+    assert table.last_effect().isEmpty()
     assert_matches_sql(table.current(), STATEMENTS["enrollment_upsert"], messy_dir)
 
 
@@ -84,6 +85,16 @@ def test_a_date_falls_back_when_the_enrollment_that_gave_it_is_corrected(spark,
     assert rows_of(clients) == [(5, 2, date(2022, 3, 1), date(2022, 6, 1), None)]
 
 
+def test_an_upsert_reads_only_its_own_load_and_now_and_then_a_few_like_it(spark, tmp_path, record_property):
+    data_dir, rng, read = write_tables(tmp_path / "in"), random.Random(2), []
+    for _ in range(20):
+        keys = rng.sample(range(2**62), 5_000)
+        add_file(data_dir, "enrollment_changes", (change(key, "insert", 1, 1, enrollment_id=key) for key in keys))
+        read.append(bytes_read_by(spark, lambda: jobs.enrollment_upsert(spark, data_dir, str(tmp_path), loads=1)))
+    record_property("bytes read", read)
+    assert median(read[-5:]) < 1.1 * median(read[:5]) and sum(read) < 3 * 20 * read[0]
+
+
 def test_twenty_loads_of_scattered_keys_each_read_a_small_and_steady_part(spark, tmp_path, record_property):
     size, rng = 1_200_000, random.Random(1)
     data_dir, output = write_tables(tmp_path / "in"), tmp_path / "out"

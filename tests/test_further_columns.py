@@ -6,10 +6,11 @@ from datetime import date
 import pytest
 
 from hearthline import jobs
+from hearthline.functions.nested import as_field, comparable, restored
 from hearthline.plans.reports.profiles import POOL
 from hearthline.sources.csv_files import publish_csv, read_published_csv
 from hearthline.sources.store import read_published
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.folders import csv_records, current_folder
 from tests.support.tables import frame, write_tables
 from tests.test_received_files import export
@@ -68,6 +69,18 @@ def test_nested_values_survive_a_csv_report(spark, tmp_path):
     assert sorted(read_published_csv(spark, publish_csv(rows, str(tmp_path)), rows.schema).collect()) == rows.collect()
 
 
+def test_variants_are_compared_by_their_json(spark):
+    texts = ['{"a": 1, "b": [2]}', '{"b":[2],"a":1}', "3", None]
+    rows = spark.createDataFrame(zip(texts), "text string").selectExpr("array(parse_json(text)) AS notes")
+    kind = rows.schema["notes"].dataType
+    merged = rows.select(comparable(rows.notes, kind).alias("notes")).distinct()
+    assert rows_of(merged.select(as_field(restored(merged.notes, kind), kind))) == [
+        ("[3]",),
+        ("[null]",),
+        ('[{"a":1,"b":[2]}]',),
+    ]
+
+
 @pytest.mark.parametrize("table", ["pool_extract", "outreach"])
 def test_a_further_column_named_like_another_layouts_stays_text_on_both_routes(spark, tmp_path, table):
     ages = ["30", "30.0", "18-24", "unknown"]

@@ -28,7 +28,7 @@ def written(path, notes: list[str], weights: list[int] | None = None, ending: st
     text = io.StringIO()
     writer = csv.writer(text, lineterminator=ending, quoting=csv.QUOTE_NONNUMERIC)
     writer.writerows([("Case Number", "Note", "Bed No."), *rows])
-    path.write_bytes(("﻿" + text.getvalue()).encode())
+    path.write_bytes(("\ufeff" + text.getvalue()).encode())
     return rows
 
 

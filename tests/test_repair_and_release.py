@@ -26,7 +26,7 @@ def stay(client: int, program: str, **fields) -> dict:
 
 def test_a_value_becomes_its_one_nearest_entry(spark):
     expected = {
-        "é CLUSE": "Écluse",
+        "e\u0301 CLUSE": "Écluse",
         "🙂🙂luse": "Écluse",
         "Eclipse": None,
         "lodge a": "Lodge A",
