@@ -203,7 +203,8 @@ def quantile_cut(
     labelled = ranked.join(usable_labels(labels), "doc_id", "left").withColumn("is_row", F.lit(True))
     if spoiled is not None:
         labelled = labelled.unionByName(spoiled.withColumn("label", F.lit(0)), allowMissingColumns=True)
-    histogram = labelled.groupBy(step).agg(*map(F.count_if, map(F.expr, ["is_row", "label = 1", "label = 0"]))).collect()
+    kinds = (F.count_if(F.expr(kind)) for kind in ("is_row", "label = 1", "label = 0"))
+    histogram = labelled.groupBy(step).agg(*kinds).collect()
     steps, *counts = np.array(sorted(histogram) or [(0, 1, 0, 0)]).T
     rows_below, good_below, bad_below = (np.concatenate([[0], np.cumsum(count)]) for count in counts)
     cuts = (np.append(steps[0] - 1, steps + 1) + np.append(steps, steps[-1] + 2)) / 2 / _BINS_PER_UNIT

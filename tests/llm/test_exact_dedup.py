@@ -65,17 +65,18 @@ def test_the_bytes_read_follow_the_hits_and_not_the_files_that_hold_them(spark,
         known.extend(texts)
 
     def run():
-        return exact_copy_groups(spark, str(source), str(tmp_path / "out"))
+        return exact_copy_groups(spark, str(source), str(tmp_path / "out"), Pace(files_per_batch=1))
 
     for _ in range(4):
         add([rng.randbytes(5_000).hex() for _ in range(1_000)])
     run()
-    for _ in range(3):
-        add([known[first + rng.randrange(1_000)] for first in range(0, 4_000, 1_000)])
-        read.append(bytes_read_by(spark, run))
+    for batches in (1, 18, 1):
+        for _ in range(batches):
+            add([known[first + rng.randrange(1_000)] for first in range(0, 4_000, 1_000)])
+        read.append(bytes_read_by(spark, run) / batches)
     stored = sum(file.stat().st_size for file in source.iterdir())
-    record_property("bytes stored and read", (stored, read))
-    assert max(read) < stored / 10 and run().where("NOT kept").count() == 12
+    record_property("bytes stored, and read per batch", (stored, read))
+    assert max(read) < min(stored / 20, 2 * read[0]) and run().where("NOT kept").count() == 80
 
 
 def test_the_sample_is_grouped_as_a_dictionary_groups_it(spark, sample_dir):

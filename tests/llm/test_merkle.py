@@ -27,7 +27,7 @@ def listed(proofs) -> list[tuple]:
 @pytest.mark.parametrize(("arity", "stride"), [(8, 3), (2, 4), (3, 2)])
 def test_proofs_are_those_of_the_whole_tree(spark, configure, arity, stride):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    sizes = {"en": 513, None: 64, "": 1, "Z": 2, "de": 8, "é": 9, "￿": 65, "🙂": 16, "fr": 17, "+": 3}
+    sizes = {"en": 513, None: 64, "": 1, "Z": 2, "de": 8, "é": 9, "\uffff": 65, "🙂": 16, "fr": 17, "+": 3}
     rows = in_groups(sizes)
     manifest = build_manifest(table(spark, rows), shape=TreeShape(arity=arity, stride=stride))
     root, proofs = whole_manifest(rows, arity)
