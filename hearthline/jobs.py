@@ -55,6 +55,7 @@ from hearthline.plans.intake.reports import (
     csv_pool_report_export,
     extra_columns_report,
     report_from_csv,
+    report_from_resaved_exports,
 )
 from hearthline.plans.intake.resaved import date_format_audit, import_resaved_exports
 from hearthline.plans.intake.side_files import csv_chronic_clients, csv_chronic_import
@@ -165,6 +166,7 @@ __all__ = [
     "pseudonymized_roster_export",
     "public_counts_release",
     "report_from_csv",
+    "report_from_resaved_exports",
     "resolved_person_metrics",
     "return_risk_model",
     "returns_after_housing",

@@ -11,15 +11,16 @@ from hearthline.functions.columns import quoted
 from hearthline.functions.enrollment import ENROLLMENT_FIELDS
 from hearthline.functions.months import Month
 from hearthline.plans.clients.chronic import ASSESSMENT_IDENTIFIERS, deliver_overlay, overlay_chronic_status
-from hearthline.plans.intake.layouts import POOL_LAYOUT
+from hearthline.plans.intake.layouts import POOL_LAYOUT, layout_named
 from hearthline.plans.intake.loading import IntakeStore
+from hearthline.plans.intake.resaved import import_resaved_exports
 from hearthline.plans.reports.enrollments import refuse_rejects
 from hearthline.plans.reports.monthly import Report
-from hearthline.plans.reports.profiles import POOL, Profile
+from hearthline.plans.reports.profiles import POOL, Profile, profile_named
 from hearthline.plans.reports.roster import ROSTER_HEADERS, write_roster_csv
 from hearthline.sources.csv_files import publish_csv, read_export, read_published_csv, read_reviews
 from hearthline.sources.folders import fresh_folder, materialize
-from hearthline.sources.notation import AS_EXPORTED, Notation
+from hearthline.sources.notation import AS_EXPORTED, RESAVED, Notation
 from hearthline.sources.store import publish
 from hearthline.sources.tables import Tables
 
@@ -93,6 +94,30 @@ def report_from_csv(
     return report.metrics(when)
 
 
+def report_from_resaved_exports(
+    spark: SparkSession,
+    data_dir: str,
+    exports: str,
+    layout: str,
+    year: int,
+    month: int,
+    output: str | None = None,
+    notation: Notation = RESAVED,
+) -> DataFrame:
+    """Report the pool's or the shelters' month from files that each have their own columns and date formats.
+
+    The records that `import_resaved_exports` accepts are taken as one extract, so further columns are not read.
+    What it refuses or rejects is kept in `<output>/intake`. Writes the roster and returns the metrics.
+    """
+    when, tables = Month(year, month), Tables(spark, data_dir)
+    output = output or fresh_folder(spark, "resaved-report")
+    records = import_resaved_exports(spark, exports, layout, f"{output}/intake", notation)
+    extract, profile = records.select(*layout_named(layout).read), profile_named(layout).after_dropping()
+    report = Report.prepare(extract, tables.programs, tables.reasons, profile, output)
+    export_report(report, when)
+    return report.metrics(when)
+
+
 def extra_columns_report(
     spark: SparkSession,
     data_dir: str,

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.errors import InputError
 from hearthline.plans.intake.headers import files_of, refused_files
 from hearthline.plans.intake.layouts import ENROLLMENT_LAYOUTS, layout_named
 from hearthline.plans.intake.loading import rejects_among
@@ -74,6 +75,8 @@ def import_resaved_exports(
     name = layout_named(layout, ENROLLMENT_LAYOUTS).name
     with Scratch(spark, "resaved-exports") as scratch:
         headers, records = read_records(spark, exports, scratch, **CSV_FILES)
+        if headers.isEmpty():
+            raise InputError(f"{exports} holds no file named *.csv with anything in it")
         file_id = "xxhash64(file) AS file_id"
         files = headers.selectExpr(file_id, "file AS file_name", f"'{name}' AS layout", "header AS csv_text")
         numbered = records.selectExpr(file_id, "line AS record_number", "record")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from hearthline.errors import AmbiguousDatesError, InputError
-from hearthline.functions.columns import evaluated_once, first_label, quoted
+from hearthline.functions.columns import evaluated_once, first_label, named, quoted
 from hearthline.functions.csv_values import BYTE_ORDER_MARK, fields_of, first_record_of, typed_value, without_null_words
 from hearthline.functions.nested import as_field, field_type, from_field
 from hearthline.sources.csv_records import has_quoted_line_breaks, read_records
@@ -69,18 +69,15 @@ def read_export(
     header = read_text_columns(spark, path)
     require_columns(header, [EXPORT_HEADERS.get(column, column) for column in required], path)
     types = _known_types(header.columns, table, required)
+    columns = _headers_by_name(header.columns, types, dropped)
 
     def narrowed(raw: DataFrame) -> DataFrame:
         too_long = F.array_size(fields_of(first_record_of(F.col(_MISFIT)))) > len(header.columns)
         surplus = F.isnotnull(_MISFIT) & (too_long | F.isnotnull(quoted(header.columns[-1])))
-        kept = raw.drop(*dropped).withColumnsRenamed({EXPORT_HEADERS[column]: column for column in types})
-        names = kept.drop(*dropped, _MISFIT, _FILE).columns
-        headers = (F.col(quoted(EXPORT_HEADERS[name] if name in types else name)) for name in names)
-        values = (without_null_words(text, notation.null_words).alias(name) for text, name in zip(headers, names))
-        return raw.select(*values, surplus.alias(_SURPLUS), _FILE)
+        texts = {name: without_null_words(F.col(quoted(given)), notation.null_words) for name, given in columns.items()}
+        return raw.select(*named(texts), surplus.alias(_SURPLUS), _FILE)
 
     text = _read_in_parallel(spark, path, header.schema, narrowed)
-    columns = text.drop(_SURPLUS, _FILE).columns
     dates = [column for column in columns if types.get(column) == "date"]
     if dates and notation.date_formats:
         text = _with_inferred_formats(text, dates, notation)
@@ -159,6 +156,13 @@ def _known_types(headers: Collection[str], table: str, required: Collection[str]
     return {column: EXPORT_TYPES[column] for column in present.intersection([*known, *required])}
 
 
+def _headers_by_name(headers: Sequence[str], known: Collection[str], dropped: Collection[str]) -> dict[str, str]:
+    """The headers to read, by their columns' names. A further one that is named like a known column gets `_site`."""
+    names = {header: f"{header}_site" if header.lower() in known else header for header in headers}
+    names |= {EXPORT_HEADERS[column]: column for column in known}
+    return {name: header for header, name in names.items() if header not in dropped and name not in dropped}
+
+
 def _read_in_parallel(
     spark: SparkSession, path: str, header: StructType, narrowed: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

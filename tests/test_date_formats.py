@@ -122,6 +122,20 @@ def test_a_month_is_reported_from_resaved_files(spark, tmp_path, profile):
         jobs.report_from_csv(spark, codes, str(inbox), resaved, 2023, 6)
 
 
+@pytest.mark.parametrize("layout", ["pool", "shelter"])
+def test_a_month_is_reported_from_files_with_their_own_order_of_columns(spark, tmp_path, layout):
+    codes, inbox = write_tables(tmp_path / "codes"), tmp_path / "in"
+    inbox.mkdir()
+    (inbox / "notes.txt").write_text("not an export")
+    with pytest.raises(InputError, match="holds no file"):
+        jobs.report_from_resaved_exports(spark, codes, str(inbox), layout, 2023, 6)
+    (inbox / "a.csv").write_text(stays(layout, ("5/6/23", "6/15/2023 0:00")))
+    mirrored = (",".join(line.split(",")[::-1]) for line in stays(layout, ("20/06/2023", "")).splitlines())
+    (inbox / "b.csv").write_text("\r\n".join(mirrored))
+    metrics = jobs.report_from_resaved_exports(spark, codes, str(inbox), layout, 2023, 6).first()
+    assert (metrics.actively_homeless, metrics.returned_to_active, metrics.avg_days_to_housing) == (1, 1, 40)
+
+
 def test_nothing_is_inferred_unless_formats_are_named(spark, tmp_path):
     (tmp_path / "a.csv").write_text(stays("pool", ("6/5/23", ""), ("6/5/2023", ""), ("2023-06-05", "")))
     left_out = jobs.import_csv_export(spark, str(tmp_path), str(tmp_path / "a.csv"), "pool_extract")

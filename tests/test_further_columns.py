@@ -85,10 +85,10 @@ def test_variants_are_compared_by_their_json(spark):
 def test_a_further_column_named_like_another_layouts_stays_text_on_both_routes(spark, tmp_path, table):
     ages = ["30", "30.0", "18-24", "unknown"]
     path, data_dir = tmp_path / "export.csv", write_tables(tmp_path / "in")
-    path.write_text(export("pool", *({"Case Number": 1, "Age": age} for age in ages), further=("Age",)))
+    path.write_text(export("pool", *({"Case Number": 1, "Age": age} for age in ages), further=("Age", "Start_Date")))
     direct = jobs.extra_columns_report(spark, data_dir, csv=str(path), drop=POOL.dropped, write=False)
     assert sorted(row.Age for row in direct.collect()) == sorted(ages)
     jobs.import_csv_export(spark, data_dir, str(path), table)
     imported = jobs.extra_columns_report(spark, data_dir, table, drop=POOL.dropped, write=False)
-    assert direct.dtypes == imported.dtypes
+    assert direct.dtypes == imported.dtypes and ("Start_Date_site", "string") in direct.dtypes
     assert_same_rows(direct, imported)
