@@ -11,13 +11,13 @@ holds one block and streams the shard past it, so neither a crowded partition no
 import logging
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.errors import InputError
@@ -25,7 +25,7 @@ from hearthline.llm.batches import list_array, offsets_of, run_bounds
 from hearthline.llm.corpus import one_per_id
 from hearthline.llm.routing import Router, fit_router
 from hearthline.operators.ranking import first_per_key
-from hearthline.sources.folders import materialize
+from hearthline.sources.folders import fresh_folder, materialize
 
 log = logging.getLogger(__name__)
 
@@ -37,16 +37,20 @@ _MIN_SAMPLE_PER_PARTITION = 16
 _VALUES_PER_STEP = 2**20
 _FOUND_COLUMNS = "query_id long, vec_id long, score double, partition int"
 
+# The top router has the number -1, and the router of one of its parts that part's number.
+_ROUTER_COLUMNS = "number long, center array<double>, weights array<double>, biases array<double>"
+
 
 @dataclass(frozen=True)
 class IndexTraining:
     """How the partitions are learned.
 
     Attributes:
-        max_sample: The most vectors to learn from. The neighbor graph takes time by the square of this.
+        max_sample: The most vectors that one classifier learns from. Its graph takes time by the square of this.
         degree: The neighbors of each sampled vector in the graph.
-        partitions: Their number, rounded down to a power of two that leaves each at least 16 sampled vectors.
-            By default half the square root of the number of vectors.
+        partitions: Their number, rounded down to a power of two; by default half the square root of the number of
+            vectors. A classifier has a part per 16 sampled vectors at most. For more partitions, each part of the
+            first classifier gets a second one, and those are fitted in parallel on samples of their own.
     """
 
     max_sample: int = 4_096
@@ -74,24 +78,25 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.where(f"{finite} AND (array_max(embedding) > 0 OR array_min(embedding) < 0)")
 
 
-def build_index(vectors: DataFrame, training: IndexTraining = IndexTraining()) -> VectorIndex:
-    """Index all `usable_vectors` of the commonest length. An empty table gives an index in which nothing is found."""
-    usable = usable_vectors(vectors)
+def build_index(
+    vectors: DataFrame, output: str | None = None, training: IndexTraining = IndexTraining()
+) -> VectorIndex:
+    """Index all `usable_vectors` of the commonest length in a new folder. An empty table gives an empty index."""
+    spark, usable = vectors.sparkSession, usable_vectors(vectors)
+    output = output or fresh_folder(spark, "vector-index")
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()
     length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = usable.where(F.size("embedding") == length)
-    sample = _matrix(_sample(usable, count, training.max_sample)["embedding"].combine_chunks(), length)
-    sample = sample[np.unique(_as_keys(sample), return_index=True)[1]]
-    partitions = min(training.partitions or math.isqrt(count) // 2, len(sample) // _MIN_SAMPLE_PER_PARTITION)
-    router = fit_router(sample, max(partitions, 1).bit_length() - 1, training.degree)
+    routers = _learned_routers(usable, length, count, training)
+    router = _router_from(routers)
+    _filed(usable, router).write.parquet(f"{output}/entries")
+    spark.createDataFrame(routers).coalesce(1).write.parquet(f"{output}/routers")
+    return _opened(spark, output, router)
 
-    def file_away(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            best = router.logits(_matrix(batch["embedding"], length)).argmax(axis=1)
-            yield batch.append_column("partition", pa.array(best, pa.int32()))
 
-    entries = materialize(usable.mapInArrow(file_away, _columns_with(usable, "partition int")), "vector-index")
-    return VectorIndex(router, entries, _count_by_partition(entries, router))
+def read_index(spark: SparkSession, folder: str) -> VectorIndex:
+    """The index that `build_index` stored in a folder."""
+    return _opened(spark, folder, _router_from(spark.read.parquet(f"{folder}/routers").toArrow()))
 
 
 def nearest_neighbors(
@@ -171,6 +176,51 @@ class _Nearest:
         return pa.record_batch([self._ids[query], *others], names=["query_id", *_Found._fields[1:]])
 
 
+def _learned_routers(vectors: DataFrame, length: int, count: int, training: IndexTraining) -> pa.Table:
+    def fit(number: int, rows: pa.Table, wanted: int) -> pa.Table:
+        sample = _matrix(rows.sort_by("vec_id")["embedding"].combine_chunks(), length)
+        sample = sample[np.unique(_as_keys(sample), return_index=True)[1]]
+        depth = max(min(wanted, len(sample) // _MIN_SAMPLE_PER_PARTITION), 1).bit_length() - 1
+        router = fit_router(sample, depth, training.degree)
+        arrays = {"center": [router.center], "weights": [router.weights.ravel()], "biases": [router.biases]}
+        return pa.table({"number": [number], **arrays})
+
+    wanted, size = training.partitions or math.isqrt(count) // 2, training.max_sample
+    first = fit(-1, _first_by_hash(_thinned(vectors, count, size), size), wanted)
+    top = _router_from(first)
+    if (each := wanted // top.partitions) < 2:
+        return first
+    filed = _filed(_thinned(vectors, count, size * top.partitions), top)
+    samples = first_per_key(filed, ["partition"], [F.xxhash64("vec_id"), "vec_id"], size, "turn").groupBy("partition")
+    second = samples.applyInArrow(lambda key, rows: fit(key[0].as_py(), rows, each), _ROUTER_COLUMNS).toArrow()
+    return pa.concat_tables([first, second.cast(first.schema)])
+
+
+def _router_from(routers: pa.Table) -> Router:
+    """A part in which no sampled vector lay is not divided."""
+    fitted = {
+        number: Router(center, weights.reshape(len(center), -1), biases)
+        for number, center, weights, biases in zip(*(column.to_numpy() for column in routers.columns))
+    }
+    top = fitted.pop(-1)
+    undivided = fit_router(top.center[None], 0, 0)
+    return replace(top, children=tuple(fitted.get(part, undivided) for part in range(top.partitions) if fitted))
+
+
+def _filed(vectors: DataFrame, router: Router) -> DataFrame:
+    def file_away(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            homes = router.homes(_matrix(batch["embedding"], len(router.center)))
+            yield batch.append_column("partition", pa.array(homes, pa.int32()))
+
+    return vectors.mapInArrow(file_away, _columns_with(vectors, "partition int"))
+
+
+def _opened(spark: SparkSession, folder: str, router: Router) -> VectorIndex:
+    entries = spark.read.parquet(f"{folder}/entries")
+    return VectorIndex(router, entries, _count_by_partition(entries, router))
+
+
 def _usable_queries(index: VectorIndex, queries: DataFrame) -> DataFrame:
     return usable_vectors(queries).where(F.size("embedding") == len(index.router.center))
 
@@ -195,10 +245,10 @@ def _recall_curve(index: VectorIndex, queries: DataFrame, count: int, max_trials
 
 def _routed(index: VectorIndex, queries: DataFrame, probes: int, count: int) -> DataFrame:
     """A row per query and `partition` to visit. A query goes on past `probes` until it has enough candidates."""
-    router, sizes = index.router, index.sizes
+    router, sizes, step = index.router, index.sizes, 1 + _VALUES_PER_STEP // len(index.sizes)
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole[first : first + step] for whole in batches for first in range(0, len(whole), step)):
             ranking = router.ranking(_matrix(batch["embedding"], len(router.center)))
             held = sizes[ranking]
             visited = ((np.arange(len(sizes)) < probes) | (held.cumsum(axis=1) - held <= count)) & (held > 0)
@@ -210,23 +260,19 @@ def _routed(index: VectorIndex, queries: DataFrame, probes: int, count: int) ->
 
 def _tiles(index: VectorIndex, visits: DataFrame) -> DataFrame:
     """Queries and entries, sorted by `side`: twice the number of the tile, plus one for an entry."""
-    tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard_rows = np.clip(2 * index.sizes.sum() // max(tasks, len(index.sizes)), _MIN_SHARD_ROWS, MAX_SHARD_ROWS)
-    shard_counts = -(-index.sizes // shard_rows)
-    block_counts = -(-_count_by_partition(visits, index.router) // MAX_BLOCK_QUERIES)
-    first, shards, blocks = (
-        f"array({', '.join(f'{number}L' for number in numbers)})[partition]"
-        for numbers in (offsets_of(shard_counts * block_counts), shard_counts, block_counts)
-    )
-
-    def copies(rows: DataFrame, own: str, all_of: str, tile: str, is_entry: int) -> DataFrame:
-        placed = rows.where(f"{all_of} > 0").withColumn("own", F.expr(f"pmod(xxhash64(vec_id, 1), {own})"))
-        copied = placed.withColumn("copy", F.expr(f"explode(sequence(0, {all_of} - 1))"))
-        return copied.selectExpr(f"2 * ({first} + {tile}) + {is_entry} AS side", *rows.columns)
-
-    both = copies(visits, blocks, shards, f"own * {shards} + copy", 0).unionByName(
-        copies(index.entries, shards, blocks, f"copy * {shards} + own", 1)
-    )
+    spark = visits.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), len(index.sizes))
+    shards = -(-index.sizes // np.clip(2 * index.sizes.sum() // tasks, _MIN_SHARD_ROWS, MAX_SHARD_ROWS))
+    blocks = -(-_count_by_partition(visits, index.router) // MAX_BLOCK_QUERIES)
+    grids = {"first": offsets_of(shards * blocks)[:-1], "shards": shards, "blocks": blocks}
+    visited = spark.createDataFrame(pa.table({"partition": np.arange(len(shards)), **grids})).where("blocks > 0")
+
+    def copies(rows: DataFrame, own: str, every: str, is_entry: int) -> DataFrame:
+        places = [f"pmod(xxhash64(vec_id, 1), {own}s) AS {own}", f"explode(sequence(0, {every}s - 1)) AS {every}"]
+        placed = rows.join(F.broadcast(visited), "partition").selectExpr("*", *places)
+        return placed.selectExpr(f"2 * (first + block * shards + shard) + {is_entry} AS side", *rows.columns)
+
+    both = copies(visits, "block", "shard", 0).unionByName(copies(index.entries, "shard", "block", 1))
     return both.repartition(F.expr("side DIV 2")).sortWithinPartitions("side")
 
 
@@ -277,9 +323,9 @@ def _ranked(found: DataFrame, count: int) -> DataFrame:
     return first_per_key(found, ["query_id"], ["score", "vec_id"], count, "rank")
 
 
-def _sample(vectors: DataFrame, count: int, size: int) -> pa.Table:
-    """`size` of `count` vectors. Most are ruled out where they lie, so that few have to be brought together."""
-    return _first_by_hash(vectors.where(f"pmod(xxhash64(vec_id), {max(count // (2 * size), 1)}) = 0"), size)
+def _thinned(vectors: DataFrame, count: int, size: int) -> DataFrame:
+    """A few times `size` of `count` vectors, chosen where they lie so that a sample need not bring all together."""
+    return vectors.where(f"pmod(xxhash64(vec_id), {max(count // (2 * size), 1)}) = 0")
 
 
 def _first_by_hash(vectors: DataFrame, size: int) -> pa.Table:
@@ -288,7 +334,7 @@ def _first_by_hash(vectors: DataFrame, size: int) -> pa.Table:
 
 def _count_by_partition(rows: DataFrame, router: Router) -> np.ndarray:
     counts = dict(rows.groupBy("partition").count().collect())
-    return np.array([counts.get(partition, 0) for partition in range(len(router.biases))])
+    return np.array([counts.get(partition, 0) for partition in range(router.partitions)])
 
 
 def _columns_with(vectors: DataFrame, column: str) -> str:

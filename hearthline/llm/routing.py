@@ -2,9 +2,11 @@
 
 The method is from Dong, Indyk, Razenshteyn and Wagner, "Learning Space Partitions for Nearest Neighbor Search"
 (ICLR 2020): cut the sample's neighbor graph into parts of equal size with few edges between them, and extend the
-parts to the whole space with a classifier.
+parts to the whole space with a classifier. For many partitions, each part is divided again in the same way.
 """
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,18 +23,41 @@ _RIDGE = 1e-5
 
 @dataclass(frozen=True)
 class Router:
-    """A softmax classifier that tells in which partitions a vector's neighbors probably lie."""
+    """A softmax classifier that tells in which parts a vector's neighbors probably lie.
+
+    Without `children` its parts are the partitions. Otherwise each part has a router of its own.
+    """
 
     center: np.ndarray
     weights: np.ndarray
     biases: np.ndarray
+    children: tuple[Router, ...] = ()
 
-    def logits(self, vectors: np.ndarray) -> np.ndarray:
-        return (vectors - self.center) @ self.weights + self.biases
+    @property
+    def partitions(self) -> int:
+        return sum(child.partitions for child in self.children) or len(self.biases)
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        """The partition that each vector reaches by taking the most probable part at every level."""
+        parts = self._logits(vectors).argmax(axis=1)
+        homes, first = parts.copy(), 0
+        for part, child in enumerate(self.children):
+            homes[parts == part] = first + child.homes(vectors[parts == part])
+            first += child.partitions
+        return homes
 
     def ranking(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, all partitions from the most probable down."""
-        return np.argsort(-self.logits(vectors), axis=1, kind="stable")
+        return np.argsort(-self._log_probabilities(vectors), axis=1, kind="stable")
+
+    def _logits(self, vectors: np.ndarray) -> np.ndarray:
+        return (vectors - self.center) @ self.weights + self.biases
+
+    def _log_probabilities(self, vectors: np.ndarray) -> np.ndarray:
+        logits = self._logits(vectors)
+        own = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+        within = [own[:, [part]] + child._log_probabilities(vectors) for part, child in enumerate(self.children)]
+        return np.hstack(within) if within else own
 
 
 def fit_router(sample: np.ndarray, depth: int, degree: int) -> Router:

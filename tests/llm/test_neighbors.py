@@ -47,13 +47,25 @@ def test_parts_are_equal_in_size_and_cut_few_edges():
 def test_few_partitions_suffice_where_vectors_cluster(spark):
     vectors = clustered(6_000, 2)
     rows = table(spark, enumerate(vectors))
-    index = build_index(rows, neighbors.IndexTraining(max_sample=1_500))
+    index = build_index(rows, training=neighbors.IndexTraining(max_sample=1_500))
     assert len(index.sizes) == 32 and index.sizes.sum() == 6_000 and index.sizes.max() < 3 * index.sizes.mean()
     queries = rows.where("vec_id % 100 = 0")
     recall = recall_of(nearest_neighbors(index, queries, probes=3).collect(), exhaustive(vectors, range(0, 6_000, 100)))
     assert recall >= 0.95 and recall == pytest.approx(recall_curve(index, queries)[2])
 
 
+def test_a_second_level_gives_more_partitions_than_one_sample_can_and_is_stored(spark, tmp_path):
+    vectors = clustered(6_000, 6)
+    vectors[1::3] = vectors[1]
+    rows = table(spark, enumerate(vectors))
+    built = build_index(rows, str(tmp_path / "index"), neighbors.IndexTraining(max_sample=300, partitions=64))
+    index = neighbors.read_index(spark, str(tmp_path / "index"))
+    assert len(index.router.children) == 8 and 48 < len(index.sizes) <= 64 and index.sizes.sum() == 6_000
+    assert np.array_equal(index.router.ranking(vectors), built.router.ranking(vectors))
+    found = nearest_neighbors(index, rows.where("vec_id % 100 = 0"), probes=8).collect()
+    assert recall_of(found, exhaustive(vectors, range(0, 6_000, 100))) >= 0.95
+
+
 def test_the_recall_holds_for_queries_outside_the_trials(spark):
     vectors = np.random.default_rng(3).standard_normal((2_000, 12)).astype(np.float32)
     rows = table(spark, enumerate(vectors))
