@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.texts import CLASHING_COLUMNS, ODD_DOCUMENTS, ODD_ROWS, shingles_of, words_of
 
-pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
 # The ids that each stage keeps of the odd rows. In the mix, the very long text is enough for its source once.
 KEPT_OF_ODD_ROWS = {
@@ -21,6 +21,7 @@ KEPT_OF_ODD_ROWS = {
 }
 
 
+@needs_tokenizer
 def test_the_sample_becomes_a_clean_mix(spark, sample_dir):
     result = corpus_pipeline.run(spark, sample_dir).drop("token_ids").collect()
     texts = dict(spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect())
@@ -35,8 +36,10 @@ def test_the_sample_becomes_a_clean_mix(spark, sample_dir):
         assert row.n_tokens >= len(words_of(texts[row.doc_id]))
 
 
-@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
-def test_each_stage_takes_odd_rows_and_no_rows(spark, tmp_path, odd_docs, no_docs, name, stage):
+@pytest.mark.parametrize("name", [*list(KEPT_OF_ODD_ROWS)[:-1], pytest.param("bpe", marks=needs_tokenizer)])
+def test_each_stage_takes_odd_rows_and_no_rows(spark, tmp_path, odd_docs, no_docs, name):
+    assert list(dict(corpus_pipeline.STAGES)) == list(KEPT_OF_ODD_ROWS)
+    stage = dict(corpus_pipeline.STAGES)[name]
     odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(4, 0), (6, None)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     result = stage(spark, odd_docs, str(tmp_path))
