@@ -1,7 +1,7 @@
 """Applying the change feed in loads, with stops and replays."""
 
 import random
-from datetime import date, datetime
+from datetime import date
 from statistics import median
 
 import pytest
@@ -15,16 +15,12 @@ from hearthline.statements import sql_statements
 from tests.support.compare import assert_matches_sql, rows_of, run_sql
 from tests.support.failures import Stopped, stop_on_call
 from tests.support.reads import bytes_read_by
+from tests.support.rows import change
 from tests.support.tables import WALK_IN, add_file, write_tables
 
 STATEMENTS = sql_statements()
 
 
-def change(change_id: int, kind: str, edited: int, received: int, **fields) -> dict:
-    times = {"changed_at": datetime(2023, 1, edited), "received_at": datetime(2023, 1, received)}
-    return {"change_id": change_id, "enrollment_id": 1, "change_kind": kind, **times, **fields}
-
-
 def test_a_late_older_change_does_not_revive_a_deleted_enrollment(spark, tmp_path):
     feed = [change(1, "insert", 1, 1), change(3, "delete", 3, 3), change(2, "update", 2, 9)]
     data_dir, output = write_tables(tmp_path / "in", enrollment_changes=feed), str(tmp_path / "out")

@@ -17,8 +17,8 @@ from hearthline.sources.tables import Tables
 from tests.support import csv_reading
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.folders import on_all_tables
+from tests.support.rows import export
 from tests.support.tables import write_tables
-from tests.test_received_files import export
 
 JUNE_5 = date(2023, 6, 5)
 

@@ -12,8 +12,8 @@ from hearthline.sources.csv_files import publish_csv, read_published_csv
 from hearthline.sources.store import read_published
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.folders import csv_records, current_folder
+from tests.support.rows import export
 from tests.support.tables import frame, write_tables
-from tests.test_received_files import export
 
 # The first two are one value. Each of the others differs from it in one way.
 NESTED = """

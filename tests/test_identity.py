@@ -157,6 +157,7 @@ def test_linkage_keeps_a_client_whose_records_tie_without_joining_strangers(spar
 
 
 def test_numbers_shared_by_several_people_are_listed_by_the_bound_that_is_given(spark, tmp_path):
+    # Three made-up people under one number.
     names = ["Ames, Jo", "Bry, Kit", "Cole, Lu"]
     rows = [{"case_number": 1, "client_name": name, "dob": date(1980 + at, 1, 1)} for at, name in enumerate(names)]
     rows.append({**rows[0], "case_number": 2})

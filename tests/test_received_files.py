@@ -18,21 +18,10 @@ from tests.support import csv_reading
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.support.failures import Stopped, stop_on_call
 from tests.support.folders import csv_records, current_folder, on_all_tables
+from tests.support.rows import export, received
 from tests.support.tables import add_file, write_tables
 
 
-def received(file_id: int, layout: str, text: str | None, day: int = 1) -> dict:
-    when = datetime(2023, 7, day)
-    return {"file_id": file_id, "file_name": "desk.csv", "layout": layout, "received_at": when, "csv_text": text}
-
-
-def export(layout: str, *records: dict, further: tuple[str, ...] = ()) -> str:
-    headers = [*csv_reading.REQUIRED[layout], *further]
-    usual = {"Name": "Ames", "Program Name": "List: Adults", "Program Start Date": "2023-01-05"}
-    lines = (",".join(str({**usual, **record}.get(header, "")) for header in headers) for record in records)
-    return "\n".join([",".join(headers), *lines])
-
-
 def test_a_close_accounts_for_every_record_and_is_replaced_whole(spark, tmp_path):
     one, two, three, four = ({"Case Number": number} for number in range(1, 5))
     later = export("pool", {**one, "Name": "Bry"}, {**one, "Bed": 4}, {**one, "Bed": "NA"}, further=("Bed",))

@@ -18,8 +18,8 @@ from tests.support import csv_reading
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.failures import stop_on_call
 from tests.support.reads import bytes_read_by
+from tests.support.rows import change
 from tests.support.tables import MessyTables, add_file, write_tables
-from tests.test_changes import change
 
 ONE_FILE = Pace(files_per_batch=1)
 
