@@ -1,7 +1,7 @@
-"""Searching behind the first holders of min-hashes, in rounds that end for a run as soon as it is settled.
+"""Searching behind the first holders of min-hashes, in waves that end for a run as soon as it is settled.
 
 A *stretch* is a chain of runs whose min-hashes three or more windows share, and a run is *open* while it has more
-than a few words that no confirmed passage covers. Each round gives an open run many times more of the earlier holders
+than a few words that no confirmed passage covers. Each wave gives an open run many times more of the earlier holders
 of its min-hashes, until it is settled or has met them all. In a crowd of copies a few tries settle a run, so the
 comparisons grow with the crowd and not with its square.
 
@@ -27,13 +27,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from hearthline.llm.batches import ranges, slices
 from hearthline.llm.compact_windows import PassageSearch, sliding_counts, windows_of
 from hearthline.llm.hot_keys import find_hot_keys, with_key_totals
+from hearthline.llm.run_matching import mostly_among, repeated_chains
 from hearthline.llm.words import distinct, found_in, shingle_hashes, shingle_sets, split_words
 from hearthline.operators.skew import sized_join
 from hearthline.sources.folders import Scratch
 
 log = logging.getLogger(__name__)
 
-# The first round tries about this many holders of a token, and each further round this many times more.
+# The first wave tries about this many holders of a token, and each further wave this many times more.
 WIDENING = 16
 TILE_BYTES = 2**17
 
@@ -57,7 +58,7 @@ _SUSPECT = pa.schema(
 
 
 def further_passages(stretches: DataFrame, search: PassageSearch, scratch: Scratch) -> Iterator[DataFrame]:
-    """The passages that each round confirms, from stored `stretches` with a place, `text`, `open` and `settled`."""
+    """The passages that each wave confirms, from stored `stretches` with a place, `text`, `open` and `settled`."""
     postings = scratch.table(_postings(stretches, search), "postings")
     suspects = scratch.table(_first_suspects(stretches, postings, search), "suspects")
     for number in count(1):
@@ -75,7 +76,7 @@ def further_passages(stretches: DataFrame, search: PassageSearch, scratch: Scrat
         sources = sized_join(stretches.select(*_PLACE, "text"), picks, _PLACE, "inner", picks.count())
         suspects = scratch.table(_compared(tiled, sources, search, seats[1]), "suspects")
         if log.isEnabledFor(logging.INFO):
-            log.info("round %d: %d comparisons", number, suspects.agg(F.sum("comparisons")).first()[0])
+            log.info("wave %d: %d comparisons", number, suspects.agg(F.sum("comparisons")).first()[0])
         yield suspects.select("doc_id", F.inline("passages"))
 
 
@@ -97,36 +98,16 @@ class _Stretch:
     def window_set(self) -> np.ndarray:
         return distinct(self.min_hashes.ravel())
 
-    @cached_property
-    def _places(self) -> dict[int, list[int]]:
-        places = defaultdict(list)
-        for place, token in enumerate(self.tokens.tolist()):
-            places[token].append(place)
-        return places
-
-    def has_passage_like(self, run: list[int], percent: int) -> bool:
-        """Whether some passage begins and ends with the run's own tokens, and is similar to it."""
-        own = set(run)
-        for first in self._places[run[0]]:
-            reach = self.tokens[first : first + 100 * len(run) // percent].tolist()
-            last = -1
-            for _ in range(reach.count(run[-1])):
-                last = reach.index(run[-1], last + 1)
-                other = set(reach[: last + 1])
-                if (100 + percent) * len(own & other) >= percent * (len(own) + len(other)):
-                    return True
-        return False
-
 
 class _Suspect:
-    """A stretch with open runs, and what one round finds for it."""
+    """A stretch with open runs, and what one wave finds for it."""
 
     def __init__(self, stretch: _Stretch, holders: np.ndarray, search: PassageSearch) -> None:
         self._stretch = stretch
         self._holders = holders
         self._search = search
         self._settled = np.frombuffer(stretch.row["settled"], bool).copy()
-        self._open = np.frombuffer(stretch.row["open"], bool) & self._mostly_among(holders > 0)
+        self._open = np.frombuffer(stretch.row["open"], bool) & mostly_among(holders > 0, search)
         self._passages = []
         self._comparisons = 0
         self.doc_id = stretch.row["doc_id"]
@@ -137,23 +118,18 @@ class _Suspect:
         search, tokens = self._search, self._stretch.tokens
         self._comparisons += 1
         matched = self._open & (found_in(self._stretch.min_hashes, source.window_set).sum(axis=0) >= search.min_hashes)
-        likely = self._mostly_among(found_in(tokens, source.token_set)) if matched.any() else matched
+        likely = mostly_among(found_in(tokens, source.token_set), search) if matched.any() else matched
         if not (matched & likely).any():
             return
-        chains = []
-        for run in np.flatnonzero(likely & (sliding_counts(~self._settled, search.min_words) > 0)).tolist():
-            if source.has_passage_like(tokens[run : run + search.min_tokens].tolist(), search.percent):
-                continues = chains and chains[-1][1] == run + search.min_words - 1
-                chains.append((chains.pop()[0] if continues else run, run + search.min_words))
-        starts, stops = self._stretch.edges
-        for first, stop in chains:
-            self._settled[first:stop] = True
-            self._passages.append((starts[first], stops[stop - 1], source.row["doc_id"]))
+        unsettled, (starts, stops) = sliding_counts(~self._settled, search.min_words) > 0, self._stretch.edges
+        for first, last in repeated_chains(tokens, likely & unsettled, source.tokens, search):
+            self._settled[first : last + search.shingle_words] = True
+            self._passages.append((starts[first], stops[last + search.shingle_words - 1], source.row["doc_id"]))
         self._open &= sliding_counts(~self._settled, search.min_words) > search.slack
         self.is_open = self._open.any()
 
     def row(self, seats_tried: int) -> dict:
-        """The suspect for the next round, wanting the tokens of its open runs that have holders left to try."""
+        """The suspect for the next wave, wanting the tokens of its open runs that have holders left to try."""
         places = self._places_to_look_up()
         wanted = distinct(self._stretch.tokens[places[self._holders[places] > seats_tried]]).view(np.int64)
         state = {"open": self._open, "settled": self._settled, "holders": self._holders}
@@ -162,12 +138,6 @@ class _Suspect:
             return {"doc_id": self.doc_id} | outcome
         return self._stretch.row | {name: values.tobytes() for name, values in state.items()} | outcome
 
-    def _mostly_among(self, known: np.ndarray) -> np.ndarray:
-        """The runs with both their end tokens `known`, and enough of the others."""
-        width = self._search.min_tokens
-        enough = sliding_counts(~known, width) <= self._search.slack
-        return enough & known[: len(enough)] & known[width - 1 :]
-
     def _places_to_look_up(self) -> np.ndarray:
         """For each open run, tokens of which every source that it can be matched with holds one.
 

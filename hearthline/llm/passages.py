@@ -22,6 +22,7 @@ from hearthline.llm.compact_windows import PassageSearch, sliding_counts, window
 from hearthline.llm.corpus import id_and_bytes, one_per_id
 from hearthline.llm.further_sources import further_passages
 from hearthline.llm.hot_keys import find_hot_keys, with_key_totals
+from hearthline.llm.run_matching import mostly_among, repeated_chains
 from hearthline.llm.spans import cut_spans
 from hearthline.llm.words import Words, distinct, found_in, shingle_hashes, similar, split_words
 from hearthline.operators.skew import MAX_BROADCAST_ROWS
@@ -198,10 +199,22 @@ def _confirmed(batch: pa.RecordBatch, words: Words, search: PassageSearch) -> It
     tail = search.shingle_words - 1
     for number, source_id in enumerate(candidates.field("source_id").to_pylist()):
         source = source_tokens[source_words.bounds[number] : source_words.bounds[number + 1] - tail]
-        for part in _similar_parts(tokens[firsts[number] : stops[number] - tail], source, search):
-            first, last = firsts[number] + part
-            own, known = (_run_classes(side, search.min_tokens) for side in (tokens[first : last + 1], source))
-            yield rows[number], first, last + tail, source_id, first + np.flatnonzero(found_in(own, np.sort(known)))
+        offset = firsts[number]
+        for first, last, equal_runs in _repeated_parts(tokens[offset : stops[number] - tail], source, search):
+            yield rows[number], offset + first, offset + last + tail, source_id, offset + first + equal_runs
+
+
+def _repeated_parts(tokens: np.ndarray, source: np.ndarray, search: PassageSearch) -> Iterator[tuple]:
+    """The `_similar_parts` and the similar runs outside them, each with those of its runs that the source has too."""
+    parts, outside = list(_similar_parts(tokens, source, search)), np.ones(len(tokens), bool)
+    for first, last in parts:
+        outside[first : last + 1] = False
+    if outside.any():
+        likely = mostly_among(found_in(tokens, np.sort(source)), search)
+        parts += repeated_chains(tokens, likely & (sliding_counts(outside, search.min_tokens) > 0), source, search)
+    for first, last in parts:
+        own, known = (_run_classes(side, search.min_tokens) for side in (tokens[first : last + 1], source))
+        yield first, last, np.flatnonzero(found_in(own, np.sort(known)))
 
 
 def _run_classes(tokens: np.ndarray, width: int) -> np.ndarray:
