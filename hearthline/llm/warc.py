@@ -17,7 +17,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -178,7 +178,8 @@ def write_archives(records: DataFrame, folder: str, records_per_file: int = 100_
     written = spark.read.load(folder, "binaryFile", pathGlobFilter=_UNNAMED).select("_metadata.file_path")
     # The list is stored, so that a task that is run again does not look for files under their old names.
     with folders.materialized(written, "archive-files") as files:
-        files.repartition(spark.sparkContext.defaultParallelism).foreach(_add_suffix)
+        renamed = files.repartition(spark.sparkContext.defaultParallelism).mapInArrow(_add_suffixes, files.schema)
+        renamed.write.format("noop").mode("append").save()
     for part in folders.matching(spark, f"{folder}/{_UNNAMED}"):
         folders.rename(spark, part, _archive_name(part))
 
@@ -222,11 +223,14 @@ def _marking_possible(records: DataFrame, listed: DataFrame) -> DataFrame:
     return probed.selectExpr(*records.columns, f"({bits}) & ~nvl(known, 0) = 0 AS is_possible")
 
 
-def _add_suffix(file: Row) -> None:
+def _add_suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A file that this cannot rename keeps its name, by which `write_archives` finds it."""
-    with suppress(OSError, pa.ArrowException):
-        file_system, path = FileSystem.from_uri(file.file_path)
-        file_system.move(path, _archive_name(path))
+    for batch in batches:
+        for uri in batch["file_path"].to_pylist():
+            with suppress(OSError, pa.ArrowException):
+                file_system, path = FileSystem.from_uri(uri)
+                file_system.move(path, _archive_name(path))
+        yield batch
 
 
 def _archive_name(part: str) -> str:

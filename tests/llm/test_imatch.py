@@ -1,5 +1,6 @@
 """Fingerprints depend on exactly the terms of the band, and tolerate edits."""
 
+import math
 import random
 import re
 from collections import Counter, defaultdict

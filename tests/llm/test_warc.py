@@ -116,6 +116,12 @@ def test_tasks_name_the_files_and_a_stopped_write_cannot_be_read(spark, response
         warc.read_archives(spark, str(tmp_path / "stopped"))
 
 
+def test_files_get_their_names_on_a_file_system_that_only_spark_reaches(spark, responses, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archive.link./site", tmp_path.as_uri())
+    warc.write_archives(responses.where("page_id < 9"), "viewfs://archive/site/pages")
+    assert warc.read_archives(spark, str(tmp_path / "pages")).count() == 8
+
+
 def test_the_sample_is_archived_as_a_dictionary_groups_it(spark, sample_dir):
     pages = spark.read.parquet(f"{sample_dir}/pages.parquet").orderBy("page_id").collect()
     payloads = {page.page_id: (page.html or "").encode() for page in pages}
