@@ -34,7 +34,7 @@ def run_with_a_stop(spark, job, messy_tables, folder, writes_before_stop: int):
     """Run two batches, stopping in one after it has stored something, then resume with a third."""
     data_dir, output = write_tables(folder / "in"), str(folder / "out")
     deliver(data_dir, messy_tables, 2, 0)
-    stop = stop_on_call(VersionedTable, "write", writes_before_stop, after=True)
+    stop = stop_on_call(VersionedTable, "save", writes_before_stop, after=True)
     with stop, pytest.raises(StreamingQueryException, match="Stopped"):
         job(spark, data_dir, output, ONE_FILE)
     deliver(data_dir, messy_tables, 1)
