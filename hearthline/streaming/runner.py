@@ -46,11 +46,14 @@ class Pace:
 
 CATCH_UP = Pace()
 
+# One batch for everything that has arrived. No state stays in the executors' memory for a next one.
+ALL_AT_ONCE = Pace(files_per_batch=2**31 - 1)
+
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> None:
     """Run a stream from its checkpoint under `output`, until it has caught up or is stopped."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with _starting_settings(spark):
+    with _starting_settings(spark, pace):
         query = writer.trigger(**trigger).option("checkpointLocation", f"{output}/checkpoint").start()
     try:
         query.awaitTermination()
@@ -122,10 +125,12 @@ class RunningTotals:
 
 
 @contextmanager
-def _starting_settings(spark: SparkSession) -> Iterator[None]:
+def _starting_settings(spark: SparkSession, pace: Pace) -> Iterator[None]:
     """Hold the settings for a stream's state while the query starts and copies them, then put them back."""
     with _START_LOCK:
         settings = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
+        if pace == ALL_AT_ONCE:
+            settings["spark.sql.streaming.stateStore.unloadOnCommit"] = "true"
         if on_one_machine(spark):
             # Every partition has state stores of its own, which adaptive execution cannot merge.
             settings[_PARTITIONS] = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
