@@ -24,6 +24,9 @@ _FIRST_CELLS = offsets_of([contexts * symbols for contexts, symbols in _SHAPES])
 # A context is drawn toward the symbols' overall shares as if it had been seen this many more times.
 _SMOOTHING = 200
 
+# A text counts as if it had this many usual symbols more, some 50 words, so that a short one is not judged by chance.
+_USUAL_SYMBOLS = (350, 50, 50)
+
 # Logarithms are whole multiples of this, so that their sums do not depend on the batch that a text is in.
 _UNIT = 2**-10
 
@@ -32,18 +35,19 @@ LIKELIHOODS = 2 * len(_SHAPES)
 
 @dataclass(frozen=True)
 class NgramModel:
-    """For each context and symbol: the log of the symbol's overall share, and what the context adds to it."""
+    """For each context and symbol: the log of the symbol's share, and what the context adds, less their means."""
 
     logs: np.ndarray
 
     def likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """For each text and model, the means of the two logs. They are 0 for a text without symbols."""
+        """For each text and model, the means of the two logs. They are 0 for a usual text and for an empty one."""
         means = []
-        for cells, bounds in _cells(texts):
+        for (cells, bounds), usual in zip(_cells(texts), _USUAL_SYMBOLS):
             filled = np.flatnonzero(np.diff(bounds))
             for logs in self.logs:
-                means.append(np.zeros(len(texts)))
-                means[-1][filled] = np.add.reduceat(logs[cells], bounds[filled], dtype=int) / np.diff(bounds)[filled]
+                sums = np.zeros(len(texts))
+                sums[filled] = np.add.reduceat(logs[cells], bounds[filled], dtype=int)
+                means.append(sums / (np.diff(bounds) + usual))
         return _UNIT * np.column_stack(means)
 
 
@@ -63,7 +67,8 @@ def count_ngrams(texts: DataFrame) -> NgramModel:
         table = table.reshape(shape)
         shares = (table.sum(axis=0) + 1) / (table.sum() + shape[1])
         in_context = (table + _SMOOTHING * shares) / (table.sum(axis=1, keepdims=True) + _SMOOTHING)
-        logs.append(np.log([np.tile(shares, shape[0]), (in_context / shares).ravel()]))
+        both = np.log([np.tile(shares, shape[0]), (in_context / shares).ravel()])
+        logs.append(both - (both * table.ravel()).sum(axis=1, keepdims=True) / max(table.sum(), 1))
     return NgramModel(np.round(np.concatenate(logs, axis=1) / _UNIT).astype(np.int16))
 
 
