@@ -23,7 +23,7 @@ from hearthline.operators.lookup import rows_with_keys
 from hearthline.operators.skew import salted_join
 from hearthline.sources.folders import Scratch, fresh_folder, materialize, stream_source
 from hearthline.sources.store import VersionedTable
-from hearthline.streaming.runner import CATCH_UP, Pace, for_each_update, run_stream
+from hearthline.streaming.runner import ALL_AT_ONCE, CATCH_UP, Pace, for_each_update, run_stream
 
 # Runs of ASCII white space, other than a single space, which needs no replacing.
 _UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -90,7 +90,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     with Scratch(docs.sparkSession, "texts") as scratch:
         source = scratch.folder("texts")
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).write.parquet(source)
-        copies = exact_copy_groups(docs.sparkSession, source).where("NOT kept").select("doc_id")
+        copies = exact_copy_groups(docs.sparkSession, source, pace=ALL_AT_ONCE).where("NOT kept").select("doc_id")
         return without_ids(docs, materialize(copies, "exact-copy-ids"))
 
 
