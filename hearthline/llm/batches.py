@@ -6,15 +6,29 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2**21
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold at most `SLICE_BYTES` of `column`, besides their last row."""
+
+def limit_batch_size(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    By default a batch may hold 64 MB, of which the executor and its worker each keep copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
+
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold at most `size` bytes of `column`, besides their last row."""
     for batch in batches:
         _, offsets = flat_bytes(batch[column])
-        for start, stop in pairwise(run_bounds(offsets[:-1] // SLICE_BYTES)):
+        for start, stop in pairwise(run_bounds(offsets[:-1] // size)):
             yield batch.slice(start, stop - start)
 
 

@@ -20,9 +20,12 @@ from hearthline.errors import InputError
 from hearthline.llm.batches import binary_array, flat_bytes, list_array, map_bytes, slices
 from hearthline.llm.corpus import id_and_bytes
 
-MAX_CACHED_PIECES = 500_000
+MAX_CACHED_PIECES = 150_000
 MAX_CACHED_LENGTH = 64
 
+# Encoding takes some twenty times the memory of the text in hand.
+_BYTES_PER_STEP = 2**18
+
 # How byte-level tokenizers split a text into the pieces that merges never cross.
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?[^\s{letter}{digit}]+|\s+(?!\S)|\s+"
 
@@ -128,10 +131,11 @@ def encode(docs: DataFrame, bpe: ByteBpe, round_trip: bool = False) -> DataFrame
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, vocabulary = _Encoder(bpe), pa.array(bpe.tokens)
-        for batch in slices(batches):
+        for batch in slices(batches, size=_BYTES_PER_STEP):
             ids = encoder.encode(batch["text"])
             decoded = {"decoded": _concatenated(ids, vocabulary)} if round_trip else {}
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids, **decoded})
+        encoder.close()
 
     columns = "doc_id long, token_ids array<int>" + (", decoded string" if round_trip else "")
     return id_and_bytes(docs).mapInArrow(encode_batches, columns)
@@ -193,6 +197,11 @@ class _Encoder:
         ids, starts = flat_bytes(packed.take(chunks.indices))
         return list_array(ids.view(np.int32), np.diff(starts[cuts.searchsorted(offsets)]) // 4)
 
+    def close(self) -> None:
+        """Give the memory back. The caches refer to the encoder, and would outlast the task in a reused worker."""
+        del self._chunks, self._pieces
+        pa.default_memory_pool().release_unused()
+
     def _encode_piece(self, piece: bytes) -> bytes:
         return array("i", self._bpe.merge(piece)).tobytes()
 
