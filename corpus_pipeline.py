@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.llm import bpe, exact_dedup, jobs, mixing, near_dedup, toxicity
+from hearthline.llm.batches import limit_batch_size
 from hearthline.llm.corpus import read_table
 from hearthline.sources.folders import Scratch, materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that a classifier, fitted to the folder's labels, rejects. Each row is judged by its text alone."""
+    limit_batch_size(spark)
     return toxicity.drop_toxic(docs, jobs.train_toxicity(spark, sf_dir))
 
 
@@ -25,6 +27,7 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of near copies, and all texts without words. Ids count as in the last stage."""
+    limit_batch_size(spark)
     return near_dedup.drop_near_copies(docs)
 
 
@@ -35,6 +38,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The `token_ids` of every row, repeats included, with their number and the digest of the text they decode to."""
+    limit_batch_size(spark)
     return bpe.encode(docs, jobs.load_tokenizer(), round_trip=True).select(
         "doc_id",
         "token_ids",
