@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthline.errors import InputError
-from hearthline.llm.batches import offsets_of, slices
+from hearthline.llm.batches import offsets_of, run_bounds, slices
 from hearthline.llm.compact_windows import PassageSearch, sliding_counts, windows_of
 from hearthline.llm.corpus import id_and_bytes, one_per_id
 from hearthline.llm.further_sources import further_passages
@@ -226,15 +226,19 @@ def _run_classes(tokens: np.ndarray, width: int) -> np.ndarray:
 
 def _similar_parts(tokens: np.ndarray, source: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int]]:
     """Trim both passages to their shared tokens. If they are not similar, split at the widest gap and try again."""
-    pending = [np.flatnonzero(found_in(tokens, distinct(source)))]
+    order = np.argsort(source)
+    groups = run_bounds(source[order])[:-1]
+    known, earliest, latest = source[order[groups]], *(end.reduceat(order, groups) for end in (np.minimum, np.maximum))
+    numbers = np.minimum(known.searchsorted(tokens), len(known) - 1)
+    pending = [np.flatnonzero(known[numbers] == tokens)]
     while pending:
         shared = pending.pop()
         if not len(shared) or shared[-1] - shared[0] + 1 < search.min_tokens:
             continue
         first, last = shared[0], shared[-1]
-        own = distinct(tokens[first : last + 1])
-        places = np.flatnonzero(found_in(source, own))
-        if similar(own, distinct(source[places[0] : places[-1] + 1]), search.percent):
+        own, held = tokens[first : last + 1], numbers[shared]
+        other = source[earliest[held].min() : latest[held].max() + 1]
+        if np.array_equal(own, other) or similar(distinct(own), distinct(other), search.percent):
             yield first, last
         elif last - first >= len(shared):
             gaps = np.diff(shared)

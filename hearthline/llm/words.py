@@ -8,8 +8,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
-from hearthline.llm.batches import binary_array, flat_bytes, hash_bytes, run_bounds
+from hearthline.llm.batches import flat_bytes, run_bounds
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -36,10 +37,9 @@ def split_words(texts: pa.Array) -> Words:
     joined[offsets] = False
     starts = np.flatnonzero(in_word & ~joined[:-1])
     stops = np.flatnonzero(in_word & ~joined[1:]) + 1
-    letters = np.frombuffer(data[in_word].tobytes().lower(), np.uint8)
     bounds = np.searchsorted(starts, offsets)
     text_starts = np.repeat(offsets[:-1], np.diff(bounds))
-    return Words(hash_bytes(binary_array(letters, stops - starts)), starts - text_starts, stops - text_starts, bounds)
+    return Words(_word_hashes(data, starts, stops), starts - text_starts, stops - text_starts, bounds)
 
 
 def shingle_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -80,3 +80,20 @@ def similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
     """Whether the Jaccard similarity of two sorted sets, neither of them empty, is at least `percent`."""
     shared = np.count_nonzero(found_in(one, other))
     return 100 * shared >= percent * (len(one) + len(other) - shared)
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A word of up to 16 bytes is its length and its first and last eight, which are read as numbers all at once."""
+    lowered, lengths = data.tobytes().lower() + bytes(8), (stops - starts).astype(np.uint64)
+    eights = np.ndarray(len(data) + 1, "<u8", lowered, strides=(1,))
+    hashes = np.zeros(len(starts), np.uint64)
+    for part in (eights[starts] << 64 - 8 * np.minimum(lengths, 8), eights[np.maximum(stops - 8, 0)] * (lengths > 8)):
+        hashes += part
+        for _ in range(2):
+            hashes ^= hashes >> np.uint64(32)
+            hashes *= _MIXER
+        hashes ^= (hashes >> np.uint64(29)) + lengths
+    long = np.flatnonzero(lengths > 16)
+    edges = zip(starts[long].tolist(), stops[long].tolist())
+    hashes[long] = np.array([xxhash.xxh3_64_intdigest(lowered[start:stop]) for start, stop in edges], np.uint64)
+    return hashes

@@ -2,10 +2,14 @@
 
 from collections import Counter
 
+import random
+
+import pyarrow as pa
 import pytest
 
-from hearthline.llm import corpus
-from tests.llm.texts import ODD_DOCUMENTS, ODD_ROWS
+from hearthline.llm import batches, corpus
+from hearthline.llm.words import split_words
+from tests.llm.texts import ODD_DOCUMENTS, ODD_ROWS, words_of
 from tests.support.plans import plan_of
 
 
@@ -30,3 +34,24 @@ def test_chosen_ids_split_the_rows_in_two(spark, odd_docs, ids_are_few):
 
 def test_each_id_stands_for_one_document(odd_docs, ids_are_few):
     assert sorted(corpus.one_per_id(odd_docs).select("doc_id", "text").collect()) == sorted(ODD_DOCUMENTS.items())
+
+
+def test_batches_are_limited_unless_the_session_has_its_own_limit(spark):
+    def sizes(arriving):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in arriving)
+
+    for own, expected in ((None, 2 * batches.SLICE_BYTES), ("1m", 2**20)):
+        session = spark.newSession()
+        if own:
+            session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own)
+        batches.limit_batch_size(session)
+        texts = session.range(0, 100, 1, 1).selectExpr("repeat('a', 100000)")
+        assert max(texts.mapInArrow(sizes, "size long").collect()).size == pytest.approx(expected, rel=0.1)
+
+
+def test_words_have_equal_hashes_exactly_if_they_are_equal():
+    rng = random.Random(1)
+    texts = ["".join(rng.choices("aA\0é \n", [30, 3, 2, 1, 3, 1], k=rng.randrange(200))) for _ in range(2_000)]
+    hashes = split_words(pa.array(texts)).hashes.tolist()
+    words = [word for text in texts for word in words_of(text)]
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, strict=True)))
