@@ -49,6 +49,7 @@ _SWAPS_PER_SENTENCE = 3
 _NEARLY_ALWAYS = 0.85
 _RIDGE = 0.3
 _FIT_STEPS = 1_500
+_FIRST_NEWCOMERS = 128
 
 
 @dataclass(frozen=True)
@@ -212,19 +213,22 @@ def _patterns(sample: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _fit(
     patterns: DataFrame, swaps: pa.Table, telling: pa.Table, training: ToxicityTraining
 ) -> tuple[float, np.ndarray]:
-    """Fit the clear terms, and add every other one whose weight would save more than it costs, until none is left.
+    """Fit the sure terms, and add every other one whose weight would save more than it costs, until none is left.
 
-    The loss is convex, so this is also its minimum over all terms, and most common words are never collected.
+    The clearest come first, in growing numbers: once they have weights, the common words that merely keep them company
+    need none, and are never collected. The loss is convex, so the result is also its minimum over all terms.
     """
-    active = (telling["evidence"].to_numpy() >= training.needed_evidence) | (telling["prior"].to_numpy() > 0)
+    evidence, costs, priors = (telling[name].to_numpy() for name in ("evidence", "cost", "prior"))
+    active, newcomers = priors > 0, _FIRST_NEWCOMERS
     for side in ("lost", "gained"):
         active[swaps[side].combine_chunks().flatten().to_numpy()] = True
     while True:
         bias, weights = _minimize(_examples(patterns, active), swaps, telling, training.counterfactual)
-        wanted = ~active & (_savings(patterns, bias, weights) > telling["cost"].to_numpy())
-        if not wanted.any():
+        wanted = np.flatnonzero(~active & (_savings(patterns, bias, weights) > costs))
+        if not len(wanted):
             return bias, weights
-        active = active | wanted
+        active[wanted[np.argsort(-evidence[wanted], kind="stable")[:newcomers]]] = True
+        newcomers *= 4
 
 
 def _examples(patterns: DataFrame, active: np.ndarray) -> pa.Table:

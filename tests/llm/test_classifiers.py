@@ -90,6 +90,19 @@ def test_a_term_with_modest_evidence_gets_the_weight_that_pays_off(spark):
     assert 6 * (1 - rude) == pytest.approx((4**2 / (60 / 7)) ** 2) and rude > polite
 
 
+def test_the_model_does_not_depend_on_how_many_terms_join_at_a_time(spark, monkeypatch):
+    # Made-up words, each toxic in only two texts of three, so that none is fitted from the start.
+    rude = [f"r{letter}" for letter in "abcdef"]
+    examples = [(word, int(n % 3 > 0)) for number, word in enumerate(rude) for n in range(24 + 3 * number)]
+    examples += [("pal", 0)] * 1_000
+    docs = documents(spark, {doc_id: f"{word} {doc_id}" for doc_id, (word, _) in enumerate(examples)})
+    labels = labelled(spark, enumerate(label for _, label in examples))
+    at_once = toxicity.fit_toxicity(docs, labels)
+    monkeypatch.setattr(toxicity, "_FIRST_NEWCOMERS", 1)
+    in_turns = toxicity.fit_toxicity(docs, labels)
+    assert set(at_once.weights) == set(rude) and in_turns.weights == pytest.approx(at_once.weights)
+
+
 def test_the_fit_is_the_minimum_of_the_loss_with_every_swap_penalized(spark):
     # Made-up sentences over words too short to have stems. "aa" and "bb" name groups, and "xx" is an insult.
     kinds = {("aa xx", 1): 14, ("bb xx", 1): 3, ("aa", 1): 9, ("aa", 0): 6, ("bb", 0): 60, ("xx", 0): 4}
