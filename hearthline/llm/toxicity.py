@@ -145,9 +145,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining
     with materialized(labelled.select("text", "label").distinct(), "labelled-texts") as sample:
         telling = _telling_terms(sample, training).toArrow().sort_by("term")
         known = telling["term"].to_pylist()
-        vocabulary = Vocabulary(known)
-        swaps = _swap_changes(sample, vocabulary, training).toArrow()
-        with materialized(_patterns(sample, vocabulary), "term-patterns") as patterns:
+        swaps = _swap_changes(sample, Vocabulary(known), training).toArrow()
+        with materialized(_patterns(sample, known), "term-patterns") as patterns:
             bias, weights = _fit(patterns, swaps, telling, training)
     return ToxicityModel(bias, {term: weight for term, weight in zip(known, weights.tolist()) if weight > 0})
 
@@ -202,10 +201,14 @@ def _telling_terms(sample: DataFrame, training: ToxicityTraining) -> DataFrame:
     )
 
 
-def _patterns(sample: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _patterns(sample: DataFrame, known: Sequence[str]) -> DataFrame:
+    """The numbers of each text's `known` terms. Most words have one, so splitting is faster than the automaton."""
+    numbers = {term: number for number, term in enumerate(known)}
+
     @F.arrow_udf("array<int>")
     def present(texts: pa.Array) -> pa.Array:
-        return pa.array([vocabulary.numbers_in(text) for text in _decoded(texts)], pa.list_(pa.int32()))
+        found = (numbers.keys() & terms(words_in(text)) for text in _decoded(texts))
+        return pa.array([sorted(map(numbers.get, pattern)) for pattern in found], pa.list_(pa.int32()))
 
     return sample.select(present("text").alias("terms"), "label")
 
