@@ -10,18 +10,24 @@ from pyspark.sql import functions as F
 
 from hearthline.errors import InputError
 
+_MONTH_NAMES = "january february march april may june july august september october november december".split()
+_SHORT_MONTH_NAMES = [name[:3] for name in _MONTH_NAMES]
+
 # What each group of letters in a pattern stands for.
 _PARTS = {
     "yyyy": "(?!0000)[0-9]{4}",
     "yy": "[0-9]{2}",
+    "MMMM": f"(?i:{'|'.join([*_MONTH_NAMES, *_SHORT_MONTH_NAMES])})",
     "MMM": "[A-Za-z]{3}",
     "MM": "[0-9]{2}",
     "M": "[0-9]{1,2}",
     "dd": "[0-9]{2}",
     "d": "[0-9]{1,2}",
 }
-_MONTH_NAMES = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
-_TIME = "(?: (?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)?"
+_CLOCK = "(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?"
+_TIME = f"(?: {_CLOCK})?"
+_ZONE = "(?:Z|UTC|[+-][0-9]{2}(?::?[0-9]{2})?)"
+_ANY_TIME = rf"(?:(?:,? +|T){_CLOCK}(?:\.[0-9]+)?(?:\h?[AaPp][Mm])?(?: ?{_ZONE})?)?"
 _LETTERS = re.compile("y+|M+|d+|[A-Za-z]")
 
 
@@ -29,8 +35,10 @@ _LETTERS = re.compile("y+|M+|d+|[A-Za-z]")
 class DateFormat:
     """A named pattern such as `d.M.yyyy`, after which a space and a time of day may follow.
 
-    A year is `yyyy` or `yy`, a month `M`, `MM` or the English `MMM`, and a day `d` or `dd`. One letter takes one or
-    two digits. A year of two digits lies in the hundred years from `first_year` on.
+    A year is `yyyy` or `yy`, a month `M` or `MM`, and a day `d` or `dd`. One letter takes one or two digits. `MMM` is
+    a month's short English name, and `MMMM` that or its full one. A year of two digits lies in the hundred years from
+    `first_year` on. With `any_time`, the time may also follow a `T` and have fractions of a second, AM or PM, and a
+    zone. The date is always the one written, whatever the zone.
 
     Spark's own parser is not used, as it throws on text that only its predecessor could read, and puts every short
     year after 1999.
@@ -39,6 +47,7 @@ class DateFormat:
     name: str
     pattern: str
     first_year: int = 1973
+    any_time: bool = False
 
     def __post_init__(self) -> None:
         parts = _LETTERS.findall(self.pattern)
@@ -56,12 +65,12 @@ class DateFormat:
     def read(self, text: Column) -> Column:
         """The date, or null if `text` is no real date in this format."""
         shape = _LETTERS.sub(lambda part: f"({_PARTS[part[0]]})", re.escape(self.pattern))
-        whole, parts = rf"\A{shape}{_TIME}\z", _LETTERS.findall(self.pattern)
+        whole, parts = rf"\A{shape}{_ANY_TIME if self.any_time else _TIME}\z", _LETTERS.findall(self.pattern)
         found = {part[0]: F.regexp_extract(text, whole, group) for group, part in enumerate(parts, 1)}
         if "yy" in parts:
             found["y"] = F.pmod(found["y"].try_cast("int") - self.first_year, F.lit(100)) + self.first_year
-        if "MMM" in parts:
-            found["M"] = F.array_position(F.lit(_MONTH_NAMES), F.lower(found["M"]))
+        if "MMM" in self.pattern:
+            found["M"] = F.array_position(F.lit(_SHORT_MONTH_NAMES), F.lower(found["M"].substr(1, 3)))
         return F.when(text.rlike(whole), F.concat_ws("-", found["y"], found["M"], found["d"]).try_cast("date"))
 
 
@@ -72,3 +81,20 @@ SPREADSHEET_FORMATS = (
     DateFormat("short_year", "M/d/yy"),
     DateFormat("day_first", "d/M/yyyy"),
 )
+
+# Those, and what other programs and locales write.
+COMMON_FORMATS = (
+    *SPREADSHEET_FORMATS,
+    DateFormat("day_first_short_year", "d/M/yy"),
+    DateFormat("year_first", "yyyy/M/d"),
+    DateFormat("iso_unpadded", "yyyy-M-d"),
+    DateFormat("compact", "yyyyMMdd"),
+    DateFormat("month_first_dashed", "M-d-yyyy"),
+    DateFormat("day_first_dashed", "d-M-yyyy"),
+    DateFormat("dotted", "d.M.yyyy"),
+    DateFormat("month_first_dotted", "M.d.yyyy"),
+    DateFormat("named_month", "d-MMMM-yyyy"),
+    DateFormat("named_month_short_year", "d-MMMM-yy"),
+    DateFormat("spelled_out", "MMMM d, yyyy"),
+    DateFormat("day_first_spelled_out", "d MMMM yyyy"),
+)

@@ -46,7 +46,7 @@ def import_resaved_files(
     with Scratch(spark, "resaved-text") as scratch:
         text = text_records(files, ENROLLMENT_LAYOUTS, null_words=notation.null_words, records=records)
         text = scratch.table(text, "text")
-        votes = names.join(vote_on_formats(text, "file_id", dates, notation.date_formats), "file_id")
+        votes = names.join(vote_on_formats(text, "file_id", dates, notation.formats), "file_id")
         votes = publish(votes, f"{output}/date_formats")
         doubts = publish(ambiguous(votes), f"{output}/ambiguous_columns")
         if notation.refuse_ambiguous:
@@ -55,7 +55,7 @@ def import_resaved_files(
             text = text.join(doubtful, "file_id", "left_anti")
         publish(refused, f"{output}/refused_files")
 
-        typed = typed_records(with_formats(text, votes, "file_id", dates), ENROLLMENT_LAYOUTS, notation)
+        typed = typed_records(with_formats(text, votes, "file_id", dates), ENROLLMENT_LAYOUTS, notation.elected(votes))
         publish(rejects_among(typed).join(names.drop("layout"), "file_id"), f"{output}/rejected_records")
         formats = (F.when(F.isnotnull(date), F.col(format_column(date))).alias(_FORMAT_NAMES[date]) for date in dates)
         columns = ["file_id", "layout", *record_types(ENROLLMENT_LAYOUTS), *formats]
@@ -91,7 +91,7 @@ def date_format_audit(spark: SparkSession, data_dir: str, notation: Notation = R
     """
     text = text_records(Tables(spark, data_dir).files, ENROLLMENT_LAYOUTS, null_words=notation.null_words)
     placed = text.withColumn("file", F.struct("file_id", "layout"))
-    return vote_on_formats(placed, "file", list(_FORMAT_NAMES), notation.date_formats).selectExpr(
+    return vote_on_formats(placed, "file", list(_FORMAT_NAMES), notation.formats).selectExpr(
         "file.*",
         "column AS column_name",
         "values AS filled",

@@ -79,8 +79,9 @@ def read_export(
 
     text = _read_in_parallel(spark, path, header.schema, narrowed)
     dates = [column for column in columns if types.get(column) == "date"]
-    if dates and notation.date_formats:
-        text = _with_inferred_formats(text, dates, notation)
+    if dates and notation.formats:
+        votes = _checked_votes(text, dates, notation)
+        text, notation = with_formats(text, votes, _FILE, dates), notation.elected(votes)
     typed = {name: notation.typed(name, types[name]) for name in columns if types.get(name, "string") != "string"}
     faults = {f"bad_{column}": F.isnotnull(column) & value.isNull() for column, value in typed.items()}
     fault = first_label({"surplus_fields": F.col(_SURPLUS), **faults})
@@ -181,9 +182,9 @@ def _read_in_parallel(
         return materialize(narrowed(raw), "export-text")
 
 
-def _with_inferred_formats(text: DataFrame, dates: Sequence[str], notation: Notation) -> DataFrame:
-    votes = materialize(vote_on_formats(text, _FILE, dates, notation.date_formats), "date-formats")
+def _checked_votes(text: DataFrame, dates: Sequence[str], notation: Notation) -> DataFrame:
+    votes = materialize(vote_on_formats(text, _FILE, dates, notation.formats), "date-formats")
     if notation.refuse_ambiguous and (doubt := ambiguous(votes).orderBy(_FILE, "column").first()):
         readings = " or ".join([doubt.date_format, *doubt.rivals])
         raise AmbiguousDatesError(f"{EXPORT_HEADERS[doubt.column]} in {doubt[_FILE]} may be {readings}")
-    return with_formats(text, votes, _FILE, dates)
+    return votes

@@ -1,20 +1,22 @@
 """How a site's CSV files write dates and missing values, and inferring the date format from a file's own text.
 
 One value such as 05/06/2023 does not tell its format, but a column does: a program writes all of a column's dates
-alike, so the format that reads most of them is the column's. The vote is one aggregate, whatever the files' sizes.
+alike, so the format that reads most of them is the column's. A column has far fewer distinct texts than rows, so
+the texts are counted first and each is tried in the formats only once.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import combinations
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.errors import InputError
-from hearthline.functions.columns import all_labels, evaluated_once, first_label, named
+from hearthline.functions.columns import evaluated_once, named
 from hearthline.functions.csv_values import NULL_WORDS, typed_value
-from hearthline.functions.dates import SPREADSHEET_FORMATS, DateFormat
+from hearthline.functions.dates import COMMON_FORMATS, SPREADSHEET_FORMATS, DateFormat
 from hearthline.operators.skew import sized_join
 
 
@@ -27,22 +29,39 @@ class Notation:
             any, nothing is inferred, and each value may be yyyy-MM-dd or month/day/yyyy.
         null_words: What stands for a missing value. An empty field always does.
         refuse_ambiguous: Refuse a file with a column whose tied formats give different dates.
+        any_date_format: For files of unknown origin: try the `COMMON_FORMATS` after the named ones, with any time.
     """
 
     date_formats: Sequence[DateFormat] = ()
     null_words: Sequence[str] = NULL_WORDS
     refuse_ambiguous: bool = True
+    any_date_format: bool = False
 
     def __post_init__(self) -> None:
         if len({known.name for known in self.date_formats}) < len(self.date_formats):
             raise InputError("the date formats must have different names")
 
+    @property
+    def formats(self) -> list[DateFormat]:
+        """All the formats that stand for the vote, in order."""
+        if not self.any_date_format:
+            return list(self.date_formats)
+        names = {known.name for known in self.date_formats}
+        further = (known for known in COMMON_FORMATS if known.name not in names)
+        return [replace(known, any_time=True) for known in (*self.date_formats, *further)]
+
+    def elected(self, votes: DataFrame) -> Notation:
+        """With only the formats that won one of the stored `votes`, so that no row is tested for the others."""
+        winners = {name for (name,) in votes.select("date_format").distinct().collect()}
+        formats = [known for known in self.formats if known.name in winners]
+        return replace(self, date_formats=formats, any_date_format=False)
+
     def typed(self, column: str, sql_type: str) -> Column:
         """A text column as `sql_type`, or null. An inferred date needs the rows to be `with_formats`."""
         text, chosen = F.col(column), F.col(format_column(column))
-        if sql_type != "date" or not self.date_formats:
+        if sql_type != "date" or not self.formats:
             return typed_value(text, sql_type)
-        return F.coalesce(*(F.when(chosen == known.name, known.read(text)) for known in self.date_formats))
+        return F.coalesce(*(F.when(chosen == known.name, known.read(text)) for known in self.formats))
 
 
 AS_EXPORTED = Notation()
@@ -64,20 +83,21 @@ def vote_on_formats(text: DataFrame, file: str, columns: Sequence[str], formats:
     cells = F.explode(F.create_map(*(part for column in columns for part in (F.lit(column), F.col(column)))))
     filled = text.select(file, cells.alias("column", "text")).where("text IS NOT NULL")
     dates = evaluated_once(F.array(*(known.read(F.col("text")) for known in formats)))
-    numbers = range(len(formats))
-    votes = F.array(*(F.count(F.col("dates")[number]) for number in numbers))
-    differ = {f"differ_{a}_{b}": F.expr(f"any(NOT dates[{a}] <=> dates[{b}])") for a, b in combinations(numbers, 2)}
-    tally = filled.withColumn("dates", dates).groupBy(file, "column")
-    tally = tally.agg(*named({"values": F.count("*"), "votes": votes, "readable": F.array_max(votes), **differ}))
-
-    leads = [F.col("votes")[number] == F.col("readable") for number in numbers]
-    winner = first_label({known.name: lead for known, lead in zip(formats, leads)})
-    rivals = {known.name: F.lit(False) for known in formats}
-    for a, b in combinations(numbers, 2):
-        rivals[formats[b].name] |= (winner == formats[a].name) & leads[b] & F.col(f"differ_{a}_{b}")
-    return tally.select(
-        file, "column", "values", winner.alias("date_format"), "readable", all_labels(rivals).alias("rivals")
-    )
+    texts = filled.groupBy(file, "column", "text").count().withColumn("dates", dates)
+    readings = [F.col("dates")[number] for number in range(len(formats))]
+    votes = F.array(*(F.sum(F.when(day.isNull(), 0).otherwise(F.col("count"))) for day in readings))
+    # Two formats have the same digest if they give each text the same date.
+    digests = F.array(*(F.bit_xor(F.xxhash64("text", day)) for day in readings))
+    totals = {"values": F.sum("count"), "votes": votes, "readable": F.array_max(votes), "digests": digests}
+    tally = texts.groupBy(file, "column").agg(*named(totals))
+
+    names, winner = F.lit([known.name for known in formats]), F.expr("int(array_position(votes, readable)) - 1")
+
+    def is_rival(_: Column, number: Column) -> Column:
+        return (F.get("votes", number) == F.col("readable")) & (F.get("digests", number) != F.get("digests", winner))
+
+    chosen, rivals = F.get(names, winner).alias("date_format"), F.filter(names, is_rival).alias("rivals")
+    return tally.select(file, "column", "values", chosen, "readable", rivals)
 
 
 def ambiguous(votes: DataFrame) -> DataFrame:

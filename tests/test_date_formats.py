@@ -1,7 +1,7 @@
 """Inferring the date formats of exports that a spreadsheet has saved again. All records are made up."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from hearthline.errors import AmbiguousDatesError, InputError
 from hearthline.functions.dates import SPREADSHEET_FORMATS, DateFormat
 from hearthline.plans.intake.resaved import import_resaved_files
 from hearthline.plans.reports.profiles import POOL, SHELTER
+from hearthline.sources.csv_files import read_export
 from hearthline.sources.notation import RESAVED, Notation, vote_on_formats
 from hearthline.sources.store import read_published
 from hearthline.sources.tables import Tables
@@ -43,6 +44,7 @@ def stays(layout: str, *dates: tuple[str, str]) -> str:
         ("day_first", {"5/6/2023": JUNE_5}, ["6/13/2023", "0/6/2023"]),
         ("d.M.yyyy", {"5.6.2023": JUNE_5}, ["5x6x2023"]),
         ("d-MMM-yy", {"5-Jun-23": JUNE_5, "05-JUN-23": JUNE_5}, ["5-Jux-23", "31-Jun-23"]),
+        ("MMMM d, yyyy", {"June 5, 2023": JUNE_5, "JUN 05, 2023": JUNE_5}, ["Junk 5, 2023", "June 5, 2023 1:00 PM"]),
     ],
 )
 def test_a_format_reads_only_its_own_real_dates(spark, name, readable, unreadable):
@@ -136,6 +138,30 @@ def test_a_month_is_reported_from_files_with_their_own_order_of_columns(spark, t
     assert (metrics.actively_homeless, metrics.returned_to_active, metrics.avg_days_to_housing) == (1, 1, 40)
 
 
+def test_files_of_unknown_origin_give_back_the_dates_that_were_written(spark, tmp_path):
+    styles = ["%m/%d/%Y %I:%M:%S %p", "%m/%d/%y, 1:05\u202fpm", "%d/%m/%y", "%Y/%m/%d", "%Y%m%d", "%m-%d-%Y"]
+    styles += ["%d-%m-%Y", "%d.%m.%Y", "%m.%d.%Y", "%d-%b-%y", "%d-%b-%Y", "%B %d, %Y", "%b %d, %Y", "%d %B %Y"]
+    styles += ["%Y-%m-%dT23:30:00.250-05:00", "%Y-%m-%d 00:00:00 UTC"]
+    days = [date(2019, 12, 31) + timedelta(30 * step) for step in range(24)]
+    for number, style in enumerate(styles):
+        lines = [f'{number},"{text}"' for text in (*(day.strftime(style) for day in days), "soon")]
+        (tmp_path / f"{number}.csv").write_text("\n".join(["Case Number,Program Start Date", *lines]), "utf-8")
+    columns, notation = ["case_number", "start_date"], Notation(any_date_format=True)
+    rows, unreadable = read_export(spark, str(tmp_path), "pool_extract", columns, notation=notation)
+    assert_same_rows(rows, [(number, day) for number in range(len(styles)) for day in days])
+    assert rows_of(unreadable.select("start_date")) == [("soon",)] * len(styles)
+
+    (tmp_path / "tied.csv").write_text("Case Number,Program Start Date\n1,6/5/23 1:00 PM")
+    with pytest.raises(AmbiguousDatesError, match="tied.csv may be short_year or day_first_short_year"):
+        read_export(spark, str(tmp_path), "pool_extract", columns, notation=notation)
+
+
+def test_named_formats_come_before_the_common_ones_and_stand_once():
+    names = [known.name for known in Notation([DateFormat.parse("day_first")], any_date_format=True).formats]
+    assert names[:2] == ["day_first", "iso"] and len(names) == len(set(names))
+    assert cli.build_parser().parse_args("import_resaved_exports in pool --any-date-format".split()).any_date_format
+
+
 def test_nothing_is_inferred_unless_formats_are_named(spark, tmp_path):
     (tmp_path / "a.csv").write_text(stays("pool", ("6/5/23", ""), ("6/5/2023", ""), ("2023-06-05", "")))
     left_out = jobs.import_csv_export(spark, str(tmp_path), str(tmp_path / "a.csv"), "pool_extract")
