@@ -10,12 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructField, StructType, VariantType
 
-_JSON = {
-    "ignoreNullFields": "false",
+# Times are written to the microsecond, and alike in every session.
+TIME_FORMATS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+_JSON = {"ignoreNullFields": "false", **TIME_FORMATS}
 _NESTED = (ArrayType, MapType, StructType, VariantType)
 
 

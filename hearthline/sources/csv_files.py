@@ -5,13 +5,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hearthline.errors import AmbiguousDatesError, InputError
 from hearthline.functions.columns import evaluated_once, first_label, named, quoted
 from hearthline.functions.csv_values import BYTE_ORDER_MARK, fields_of, first_record_of, typed_value, without_null_words
-from hearthline.functions.nested import as_field, field_type, from_field
-from hearthline.sources.csv_records import has_quoted_line_breaks, read_records
+from hearthline.functions.nested import TIME_FORMATS, as_field, field_type, from_field
+from hearthline.sources.csv_records import has_quoted_line_breaks, have_one_first_line, read_records
 from hearthline.sources.folders import Scratch, materialize
 from hearthline.sources.notation import AS_EXPORTED, Notation, ambiguous, vote_on_formats, with_formats
 from hearthline.sources.schemas import EXPORT_HEADERS, EXPORT_TYPES, EXTRACTS, REVIEW_HEADERS, SCHEMAS, require_columns
@@ -65,19 +65,22 @@ def read_export(
 
     Missing trailing fields are null. A record with surplus fields is rejected without any of its values: an
     unquoted comma shifts them, so that a name may stand in any column.
+
+    A column without a header is named after its place, as `Column 13`, and a second `Note` becomes `Note (2)`. Of a
+    header that the extracts know, only the first is read, so a second `Name` cannot pass for a further column.
     """
-    header = read_text_columns(spark, path)
-    require_columns(header, [EXPORT_HEADERS.get(column, column) for column in required], path)
-    types = _known_types(header.columns, table, required)
-    columns = _headers_by_name(header.columns, types, dropped)
+    header = _read_header(spark, path, [EXPORT_HEADERS.get(column, column) for column in required])
+    wanted = [name for name, written in header.items() if name == written or written not in EXPORT_HEADERS.values()]
+    types = _known_types(wanted, table, required)
+    columns = _headers_by_name(wanted, types, [*dropped, *(name for name in wanted if header[name] in dropped)])
 
     def narrowed(raw: DataFrame) -> DataFrame:
-        too_long = F.array_size(fields_of(first_record_of(F.col(_MISFIT)))) > len(header.columns)
-        surplus = F.isnotnull(_MISFIT) & (too_long | F.isnotnull(quoted(header.columns[-1])))
+        too_long = F.array_size(fields_of(first_record_of(F.col(_MISFIT)))) > len(header)
+        surplus = F.isnotnull(_MISFIT) & (too_long | F.isnotnull(quoted(list(header)[-1])))
         texts = {name: without_null_words(F.col(quoted(given)), notation.null_words) for name, given in columns.items()}
         return raw.select(*named(texts), surplus.alias(_SURPLUS), _FILE)
 
-    text = _read_in_parallel(spark, path, header.schema, narrowed)
+    text = _read_in_parallel(spark, path, header, narrowed)
     dates = [column for column in columns if types.get(column) == "date"]
     if dates and notation.formats:
         votes = _checked_votes(text, dates, notation)
@@ -96,9 +99,8 @@ def read_export(
 
 def read_columns(spark: SparkSession, path: str, headers: Collection[str]) -> DataFrame:
     """Only some columns of CSV files of any size, as text. Fails if one is absent."""
-    header = read_text_columns(spark, path)
-    require_columns(header, headers, path)
-    return _read_in_parallel(spark, path, header.schema, lambda raw: raw.select(*map(quoted, headers)))
+    header = _read_header(spark, path, headers)
+    return _read_in_parallel(spark, path, header, lambda raw: raw.select(*map(quoted, headers)))
 
 
 def read_reviews(spark: SparkSession, path: str, notation: Notation = AS_EXPORTED) -> DataFrame:
@@ -134,7 +136,7 @@ def csv_writer(rows: DataFrame, headers: Mapping[str, str] | None = None) -> Dat
     """
     fields = (as_field(F.col(quoted(field.name)), field.dataType) for field in rows.schema)
     flat = rows.select(*(field.alias((headers or {}).get(name, name)) for field, name in zip(fields, rows.columns)))
-    return flat.write.format("csv").options(**_DIALECT, lineSep="\n")
+    return flat.write.format("csv").options(**_DIALECT, **TIME_FORMATS, lineSep="\n")
 
 
 def read_published_csv(
@@ -146,7 +148,23 @@ def read_published_csv(
     # A bare empty field is null whatever the null word. An unusable word keeps quoted empty text from being null too.
     reader = spark.read.schema(in_file).options(**_READING, lineSep="\n", nullValue="\0", mode="FAILFAST")
     values = (from_field(F.col(quoted(name)), field.dataType).alias(field.name) for name, field in zip(names, schema))
-    return reader.csv(folder).select(*values)
+    return reader.options(**TIME_FORMATS).csv(folder).select(*values)
+
+
+def _read_header(spark: SparkSession, path: str, required: Collection[str]) -> dict[str, str]:
+    """Each header of the first file as it is written, by a name that differs from the others in more than case."""
+    lines = spark.read.options(**_READING | {"header": False}).csv(path)
+    written = [(header or "").removeprefix(BYTE_ORDER_MARK) for header in lines.first() or ()]
+    names, taken, known = list(written), set(), {*required, *EXPORT_HEADERS.values()}
+    for place in sorted(range(len(written)), key=lambda place: written[place] not in known):
+        stem = names[place] = written[place] or f"Column {place + 1}"
+        copies = 1
+        while names[place].lower() in taken:
+            copies += 1
+            names[place] = f"{stem} ({copies})"
+        taken.add(names[place].lower())
+    require_columns(lines.toDF(*names), required, path)
+    return dict(zip(names, written))
 
 
 def _known_types(headers: Collection[str], table: str, required: Collection[str]) -> dict[str, str]:
@@ -165,17 +183,23 @@ def _headers_by_name(headers: Sequence[str], known: Collection[str], dropped: Co
 
 
 def _read_in_parallel(
-    spark: SparkSession, path: str, header: StructType, narrowed: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, path: str, header: Mapping[str, str], narrowed: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """What `narrowed` keeps of the text columns, `_MISFIT` and `_FILE`. A large file is read by many tasks."""
-    fields, options = StructType([*header]).add(_MISFIT, "string"), {"columnNameOfCorruptRecord": _MISFIT}
+    fields = StructType([StructField(name, StringType()) for name in (*header, _MISFIT)])
+    options = {"columnNameOfCorruptRecord": _MISFIT}
     if not has_quoted_line_breaks(spark, path):
-        raw = spark.read.schema(fields).options(**_READING | {"multiLine": False}, **options).csv(path)
+        # Spark can check the files' headers only against the names of the columns.
+        renamed = list(header) != list(header.values())
+        if renamed and not have_one_first_line(spark, path):
+            raise InputError(f"the files in {path} have different headers")
+        raw = spark.read.schema(fields).options(**_DIALECT, **options, enforceSchema=renamed).csv(path)
         return narrowed(raw.withColumn(_FILE, raw.metadataColumn("_metadata")["file_path"]))
     with Scratch(spark, "export-lines") as scratch:
         headers, records = read_records(spark, path, scratch)
-        if headers.select(fields_of(F.col("header"))).distinct().count() > 1:
-            raise InputError(f"the files in {path} have different headers")
+        layouts = headers.select(fields_of(F.col("header")).alias("fields")).distinct()
+        if layouts.select(F.array_size("fields")).take(2) != [(len(header),)]:
+            raise InputError(f"the files in {path} have different headers, or lines that end in neither LF nor CRLF")
         layout = ", ".join(f"{quoted(name)} string" for name in fields.names)
         parsed = F.from_csv("record", layout, {key: str(value) for key, value in (_DIALECT | options).items()})
         raw = records.select(evaluated_once(parsed).alias("row"), F.col("file").alias(_FILE)).select("row.*", _FILE)

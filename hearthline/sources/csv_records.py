@@ -34,6 +34,15 @@ def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).where(ends_in_quotes(F.col("value"), begins_in_quotes=False)).isEmpty()
 
 
+def have_one_first_line(spark: SparkSession, path: str) -> bool:
+    """Whether all files that are not empty begin with the same line. Only a hash per file is shuffled."""
+    text = F.replace("value", F.lit(BYTE_ORDER_MARK))
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0").where(text != "")
+    hashed = lines.select("_metadata.file_path", F.xxhash64(text), F.monotonically_increasing_id())
+    firsts = hashed.toDF("file", "line", "serial").groupBy("file").agg(F.min_by("line", "serial"))
+    return firsts.drop("file").distinct().count() <= 1
+
+
 def read_records(spark: SparkSession, path: str, scratch: Scratch, **options: object) -> CsvFiles:
     """The records of a file or folder, as `records_of` splits them. They can be read until `scratch` ends.
 

@@ -69,6 +69,14 @@ def test_nested_values_survive_a_csv_report(spark, tmp_path):
     assert sorted(read_published_csv(spark, publish_csv(rows, str(tmp_path)), rows.schema).collect()) == rows.collect()
 
 
+def test_times_reach_the_file_to_the_microsecond_whatever_the_zone_of_the_session(spark, tmp_path):
+    rows = spark.sql("SELECT timestamp_micros(1) AS seen, TIMESTAMP_NTZ '2023-03-12 02:30:00.000001' AS entered")
+    folder = publish_csv(rows, str(tmp_path))
+    expected = {"seen": "1970-01-01T00:00:00.000001Z", "entered": "2023-03-12T02:30:00.000001"}
+    assert csv_records(current_folder(tmp_path)) == [expected]
+    assert read_published_csv(spark, folder, rows.schema).collect() == rows.collect()
+
+
 def test_variants_are_compared_by_their_json(spark):
     texts = ['{"a": 1, "b": [2]}', '{"b":[2],"a":1}', "3", None]
     rows = spark.createDataFrame(zip(texts), "text string").selectExpr("array(parse_json(text)) AS notes")

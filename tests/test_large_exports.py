@@ -66,3 +66,23 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "b.csv").write_text("Case Number,Note,CH/Not CH\n2,CH,Not CH\n")
     with pytest.raises(InputError, match="different headers"):
         read_reviews(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("note", ["plain", "two\nlines"])
+def test_blank_and_repeated_headers_get_names_and_let_no_dropped_column_through(spark, tmp_path, note):
+    header = ",case number,Case Number,Name,Note,Phone,Name,NOTE,Phone,Note,"
+    for number in (1, 2):
+        (tmp_path / f"{number}.csv").write_text(f'{header}\n0,x,{number},Ames,"{note}",555,Ames,b,555,c,\n')
+    rows = read_export(spark, str(tmp_path), "pool_extract", ["case_number"], ["client_name", "Phone"]).rows
+    assert rows.columns == ["Column 1", "case number (2)", "case_number", "Note", "NOTE (2)", "Note (3)", "Column 11"]
+    assert rows_of(rows) == [("0", "x", number, note, "b", "c", None) for number in (1, 2)]
+
+    (tmp_path / "3.csv").write_text(header.replace("Name,Note", "Note,Name") + "\n0,x,3,a,Ames\n")
+    with pytest.raises(InputError, match="different headers"):
+        read_export(spark, str(tmp_path), "pool_extract", ["case_number"], ["client_name"])
+
+
+def test_a_file_that_cannot_be_cut_into_records_is_refused_and_not_taken_for_empty(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'Case Number,CH/Not CH,Note\r1,CH,"a\rb"\r2,CH,c\r')
+    with pytest.raises(InputError, match="neither LF nor CRLF"):
+        read_reviews(spark, str(tmp_path))
