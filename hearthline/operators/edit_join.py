@@ -8,14 +8,17 @@ signature are compared.
 
 Texts that differ in just one stretch, such as a placeholder name with a serial number, would all share one
 signature. Such a crowd is not compared. It is split by the same method, applied to the two cut segments.
+
+A text has a dozen signatures or more. So a block's texts travel to one task and get their signatures there, and only
+the signatures of a block that is too large for that are shuffled.
 """
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.operators.skew import MAX_HOT_KEYS, salted_join
+from hearthline.operators.skew import MAX_HOT_KEYS, gather_by_key
 from hearthline.sources.folders import Scratch
 
 MAX_EDITS = 2
@@ -28,6 +31,8 @@ SEGMENTS_BY_BLOCK_SIZE = {2: 3, 500: 4, 20_000: 5, 2_000_000: 7}
 CROWD_SIZE = 2_048
 _PROBE_EVERY = 32
 
+_TEXTS_PER_TASK = 50_000
+
 _UNSHIFTED = "growth = 0 AND shift = 0"
 _SIGNATURE = """
     xxhash64(
@@ -54,8 +59,14 @@ def near_texts(rows: DataFrame, block: str, text: str, scratch: Scratch) -> Data
     Each pair appears once, as `block`, `text_a`, `text_b` and their `distance`. An edit inserts, deletes
     or replaces one code point. The result reads tables of the texts in `scratch`.
     """
-    texts = rows.selectExpr(f"{block} AS block", f"{text} AS text").dropna().distinct()
-    pieces = salted_join(texts, _segment_counts(texts), ["block"], "inner")
+    texts = rows.selectExpr(f"{block} AS block", f"{text} AS text").dropna()
+    gathered, hot = (part.distinct() for part in gather_by_key(texts, "block", _TEXTS_PER_TASK))
+    hot_blocks = hot.groupBy("block").agg(_segment_count(F.count("*")).alias("segments"))
+    pieces = (
+        gathered.withColumn("segments", _segment_count(F.count("*").over(Window.partitionBy("block"))))
+        .unionByName(hot.join(F.broadcast(hot_blocks), "block"))
+        .dropna()
+    )
     return (
         _candidates(pieces.selectExpr("*", "xxhash64(block) AS scope", "text AS piece"), scratch)
         .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
@@ -65,24 +76,26 @@ def near_texts(rows: DataFrame, block: str, text: str, scratch: Scratch) -> Data
     )
 
 
-def _segment_counts(texts: DataFrame) -> DataFrame:
-    """The number of segments for each block. A block of one text has no pairs and is left out."""
-    choices = [F.when(F.count("*") >= size, segments) for size, segments in SEGMENTS_BY_BLOCK_SIZE.items()]
-    return texts.groupBy("block").agg(F.coalesce(*reversed(choices)).alias("segments")).dropna()
+def _segment_count(texts: Column) -> Column:
+    """The number of segments for a block of so many texts; null for a block of one, which has no pairs."""
+    choices = [F.when(texts >= size, segments) for size, segments in SEGMENTS_BY_BLOCK_SIZE.items()]
+    return F.coalesce(*reversed(choices))
 
 
 def _candidates(pieces: DataFrame, scratch: Scratch) -> DataFrame:
     """Pairs of texts, among them all whose `piece`s have the same `scope` and are two edits apart at most."""
     pieces = scratch.table(pieces, "pieces")
-    signatures = _signatures(pieces)
+    gathered, hot = (_signatures(part) for part in gather_by_key(pieces, "block", _TEXTS_PER_TASK))
     crowded = scratch.table(_crowded_signatures(pieces), "crowded")
     if crowded.isEmpty():
-        return _pairs(signatures)
-    finer = signatures.join(F.broadcast(crowded), "signature", "left_semi").selectExpr(
-        "block", "text", "segments", "signature AS scope", "cut_out AS piece"
+        return _pairs_in_place(gathered).unionByName(_pairs(hot))
+    finer = (
+        _signatures(pieces)
+        .join(F.broadcast(crowded), "signature", "left_semi")
+        .selectExpr("block", "text", "segments", "signature AS scope", "cut_out AS piece")
     )
-    uncrowded = signatures.join(F.broadcast(crowded), "signature", "left_anti")
-    return _pairs(uncrowded).unionByName(_candidates(finer, scratch))
+    gathered, hot = (part.join(F.broadcast(crowded), "signature", "left_anti") for part in (gathered, hot))
+    return _pairs_in_place(gathered).unionByName(_pairs(hot)).unionByName(_candidates(finer, scratch))
 
 
 def _crowded_signatures(pieces: DataFrame) -> DataFrame:
@@ -106,6 +119,13 @@ def _pairs(signatures: DataFrame) -> DataFrame:
     return met.where("growth > 0 OR text_a < text_b").select("block", "text_a", "text_b")
 
 
+def _pairs_in_place(signatures: DataFrame) -> DataFrame:
+    """The same as `_pairs`, without a shuffle where the signatures are partitioned by block."""
+    shorter = F.collect_list(F.expr(f"if({_UNSHIFTED}, text, NULL)")).over(Window.partitionBy("signature", "block"))
+    met = signatures.withColumn("shorter", shorter).selectExpr("*", "explode(shorter) AS text_a", "text AS text_b")
+    return met.where("growth > 0 OR text_a < text_b").select("block", "text_a", "text_b")
+
+
 def _signatures(pieces: DataFrame) -> DataFrame:
     """Every signature under which a piece could meet one that is up to two code points shorter."""
     by_segments = " ".join(

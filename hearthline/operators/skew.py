@@ -12,6 +12,9 @@ MAX_HOT_KEYS = 10_000
 MAX_SALTS = 8_192
 ROWS_PER_SALT = 256
 
+# A key with up to about this many rows may be worked on inside one task.
+MAX_GATHERED_ROWS = 20_000
+
 # Key sizes are estimated from one row in this many.
 _PROBE_EVERY = 32
 
@@ -42,6 +45,42 @@ def sized_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: st
     return salted_join(rows, per_key, keys, how)
 
 
+def gather_by_key(
+    rows: DataFrame, key: str, rows_per_task: int, most_rows: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, partitioned by `key`, and the rows of hot keys, left where they are.
+
+    Windows and aggregates whose keys include `key` need no further shuffle on the first part. A key is hot from
+    about `most_rows` rows, by default `MAX_GATHERED_ROWS`, and at most `MAX_HOT_KEYS` are. Their sizes are
+    estimated, which decides only the part that a key's rows are in.
+    """
+    sizes = (
+        rows.select(F.xxhash64(key).alias("digest"))
+        .sample(1 / _PROBE_EVERY, seed=0)
+        .rollup("digest")
+        .agg((F.count("*") * _PROBE_EVERY).alias("size"))
+        .where(f"digest IS NULL OR size >= {most_rows or MAX_GATHERED_ROWS}")
+    )
+    hot = dict(sizes.orderBy(F.desc("size")).limit(MAX_HOT_KEYS + 1).collect())
+    tasks = max(hot.pop(None, 0) // rows_per_task + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    is_hot = F.expr(f"xxhash64({key}) IN ({', '.join(f'{digest}L' for digest in hot)})" if hot else "false")
+    return rows.where(~is_hot).repartition(tasks, key), rows.where(is_hot)
+
+
+def with_possible_match(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add a `flag` that is true for every row whose keys are among `others`, and for a few more.
+
+    The rows are not shuffled. They meet a broadcast Bloom filter of at most `MAX_BROADCAST_ROWS` words.
+    """
+    words = max(min(others.count() // 2, MAX_BROADCAST_ROWS), 1)
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod(shiftright({digest}, 18), {words})")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (0, 6, 12))
+    seen = others.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _seen"))
+    met = rows.withColumn("_word", word).join(F.broadcast(seen), "_word", "left")
+    return met.withColumn(flag, F.expr(f"(({bits}) & ~nvl(_seen, 0L)) = 0")).drop("_word", "_seen")
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The largest keys and their numbers of salts. The estimate decides only where rows go, never the result."""
     salts = F.expr(f"least(count(*) * {_PROBE_EVERY} DIV {ROWS_PER_SALT}, {MAX_SALTS}) AS _salts")

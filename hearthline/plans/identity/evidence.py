@@ -2,18 +2,21 @@
 
 Values are compared in the combinations in which they were recorded, so a number with many names and many birth
 dates has as many profiles as records, and not their product.
+
+An ordinary client's rows are shuffled once, judged in that task, and stored as a list in one row, which is marked as
+`whole`. A number with very many rows stays spread over the tasks, and is stored with a row for each record.
 """
 
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.columns import named
 from hearthline.functions.names import given_name, known_birth_date, other_given_names, surname
 from hearthline.operators.edit_join import near_texts
-from hearthline.operators.skew import salted_join
+from hearthline.operators.skew import gather_by_key, salted_join, with_possible_match
 from hearthline.plans.common import having
 from hearthline.sources.folders import Scratch
 
@@ -23,14 +26,26 @@ INDIRECT_TRUST = 0.1
 # This many birth dates, whole names or unsteady demographics under one number are more than one person's slips.
 MANY_VALUES = 5
 
+# The records of a number with up to about this many rows are stored in one list.
+MAX_LISTED_ROWS = 1_024
+_ROWS_PER_TASK = 200_000
+
 _IDENTIFYING = ("surname", "given_name", "dob")
 _PERSONAL = (*_IDENTIFYING, "demographics")
+_COMPARED = (*_PERSONAL, "household")
 
 
 class Evidence(NamedTuple):
-    """The `records` to link by, and each case number that is `shared`, with how many of its records were set aside."""
+    """What is known of the clients.
+
+    Attributes:
+        records: Lists of the `records` to link by, the latest profile included, and whether a list is `whole`.
+        latest: One profile per client, with each field from the latest record that fills it in.
+        shared: Each case number that is shared, with how many of its records were set aside.
+    """
 
     records: DataFrame
+    latest: DataFrame
     shared: DataFrame
 
 
@@ -41,83 +56,97 @@ def own_records(
 
     A number with `many_values` is shared, as the one for walk-ins is, and would join all its people up. There a record
     counts only if it agrees with most of its number's rows: in the birth date, or else in a part of the name while
-    the demographics are steady. Any other number also keeps the records that are `_like_the_leading` one, so it is
+    the demographics are steady. Any other number also keeps the records that are like its leading one, so it is
     never left without any. A record without a birth date gets the usual one of its number.
     """
-    records = scratch.table(_records(shelter, pool, assessments), "records")
-    has_usual_dob = "2 * usual_dob.rows > dob_rows OR 2 * usual_dob.rows = dob_rows AND dob_values = 1"
-    by_name = (
-        "given_name = usual_given_name.value AND 2 * usual_given_name.rows > given_name_rows"
-        " OR surname = usual_surname.value AND 2 * usual_surname.rows > surname_rows AND nvl(dob_values, 0) <= 1"
+    gathered, hot = gather_by_key(_rows(shelter, pool, assessments), "case_number", _ROWS_PER_TASK, MAX_LISTED_ROWS)
+    clients = _ordinary_clients(_records(gathered), many_values).unionByName(
+        _hot_clients(_records(hot), scratch, many_values), allowMissingColumns=True
     )
-    steady = "nvl(2 * usual_demographics.rows >= demographics_rows, true)"
-    many = f"greatest(dob_values, least(surname_values, given_name_values), if({steady}, 0, demographics_values))"
-    judged = (
-        salted_join(records, _usual_values(records), ["case_number"], "inner")
-        .withColumn("own_dob", F.expr(f"if({has_usual_dob}, usual_dob.value, NULL)"))
-        .withColumn("dob", F.coalesce("dob", "own_dob"))
-        .withColumn("agrees", F.expr(f"nvl(dob = own_dob OR ({by_name}) AND {steady}, false)"))
-        .withColumn("distinct_values", F.expr(many))
+    clients = scratch.table(clients, "own-records")
+    latest = F.col("latest").withField("family_id", F.lit(None)).withField("aliases", F.lit(None))
+    listed = F.concat(F.coalesce("listed", F.array()), F.array_compact(F.array(latest)))
+    shared = clients.where(f"distinct_values >= {many_values}")
+    return Evidence(
+        clients.select("case_number", "whole", listed.alias("records")),
+        having(clients, "latest").select("case_number", "latest.*"),
+        shared.select("case_number", "distinct_values", "records", "records_set_aside"),
     )
-    judged = scratch.table(judged.select(*records.columns, "agrees", "distinct_values"), "judged-records")
-    shared = judged.where(f"distinct_values >= {many_values}").groupBy("case_number", "distinct_values")
-    shared = shared.agg(F.count("*").alias("records"), F.count_if(~F.col("agrees")).alias("records_set_aside"))
-    judged = judged.where(f"agrees OR distinct_values < {many_values}").drop("distinct_values")
-    columns = records.drop("rows", "dob_asked").columns
-    return Evidence(judged.where("agrees").select(*columns).union(_like_the_leading(judged).select(*columns)), shared)
 
 
-def latest_profiles(records: DataFrame) -> DataFrame:
-    """One profile per client, with each field from the latest record that fills it in."""
-    fields = (*_PERSONAL, "household")
-    latest = {field: F.max(F.when(F.isnotnull(field), F.struct("start_date", field)))[field] for field in fields}
-    return records.groupBy("case_number").agg(*named(latest))
+def hashed(value: Column) -> Column:
+    """A hash in place of a value that is filled in."""
+    return F.when(value.isNotNull(), F.xxhash64(value))
 
 
 def all_profiles(records: DataFrame, scratch: Scratch) -> DataFrame:
-    """Every profile under which a client can be recognized, with the `trust` that agreement on it deserves.
+    """Lists of the hashed `profiles` under which a client can be recognized, with the `trust` that each deserves.
 
     These are the latest profile and each record, with the household by its name and by its id. Each is also taken
-    under its aliases, and under the names within two edits that others with the same birth date have.
+    under its aliases, and under the names within two edits that others with the same birth date have. A list that is
+    `whole` is its client's only one.
     """
-    households = F.explode_outer(F.array_compact(F.array("household", F.concat(F.lit("id "), "family_id"))))
-    direct = records.withColumn("household", households).unionByName(latest_profiles(records), allowMissingColumns=True)
-    direct = direct.withColumns({"trust": F.lit(1.0), "text_a": F.concat("surname", F.lit(","), "given_name")})
-    direct = scratch.table(direct.drop("family_id", "start_date").distinct(), "direct-profiles")
-
-    trust = F.try_divide(F.lit(INDIRECT_TRUST), F.array_size("aliases"))
-    aliased = direct.withColumn("given_name", F.explode("aliases")).withColumn("trust", trust)
-    near = near_texts(direct, "dob", "text_a", scratch)
-    respelled = salted_join(having(direct, "dob", "text_a"), near, ["dob", "text_a"], "inner").withColumns(
-        {
-            "surname": F.substring_index("text_b", ",", 1),
-            "given_name": F.substring_index("text_b", ",", -1),
-            "trust": F.lit(INDIRECT_TRUST),
-        }
+    single = records.select("case_number", F.explode("records").alias("record"))
+    single = single.selectExpr("*", "record.dob", "concat(record.surname, ',', record.given_name) AS text_a")
+    near = scratch.table(near_texts(single, "dob", "text_a", scratch), "near-names")
+    likely = with_possible_match(having(single, "dob", "text_a"), near, ["dob", "text_a"], "likely").where("likely")
+    other_name = (F.substring_index("text_b", ",", part) for part in (1, -1))
+    respelled = salted_join(scratch.table(likely, "likely-respelled"), near, ["dob", "text_a"], "inner").select(
+        "case_number",
+        F.lit(False).alias("whole"),
+        _profiles(F.col("record"), *other_name, F.lit(INDIRECT_TRUST)).alias("profiles"),
     )
-    variants = direct.unionByName(aliased).unionByName(respelled.select(*direct.columns))
-    return variants.groupBy("case_number", *_PERSONAL, "household").agg(F.max("trust").alias("trust"))
+    respelled = scratch.table(respelled, "respelled-profiles")
 
+    def as_recorded(record: Column) -> Column:
+        trust = F.try_divide(F.lit(INDIRECT_TRUST), F.array_size(record.aliases))
+        aliased = F.flatten(F.transform(record.aliases, lambda alias: _profiles(record, record.surname, alias, trust)))
+        direct = _profiles(record, record.surname, record.given_name, F.lit(1.0))
+        return F.concat(direct, F.coalesce(aliased, F.array()))
 
-def _records(shelter: DataFrame, pool: DataFrame, assessments: DataFrame) -> DataFrame:
-    """The distinct descriptions under each case number, with their number of `rows` and their latest start."""
+    recorded = with_possible_match(records, respelled, ["case_number"], "respelled").select(
+        "case_number",
+        F.expr("whole AND NOT respelled AS whole"),
+        F.flatten(F.transform("records", as_recorded)).alias("profiles"),
+    )
+    return recorded.unionByName(respelled)
+
+
+def _profiles(record: Column, last: Column, given: Column, trust: Column) -> Column:
+    """A record under one name: a profile for each way to tell its household, or one without a household."""
+    known = F.array_compact(F.array(record.household, F.concat(F.lit("id "), record.family_id)))
+    values = {"surname": last, "given_name": given, "dob": record.dob, "demographics": record.demographics}
+    personal = [hashed(value).alias(field) for field, value in values.items()]
+    return F.transform(
+        F.when(F.array_size(known) > 0, known).otherwise(F.array(record.household)),
+        lambda household: F.struct(*personal, hashed(household).alias("household"), trust.alias("trust")),
+    )
+
+
+def _rows(shelter: DataFrame, pool: DataFrame, assessments: DataFrame) -> DataFrame:
+    """What each row of the extracts says about its client."""
     undated = {"race_ethnicity": F.concat_ws(" / ", "race", "ethnicity"), "dob_asked": F.lit(False)}
     extracts = [
-        shelter.withColumns({"dob": known_birth_date().cast("string"), "dob_asked": F.lit(True)}),
+        shelter.withColumns({"dob": known_birth_date(), "dob_asked": F.lit(True)}),
         pool.withColumns(undated),
         assessments.withColumns(undated),
     ]
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), extracts)
-    kept = ["case_number", "dob", "dob_asked", "family_id"]
+    return having(rows, "case_number")
+
+
+def _records(rows: DataFrame) -> DataFrame:
+    """The distinct descriptions under each case number, with their number of `rows` and their latest start."""
+    kept = ["case_number", "dob_asked", "family_id"]
     name = F.col("client_name")
     return (
-        having(rows, "case_number")
-        .groupBy(*kept, "client_name", "family_name", "gender", "race_ethnicity")
+        rows.groupBy(*kept, "dob", "client_name", "family_name", "gender", "race_ethnicity")
         .agg(F.count("*").alias("rows"), F.max("start_date").alias("start_date"))
         .select(
             *kept,
             "rows",
             "start_date",
+            F.col("dob").cast("string").alias("dob"),
             surname(name).alias("surname"),
             given_name(name).alias("given_name"),
             F.when(name.rlike(r'["\r\n]'), other_given_names(name)).alias("aliases"),
@@ -127,17 +156,95 @@ def _records(shelter: DataFrame, pool: DataFrame, assessments: DataFrame) -> Dat
     )
 
 
-def _like_the_leading(judged: DataFrame) -> DataFrame:
-    """The records without a majority that are near their number's leading record in half of the fields or more.
+def _ordinary_clients(records: DataFrame, many_values: int) -> DataFrame:
+    """From records that are partitioned by client, one row per client with the `_summary` and all own records."""
+    judged = _judged(_with_usual_values(records), many_values)
+    led = judged.withColumn("leader", _leader().over(Window.partitionBy("case_number"))).withColumn("own", _is_own())
+    listed = F.collect_set(F.when(F.col("own"), _record())).alias("listed")
+    return led.groupBy("case_number").agg(*_summary(), listed).withColumn("whole", F.lit(True))
+
+
+def _hot_clients(records: DataFrame, scratch: Scratch, many_values: int) -> DataFrame:
+    """For a bounded number of clients with any number of records: a row with the `_summary`, and one per own record."""
+    records = scratch.table(records, "records")
+    judged = _judged(records.join(F.broadcast(_usual_values(records)), "case_number"), many_values)
+    judged = scratch.table(judged, "judged-records")
+    leaders = judged.groupBy("case_number").agg(_leader().alias("leader"))
+    led = judged.join(F.broadcast(leaders), "case_number").withColumn("own", _is_own())
+    listed = led.where("own").select("case_number", F.array(_record()).alias("listed"))
+    summaries = led.groupBy("case_number").agg(*_summary())
+    return summaries.unionByName(listed, allowMissingColumns=True).withColumn("whole", F.lit(False))
+
+
+def _record() -> Column:
+    return F.struct(*_COMPARED, "family_id", "aliases")
+
+
+def _summary() -> list[Column]:
+    """The aggregates for a client's `latest` profile, null without own records, and for telling a shared number."""
+    latest = {
+        field: F.max(F.when(F.col("own") & F.isnotnull(field), F.struct("start_date", field)))[field]
+        for field in _COMPARED
+    }
+    return [
+        F.when(F.bool_or("own"), F.struct(*named(latest))).alias("latest"),
+        F.max("distinct_values").alias("distinct_values"),
+        F.count("*").alias("records"),
+        F.count_if(~F.col("agrees")).alias("records_set_aside"),
+    ]
+
+
+def _judged(records: DataFrame, many_values: int) -> DataFrame:
+    """From its number's usual values, whether each record `agrees` with them, and whether it is `admitted`."""
+    has_usual_dob = "2 * usual_dob.rows > dob_rows OR 2 * usual_dob.rows = dob_rows AND dob_values = 1"
+    by_name = (
+        "given_name = usual_given_name.value AND 2 * usual_given_name.rows > given_name_rows"
+        " OR surname = usual_surname.value AND 2 * usual_surname.rows > surname_rows AND nvl(dob_values, 0) <= 1"
+    )
+    steady = "nvl(2 * usual_demographics.rows >= demographics_rows, true)"
+    many = f"greatest(dob_values, least(surname_values, given_name_values), if({steady}, 0, demographics_values))"
+    return (
+        records.withColumn("own_dob", F.expr(f"if({has_usual_dob}, usual_dob.value, NULL)"))
+        .withColumn("dob", F.coalesce("dob", "own_dob"))
+        .withColumn("agrees", F.expr(f"nvl(dob = own_dob OR ({by_name}) AND {steady}, false)"))
+        .withColumn("distinct_values", F.expr(many))
+        .select("case_number", *_COMPARED, "family_id", "aliases", "rows", "start_date", "agrees", "distinct_values")
+        .withColumn("admitted", F.expr(f"agrees OR distinct_values < {many_values}"))
+    )
+
+
+def _leader() -> Column:
+    """The aggregate for a number's leading record."""
+    filled = sum(F.isnotnull(field).cast("int") for field in _IDENTIFYING)
+    return F.max(F.when(F.col("admitted"), F.struct("agrees", filled, "rows", "start_date", *_IDENTIFYING)))
+
+
+def _is_own() -> Column:
+    """Whether a record has a majority, or is near its number's `leader` in half of the fields or more.
 
     Near is within two edits, and only fields that both fill in count. The others are taken for somebody else's
     record under a mistyped number, which would join two people up.
     """
-    filled = F.array_size(F.array_compact(F.array(*_IDENTIFYING)))
-    leader = F.max(F.struct("agrees", filled, "rows", "start_date", *_IDENTIFYING)).alias("leader")
-    leaders = judged.groupBy("case_number").agg(leader, F.every("agrees").alias("unanimous")).where("NOT unanimous")
     votes = " + ".join(f"nvl(2 * int(levenshtein({field}, leader.{field}, 2) >= 0) - 1, 0)" for field in _IDENTIFYING)
-    return salted_join(judged.where("NOT agrees"), leaders, ["case_number"], "inner").where(f"{votes} >= 0")
+    return F.expr(f"agrees OR admitted AND {votes} >= 0")
+
+
+def _with_usual_values(records: DataFrame) -> DataFrame:
+    """The same as a join with `_usual_values`, without a shuffle where the records are partitioned by client."""
+    client = Window.partitionBy("case_number")
+    per_value, per_client = {}, {}
+    for field in _PERSONAL:
+        by_value = client.orderBy(F.asc_nulls_last(field))
+        per_value[f"{field}_alike"] = F.sum("rows").over(by_value.rangeBetween(Window.currentRow, Window.currentRow))
+        per_value[f"{field}_rank"] = F.dense_rank().over(by_value).cast("long")
+        filled = F.isnotnull(field)
+        counted = filled | F.col("dob_asked") if field == "dob" else filled
+        value = F.struct(F.col(f"{field}_alike").alias("rows"), F.col(field).alias("value"))
+        per_client[f"usual_{field}"] = F.max(F.when(filled, value)).over(client)
+        per_client[f"{field}_rows"] = F.sum(F.when(counted, F.col("rows"))).over(client)
+        per_client[f"{field}_values"] = F.max(F.when(filled, F.col(f"{field}_rank")).otherwise(0)).over(client)
+    with_usual = records.withColumns(per_value).withColumns(per_client)
+    return with_usual.where(" OR ".join(f"{field}_rows IS NOT NULL" for field in _PERSONAL))
 
 
 def _usual_values(records: DataFrame) -> DataFrame:

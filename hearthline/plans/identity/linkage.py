@@ -3,18 +3,24 @@
 No pair of clients is ever formed. To learn the weights it is enough to know how many pairs agree on each
 set of fields, which follows from group sizes. To link, each of a client's profiles takes as keys the sets of its
 values that would make anyone who shares them a probable match, and clients with a common key are joined up.
+
+A profile has many keys, so it is the profiles that are shuffled. All holders of a key that includes the household meet
+in that household's task, where their keys are made and compared; likewise for the other `_ANCHORS`.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthline.functions.columns import named
 from hearthline.models.match_weights import MatchModel, telling_patterns
+from hearthline.operators import skew
 from hearthline.operators.components import linked_members
-from hearthline.operators.skew import salted_join
 from hearthline.plans.common import having
-from hearthline.plans.identity.evidence import MANY_VALUES, all_profiles, latest_profiles, own_records
+from hearthline.plans.identity.evidence import MANY_VALUES, all_profiles, hashed, own_records
 from hearthline.plans.identity.networks import with_group_totals
 from hearthline.sources.folders import Scratch, fresh_folder
 from hearthline.sources.store import publish
@@ -27,36 +33,66 @@ FIELDS = {"surname": 0.8, "given_name": None, "dob": 0.01, "household": 0.9, "de
 # Two hashes, because among billions of keys 64 bits would link strangers by collision.
 _KEY = ("key_high", "key_low")
 
+# The fields by which profiles are brought together, from the one with the most values.
+_ANCHORS = ("household", "dob", "surname")
+_PROFILES_PER_TASK = 150_000
+
+# Copies of a profile only cost space. Finding them compares all pairs in a list, so longer lists keep theirs.
+_MAX_THINNED_LIST = 128
+
+
+class Bearers(NamedTuple):
+    """The number of clients for each value of a field that several have.
+
+    The `common` values are few enough to broadcast. If that is all of them, `rare` is None.
+    """
+
+    common: DataFrame
+    rare: DataFrame | None
+
 
-def hashed(profiles: DataFrame) -> DataFrame:
-    """The profiles with a hash in place of each value."""
-    return profiles.withColumns({field: F.when(F.isnotnull(field), F.xxhash64(field)) for field in FIELDS})
+def count_bearers(profiles: DataFrame, field: str, scratch: Scratch) -> Bearers:
+    """Count the clients with each value of `field`, from lists of profiles."""
+    values = profiles.select("case_number", "whole", F.explode(F.array_distinct(f"profiles.{field}")).alias(field))
+    once = having(values.where("whole").union(values.where("NOT whole").distinct()), field)
+    name = f"{field}_bearers"
+    counts = scratch.table(once.groupBy(field).agg(F.count("*").alias(name)).where(f"{name} > 1"), "bearers")
+    size, total = counts.agg(F.count("*"), F.sum(name)).first()
+    if size <= skew.MAX_BROADCAST_ROWS:
+        return Bearers(counts, None)
+    is_common = F.col(name) * skew.MAX_BROADCAST_ROWS >= total
+    return Bearers(counts.where(is_common), counts.where(~is_common))
 
 
-def with_bearers(profiles: DataFrame) -> DataFrame:
+def with_bearers(profiles: DataFrame, bearers: dict[str, Bearers]) -> DataFrame:
     """Add to hashed profiles, in `<field>_bearers`, the number of clients who have each value.
 
-    A value that nobody else has can agree with nothing, and becomes null like a missing one.
+    A value that nobody else has can agree with nothing, and gets no number.
     """
-    owner = ["case_number", "profile", "trust"]
-    numbered = profiles.withColumn("profile", F.xxhash64(F.to_json(F.struct(*FIELDS))))
-    values = having(numbered.unpivot(owner, list(FIELDS), "field", "value"), "value")
-    bearers = values.groupBy("field", "value").agg(F.count_distinct("case_number").alias("bearers"))
-    columns = {}
-    for field in FIELDS:
-        columns[field] = F.expr(f"max(value) FILTER (WHERE field = '{field}')")
-        columns[f"{field}_bearers"] = F.expr(f"max(bearers) FILTER (WHERE field = '{field}')")
-    shared = salted_join(values, bearers.where("bearers > 1"), ["field", "value"], "inner")
-    return shared.groupBy(*owner).agg(*named(columns))
+    for field, (common, rare) in bearers.items():
+        profiles = profiles.join(F.broadcast(common), field, "left")
+        if rare is not None:
+            is_rare = F.isnotnull(field) & F.isnull(f"{field}_bearers")
+            looked_up = profiles.where(is_rare).drop(f"{field}_bearers").join(rare, field, "left")
+            profiles = profiles.where(~is_rare).unionByName(looked_up)
+    return profiles
 
 
 def learn_model(profiles: DataFrame) -> MatchModel:
     """Fit the model to the numbers of pairs that agree on each pattern of fields, from one profile per client."""
     single_fields = [1 << bit for bit in range(len(FIELDS))]
+    profiles = profiles.select(*(hashed(F.col(field)).alias(field) for field in FIELDS))
+    groups = []
+    for anchor, patterns in _by_anchor([*single_fields, *telling_patterns(len(FIELDS))]):
+        spread = profiles
+        if anchor:
+            gathered, spread = skew.gather_by_key(having(profiles, anchor), anchor, _PROFILES_PER_TASK)
+            groups.append(_pattern_keys(gathered, patterns).groupBy(anchor, "pattern", "key_high"))
+        groups.append(_pattern_keys(spread, patterns).groupBy("pattern", "key_high"))
+    sizes = (group.count().selectExpr("pattern", "CAST(count AS DECIMAL(18, 0)) AS clients") for group in groups)
     pairs = dict(
-        _pattern_keys(profiles, [*single_fields, *telling_patterns(len(FIELDS))])
-        .groupBy("pattern", "key_high")
-        .agg(F.count("*").cast("decimal(18, 0)").alias("clients"))
+        reduce(DataFrame.union, sizes)
+        .where("clients > 1")
         .groupBy("pattern")
         .agg(F.expr("sum(clients * (clients - 1)) / 2"))
         .collect()
@@ -65,23 +101,34 @@ def learn_model(profiles: DataFrame) -> MatchModel:
     return MatchModel.fit(profiles.count(), agreeing, pairs, list(FIELDS.values()))
 
 
-def probable_matches(values: DataFrame, model: MatchModel, threshold: float) -> DataFrame:
-    """Each client's keys that another client has too, and the `match_probability` that sharing one gives.
-
-    Agreement on a rare value is stronger evidence than on a common one, so the chance that strangers agree
-    is taken from each value's own frequency.
-    """
-    same_person, housemates, strangers = (F.lit(weights)[F.col("pattern")] for weights in model.pattern_weights())
-    same_person = same_person * F.col("trust")
-    for bit, field in enumerate(FIELDS):
-        frequency = (F.col(f"{field}_bearers") - 1) / max(model.clients - 1, 1)
-        strangers = strangers * F.when(_includes(bit), frequency).otherwise(1)
-    probability = F.try_divide(same_person, same_person + housemates + strangers).alias("match_probability")
-    keys = _pattern_keys(values, model.patterns_reaching(threshold)).select("case_number", *_KEY, probability)
-    keys = keys.where(F.col("match_probability") >= threshold)
-    holders = keys.groupBy(*_KEY).agg((F.min("case_number") < F.max("case_number")).alias("shared"))
-    matches = salted_join(keys, holders.where("shared").select(*_KEY), _KEY, "left_semi")
-    return matches.groupBy("case_number", *_KEY).agg(F.max("match_probability").alias("match_probability"))
+def probable_matches(profiles: DataFrame, model: MatchModel, threshold: float, scratch: Scratch) -> DataFrame:
+    """For a client's keys that another client has too: each `first_holder`, and the best `match_probability`."""
+    bearers = {field: count_bearers(profiles, field, scratch) for field in FIELDS if field != "household"}
+    matches, spread_keys = [], []
+    for anchor, patterns in _by_anchor(model.patterns_reaching(threshold)):
+        fields = _fields_of(patterns)
+        reduced = F.arrays_zip(*(F.col(f"profiles.{name}").alias(name) for name in (*fields, "trust")))
+        thinned = F.when(F.array_size("profiles") <= _MAX_THINNED_LIST, F.array_distinct(reduced)).otherwise(reduced)
+        # What a broadcast can add is added after the shuffle, and does not travel with the profiles.
+        early = {field: counts for field, counts in bearers.items() if field in fields and counts.rare is not None}
+        late = {field: counts for field, counts in bearers.items() if field in fields and counts.rare is None}
+        spread = with_bearers(profiles.select("case_number", F.inline(thinned)), early)
+        if anchor:
+            gathered, spread = skew.gather_by_key(having(spread, anchor), anchor, _PROFILES_PER_TASK)
+            if anchor == "household":
+                gathered, spread = _with_household_bearers(gathered, spread)
+            keys = _telling_keys(with_bearers(gathered, late), patterns, model, threshold, anchor)
+            holders = Window.partitionBy(*_KEY, anchor)
+            ends = {"first_holder": F.min("case_number").over(holders), "last": F.max("case_number").over(holders)}
+            matches.append(keys.withColumns(ends).where("first_holder < last"))
+        spread_keys.append(_telling_keys(with_bearers(spread, late), patterns, model, threshold))
+
+    best = F.max("match_probability").alias("match_probability")
+    keys = scratch.table(reduce(DataFrame.union, spread_keys).groupBy("case_number", *_KEY).agg(best), "keys")
+    ends = keys.groupBy(*_KEY).agg(F.min("case_number").alias("first_holder"), F.max("case_number").alias("last"))
+    matches.append(skew.salted_join(keys, ends.where("first_holder < last"), _KEY, "inner"))
+    found = (part.select("case_number", "first_holder", "match_probability") for part in matches)
+    return reduce(DataFrame.union, found).groupBy("case_number", "first_holder").agg(best)
 
 
 def link_clients(case_numbers: DataFrame, matches: DataFrame) -> DataFrame:
@@ -91,7 +138,7 @@ def link_clients(case_numbers: DataFrame, matches: DataFrame) -> DataFrame:
         .groupBy("case_number")
         .agg(F.round(F.max("match_probability"), 6).alias("match_probability"))
     )
-    links = linked_members(matches.select("case_number", *_KEY), "case_number", _KEY)
+    links = linked_members(matches.select("case_number", "first_holder"), "case_number", ["first_holder"])
     return with_group_totals(clients, links, "person_id", F.count("*").alias("case_numbers")).select(
         "case_number", "person_id", "case_numbers", "match_probability"
     )
@@ -118,13 +165,11 @@ def probabilistic_client_linkage(
     with Scratch(spark, "linkage") as scratch:
         evidence = own_records(*extracts, scratch, many_values)
         publish(evidence.shared, f"{output}/shared_numbers")
-        records = scratch.table(evidence.records, "own-records")
-        model = learn_model(scratch.table(hashed(latest_profiles(records)), "latest-profiles"))
+        model = learn_model(evidence.latest)
         weights = spark.createDataFrame(pa.table({"field": list(FIELDS), **model.field_weights()}))
         publish(weights.coalesce(1), f"{output}/match_weights")
-        profiles = scratch.table(hashed(all_profiles(records, scratch)), "profiles")
-        values = scratch.table(with_bearers(profiles), "comparable-values")
-        matches = scratch.table(probable_matches(values, model, threshold), "matches")
+        profiles = scratch.table(all_profiles(evidence.records, scratch), "profiles")
+        matches = scratch.table(probable_matches(profiles, model, threshold, scratch), "matches")
         return link_clients(shelter.union(pool).union(assessments), matches)
 
 
@@ -132,10 +177,52 @@ def _includes(bit: int) -> Column:
     return F.expr(f"getbit(pattern, {bit}) = 1")
 
 
+def _fields_of(patterns: list[int]) -> dict[str, int]:
+    """The fields that are in any of the patterns, with their bits."""
+    return {field: bit for bit, field in enumerate(FIELDS) if any(pattern >> bit & 1 for pattern in patterns)}
+
+
+def _by_anchor(patterns: list[int]) -> Iterator[tuple[str | None, list[int]]]:
+    """The patterns by the first of the `_ANCHORS` that they include, and at last under None those without any."""
+    for anchor in _ANCHORS:
+        if anchored := [pattern for pattern in patterns if anchor in _fields_of([pattern])]:
+            yield anchor, anchored
+        patterns = [pattern for pattern in patterns if pattern not in anchored]
+    yield None, patterns
+
+
+def _with_household_bearers(gathered: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """There are about as many households as clients, so their members are counted where the profiles already are."""
+    household = Window.partitionBy("household")
+    ranked = gathered.withColumn("member", F.dense_rank().over(household.orderBy("case_number")))
+    sizes = hot.groupBy("household").agg(F.count_distinct("case_number").alias("household_bearers"))
+    return (
+        ranked.withColumn("household_bearers", F.max("member").over(household)).where("household_bearers > 1"),
+        hot.join(F.broadcast(sizes.where("household_bearers > 1")), "household"),
+    )
+
+
+def _telling_keys(values: DataFrame, patterns: list[int], model: MatchModel, threshold: float, *also: str) -> DataFrame:
+    """Each client's keys for which the `match_probability` that sharing them gives reaches the threshold.
+
+    Agreement on a rare value is stronger evidence than on a common one, so the chance that strangers agree
+    is taken from each value's own frequency. The columns in `also` are kept too.
+    """
+    same_person, housemates, strangers = (F.lit(weights)[F.col("pattern")] for weights in model.pattern_weights())
+    same_person = same_person * F.col("trust")
+    for field, bit in _fields_of(patterns).items():
+        frequency = (F.col(f"{field}_bearers") - 1) / max(model.clients - 1, 1)
+        strangers = strangers * F.when(_includes(bit), frequency).otherwise(1)
+    probability = F.try_divide(same_person, same_person + housemates + strangers).alias("match_probability")
+    keys = _pattern_keys(values, patterns).select("case_number", *_KEY, probability, *also)
+    return keys.where(F.col("match_probability") >= threshold)
+
+
 def _pattern_keys(values: DataFrame, patterns: list[int]) -> DataFrame:
     """Each client once for every pattern whose fields they have, with a key made of those values."""
-    present = " + ".join(f"if({field} IS NULL, 0, {1 << bit})" for bit, field in enumerate(FIELDS))
-    chosen = [F.when(_includes(bit), F.col(field)) for bit, field in enumerate(FIELDS)]
+    fields = _fields_of(patterns)
+    present = " + ".join(f"if({field} IS NULL, 0, {1 << bit})" for field, bit in fields.items()) or "0"
+    chosen = [F.when(_includes(bit), F.col(field)) for field, bit in fields.items()]
     return (
         values.withColumn("pattern", F.explode(F.lit(patterns).cast("array<int>")))
         .where(f"pattern & ({present}) = pattern")

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from hearthline import jobs
 from hearthline.functions.names import given_name, other_given_names, surname
+from hearthline.operators import skew
+from hearthline.plans.identity import evidence
 from hearthline.sources.store import read_published
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.folders import on_all_tables
+from tests.support.reads import bytes_shuffled
 from tests.support.spelling import edit_distance
 from tests.support.tables import write_tables
 
@@ -164,3 +167,28 @@ def test_numbers_shared_by_several_people_are_listed_by_the_bound_that_is_given(
     data_dir = write_tables(tmp_path / "in", shelter_extract=rows, pool_extract=[], assessment_extract=[])
     jobs.probabilistic_client_linkage(spark, data_dir, output=str(tmp_path), many_values=3)
     assert read_published(spark, f"{tmp_path}/shared_numbers").collect() == [(1, 3, 3, 3)]
+
+
+def test_linkage_shuffles_a_few_hundred_bytes_per_row(spark, tmp_path):
+    shelter, pool = population(4_000)
+    data_dir = write_tables(tmp_path / "in", shelter_extract=shelter, pool_extract=pool, assessment_extract=[])
+    before = bytes_shuffled(spark)
+    jobs.probabilistic_client_linkage(spark, data_dir).collect()
+    assert 0 < (bytes_shuffled(spark) - before) / (len(shelter) + len(pool)) < 600
+
+
+def test_linkage_is_the_same_with_hot_keys_and_with_too_many_values_to_broadcast(spark, tmp_path, monkeypatch):
+    shelter, pool = population(1_000)
+    # Made-up slips: rows under a stranger's number, and one number for many people.
+    shelter += [{**row, "case_number": row["case_number"] % ALIAS // 3} for row in shelter[:900]]
+    shelter += [{**row, "case_number": -1} for row in shelter[:200]]
+    data_dir = write_tables(tmp_path / "in", shelter_extract=shelter * 8, pool_extract=pool, assessment_extract=[])
+    expected = jobs.probabilistic_client_linkage(spark, data_dir, output=f"{tmp_path}/usual").collect()
+    assert sum(row.case_numbers > 1 for row in expected) > 200
+
+    monkeypatch.setattr(evidence, "MAX_LISTED_ROWS", 1)
+    monkeypatch.setattr(skew, "MAX_GATHERED_ROWS", 1)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 400)
+    assert_same_rows(jobs.probabilistic_client_linkage(spark, data_dir, output=f"{tmp_path}/hot"), expected)
+    for table in ("shared_numbers", "match_weights"):
+        assert_same_rows(*(read_published(spark, f"{tmp_path}/{run}/{table}") for run in ("hot", "usual")))

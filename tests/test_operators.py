@@ -17,6 +17,7 @@ from hearthline.operators.skew import salted_join
 from hearthline.sources.folders import Scratch
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plans import plan_of
+from tests.support.reads import bytes_shuffled
 from tests.support.spelling import edit_distance
 
 NO_SHORTCUTS = {
@@ -117,3 +118,14 @@ def test_the_edit_join_splits_texts_that_differ_in_one_stretch(spark):
     with Scratch(spark, "test") as scratch:
         pairs = edit_join.near_texts(serials.union(typos).withColumn("desk", F.lit(1)), "desk", "name", scratch)
         assert [pair.distance for pair in pairs.collect()] == [1] * 50
+
+
+def test_the_edit_join_shuffles_no_more_per_text_in_larger_blocks(spark):
+    shuffled = []
+    for blocks in (200, 20):
+        texts = spark.range(20_000).selectExpr(f"id % {blocks} AS shelf", "left(md5(string(id)), 16) AS title")
+        before = bytes_shuffled(spark)
+        with Scratch(spark, "test") as scratch:
+            assert edit_join.near_texts(texts, "shelf", "title", scratch).count() == 0
+        shuffled.append(bytes_shuffled(spark) - before)
+    assert 0 < shuffled[1] < 1.1 * shuffled[0]
