@@ -10,7 +10,7 @@ from hearthline.sources.folders import fresh_folder
 from hearthline.sources.store import VersionedTable
 from hearthline.sources.tables import Tables
 from hearthline.streaming.runner import CATCH_UP, Pace, for_each_update, run_stream, without_repeats
-from hearthline.streaming.state import WEEK_BITS, extremes_per_task, newly_covered_days
+from hearthline.streaming.state import SPAN_BITS, extremes_per_task, newly_covered_days
 
 _RETURN_ALERT = ("change_id", "enrollment_id", "case_number", "program_name", "start_date")
 
@@ -49,9 +49,9 @@ def return_alerts(changes: DataFrame, reasons: DataFrame) -> DataFrame:
     inserts = having(changes, "case_number", "start_date").where("change_kind = 'insert'").select(*_RETURN_ALERT)
     entries = extremes_per_task(inserts, ["change_id"]).withColumn("day", F.unix_date("start_date"))
     return (
-        entries.withColumn("week", F.shiftright("day", WEEK_BITS))
-        .join(covered, ["case_number", "week"])
-        .where(f"getbit(days, pmod(day, {1 << WEEK_BITS})) = 1 AND owner <> enrollment_id")
+        entries.withColumn("span", F.shiftright("day", SPAN_BITS))
+        .join(covered, ["case_number", "span"])
+        .where(f"getbit(days, pmod(day, {1 << SPAN_BITS})) = 1 AND owner <> enrollment_id")
         .select(*_RETURN_ALERT)
         .dropDuplicates(["change_id"])
     )

@@ -1,13 +1,12 @@
 """Two operators on Spark's arbitrary keyed state, for what a streaming aggregate cannot tell.
 
-A batch touches only the state of its own keys, and each key's state has a fixed bound. Before the shuffle, every task
-reduces a key's rows to two, so a key with a third of all rows floods no task.
+A batch touches only the entries of the state that hold its own keys, and each key's state has a fixed bound. Before
+the shuffle, every task reduces a key's rows to two, so a key with a third of all rows floods no task.
 """
 
 import sys
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,9 +19,12 @@ from pyspark.sql.types import StructType
 # Tasks carry the code of this module with them, so the library need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Days are grouped into weeks of 2 ** 3, whose days fit one byte, and into periods of 2 ** 8.
-WEEK_BITS = 3
-_PERIOD_BITS = 8
+# Days are grouped into spans of 2 ** 6, whose days fit one whole number.
+SPAN_BITS = 6
+
+# Calling Python for an entry of the state costs as much as hundreds of events, so a span's keys share this many
+# entries. Spans share none, which leaves those of the past untouched.
+_ENTRIES_PER_SPAN = 512
 
 # 2 ** 6 consecutive keys share one entry of the state, which spreads the cost of calling Python.
 _NEIGHBOR_BITS = 6
@@ -55,29 +57,32 @@ def net_changes(changes: DataFrame) -> DataFrame:
 def newly_covered_days(events: DataFrame, reach: int) -> DataFrame:
     """Each event covers the `reach` days after it for its key. Gives each day when its first two owners cover it.
 
-    `events` is a stream of the whole numbers `key`, `day` and `owner`. The result has the `key`, a `week`, an `owner`
-    and a bit for each of the week's `days`. Whoever asks whether a day is covered by an owner other than a given one
+    `events` is a stream of the whole numbers `key`, `day` and `owner`. The result has the `key`, a `span`, an `owner`
+    and a bit for each of the span's `days`. Whoever asks whether a day is covered by an owner other than a given one
     gets the right answer from these two, however many events the key has.
     """
+    days = 1 << SPAN_BITS
 
     def step(group: tuple, kept: list[tuple], arrived: Iterable[tuple]) -> tuple[list[tuple], list[tuple]]:
-        key, first_day, days = int(group[0]), int(group[1]) << _PERIOD_BITS, 1 << _PERIOD_BITS
-        by_owner, once, twice, telling, emitted = {}, 0, 0, [], []
-        for number, (day, owner) in enumerate(chain(kept, arrived)):
-            reached = (1 << min(day + reach + 1 - first_day, days)) - (1 << max(day + 1 - first_day, 0))
-            if new := reached & ~twice & ~by_owner.get(owner, 0):
-                by_owner[owner] = by_owner.get(owner, 0) | new
-                once, twice = once | new, twice | once & new
-                telling.append((day, owner))
-                if number >= len(kept):
-                    weeks = enumerate(new.to_bytes(days >> WEEK_BITS, "little"), first_day >> WEEK_BITS)
-                    emitted += [(key, week, owner, bits) for week, bits in weeks if bits]
-        return telling, emitted
+        offers, covers, added = defaultdict(list), defaultdict(list), []
+        for key, owner, bits in arrived:
+            offers[key].append((owner, bits))
+        for key, owner, bits in kept:
+            covers[key].append((owner, bits))
+        for key, offered in offers.items():
+            # The widest offers go first, and leave few days for which the others would need a row.
+            offered.sort(key=lambda offer: (offer[1] % (1 << days)).bit_count(), reverse=True)
+            added += [(key, *cover) for cover in _further_covers(covers[key], offered)]
+        return kept + added, [(int(group[0]), *cover) for cover in added]
 
     few = extremes_per_task(events.select("key", "day", "owner"), ["key", "day"], ["owner"])
-    periods = f"explode(sequence(shiftright(day + 1, {_PERIOD_BITS}), shiftright(day + {reach}, {_PERIOD_BITS})))"
-    grouped = few.selectExpr("*", f"{periods} AS period")
-    return _with_state(grouped, ["key", "period"], step, "key long, week int, owner long, days int")
+    spans = f"explode(sequence(shiftright(day + 1, {SPAN_BITS}), shiftright(day + {reach}, {SPAN_BITS})))"
+    from_first = f"shiftleft(-1L, greatest(day + 1 - span * {days}, 0))"
+    to_last = f"shiftrightunsigned(-1L, greatest((span + 1) * {days} - 1 - day - {reach}, 0))"
+    reached = few.selectExpr("key", f"{spans} AS span", "owner", "day")
+    reached = reached.selectExpr("key", "span", "owner", f"{from_first} & {to_last} AS days")
+    grouped = reached.selectExpr("*", f"pmod(xxhash64(key), {_ENTRIES_PER_SPAN}) AS entry")
+    return _with_state(grouped, ["span", "entry"], step, "span int, key long, owner long, days long")
 
 
 def extremes_per_task(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
@@ -94,6 +99,17 @@ def extremes_per_task(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     return rows.mapInArrow(thin_out, rows.schema)
 
 
+def _further_covers(covers: list[tuple], offers: list[tuple]) -> Iterator[tuple[int, int]]:
+    """Of each offer of an owner and days, the days that neither this owner nor two others cover yet."""
+    by_owner, once, twice = {}, 0, 0
+    for number, (owner, days) in enumerate(covers + offers):
+        if new := days & ~twice & ~by_owner.get(owner, 0):
+            by_owner[owner] = by_owner.get(owner, 0) | new
+            once, twice = once | new, twice | once & new
+            if number >= len(covers):
+                yield owner, new
+
+
 def _with_state(rows: DataFrame, keys: list[str], step: Step, output: str) -> DataFrame:
     """Apply `step` to each group in each batch. It sees rows as tuples of the columns besides the keys."""
     row_type, emitted_names = rows.drop(*keys).schema, StructType.fromDDL(output).names

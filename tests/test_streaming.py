@@ -12,7 +12,9 @@ from pyspark.errors import StreamingQueryException
 from hearthline import jobs
 from hearthline.plans.intake.loading import IntakeStore
 from hearthline.sources.store import ReplacedTable, VersionedTable
+from hearthline.sources.tables import Tables
 from hearthline.statements import sql_statements
+from hearthline.streaming.alerts import return_alerts
 from hearthline.streaming.runner import Pace
 from tests.support import csv_reading
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -152,3 +154,22 @@ def test_a_return_alert_needs_another_enrollment_within_exactly_180_days(spark,
         add_file(data_dir, "enrollment_changes", delivery)
         raised.append([row[0] for row in rows_of(jobs.stream_return_alerts(spark, data_dir, str(tmp_path / "out")))])
     assert raised == [[], [2, 3], [2, 3, 5]]
+
+
+def test_return_alerts_cost_neither_a_python_call_nor_many_rows_of_state_per_client(spark, tmp_path):
+    clients, moved_in, data_dir = 4_000, date(2023, 1, 1), write_tables(tmp_path / "in")
+    housed, changes = {"end_date": moved_in, "dismissal_reason": "Signed a lease"}, []
+    for number in range(clients):
+        client, back = number * 1_000_003, moved_in + timedelta(number % 200)
+        changes.append(change(2 * number, "update", 1, 1, enrollment_id=2 * number, case_number=client, **housed))
+        changes.append(change(2 * number + 1, "insert", 1, 1, enrollment_id=-1, case_number=client, start_date=back))
+    add_file(data_dir, "enrollment_changes", changes)
+
+    tables, output = Tables(spark, data_dir), str(tmp_path / "alerts")
+    alerts = return_alerts(tables.stream("enrollment_changes", 1), tables.reasons)
+    query = alerts.writeStream.trigger(availableNow=True).start(output, checkpointLocation=f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert_matches_sql(spark.read.parquet(output), sql_statements()["stream_return_alerts"], data_dir)
+    updated = {state.operatorName: state.numRowsUpdated for state in query.recentProgress[0].stateOperators}
+    assert 0 < updated["applyInPandasWithState"] < 0.6 * clients
+    assert 0 < updated["symmetricHashJoin"] <= 5 * clients
